@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, columns, present
@@ -13,10 +13,12 @@ from kerbstone.functions.numbers import clamp, finite
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.quantiles import approximate_quantiles, grouped_quantiles
 from kerbstone.operators.reshaping import figures_by_column
+from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.snapshots import pin
 
 TUKEY_REACH = 1.5
 _Q1, _Q3 = 25, 75
+_FENCES_FILE = "fences.json"
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,19 @@ def fit_fences(
     return {name: fence for name, fence in fences.items() if fence.iqr or not skip_flat}
 
 
+def save_fences(spark: SparkSession, fences: Mapping[str, Fence], folder: str) -> None:
+    """Store fences in a folder, replacing earlier ones."""
+    write_json(spark, f"{folder}/{_FENCES_FILE}", {name: asdict(fence) for name, fence in fences.items()})
+
+
+def load_fences(spark: SparkSession, folder: str) -> dict[str, Fence]:
+    """Read what `save_fences` wrote."""
+    fences = read_json(spark, f"{folder}/{_FENCES_FILE}")
+    if fences is None:
+        raise FileNotFoundError(f"no fences in {folder}")
+    return {name: Fence(**fence) for name, fence in fences.items()}
+
+
 def cap_outliers(rows: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
     """Clamp columns to their fences, as doubles. No row is removed and nulls stay null."""
     return rows.withColumns(

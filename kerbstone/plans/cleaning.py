@@ -70,10 +70,19 @@ def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def clean_columns(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) -> DataFrame:
     """A few columns of the cleaned table, for reports. Duplicates are removed only once."""
+    rows, _ = clean_columns_with_fences(raw, rules, wanted)
+    return rows
+
+
+def clean_columns_with_fences(
+    raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]
+) -> tuple[DataFrame, dict[str, Fence]]:
+    """`clean_columns`, and the fences at which those columns were capped."""
     rows = uncapped_rows(raw, rules, wanted)
     if present(rows, rules.capped):
         rows = snapshot(rows).rows
-    return capped(rows, fit_cleaning_fences(rows, rules), rules)
+    fences = fit_cleaning_fences(rows, rules)
+    return capped(rows, fences, rules), fences
 
 
 def uncapped_rows(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str] | None = None) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.encoding import Dictionary, fit_dictionary
-from kerbstone.operators.outliers import Fence
+from kerbstone.operators.outliers import Fence, load_fences, save_fences
 from kerbstone.plans.cleaning import CleaningRules, capped, fit_cleaning_fences, standardised, uncapped_rows
 from kerbstone.plans.outcome import Outcome
 from kerbstone.plans.preparation import Recipe
 from kerbstone.plans.reduction import reduce_columns
 from kerbstone.plans.transformation import run_transformation
-from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.session import concurrently
 from kerbstone.runtime.snapshots import snapshot
 
@@ -29,19 +28,12 @@ class Fitted:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Fitted:
         """Read what `save` wrote."""
-        fences = read_json(spark, f"{path}/fences.json")
-        if fences is None:
-            raise FileNotFoundError(f"no fitted fences at {path}")
-        return cls(
-            {name: Fence(**fence) for name, fence in fences.items()},
-            Dictionary.load(spark, f"{path}/dictionary"),
-        )
+        return cls(load_fences(spark, path), Dictionary.load(spark, f"{path}/dictionary"))
 
     def save(self, path: str) -> None:
         """Store the fences and dictionaries in a folder, replacing earlier ones."""
         self.dictionary.save(f"{path}/dictionary")
-        fences = {name: asdict(fence) for name, fence in self.fences.items()}
-        write_json(self.dictionary.entries.sparkSession, f"{path}/fences.json", fences)
+        save_fences(self.dictionary.entries.sparkSession, self.fences, path)
 
     def apply(self, raw: DataFrame, rules: CleaningRules) -> DataFrame:
         """Standardise, cap and encode raw rows one by one; unseen categories get a null index."""
