@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,12 @@ def quoted(name: str) -> str:
     return f"`{escaped}`"
 
 
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots, brackets or backticks."""
+    """The column with exactly this name, even if it holds dots, brackets or backticks.
+
+    Expressions are immutable and building one takes several calls into the JVM, so they are reused.
+    """
     return F.col(quoted(name))
 
 
@@ -54,14 +58,18 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions holds; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _joined(operator.or_, conditions, False)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, also if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _joined(operator.and_, conditions, True)
 
 
 def total_of(terms: Iterable[Column]) -> Column:
     """The sum of the terms within a row; 0 if there are none."""
-    return reduce(operator.add, terms, F.lit(0))
+    return _joined(operator.add, terms, 0)
+
+
+def _joined(join: Callable[[Column, Column], Column], parts: Iterable[Column], if_none: int) -> Column:
+    return reduce(join, list(parts) or [F.lit(if_none)])

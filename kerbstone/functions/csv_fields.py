@@ -16,6 +16,7 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = f',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 _STILL_OPEN = rf'\A"{_INSIDE_QUOTES}\z'
+_EMPTY_FIELDS = ("", '""', '"')
 
 
 def written_fields(line: Column) -> Column:
@@ -36,6 +37,11 @@ def split_fields(line: Column) -> Column:
     return F.transform(written_fields(line), unquote)
 
 
+def field_values(line: Column) -> Column:
+    """Like `split_fields`, with null for the fields that are empty, whether quoted or not."""
+    return F.transform(written_fields(line), lambda field: F.when(~field.isin(*_EMPTY_FIELDS), unquote(field)))
+
+
 def ends_inside_quotes(fields: Column) -> Column:
     """Whether the last of a line's written fields opens a quote that it never closes."""
     return F.try_element_at(fields, F.lit(-1)).rlike(_STILL_OPEN)

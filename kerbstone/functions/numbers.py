@@ -41,3 +41,8 @@ def clamp(number: Column, lower: Column | float, upper: Column | float) -> Colum
     Null stays null and NaN becomes the upper bound. A null bound does not restrict.
     """
     return F.when(number > upper, upper).when(number < lower, lower).otherwise(number)
+
+
+def weighted_mean(number: Column, weight: Column) -> Column:
+    """The aggregate for the mean of the non-null numbers, each counted `weight` times."""
+    return F.sum(number.cast("double") * weight) / F.sum(F.when(F.isnotnull(number), weight))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, present
@@ -17,58 +17,71 @@ from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.snapshots import Snapshot, fetch_if_small, local_table, snapshot
 
 INDEX_SUFFIX = "_idx"
+# Up to this many values, searching a list in the query plan is quicker than a join.
+SHORT_LIST_VALUES = 64
 
 _ENTRIES = "column_name string, value string, category_index bigint"
 _ENTRY_BYTES = 24
-_SIZES_FILE = "_sizes.json"
+_OVERVIEW_FILE = "_overview.json"
 
 
 @dataclass(frozen=True)
 class Dictionary:
     """The numbered values of some columns, as rows (column_name, value, category_index).
 
-    `n_values` and `n_bytes` give, per column, the number of values and the length of their text.
+    Attributes:
+        entries: The rows.
+        n_values: The number of values per column.
+        n_bytes: The length of their text per column.
+        short_lists: For the columns that have only a few values, those values in order.
     """
 
     entries: DataFrame
     n_values: Mapping[str, int]
     n_bytes: Mapping[str, int]
+    short_lists: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, values: Mapping[str, Sequence[str]]) -> Dictionary:
         """The dictionary that numbers each column's values in the order given."""
         entries = [(name, text, index) for name, own in values.items() for index, text in enumerate(own)]
         return cls(
-            local_table(spark, entries, _ENTRIES).rows,
+            local_table(spark, entries, _ENTRIES).rows.coalesce(1),
             {name: len(own) for name, own in values.items()},
             {name: sum(len(text.encode()) for text in own) for name, own in values.items()},
+            {name: list(own) for name, own in values.items() if len(own) <= SHORT_LIST_VALUES},
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Dictionary:
         """Read a dictionary that `save` wrote."""
-        sizes = read_json(spark, f"{path}/{_SIZES_FILE}")
-        if sizes is None:
+        overview = read_json(spark, f"{path}/{_OVERVIEW_FILE}")
+        if overview is None:
             raise FileNotFoundError(f"no complete dictionary at {path}")
-        return cls(spark.read.schema(_ENTRIES).parquet(path), **sizes)
+        return cls(spark.read.schema(_ENTRIES).parquet(path), **overview)
 
     def save(self, path: str) -> None:
         """Store the dictionary as a Parquet table, replacing an earlier one."""
         self.entries.write.mode("overwrite").parquet(path)
-        sizes = {"n_values": self.n_values, "n_bytes": self.n_bytes}
-        write_json(self.entries.sparkSession, f"{path}/{_SIZES_FILE}", sizes)
+        overview = {"n_values": self.n_values, "n_bytes": self.n_bytes, "short_lists": self.short_lists}
+        write_json(self.entries.sparkSession, f"{path}/{_OVERVIEW_FILE}", overview)
 
     def encode(self, rows: DataFrame, index_type: str = "int") -> DataFrame:
         """Add `<column>_idx` for each known column of the table; null for null and unseen values."""
         for name in present(rows, self.n_values):
-            own = self.entries.where(F.col("column_name") == name).select(
-                F.col("value").alias(name),
-                F.col("category_index").cast(index_type).alias(name + INDEX_SUFFIX),
-            )
-            n_values = self.n_values[name]
-            rows = lookup(rows, Snapshot(own, n_values, self.n_bytes[name] + n_values * _ENTRY_BYTES), [name])
+            index = name + INDEX_SUFFIX
+            if name in self.short_lists:
+                rows = rows.withColumn(index, _position_in(self.short_lists[name], column(name)).cast(index_type))
+            else:
+                rows = lookup(rows.drop(index), self._table_of(name, index_type), [name])
         return rows
 
+    def _table_of(self, name: str, index_type: str) -> Snapshot:
+        own = self.entries.where(F.col("column_name") == name).select(
+            F.col("value").alias(name), F.col("category_index").cast(index_type).alias(name + INDEX_SUFFIX)
+        )
+        return Snapshot(own, self.n_values[name], self.n_bytes[name] + self.n_values[name] * _ENTRY_BYTES)
+
 
 def fit_dictionary(rows: DataFrame, names: Sequence[str], *, many_values: bool = False) -> Dictionary:
     """Number the different non-null values of those named columns that the table has.
@@ -85,6 +98,11 @@ def fit_dictionary(rows: DataFrame, names: Sequence[str], *, many_values: bool =
     return Dictionary.of(rows.sparkSession, _sorted_by_column(few, names))
 
 
+def _position_in(values: Sequence[str], text: Column) -> Column:
+    known = F.lit(list(values)).cast("array<string>")
+    return F.nullif(F.array_position(known, text), F.lit(0)) - 1
+
+
 def _sorted_by_column(values: pa.Table, names: Sequence[str]) -> dict[str, list[str]]:
     by_column = {name: [] for name in names}
     for entry in values.sort_by("value").to_pylist():
@@ -115,6 +133,4 @@ def _number_by_ranges(values: DataFrame, names: Sequence[str]) -> Dictionary:
     entries = lookup(ranged, shifts, ["column_name", "range_no"], "inner").selectExpr(
         "column_name", "value", "serial + shift AS category_index"
     )
-    return Dictionary(
-        entries, {name: n_values[name] for name in names}, {name: n_bytes[name] for name in names}
-    )
+    return Dictionary(entries, {name: n_values[name] for name in names}, {name: n_bytes[name] for name in names})

@@ -1,27 +1,108 @@
-"""The exact k-th smallest value of each group, without sorting or shuffling the values.
+"""Exact k-th smallest values, without sorting or shuffling the values.
 
-A first pass counts each group's values in buckets of logarithmic width and finds the bucket that
-holds each wanted rank. If that bucket has several different values, a further pass counts only
-those, in finer buckets, and so on. Counts are combined before the shuffle and the number of buckets
-per group is bounded, so a group may hold any share of the rows. Columns with few values take one
-pass, continuous ones two or three.
+A first pass counts the values in coarse buckets and finds the bucket that holds each wanted rank.
+If that bracket has several different values, a further pass counts only those, in finer buckets,
+and so on. Counts are combined before the shuffle and the number of buckets is bounded, so it does
+not matter how the values are spread. Small whole numbers take one pass, others two or three.
+
+`Ranking` serves a few series that are known by name, and `values_at_ranks` any number of groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import columns
+from kerbstone.functions.columns import any_of, columns
 from kerbstone.operators.joins import lookup
 from kerbstone.runtime.snapshots import Snapshot, pin
 
+# A bracket is cut into at most this many buckets. Many brackets share a budget, so that a task's
+# counts stay far fewer than its rows.
 FINE_BUCKETS = 65_536
+_MIN_FINE_BUCKETS = 256
+_BUCKET_BUDGET = 2**20
+
+# The value rounded to eight significant bits by Veltkamp's splitting, which keeps the order of
+# values and is much cheaper than a logarithm. The limits keep the product finite.
+_LIMITED = "least(greatest(double(value), -1e290), 1e290)"
+_SCALED = f"{_LIMITED} * {2**45 + 1}D"
+_COARSE_BUCKET = f"{_SCALED} - ({_SCALED} - {_LIMITED})"
+
+
+class _Bracket(NamedTuple):
+    """The `n_inside` values of a series from `low` to `high`, which follow `n_before` lower ones."""
+
+    low: float
+    high: float
+    n_inside: int
+    n_before: int
 
-# 64 buckets per factor of e; the offset makes the logarithm of every double positive.
-_COARSE_BUCKET = "coalesce(signum(value) * floor(64 * (746 + ln(abs(double(value))))), 0)"
+
+class _Histogram(NamedTuple):
+    """The occupied buckets in ascending order, by their lowest and highest values and sizes."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+    sizes: np.ndarray
+
+    def bracket_of(self, rank: int, n_before: int = 0) -> _Bracket:
+        ends = n_before + self.sizes.cumsum()
+        at = ends.searchsorted(rank)
+        return _Bracket(self.lows[at].item(), self.highs[at].item(), int(self.sizes[at]), int(ends[at] - self.sizes[at]))
+
+
+class Ranking:
+    """The order of a few series of numbers in one table. Creating it runs the first pass.
+
+    The series are expressions of one type whose values are finite or null; nulls are left out. A
+    row counts as often as its `weight` says. The table is read several times.
+    """
+
+    def __init__(self, rows: DataFrame, series: Mapping[str, Column], weight: Column | None = None) -> None:
+        self._rows, self._series = rows, series
+        self._weight = F.lit(1) if weight is None else weight
+        coarse = self._histograms(self._values(rows, list(series.values())), F.expr(_COARSE_BUCKET), len(series))
+        self._coarse = dict(zip(series, coarse))
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of values in each series."""
+        return {name: int(histogram.sizes.sum()) for name, histogram in self._coarse.items()}
+
+    def values_at(self, ranks: Sequence[tuple[str, int]]) -> list[float]:
+        """The value for each pair of a series and a 1-based ascending rank within its size."""
+        brackets = {(name, rank): self._coarse[name].bracket_of(rank) for name, rank in ranks}
+        while unsettled := {target: bracket for target, bracket in brackets.items() if bracket.low < bracket.high}:
+            finer = self._look_inside([(name, bracket) for (name, _), bracket in unsettled.items()])
+            for ((name, rank), bracket), histogram in zip(unsettled.items(), finer):
+                brackets[name, rank] = histogram.bracket_of(rank, bracket.n_before)
+        return [brackets[target].low for target in ranks]
+
+    def _look_inside(self, brackets: Sequence[tuple[str, _Bracket]]) -> list[_Histogram]:
+        series = [self._series[name] for name, _ in brackets]
+        inside = [value.between(bracket.low, bracket.high) for value, (_, bracket) in zip(series, brackets)]
+        values = self._values(self._rows.where(any_of(inside)), list(map(F.when, inside, series)))
+        bounds = {
+            figure: F.get(F.lit([getattr(bracket, figure) for _, bracket in brackets]), "series")
+            for figure in ("low", "high", "n_inside")
+        }
+        return self._histograms(values.withColumns(bounds), _fine_bucket(len(brackets)), len(brackets))
+
+    def _values(self, rows: DataFrame, series: Sequence[Column]) -> DataFrame:
+        stacked = rows.select(F.posexplode(F.array(*series)), self._weight).toDF("series", "value", "weight")
+        return stacked.where("value IS NOT NULL")
+
+    @staticmethod
+    def _histograms(values: DataFrame, bucket: Column, n_series: int) -> list[_Histogram]:
+        figures = ("min(value) AS low", "max(value) AS high", "sum(weight) AS size")
+        buckets = values.groupBy("series", bucket).agg(*map(F.expr, figures)).toArrow().sort_by("low")
+        series, *arrays = (buckets[name].to_numpy() for name in ("series", "low", "high", "size"))
+        return [_Histogram(*(array[series == number] for array in arrays)) for number in range(n_series)]
 
 
 def values_at_ranks(
@@ -30,16 +111,14 @@ def values_at_ranks(
     """For each group, the values at some 1-based ascending ranks.
 
     `values` has the `groups` columns and a finite, non-null number in `value`. `ranks` derives the
-    wanted ranks from a group's size. The result has one row (groups..., target, n_values, rank,
-    value) per group and rank within the group's size; `target` is the rank's position in the list.
+    wanted ranks from a group's size. The result has one row (groups..., rank, value) per group and
+    different rank within the group's size.
     """
     brackets = pin(_first_brackets(values, groups, ranks))
     while not (unsettled := brackets.rows.where("low < high")).isEmpty():
         narrower = _narrow(values, groups, brackets.narrowed(unsettled))
         brackets = pin(narrower.unionByName(brackets.rows.where("low = high")))
-    return brackets.narrowed(
-        brackets.rows.withColumnRenamed("low", "value").drop("high", "n_before", "n_inside")
-    )
+    return brackets.narrowed(brackets.rows.select(*columns(groups), "rank", F.expr("low AS value")))
 
 
 def _first_brackets(
@@ -48,11 +127,11 @@ def _first_brackets(
     keys = columns(groups)
     group_size = F.sum("n_inside").over(Window.partitionBy(*keys))
     return _holding_rank(
-        _histogram(values, keys, F.expr(_COARSE_BUCKET))
+        _grouped_histograms(values, keys, F.expr(_COARSE_BUCKET))
         .withColumn("n_values", group_size)
         .withColumn("ranks", F.array(*ranks(F.col("n_values"))).cast("array<bigint>"))
-        .selectExpr("*", "posexplode(ranks) AS (target, rank)")
-        .drop("ranks")
+        .withColumn("rank", F.explode(F.array_distinct("ranks")))
+        .drop("n_values", "ranks")
     )
 
 
@@ -62,19 +141,21 @@ def _narrow(values: DataFrame, groups: Sequence[str], brackets: Snapshot) -> Dat
         .where("value BETWEEN low AND high")
         .withColumnRenamed("n_before", "n_skipped")
     )
-    # A bracket never spans zero, so the differences cannot overflow.
-    bucket = F.expr(
-        f"IF(n_inside <= {FINE_BUCKETS}, value, floor((value - low) / (high - low) * {FINE_BUCKETS}))"
-    )
-    keys = columns([*groups, "target", "n_values", "rank", "n_skipped"])
     return _holding_rank(
-        _histogram(inside, keys, bucket)
+        _grouped_histograms(inside, columns([*groups, "rank", "n_skipped"]), _fine_bucket(brackets.n_rows))
         .withColumn("n_before", F.expr("n_skipped + n_before"))
         .drop("n_skipped")
     )
 
 
-def _histogram(values: DataFrame, keys: Sequence[Column], bucket: Column) -> DataFrame:
+def _fine_bucket(n_brackets: int) -> Column:
+    """A bucket of even width between `low` and `high`, or the value itself if there are few."""
+    n_buckets = min(max(_BUCKET_BUDGET // n_brackets, _MIN_FINE_BUCKETS), FINE_BUCKETS)
+    # A bracket never spans zero, so the differences cannot overflow.
+    return F.expr(f"IF(n_inside <= {n_buckets}, value, floor((value - low) / (high - low) * {n_buckets}))")
+
+
+def _grouped_histograms(values: DataFrame, keys: Sequence[Column], bucket: Column) -> DataFrame:
     """Per bucket: its lowest and highest value, its size, and the size of the buckets before it."""
     so_far = F.sum("n_inside").over(Window.partitionBy(*keys).orderBy("low"))
     return (

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, columns, present
 from kerbstone.functions.numbers import clamp, finite
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.quantiles import approximate_quantiles, grouped_quantiles
+from kerbstone.operators.quantiles import approximate_quantiles, exact_quantiles, grouped_quantiles
 from kerbstone.operators.reshaping import figures_by_column
 from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.snapshots import pin
@@ -49,23 +49,22 @@ def fit_fences(
     reach: float = TUKEY_REACH,
     rank_error: float = 0.0,
     skip_flat: bool = False,
+    weight: Column | None = None,
 ) -> dict[str, Fence]:
     """The fences of those named columns that the table has and that hold a finite value.
 
-    Quartiles are exact unless a `rank_error` is allowed. Where they coincide, capping makes the
-    column constant; `skip_flat` leaves such a column without a fence instead.
+    Quartiles are exact unless a `rank_error` is allowed; those of rows that each stand for `weight`
+    rows are always exact. Where quartiles coincide, capping makes the column constant; `skip_flat`
+    leaves such a column without a fence instead.
     """
     names = present(rows, names)
     if not names:
         return {}
-    if rank_error:
+    if rank_error and weight is None:
         quartiles = approximate_quantiles(rows, names, (_Q1, _Q3), rank_error)
     else:
-        quartiles = grouped_quantiles(rows, names, (_Q1, _Q3)).rows
-    found = {(row.column_name, row.percent): row.value for row in quartiles.collect() if row.n_values}
-    fences = {
-        name: Fence(found[name, _Q1], found[name, _Q3], reach) for name in names if (name, _Q1) in found
-    }
+        quartiles = exact_quantiles(rows, names, (_Q1, _Q3), weight)
+    fences = {name: Fence(own.at[_Q1], own.at[_Q3], reach) for name, own in quartiles.items() if own.n_values}
     return {name: fence for name, fence in fences.items() if fence.iqr or not skip_flat}
 
 
@@ -98,7 +97,7 @@ def cap_outliers_within(
     """Clamp columns to the exact fences of each row's group, except where these have no spread."""
     bounds, capped = {}, {}
     for number, name in enumerate(names):
-        own = F.when(F.col("column_name") == name, F.col("value"))
+        own = F.expr(f"IF(column_no = {number}, value, NULL)")
         q1, q3 = F.min(own), F.max(own)
         margin = F.when(q1 < q3, (q3 - q1) * reach)
         lower, upper = f"_lower_{number}", f"_upper_{number}"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from kerbstone.functions.columns import any_of, column, columns, quoted, text_columns, total_of
+from kerbstone.functions.columns import any_of, column, columns, quoted, text_columns
 from kerbstone.functions.text import fold, is_blank
 from kerbstone.operators.reshaping import figures_by_column, melt
 from kerbstone.runtime.snapshots import local_table
@@ -19,11 +20,14 @@ ALL_COLUMNS = "(all)"
 _SKETCH_BITS = 13
 
 
-def counts_with_total(rows: DataFrame, counts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """A row of counts per column, and a row `ALL_COLUMNS` with their sums."""
-    figures = next(iter(counts.values()))
-    total = {figure: total_of(own[figure] for own in counts.values()) for figure in figures}
-    return figures_by_column(rows, {**counts, ALL_COLUMNS: total})
+def with_total(counts: DataFrame) -> DataFrame:
+    """Sum rows of counts by `column_name`, and add a row `ALL_COLUMNS` with the sums of all."""
+    figures = [name for name in counts.columns if name != "column_name"]
+    return (
+        counts.withColumn("column_name", F.explode(F.array("column_name", F.lit(ALL_COLUMNS))))
+        .groupBy("column_name")
+        .agg(*[F.zeroifnull(F.sum(column(name))).alias(name) for name in figures])
+    )
 
 
 def null_counts(rows: DataFrame) -> dict[str, Column]:
@@ -43,7 +47,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
         }
         for name, n_null in null_counts(rows).items()
     }
-    return counts_with_total(rows, counts).withColumn("null_share", F.try_divide("n_null", "n_cells"))
+    return with_total(figures_by_column(rows, counts)).withColumn("null_share", F.try_divide("n_null", "n_cells"))
 
 
 def value_histograms(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -63,19 +67,18 @@ def cardinalities(rows: DataFrame, combinations: Sequence[Sequence[str]] = ()) -
 
     Each of the `combinations` gets a row too, named with "+", in which null is a value.
     """
-    values = {entry.name: _comparable_text(entry) for entry in rows.schema}
-    for names in combinations:
-        values["+".join(names)] = F.concat(*[_delimited(values[name]) for name in names])
-    counts = (
-        melt(rows, values)
-        .where("value IS NOT NULL")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    by_type = defaultdict(dict)
+    for name, data_type in rows.dtypes:
+        by_type[data_type][name] = column(name)
+    # Each part reads only its own columns, and numbers are compared without becoming text.
+    parts = [melt(rows, own).where("value IS NOT NULL").groupBy("column_name", "value") for own in by_type.values()]
+    parts += [rows.groupBy(F.lit("+".join(names)).alias("column_name"), *columns(names)) for names in combinations]
+    size = F.count("*").alias("_n_rows")
+    counts = reduce(DataFrame.union, [part.agg(size).select("column_name", "_n_rows") for part in parts])
     return (
-        _with_every_column(counts, list(values))
+        _with_every_column(counts.toDF("column_name", "n_rows"), [*rows.columns, *map("+".join, combinations)])
         .groupBy("column_name")
-        .agg(F.sum("n_rows").alias("n_values"), F.count("value").alias("n_distinct"))
+        .agg(F.expr("sum(n_rows) AS n_values"), F.expr("count_if(n_rows > 0) AS n_distinct"))
     )
 
 
@@ -153,14 +156,3 @@ def _with_every_column(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a count of no rows for each column, so that columns without values are reported too."""
     zeros = local_table(counts.sparkSession, [(name, 0) for name in names], "column_name string, n_rows bigint")
     return counts.unionByName(zeros.rows, allowMissingColumns=True)
-
-
-def _comparable_text(entry: StructField) -> Column:
-    """Text that is equal exactly where the column's values are; adding 0.0 turns -0.0 into 0.0."""
-    value = column(entry.name)
-    return (value + 0.0 if isinstance(entry.dataType, (DoubleType, FloatType)) else value).cast("string")
-
-
-def _delimited(text: Column) -> Column:
-    """Text led by its length, so that a concatenation of such parts is unambiguous."""
-    return F.ifnull(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))

@@ -1,76 +1,87 @@
-"""Quantiles of several columns at once. Nulls, NaN and infinities are ignored throughout."""
+"""Quantiles of several columns at once. Nulls, NaN and infinities are ignored throughout.
+
+The quantile for a percent is the value at rank ceil(percent * n / 100) among a column's n values.
+Nothing is interpolated, so it occurs in the column.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import column
-from kerbstone.functions.numbers import finite, is_finite
-from kerbstone.operators.order_statistics import values_at_ranks
-from kerbstone.operators.reshaping import figures_by_column, melt
+from kerbstone.functions.columns import column, columns
+from kerbstone.functions.numbers import finite
+from kerbstone.operators.order_statistics import Ranking, values_at_ranks
 from kerbstone.runtime.snapshots import Snapshot, local_table
 
 # Merging the sketches of many partitions uses up some accuracy, so they are built finer than asked.
 _SKETCH_MARGIN = 4
 
 
-def grouped_quantiles(
-    rows: DataFrame, names: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
-) -> Snapshot:
-    """Exact quantiles per group, as rows (by..., column_name, percent, n_values, value).
+class Quantiles(NamedTuple):
+    """A column's number of values, and its value at each percent; there are none without values."""
 
-    The value is the one at rank ceil(percent * n_values / 100), so it occurs in the column. A
-    column without values in a group has no rows.
-    """
-    _check(percents)
-    values = melt(rows, {name: column(name).cast("double") for name in names}, keep=by)
+    n_values: int
+    at: Mapping[int, float]
 
-    def ranks(n_values: Column) -> list[Column]:
-        return [F.call_function("div", n_values * percent + 99, F.lit(100)) for percent in percents]
-
-    found = values_at_ranks(values.where(is_finite(F.col("value"))), [*by, "column_name"], ranks)
-    percent = F.get(F.lit(list(percents)), "target")
-    return found.narrowed(found.rows.withColumn("percent", percent).drop("target", "rank"))
 
+def exact_quantiles(
+    rows: DataFrame, names: Sequence[str], percents: Sequence[int], weight: Column | None = None
+) -> dict[str, Quantiles]:
+    """The quantiles of each named column. A row counts as often as its `weight` says."""
+    _check(percents)
+    ranking = Ranking(rows, {name: finite(column(name)) for name in names}, weight)
+    sizes = ranking.sizes
+    wanted = [(name, percent) for name in names if sizes[name] for percent in percents]
+    values = ranking.values_at([(name, (sizes[name] * percent + 99) // 100) for name, percent in wanted])
+    found = {name: {} for name in names}
+    for (name, percent), value in zip(wanted, values):
+        found[name][percent] = value
+    return {name: Quantiles(sizes[name], found[name]) for name in names}
 
-def exact_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """One row (column_name, percent, n_values, value) per column and percent, without interpolation.
 
-    A column without values has a count of 0 and null quantiles.
-    """
-    found = {
-        (row.column_name, row.percent): (row.n_values, row.value)
-        for row in grouped_quantiles(rows, names, percents).rows.collect()
+def approximate_quantiles(
+    rows: DataFrame, names: Sequence[str], percents: Sequence[int], rank_error: float
+) -> dict[str, Quantiles]:
+    """Like `exact_quantiles` in a single pass; a value's rank is off by at most `rank_error` * n."""
+    _check(percents)
+    fractions = [percent / 100 for percent in percents]
+    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
+    sketches = [
+        F.struct(F.count(value), F.percentile_approx(value, fractions, accuracy))
+        for value in map(finite, columns(names))
+    ]
+    return {
+        name: Quantiles(n_values, dict(zip(percents, values or ())))
+        for name, (n_values, values) in zip(names, rows.agg(*sketches).first())
     }
+
+
+def quantile_table(spark: SparkSession, quantiles: Mapping[str, Quantiles], percents: Sequence[int]) -> DataFrame:
+    """One row (column_name, percent, n_values, value) per column and percent."""
     return local_table(
-        rows.sparkSession,
-        [(name, at, *found.get((name, at), (0, None))) for name in names for at in percents],
+        spark,
+        [(name, at, own.n_values, own.at.get(at)) for name, own in quantiles.items() for at in percents],
         "column_name string, percent int, n_values bigint, value double",
     ).rows
 
 
-def approximate_quantiles(
-    rows: DataFrame, names: Sequence[str], percents: Sequence[int], rank_error: float
-) -> DataFrame:
-    """Like `exact_quantiles` in a single pass; a value's rank is off by at most `rank_error` * n."""
+def grouped_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int], by: Sequence[str]) -> Snapshot:
+    """Exact quantiles of any number of groups, as rows (by..., column_no, rank, value).
+
+    `column_no` is the column's position in `names`. Percents that fall on one rank share a row.
+    """
     _check(percents)
-    fractions = [percent / 100 for percent in percents]
-    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
-    values = {name: finite(column(name)) for name in names}
-    sketches = figures_by_column(
-        rows,
-        {
-            name: {"n_values": F.count(value), "found": F.percentile_approx(value, fractions, accuracy)}
-            for name, value in values.items()
-        },
-    )
-    return sketches.select("*", F.posexplode(F.lit(list(percents))).alias("target", "percent")).select(
-        "column_name", "percent", "n_values", F.get("found", "target").alias("value")
-    )
+    numbers = F.posexplode(F.array(*map(finite, columns(names)))).alias("column_no", "value")
+
+    def ranks(n_values: Column) -> list[Column]:
+        return [F.call_function("div", n_values * percent + 99, F.lit(100)) for percent in percents]
+
+    return values_at_ranks(rows.select(*columns(by), numbers).where("value IS NOT NULL"), [*by, "column_no"], ranks)
 
 
 def _check(percents: Sequence[int]) -> None:

@@ -26,11 +26,10 @@ def figures_by_column(rows: DataFrame, figures: Mapping[str, Mapping[str, Column
 
     Every column gets its row, under `column_name`, even if the table is empty.
     """
-    records = [
-        F.struct(F.lit(name).alias("column_name"), *[value.alias(as_) for as_, value in own.items()])
-        for name, own in figures.items()
-    ]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+    names = list(next(iter(figures.values())))
+    per_figure = [F.array(*[own[name] for own in figures.values()]) for name in names]
+    zipped = rows.agg(F.arrays_zip(F.lit(list(figures)), *per_figure).alias("records"))
+    return zipped.select(F.inline("records")).toDF("column_name", *names)
 
 
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

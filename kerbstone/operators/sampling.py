@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import any_of, column, columns
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.order_statistics import values_at_ranks
+from kerbstone.operators.order_statistics import Ranking, values_at_ranks
+from kerbstone.runtime.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -49,24 +50,19 @@ def plan_balance(
     The size is that of the smallest of the `classes` that occur. With `other_labels_limit`, a
     smaller group with any other label lowers it further, although its rows are never kept.
     """
-    of_label = column(label)
-    n_rows, smallest_group, *sizes = (
-        rows.groupBy(of_label)
-        .agg(F.count("*").alias("_n_rows"))
-        .agg(
-            F.sum("_n_rows"),
-            F.min("_n_rows"),
-            *[F.max(F.when(of_label == name, F.col("_n_rows"))) for name in classes],
-        )
-        .first()
+    is_in = {name: column(label) == name for name in classes}
+    group_sizes = rows.groupBy(column(label).alias("label")).count()
+    ranking, (n_rows, smallest_group) = concurrently(
+        rows.sparkSession,
+        lambda: Ranking(rows, {name: F.when(member, position) for name, member in is_in.items()}),
+        group_sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.min("count"))).first,
     )
-    class_rows = {name: size for name, size in zip(classes, sizes) if size}
-    sample_rows = (smallest_group or 0) if other_labels_limit else min(class_rows.values(), default=0)
+    class_rows = {name: size for name, size in ranking.sizes.items() if size}
+    sample_rows = smallest_group if other_labels_limit else min(class_rows.values(), default=0)
 
-    positions = rows.where(of_label.isin(*classes)).select(of_label.alias("label"), position.alias("value"))
-    cut_offs = values_at_ranks(positions, ["label"], lambda _: [F.lit(sample_rows)]).rows.collect()
-    keeps = any_of((of_label == cut.label) & (position <= cut.value) for cut in cut_offs)
-    return Balance(n_rows or 0, class_rows, sample_rows, keeps)
+    cut_offs = ranking.values_at([(name, sample_rows) for name in class_rows])
+    keeps = any_of(is_in[name] & (position <= cut_off) for name, cut_off in zip(class_rows, cut_offs))
+    return Balance(n_rows, class_rows, sample_rows, keeps)
 
 
 def balance_within(

@@ -9,18 +9,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, columns
+from kerbstone.functions.numbers import weighted_mean
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime.snapshots import local_table, pin
+from kerbstone.runtime.snapshots import local_table, pin, snapshot
 
 
 @dataclass(frozen=True)
 class GroupSummary:
-    """A row count called `count` and rounded means (result name to column) per group of `keys`."""
+    """A row count called `count` and rounded means (result name to column) per group of `keys`.
+
+    If `weight` names a column, each row counts as often as that column says.
+    """
 
     keys: tuple[str, ...]
     count: str
     means: Mapping[str, str]
     digits: int = 2
+    weight: str | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -34,9 +39,10 @@ class GroupSummary:
 
     def of(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """One row per group, optionally split further by `within`. Means skip nulls."""
+        weight = column(self.weight) if self.weight else F.lit(1)
+        means = {mean: F.round(weighted_mean(column(name), weight), self.digits) for mean, name in self.means.items()}
         return rows.groupBy(*columns([*within, *self.keys])).agg(
-            F.count("*").alias(self.count),
-            *[F.round(F.avg(column(name)), self.digits).alias(mean) for mean, name in self.means.items()],
+            F.sum(weight).alias(self.count), *[value.alias(mean) for mean, value in means.items()]
         )
 
 
@@ -63,7 +69,7 @@ def top_groups_within(
     rows: DataFrame, within: Sequence[str], summary: GroupSummary, k: int, share: str
 ) -> DataFrame:
     """The `k` largest groups of each stratum, with their `position` and `share` of the stratum."""
-    groups = pin(summary.of(rows, within)).rows
+    groups = snapshot(summary.of(rows, within)).rows
     totals = groups.groupBy(*columns(within)).agg(F.sum(column(summary.count)).alias("_total"))
     order = Window.partitionBy(*columns(within)).orderBy(*summary.largest_first)
     leaders = groups.select(

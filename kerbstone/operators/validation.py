@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,12 +72,12 @@ class RowChecks:
 
     def _violations(self, rows: DataFrame) -> dict[str, Column]:
         texts = text_columns(rows)
-        violations = {}
-        for name in present(rows, self.ranges):
-            limits = self.ranges[name]
-            test = limits.excludes_text if name in texts else limits.excludes
-            violations[name] = test(column(name))
-        return violations
+        return {name: _violation(name, self.ranges[name], name in texts) for name in present(rows, self.ranges)}
+
+
+@lru_cache(maxsize=256)
+def _violation(name: str, limits: Range, is_text: bool) -> Column:
+    return limits.excludes_text(column(name)) if is_text else limits.excludes(column(name))
 
 
 def keep_valid(rows: DataFrame, checks: RowChecks) -> DataFrame:

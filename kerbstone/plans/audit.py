@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, require_columns
 from kerbstone.operators.dedup import later_duplicates
-from kerbstone.operators.profiling import counts_with_total, null_counts
+from kerbstone.operators.profiling import null_counts, with_total
+from kerbstone.operators.reshaping import figures_by_column
 from kerbstone.operators.validation import keep_valid
 from kerbstone.plans.cleaning import (
     CleaningRules,
@@ -22,13 +23,13 @@ from kerbstone.plans.cleaning import (
 )
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.session import concurrently
-from kerbstone.runtime.snapshots import write_table
+from kerbstone.runtime.snapshots import Snapshot, write_table
 
 
 def run_cleaning(raw: DataFrame, rules: CleaningRules, output: str) -> Outcome:
     """Write the cleaned table to `<output>/cleaned`; report the rows removed and the nulls handled."""
 
-    def write_cleaned():
+    def write_cleaned() -> Snapshot:
         rows = clean(raw, rules)
         return write_table(rows, f"{output}/cleaned", null_counts(rows))
 
@@ -71,7 +72,7 @@ def step_audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 def null_audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per column and in all: nulls before cleaning, filled, left afterwards, and the difference."""
     filled, zero = _filled_counts(raw, rules), F.lit(0).cast("bigint")
-    before = counts_with_total(
+    before = figures_by_column(
         raw,
         {
             name: {"nulls_before": n_null, "nulls_filled": filled.get(name, zero)}
@@ -79,16 +80,11 @@ def null_audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         },
     )
     survivors = uncapped_rows(raw, rules)
-    after = counts_with_total(
+    after = figures_by_column(
         survivors, {name: {"nulls_after": n_null} for name, n_null in null_counts(survivors).items()}
     )
-    figures = ("nulls_before", "nulls_filled", "nulls_after")
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(*[F.zeroifnull(F.sum(figure)).alias(figure) for figure in figures])
-        .withColumn("nulls_handled", F.expr("nulls_before - nulls_after"))
-    )
+    counts = with_total(before.unionByName(after, allowMissingColumns=True))
+    return counts.withColumn("nulls_handled", F.expr("nulls_before - nulls_after"))
 
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -122,7 +118,7 @@ def _filled_counts(raw: DataFrame, rules: CleaningRules) -> dict[str, Column]:
 
 
 def _as_struct(figures: Mapping[str, Column]) -> Column:
-    return F.struct(*[figure.alias(name) for name, figure in figures.items()])
+    return F.named_struct(*[part for name, figure in figures.items() for part in (F.lit(name), figure)])
 
 
 def _report(intake: Row, n_kept: int, nulls_after: Mapping[str, int]) -> dict[str, Any]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from kerbstone.operators.outliers import Fence, cap_outliers, fit_fences
 from kerbstone.operators.validation import RowChecks, keep_valid
 from kerbstone.runtime.snapshots import snapshot
 
+N_ROWS = "n_rows"
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -62,27 +65,38 @@ class CleaningRules:
     rank_error: float = 0.0
 
 
+class Capped(NamedTuple):
+    """Cleaned rows, and the fences at which their columns were capped."""
+
+    rows: DataFrame
+    fences: dict[str, Fence]
+
+
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The cleaned table. The fences are fitted now; the rows are computed when they are used."""
     rows = uncapped_rows(raw, rules)
     return capped(rows, fit_cleaning_fences(rows, rules), rules)
 
 
-def clean_columns(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) -> DataFrame:
-    """A few columns of the cleaned table, for reports. Duplicates are removed only once."""
-    rows, _ = clean_columns_with_fences(raw, rules, wanted)
-    return rows
-
-
-def clean_columns_with_fences(
-    raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]
-) -> tuple[DataFrame, dict[str, Fence]]:
-    """`clean_columns`, and the fences at which those columns were capped."""
+def clean_columns(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) -> Capped:
+    """A few columns of the cleaned table. Duplicates are removed only once."""
     rows = uncapped_rows(raw, rules, wanted)
     if present(rows, rules.capped):
         rows = snapshot(rows).rows
     fences = fit_cleaning_fences(rows, rules)
-    return capped(rows, fences, rules), fences
+    return Capped(capped(rows, fences, rules), fences)
+
+
+def clean_counts(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) -> Capped:
+    """Like `clean_columns`, with each row standing for as many as its column `N_ROWS` says.
+
+    Categories and small numbers have few combinations, so reports and fits on them need to store
+    and read next to nothing. Rows that only capping makes equal stay apart.
+    """
+    rows = uncapped_rows(raw, rules, wanted)
+    counts = snapshot(rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(N_ROWS))).rows
+    fences = fit_cleaning_fences(counts, rules, column(N_ROWS))
+    return Capped(capped(counts, fences, rules), fences)
 
 
 def uncapped_rows(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str] | None = None) -> DataFrame:
@@ -129,9 +143,9 @@ def standardised(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return add_times(add_dates(rows, rules.dates, rules.date_formats), rules.times, rules.time_formats)
 
 
-def fit_cleaning_fences(survivors: DataFrame, rules: CleaningRules) -> dict[str, Fence]:
+def fit_cleaning_fences(survivors: DataFrame, rules: CleaningRules, weight: Column | None = None) -> dict[str, Fence]:
     """The outlier fences of the capped columns."""
-    return fit_fences(survivors, rules.capped, rank_error=rules.rank_error, skip_flat=rules.skip_flat)
+    return fit_fences(survivors, rules.capped, rank_error=rules.rank_error, skip_flat=rules.skip_flat, weight=weight)
 
 
 def capped(rows: DataFrame, fences: Mapping[str, Fence], rules: CleaningRules) -> DataFrame:

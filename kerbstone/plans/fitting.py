@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.encoding import Dictionary, fit_dictionary
 from kerbstone.operators.outliers import Fence, load_fences, save_fences
-from kerbstone.plans.cleaning import CleaningRules, capped, fit_cleaning_fences, standardised, uncapped_rows
+from kerbstone.plans.cleaning import CleaningRules, capped, clean_counts, standardised, uncapped_rows
 from kerbstone.plans.outcome import Outcome
 from kerbstone.plans.preparation import Recipe
 from kerbstone.plans.reduction import reduce_columns
 from kerbstone.plans.transformation import run_transformation
-from kerbstone.runtime.session import concurrently
-from kerbstone.runtime.snapshots import snapshot
 
 
 @dataclass(frozen=True)
@@ -43,13 +41,8 @@ class Fitted:
 def fit(raw: DataFrame, recipe: Recipe) -> Fitted:
     """Fit fences and dictionaries on all rows that survive cleaning."""
     cleaning, categories = recipe.cleaning, recipe.transformation.categories
-    survivors = snapshot(uncapped_rows(raw, cleaning, [cleaning.record_id, *cleaning.capped, *categories])).rows
-    fences, dictionary = concurrently(
-        raw.sparkSession,
-        lambda: fit_cleaning_fences(survivors, cleaning),
-        lambda: fit_dictionary(survivors, categories),
-    )
-    return Fitted(fences, dictionary)
+    counts, fences = clean_counts(raw, cleaning, [*cleaning.capped, *categories])
+    return Fitted(fences, fit_dictionary(counts, categories))
 
 
 def prepare_unbalanced(raw: DataFrame, recipe: Recipe, output: str) -> Outcome:

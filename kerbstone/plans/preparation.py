@@ -77,7 +77,9 @@ def prepared_shape(raw: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _run_stages(raw: DataFrame, recipe: Recipe, output: str, table_path: str) -> Outcome:
     require_columns(raw, recipe.needed)
-    balanced = clean_and_balance(raw, recipe.cleaning, recipe.balancing)
+    n_read, balanced = concurrently(
+        raw.sparkSession, raw.count, lambda: clean_and_balance(raw, recipe.cleaning, recipe.balancing)
+    )
     reduced = reduce_columns(balanced.rows, recipe.reduction)
     sample = snapshot(reduced.rows)
 
@@ -89,7 +91,7 @@ def _run_stages(raw: DataFrame, recipe: Recipe, output: str, table_path: str) ->
         raw.sparkSession, lambda: deliver_summary(sample.rows, recipe.reduction, output), write_transformed
     )
     sizes = [
-        ("read", raw.count(), raw),
+        ("read", n_read, raw),
         ("clean", balanced.report["rows_before"], balanced.rows),
         ("balance", sample.n_rows, balanced.rows),
         ("reduce", sample.n_rows, reduced.rows),

@@ -7,19 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import column, present
+from kerbstone.functions.columns import column, present, quoted
 from kerbstone.operators.conversion import cast_numbers
 from kerbstone.operators.derivation import Feature, add_features
 from kerbstone.operators.encoding import Dictionary
-from kerbstone.operators.summaries import histogram
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.snapshots import write_table
 
+_HOURS = (None, *range(24))
+
 
 @dataclass(frozen=True)
 class TransformationRules:
@@ -53,22 +53,22 @@ def run_transformation(
 ) -> Outcome:
     """Write the transformed table to `path`; reports its nulls, hours, categories and new columns."""
     transformed = transform(rows, rules, dictionary)
-    watched = present(transformed, [*rules.types, rules.hour.name])
-    written = write_table(transformed, path, {name: F.count_if(F.isnull(column(name))) for name in watched})
+    hour = rules.hour.name
+    watched = present(transformed, [*rules.types, hour])
+    figures = {"nulls": F.struct(*[F.count_if(F.isnull(column(name))) for name in watched])}
+    if hour in watched:
+        counts = ", ".join(f"count_if({quoted(hour)} <=> {'NULL' if at is None else at})" for at in _HOURS)
+        figures["hours"] = F.expr(f"struct({counts})")
+    written = write_table(transformed, path, figures)
     return Outcome(
         written.rows,
         {
             "n_rows": written.n_rows,
-            "nulls": dict(written.figures),
-            "rows_per_hour": _rows_per_hour(written.rows, rules.hour.name),
+            "nulls": dict(zip(watched, written.figures["nulls"])),
+            "rows_per_hour": [
+                {hour: at, "n_rows": n_rows} for at, n_rows in zip(_HOURS, written.figures.get("hours", ())) if n_rows
+            ],
             "n_categories": dict(dictionary.n_values),
             "added_columns": [name for name in transformed.columns if name not in rows.columns],
         },
     )
-
-
-def _rows_per_hour(rows: DataFrame, hour: str) -> list[dict[str, Any]]:
-    if hour not in rows.columns:
-        return []
-    counts = [row.asDict() for row in histogram(rows, hour).collect()]
-    return sorted(counts, key=lambda count: -1 if count[hour] is None else count[hour])

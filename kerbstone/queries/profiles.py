@@ -20,7 +20,7 @@ from kerbstone.functions.datetimes import parse_time
 from kerbstone.operators import profiling
 from kerbstone.operators.conversion import fold_text, standardize_text
 from kerbstone.operators.outliers import describe_fences
-from kerbstone.operators.quantiles import approximate_quantiles, exact_quantiles
+from kerbstone.operators.quantiles import approximate_quantiles, exact_quantiles, quantile_table
 from kerbstone.operators.summaries import histogram
 from kerbstone.sources.tables import read_table
 
@@ -53,13 +53,16 @@ def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact quartiles of the measures in lineitem."""
-    measures = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
-    return exact_quantiles(read_table(spark, data_dir, "lineitem"), measures, (25, 50, 75))
+    measures, percents = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"], (25, 50, 75)
+    quantiles = exact_quantiles(read_table(spark, data_dir, "lineitem"), measures, percents)
+    return quantile_table(spark, quantiles, percents)
 
 
 def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the outer quartiles of the accidents' numbers with a rank error of 1%."""
-    return approximate_quantiles(read_table(spark, data_dir, "accidents"), _NUMERIC, (25, 75), rank_error=0.01)
+    percents = (25, 75)
+    quantiles = approximate_quantiles(read_table(spark, data_dir, "accidents"), _NUMERIC, percents, rank_error=0.01)
+    return quantile_table(spark, quantiles, percents)
 
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,27 +20,35 @@ from kerbstone.accidents import (
     TIME_PERIOD,
     is_severe,
 )
+from kerbstone.functions.numbers import weighted_mean
 from kerbstone.operators.derivation import add_features
 from kerbstone.operators.reshaping import melt
 from kerbstone.operators.summaries import top_groups, top_groups_within, with_share
-from kerbstone.plans.cleaning import clean_columns
+from kerbstone.plans.cleaning import N_ROWS, clean_columns, clean_counts
 from kerbstone.sources.tables import read_table
 
+_COUNTED_ROAD_WEATHER = replace(ROAD_WEATHER, weight=N_ROWS)
+
 
 def cleaned_accidents(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The named columns of the cleaned accidents."""
-    return clean_columns(read_table(spark, data_dir, "accidents"), CLEANING, names)
+    return clean_columns(read_table(spark, data_dir, "accidents"), CLEANING, names).rows
+
+
+def counted_accidents(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The combinations of the named columns among the cleaned accidents, counted in `N_ROWS`."""
+    return clean_counts(read_table(spark, data_dir, "accidents"), CLEANING, names).rows
 
 
 def top_road_weather_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Report the commonest combinations of road type and weather."""
-    return top_groups(cleaned_accidents(spark, data_dir, *ROAD_WEATHER.inputs), ROAD_WEATHER, k)
+    return top_groups(counted_accidents(spark, data_dir, *ROAD_WEATHER.inputs), _COUNTED_ROAD_WEATHER, k)
 
 
 def district_top_conditions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Report each district's commonest combinations of road type and weather."""
-    rows = cleaned_accidents(spark, data_dir, DISTRICT, *ROAD_WEATHER.inputs)
-    return top_groups_within(rows, [DISTRICT], ROAD_WEATHER, k, share="district_share")
+    rows = counted_accidents(spark, data_dir, DISTRICT, *ROAD_WEATHER.inputs)
+    return top_groups_within(rows, [DISTRICT], _COUNTED_ROAD_WEATHER, k, share="district_share")
 
 
 def severity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +68,17 @@ def severity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_conditions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether accidents in high-risk conditions turn out worse, by kind of area and speed limit."""
     conditions = [name for name in CATEGORIES if name != "road_type"]
+    weight = F.col(N_ROWS)
+    # Whole hundredths add up exactly, so their mean does not depend on the order of rows.
+    hundredths = F.rint(F.col("vehicles_per_casualty") * 100)
     return (
-        add_features(cleaned_accidents(spark, data_dir, SEVERITY, *conditions, *MEASURES), RISK_FEATURES)
+        add_features(counted_accidents(spark, data_dir, SEVERITY, *conditions, *MEASURES), RISK_FEATURES)
         .groupBy("high_risk_conditions", "urban_or_rural_area", "speed_limit")
         .agg(
-            F.count("*").alias("total_accidents"),
-            F.avg("severity_score").alias("avg_severity_score"),
-            F.avg("number_of_casualties").alias("avg_casualties"),
-            # Whole hundredths add up exactly, so the mean does not depend on the order of rows.
-            (F.avg(F.rint(F.col("vehicles_per_casualty") * 100)) / 100).alias("avg_vehicles_per_casualty"),
+            F.sum(weight).alias("total_accidents"),
+            weighted_mean(F.col("severity_score"), weight).alias("avg_severity_score"),
+            weighted_mean(F.col("number_of_casualties"), weight).alias("avg_casualties"),
+            (weighted_mean(hundredths, weight) / 100).alias("avg_vehicles_per_casualty"),
         )
     )
 

@@ -22,7 +22,7 @@ def balance_severity(spark: SparkSession, data_dir: str, output: str | None = No
 
 def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each label's rows before and after balancing, and which label limits the sample."""
-    labels = clean_columns(read_table(spark, data_dir, "accidents"), CLEANING, [SEVERITY])
+    labels = clean_columns(read_table(spark, data_dir, "accidents"), CLEANING, [SEVERITY]).rows
     return describe_balance(labels, BALANCING)
 
 

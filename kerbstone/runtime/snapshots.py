@@ -48,14 +48,14 @@ def write_table(rows: DataFrame, path: str, figures: Mapping[str, Column] | None
         observation,
         F.expr("count(*) AS n_rows"),
         F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS n_bytes"),
-        *[figure.alias(f"figure_{number}") for number, figure in enumerate(figures.values())],
+        F.struct(*figures.values()).alias("figures"),
     ).write.mode("overwrite").parquet(path)
     seen = observation.get
     return Snapshot(
         rows=rows.sparkSession.read.schema(rows.schema).parquet(path),
         n_rows=seen["n_rows"],
         n_bytes=seen["n_bytes"],
-        figures={name: seen[f"figure_{number}"] for number, name in enumerate(figures)},
+        figures=dict(zip(figures, seen["figures"])),
     )
 
 

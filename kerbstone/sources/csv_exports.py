@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import columns
-from kerbstone.functions.csv_fields import ends_inside_quotes, split_fields, written_fields
+from kerbstone.functions.columns import columns, quoted
+from kerbstone.functions.csv_fields import ends_inside_quotes, field_values, split_fields, written_fields
 from kerbstone.functions.numbers import parse_decimal, parse_whole
-from kerbstone.functions.text import empty_to_null, is_blank
+from kerbstone.functions.text import is_blank
 from kerbstone.operators.conversion import cast_numbers
 from kerbstone.operators.joins import lookup
 from kerbstone.runtime.snapshots import pin
@@ -58,13 +58,8 @@ def parse_records(
     )
     placed = headers.withColumn("names", split_fields(F.col("header"))).withColumn("positions", positions)
     carried = columns(name for name in lines.columns if name != "raw_line")
-    split = _data_lines(lines, placed.drop("names"), file_key).select(
-        *carried, "positions", split_fields(F.col("raw_line")).alias("fields")
-    )
-    texts = [
-        empty_to_null(F.expr(f"get(fields, positions[{number}])")).alias(field.name)
-        for number, field in enumerate(layout)
-    ]
+    split = _data_lines(lines, placed.drop("names"), file_key).withColumn("fields", field_values(F.col("raw_line")))
+    texts = [F.expr(f"get(fields, get(positions, {at})) AS {quoted(field.name)}") for at, field in enumerate(layout)]
     return cast_numbers(split.select(*carried, *texts), {field.name: field.data_type for field in layout})
 
 

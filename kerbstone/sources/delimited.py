@@ -5,7 +5,7 @@ Both are written as a folder of UTF-8 files that each start with the header, rep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ _QUOTED = {**_COMMON, "quote": '"', "escape": '"'}
 _PLAIN = {**_COMMON, "quote": "\r", "escape": "\r", "comment": "\r"}
 
 # In plain text a comma becomes a semicolon, and LF and CR become spaces.
-_UNSAFE, _SAFE = ",\n\r", ";  "
+_REPLACEMENTS = {",": ";", "\n": " ", "\r": " "}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -51,8 +51,7 @@ def write_plain_text(rows: DataFrame, path: str) -> int:
     Nothing is quoted or escaped, and null is an empty field. Commas and line breaks within
     values are replaced.
     """
-    safe = map_text(rows, lambda text: F.translate(text, _UNSAFE, _SAFE))
-    safe = safe.toDF(*[name.translate(str.maketrans(_UNSAFE, _SAFE)) for name in safe.columns])
+    safe = map_text(rows, _made_plain).toDF(*[name.translate(str.maketrans(_REPLACEMENTS)) for name in rows.columns])
     written = Observation()
     counted = safe.observe(written, F.count("*").alias("n_rows"))
     counted.write.mode("overwrite").options(**_PLAIN, emptyValue="").csv(path)
@@ -62,3 +61,10 @@ def write_plain_text(rows: DataFrame, path: str) -> int:
 def read_plain_text(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_plain_text` wrote; empty fields are null."""
     return spark.read.options(**_PLAIN, mode="FAILFAST").csv(path, schema=schema)
+
+
+def _made_plain(text: Column) -> Column:
+    # `translate` would decode and look up every character, while `replace` only scans bytes.
+    for unsafe, safe in _REPLACEMENTS.items():
+        text = F.replace(text, F.lit(unsafe), F.lit(safe))
+    return text
