@@ -71,6 +71,9 @@ PLACEHOLDER = "Unknown"
 DATE_FORMATS = ("dd/MM/yyyy", "yyyy-MM-dd")
 TIME_FORMATS = ("HH:mm", "HH:mm:ss")
 
+# The days of the week as records name them, once lower-cased.
+DAY_NAMES = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+
 # The severity classes and their scores.
 SEVERITY_SCORES = {"slight": 1, "serious": 2, "fatal": 3}
 CLASSES = tuple(SEVERITY_SCORES)

@@ -8,7 +8,9 @@ from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 class MissingColumnsError(ValueError):
@@ -56,6 +58,11 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
+def variable_width_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns whose values can be of any size, such as text and arrays."""
+    return [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions holds; false if there are none."""
     return _joined(operator.or_, conditions, False)

@@ -16,7 +16,19 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = f',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 _STILL_OPEN = rf'\A"{_INSIDE_QUOTES}\z'
-_EMPTY_FIELDS = ("", '""', '"')
+# A line in which every quote either opens a field or closes the quote before it.
+_SIMPLY_QUOTED = r'\A(?!\z)(?:[^"]*+(?<![^,])"[^"]*+")*+[^"]*+\z'
+
+
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array of plain text. An empty line has none."""
+    by_fields = F.transform(written_fields(line), _unquote)
+    return F.when(line.rlike(_SIMPLY_QUOTED), _split_between_quotes(line)).otherwise(by_fields)
+
+
+def field_values(line: Column) -> Column:
+    """Like `split_fields`, with null for the fields that are empty, whether quoted or not."""
+    return F.transform(split_fields(line), lambda field: F.when(field != "", field))
 
 
 def written_fields(line: Column) -> Column:
@@ -25,23 +37,25 @@ def written_fields(line: Column) -> Column:
     return F.regexp_extract_all(led_by_comma, F.lit(_FIELD_AFTER_COMMA), 1)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a written field stands for."""
-    quoted = F.replace(F.regexp_extract(field, _QUOTED_AND_REST, 1), F.lit('""'), F.lit('"'))
-    rest = F.regexp_extract(field, _QUOTED_AND_REST, 2)
-    return F.when(field.startswith('"'), F.concat(quoted, rest)).otherwise(field)
-
+def ends_inside_quotes(fields: Column) -> Column:
+    """Whether the last of a line's written fields opens a quote that it never closes."""
+    return F.try_element_at(fields, F.lit(-1)).rlike(_STILL_OPEN)
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array of plain text."""
-    return F.transform(written_fields(line), unquote)
 
+def _split_between_quotes(line: Column) -> Column:
+    """Split a simply quoted line, at a third of the cost of matching field by field.
 
-def field_values(line: Column) -> Column:
-    """Like `split_fields`, with null for the fields that are empty, whether quoted or not."""
-    return F.transform(written_fields(line), lambda field: F.when(~field.isin(*_EMPTY_FIELDS), unquote(field)))
+    Cut at its quotes, the line falls into pieces that alternate between outside and inside. The
+    quote character is then free to stand in for the commas outside, which are the separators.
+    """
+    pieces = F.transform(
+        F.split(line, '"'),
+        lambda piece, number: F.when(number % 2 == 1, piece).otherwise(F.replace(piece, F.lit(","), F.lit('"'))),
+    )
+    return F.split(F.array_join(pieces, ""), '"')
 
 
-def ends_inside_quotes(fields: Column) -> Column:
-    """Whether the last of a line's written fields opens a quote that it never closes."""
-    return F.try_element_at(fields, F.lit(-1)).rlike(_STILL_OPEN)
+def _unquote(field: Column) -> Column:
+    quoted = F.replace(F.regexp_extract(field, _QUOTED_AND_REST, 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_extract(field, _QUOTED_AND_REST, 2)
+    return F.when(field.startswith('"'), F.concat(quoted, rest)).otherwise(field)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, text_columns
+from kerbstone.functions.numbers import weighted_mean
 from kerbstone.operators.encoding import INDEX_SUFFIX, Dictionary
 from kerbstone.operators.reshaping import melt
 from kerbstone.runtime.files import read_json, write_json
@@ -68,8 +69,7 @@ class InputCoding:
 
 
 def _weighted_mean(name: str) -> Column:
-    value, weight = column(name), F.col("n_rows").cast("double")
-    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
+    return weighted_mean(column(name), F.col("n_rows"))
 
 
 def _common_categories(cases: DataFrame, texts: Sequence[str]) -> list[Row]:

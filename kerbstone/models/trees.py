@@ -106,9 +106,14 @@ def train(
             (F.col("n_rows") * F.get(F.lit(class_weights), "target")).alias("weight"),
         )
     )
+    # MLlib plans its input several times; the cache spares it the shuffle and keeps the lineage.
+    training.persist()
+    try:
+        classifier = learner.fit(training, {learner.weightCol: "weight"})
+    finally:
+        training.unpersist()
     # The copy lacks the training summary, which holds the session and cannot be sent to executors.
-    classifier = learner.fit(training, {learner.weightCol: "weight"}).copy()
-    return TreeModel(classifier, coding, class_rows)
+    return TreeModel(classifier.copy(), coding, class_rows)
 
 
 def _weight_to_match(size: int, largest: int) -> float:

@@ -1,4 +1,7 @@
-"""Removing and examining duplicates. Every pick has a total order, so reruns agree."""
+"""Removing and examining duplicates. Every pick has a total order, so reruns agree.
+
+Wherever a `record_id` is named, it must not be null, and rows that share one must be copies.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import any_of, column, columns
+from kerbstone.functions.columns import any_of, column, columns, variable_width_columns
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshaping import repeat_rows
 from kerbstone.runtime.snapshots import snapshot
@@ -23,6 +26,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column], order: Sequence[Colum
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def first_values(rows: DataFrame, keys: Sequence[Column], record_id: str, names: Sequence[str]) -> DataFrame:
+    """The named columns of each key's row of lowest `record_id`.
+
+    If they all have a fixed width, a hash aggregation picks them and nothing is sorted.
+    """
+    identity = column(record_id)
+    if set(names) & set(variable_width_columns(rows)):
+        # Natural keys tend to begin alike; led by their hash, the sort seldom has to compare them.
+        return first_per_key(rows, [F.xxhash64(*keys), *keys], [identity]).select(*columns(names))
+    picks = [F.min_by(column(name), identity).alias(name) for name in names if name != record_id]
+    grouped = rows.groupBy(*[key.alias(name) for name, key in _named(keys).items()])
+    return grouped.agg(F.min(identity).alias(record_id), *picks).select(*columns(names))
+
+
 def key_or_own(key: Column, identity: Column) -> list[Column]:
     """Keys under which rows with a null `key` match only rows of the same `identity`."""
     return [key, F.when(key.isNull(), identity)]
@@ -38,26 +55,27 @@ def collapse_copies(rows: DataFrame, record_id: str, count: str) -> DataFrame:
     )
 
 
-def later_duplicates(rows: DataFrame, keys: Sequence[Column], record_id: str, kept: str) -> DataFrame:
-    """The rows that keeping the lowest `record_id` per key removes, with the survivor's id in `kept`.
+def surplus_copies(rows: DataFrame) -> DataFrame:
+    """The rows that `distinct` would remove: all but one of each set of equal rows."""
+    surplus = rows.groupBy(*columns(rows.columns)).agg((F.count("*") - 1).alias("_n_surplus"))
+    return repeat_rows(surplus, "_n_surplus")
 
-    Rows with equal ids must be copies; all copies of a survivor but one are returned.
+
+def with_first_id(rows: DataFrame, keys: Sequence[Column], record_id: str, *, among: Column, name: str) -> DataFrame:
+    """Add the column `name`: the lowest `record_id` of the row's key, if several rows have that key.
+
+    Only the rows for which `among` holds take part. For all others, and for unshared keys, it is null.
     """
-    named_keys = {f"_key_{number}": key for number, key in enumerate(keys)}
+    named_keys = _named([among, *keys])
     keyed = rows.withColumns(named_keys)
     shared_keys = snapshot(
-        keyed.groupBy(*named_keys)
-        .agg(F.min(column(record_id)).alias(kept), F.count("*").alias("_n_rows"))
+        keyed.where(among)
+        .groupBy(*named_keys)
+        .agg(F.min(column(record_id)).alias(name), F.count("*").alias("_n_rows"))
         .where("_n_rows > 1")
         .drop("_n_rows")
     )
-    survives = (column(record_id) == column(kept)).cast("bigint")
-    surplus = (
-        lookup(keyed, shared_keys, list(named_keys), "inner")
-        .groupBy(*columns([*rows.columns, kept]))
-        .agg((F.count("*") - survives).alias("_n_removed"))
-    )
-    return repeat_rows(surplus, "_n_removed")
+    return lookup(keyed, shared_keys, list(named_keys)).drop(*named_keys)
 
 
 def key_conflicts(rows: DataFrame, key: str, record_id: str, compared: Mapping[str, str]) -> DataFrame:
@@ -85,3 +103,7 @@ def key_conflicts(rows: DataFrame, key: str, record_id: str, compared: Mapping[s
         )
         .withColumn("conflicting", any_of(column(count) > 1 for count in compared))
     )
+
+
+def _named(keys: Sequence[Column]) -> dict[str, Column]:
+    return {f"_key_{number}": key for number, key in enumerate(keys)}

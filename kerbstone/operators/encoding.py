@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, present
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.reshaping import melt
+from kerbstone.operators.summaries import value_counts
 from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.snapshots import Snapshot, fetch_if_small, local_table, snapshot
+from kerbstone.runtime.writing import replacing_writer
 
 INDEX_SUFFIX = "_idx"
 # Up to this many values, searching a list in the query plan is quicker than a join.
@@ -62,7 +63,7 @@ class Dictionary:
 
     def save(self, path: str) -> None:
         """Store the dictionary as a Parquet table, replacing an earlier one."""
-        self.entries.write.mode("overwrite").parquet(path)
+        replacing_writer(self.entries, path).parquet(path)
         overview = {"n_values": self.n_values, "n_bytes": self.n_bytes, "short_lists": self.short_lists}
         write_json(self.entries.sparkSession, f"{path}/{_OVERVIEW_FILE}", overview)
 
@@ -71,7 +72,7 @@ class Dictionary:
         for name in present(rows, self.n_values):
             index = name + INDEX_SUFFIX
             if name in self.short_lists:
-                rows = rows.withColumn(index, _position_in(self.short_lists[name], column(name)).cast(index_type))
+                rows = rows.withColumn(index, _position_in(self.short_lists[name], column(name), index_type))
             else:
                 rows = lookup(rows.drop(index), self._table_of(name, index_type), [name])
         return rows
@@ -91,16 +92,16 @@ def fit_dictionary(rows: DataFrame, names: Sequence[str], *, many_values: bool =
     names = present(rows, names)
     if not names:
         return Dictionary.of(rows.sparkSession, {})
-    values = melt(rows, {name: column(name) for name in names}).where("value IS NOT NULL").distinct()
+    values = value_counts(rows, names).where("value IS NOT NULL").drop("n_rows")
     few = None if many_values else fetch_if_small(values)
     if few is None:
         return _number_by_ranges(values, names)
     return Dictionary.of(rows.sparkSession, _sorted_by_column(few, names))
 
 
-def _position_in(values: Sequence[str], text: Column) -> Column:
-    known = F.lit(list(values)).cast("array<string>")
-    return F.nullif(F.array_position(known, text), F.lit(0)) - 1
+def _position_in(values: Sequence[str], text: Column, index_type: str) -> Column:
+    positions = F.create_map(*[F.lit(part) for index, value in enumerate(values) for part in (value, index)])
+    return F.try_element_at(positions.cast(f"map<string, {index_type}>"), text)
 
 
 def _sorted_by_column(values: pa.Table, names: Sequence[str]) -> dict[str, list[str]]:

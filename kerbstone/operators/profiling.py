@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import any_of, column, columns, quoted, text_columns
 from kerbstone.functions.text import fold, is_blank
-from kerbstone.operators.reshaping import figures_by_column, melt
+from kerbstone.operators.reshaping import figures_by_column, melt, stack_tables
+from kerbstone.operators.summaries import value_counts
 from kerbstone.runtime.snapshots import local_table
 
 ALL_COLUMNS = "(all)"
@@ -52,31 +53,49 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def value_histograms(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column and folded value, null included: its rows, their share, and its raw spellings."""
-    spellings = melt(rows, {name: column(name) for name in names}).groupBy("column_name", "value").count()
     return (
-        spellings.withColumnRenamed("value", "spelling")
+        value_counts(rows, names)
+        .withColumnRenamed("value", "spelling")
         .groupBy("column_name", fold(F.col("spelling")).alias("value"))
-        .agg(F.sum("count").alias("n_rows"), F.count("spelling").alias("n_spellings"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("spelling").alias("n_spellings"))
         .withColumn("share", F.col("n_rows") / rows.agg(F.count("*")).scalar())
         .select("column_name", "value", "n_rows", "share", "n_spellings")
     )
 
 
+def histogram_changes(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per column and folded value: its rows and share in two tables, and whether it is new, gone or shared."""
+    histograms = stack_tables({"before": value_histograms(before, names), "after": value_histograms(after, names)})
+    sides = [
+        F.sum(F.when(F.col("source") == side, F.col(figure)).otherwise(0)).alias(f"{prefix}_{side}")
+        for figure, prefix in (("n_rows", "rows"), ("share", "share"))
+        for side in ("before", "after")
+    ]
+    status = F.when(F.col("rows_before") == 0, "new").when(F.col("rows_after") == 0, "gone").otherwise("shared")
+    return (
+        histograms.groupBy("column_name", "value")
+        .agg(*sides)
+        .withColumns({"share_change": F.col("share_after") - F.col("share_before"), "status": status})
+    )
+
+
 def cardinalities(rows: DataFrame, combinations: Sequence[Sequence[str]] = ()) -> DataFrame:
     """The exact numbers of non-null and of different values in each column.
 
     Each of the `combinations` gets a row too, named with "+", in which null is a value.
     """
-    by_type = defaultdict(dict)
+    by_type = defaultdict(list)
     for name, data_type in rows.dtypes:
-        by_type[data_type][name] = column(name)
+        by_type[data_type].append(name)
     # Each part reads only its own columns, and numbers are compared without becoming text.
-    parts = [melt(rows, own).where("value IS NOT NULL").groupBy("column_name", "value") for own in by_type.values()]
-    parts += [rows.groupBy(F.lit("+".join(names)).alias("column_name"), *columns(names)) for names in combinations]
-    size = F.count("*").alias("_n_rows")
-    counts = reduce(DataFrame.union, [part.agg(size).select("column_name", "_n_rows") for part in parts])
+    parts = [value_counts(rows, names).where("value IS NOT NULL") for names in by_type.values()]
+    parts += [
+        rows.groupBy(*columns(names)).agg(F.lit("+".join(names)).alias("column_name"), F.count("*").alias("n_rows"))
+        for names in combinations
+    ]
+    counts = reduce(DataFrame.union, [part.select("column_name", "n_rows") for part in parts])
     return (
-        _with_every_column(counts.toDF("column_name", "n_rows"), [*rows.columns, *map("+".join, combinations)])
+        _with_every_column(counts, [*rows.columns, *map("+".join, combinations)])
         .groupBy("column_name")
         .agg(F.expr("sum(n_rows) AS n_values"), F.expr("count_if(n_rows > 0) AS n_distinct"))
     )

@@ -62,7 +62,8 @@ def plan_balance(
 
     cut_offs = ranking.values_at([(name, sample_rows) for name in class_rows])
     keeps = any_of(is_in[name] & (position <= cut_off) for name, cut_off in zip(class_rows, cut_offs))
-    return Balance(n_rows, class_rows, sample_rows, keeps)
+    # The bound that all classes share is one that Spark can hand to the scan, to skip later rows unread.
+    return Balance(n_rows, class_rows, sample_rows, (position <= max(cut_offs, default=0)) & keeps)
 
 
 def balance_within(

@@ -51,6 +51,17 @@ def histogram(rows: DataFrame, name: str, count: str = "n_rows") -> DataFrame:
     return rows.groupBy(column(name)).agg(F.count("*").alias(count))
 
 
+def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The histograms of several columns of one type in one pass, as rows (column_name, value, n_rows)."""
+    # Grouping by a column's number is much cheaper than hashing its name for every value.
+    return (
+        rows.select(F.posexplode(F.array(*columns(names))).alias("column_no", "value"))
+        .groupBy("column_no", "value")
+        .agg(F.count("*").alias("n_rows"))
+        .select(F.get(F.lit(list(names)), "column_no").alias("column_name"), "value", "n_rows")
+    )
+
+
 def top_groups(rows: DataFrame, summary: GroupSummary, k: int) -> DataFrame:
     """The `k` largest groups, numbered in `position`, with the number of all in `total_groups`."""
     groups = pin(summary.of(rows))

@@ -9,27 +9,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, require_columns
-from kerbstone.operators.dedup import later_duplicates
+from kerbstone.operators.dedup import surplus_copies, with_first_id
 from kerbstone.operators.profiling import null_counts, with_total
 from kerbstone.operators.reshaping import figures_by_column
-from kerbstone.operators.validation import keep_valid
-from kerbstone.plans.cleaning import (
-    CleaningRules,
-    clean,
-    duplicate_keys,
-    filled_columns,
-    surviving_rows,
-    uncapped_rows,
-)
+from kerbstone.plans.cleaning import CleaningRules, clean, duplicate_keys, filled_columns, uncapped_rows
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.session import concurrently
-from kerbstone.runtime.snapshots import Snapshot, write_table
+from kerbstone.runtime.writing import Written, write_table
 
 
 def run_cleaning(raw: DataFrame, rules: CleaningRules, output: str) -> Outcome:
     """Write the cleaned table to `<output>/cleaned`; report the rows removed and the nulls handled."""
 
-    def write_cleaned() -> Snapshot:
+    def write_cleaned() -> Written:
         rows = clean(raw, rules)
         return write_table(rows, f"{output}/cleaned", null_counts(rows))
 
@@ -53,7 +45,7 @@ def cleaning_report(raw: DataFrame, rules: CleaningRules) -> dict[str, Any]:
 
 def step_audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Rows in, removed and out for each of the three steps that remove rows, and overall."""
-    n_kept = surviving_rows(raw, rules).agg(F.count("*")).scalar()
+    n_kept = uncapped_rows(raw, rules, wanted=[]).agg(F.count("*")).scalar()
     return (
         raw.agg(*rules.checks.tallies(raw))
         .withColumn("n_kept", n_kept)
@@ -93,14 +85,15 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     A duplicate names the record that survives in its place in `kept_record_id`.
     """
     require_columns(raw, [rules.key, rules.record_id])
-    unusable = raw.withColumn("reason", rules.checks.first_failure(raw)).where("reason IS NOT NULL")
-    duplicates = later_duplicates(
-        keep_valid(raw, rules.checks),
-        duplicate_keys(rules, column(rules.record_id)),
-        rules.record_id,
-        kept="kept_record_id",
+    record_id, kept, usable = column(rules.record_id), F.col("kept_record_id"), F.isnull("reason")
+    checked = raw.withColumn("reason", rules.checks.first_failure(raw))
+    keys = duplicate_keys(rules, record_id)
+    rows = with_first_id(checked, keys, rules.record_id, among=usable, name="kept_record_id")
+    return (
+        rows.where(~usable | (record_id != kept))
+        .unionByName(surplus_copies(rows.where(record_id == kept)))
+        .withColumn("reason", F.ifnull("reason", F.lit("duplicate")))
     )
-    return unusable.unionByName(duplicates.withColumn("reason", F.lit("duplicate")), allowMissingColumns=True)
 
 
 def _measure_intake(raw: DataFrame, rules: CleaningRules) -> Row:

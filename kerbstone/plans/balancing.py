@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, columns, require_columns
+from kerbstone.functions.features import ordinal_score
 from kerbstone.operators.dedup import first_per_key
 from kerbstone.operators.sampling import Balance, plan_balance
 from kerbstone.operators.summaries import histogram
@@ -80,6 +81,18 @@ def describe_balance(cleaned: DataFrame, rules: BalancingRules) -> DataFrame:
     )
 
 
+def describe_coverage(cleaned: DataFrame, rules: BalancingRules, by: str) -> DataFrame:
+    """Per kept class and value of `by`: its rows and their share of the class, before and after balancing."""
+    plan, label = _plan(cleaned, rules), column(rules.label)
+    return (
+        cleaned.where(label.isin(*rules.classes))
+        .groupBy(label, column(by))
+        .agg(F.count("*").alias("rows_before"), F.count_if(plan.keeps).alias("rows_after"))
+        .withColumn("share_before", F.col("rows_before") / ordinal_score(label, plan.class_rows))
+        .withColumn("share_after", F.col("rows_after") / plan.sample_rows)
+    )
+
+
 def _plan(cleaned: DataFrame, rules: BalancingRules) -> Balance:
     return plan_balance(
         cleaned,

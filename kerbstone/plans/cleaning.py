@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import column, columns, present, text_columns
 from kerbstone.functions.text import empty_to_null, fill_and_trim, lower_case
 from kerbstone.operators.conversion import add_dates, add_times, cast_numbers, map_text, standardize_text
-from kerbstone.operators.dedup import collapse_copies, first_per_key, key_or_own
+from kerbstone.operators.dedup import collapse_copies, first_per_key, first_values, key_or_own
 from kerbstone.operators.outliers import Fence, cap_outliers, fit_fences
 from kerbstone.operators.validation import RowChecks, keep_valid
 from kerbstone.runtime.snapshots import snapshot
@@ -74,12 +74,15 @@ class Capped(NamedTuple):
 
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The cleaned table. The fences are fitted now; the rows are computed when they are used."""
-    rows = uncapped_rows(raw, rules)
-    return capped(rows, fit_cleaning_fences(rows, rules), rules)
+    if not _has_key_and_id(raw, rules):
+        # Whole rows decide which survive, so a separate pass for the fences would be no narrower.
+        return clean_columns(raw, rules).rows
+    fences = fit_cleaning_fences(uncapped_rows(raw, rules, rules.capped), rules)
+    return capped(uncapped_rows(raw, rules), fences, rules)
 
 
-def clean_columns(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) -> Capped:
-    """A few columns of the cleaned table. Duplicates are removed only once."""
+def clean_columns(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str] | None = None) -> Capped:
+    """Some columns of the cleaned table. Duplicates are removed only once."""
     rows = uncapped_rows(raw, rules, wanted)
     if present(rows, rules.capped):
         rows = snapshot(rows).rows
@@ -101,12 +104,11 @@ def clean_counts(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) ->
 
 def uncapped_rows(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str] | None = None) -> DataFrame:
     """The surviving rows, standardised but not yet capped, optionally in the `wanted` columns only."""
-    rows = surviving_rows(raw, rules)
     if wanted is None:
-        return standardised(rows, rules)
+        return standardised(surviving_rows(raw, rules), rules)
     source_of = {target: source for source, target in {**rules.dates, **rules.times}.items()}
-    sources = dict.fromkeys(source_of.get(name, name) for name in wanted)
-    rows = standardised(rows.select(*columns(present(rows, sources))), rules)
+    sources = present(raw, dict.fromkeys(source_of.get(name, name) for name in wanted))
+    rows = standardised(_surviving_values(raw, rules, sources), rules)
     return rows.select(*columns(present(rows, dict.fromkeys(wanted))))
 
 
@@ -158,6 +160,17 @@ def filled_columns(raw: DataFrame, rules: CleaningRules) -> list[str]:
     return [name for name in text_columns(raw) if name not in rules.numbers]
 
 
+def _has_key_and_id(raw: DataFrame, rules: CleaningRules) -> bool:
+    return {rules.key, rules.record_id} <= set(raw.columns)
+
+
+def _surviving_values(raw: DataFrame, rules: CleaningRules, names: Sequence[str]) -> DataFrame:
+    if not _has_key_and_id(raw, rules):
+        return surviving_rows(raw, rules).select(*columns(names))
+    valid = _with_numbers(keep_valid(raw, rules.checks), rules)
+    return first_values(valid, duplicate_keys(rules, column(rules.record_id)), rules.record_id, names)
+
+
 def _with_numbers(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return cast_numbers(rows, {name: "double" for name in text_columns(rows) if name in rules.numbers})
 

@@ -10,8 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from kerbstone.runtime.files import write_json
+from kerbstone.runtime.writing import write_table
 
 REPORT_FILE = "report.json"
+RESULT_TABLE = "result"
 
 _log = logging.getLogger(__name__)
 
@@ -30,6 +32,11 @@ class Outcome:
             write_json(self.rows.sparkSession, f"{output}/{REPORT_FILE}", self.report)
         return self.rows
 
+    def delivered(self, output: str | None) -> DataFrame:
+        """`reported` for rows that are not stored yet: given a folder, they are written there first."""
+        rows = write_table(self.rows, f"{output}/{RESULT_TABLE}").rows if output else self.rows
+        return Outcome(rows, self.report).reported(output)
+
 
 def preview(rows: DataFrame, n_rows: int = 10) -> list[dict[str, Any]]:
     """The first rows, untruncated, for a report."""

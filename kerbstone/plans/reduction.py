@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from kerbstone.functions.columns import present, require_columns
 from kerbstone.operators.summaries import GroupSummary, rank_by_size
 from kerbstone.plans.outcome import Outcome, preview
-from kerbstone.runtime.snapshots import pin, write_table
+from kerbstone.runtime.snapshots import pin
+from kerbstone.runtime.writing import write_table
 
 
 @dataclass(frozen=True)

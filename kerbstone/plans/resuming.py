@@ -17,7 +17,8 @@ from kerbstone.plans.preparation import Recipe
 from kerbstone.plans.reduction import reduce_columns
 from kerbstone.plans.transformation import transform
 from kerbstone.runtime.files import read_json, stored_bytes, write_json
-from kerbstone.runtime.snapshots import local_table, write_table
+from kerbstone.runtime.snapshots import local_table
+from kerbstone.runtime.writing import write_table
 from kerbstone.sources.tables import files_fingerprint
 
 STAGES = ("clean", "balance", "reduce", "transform")

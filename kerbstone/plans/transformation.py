@@ -16,7 +16,7 @@ from kerbstone.operators.conversion import cast_numbers
 from kerbstone.operators.derivation import Feature, add_features
 from kerbstone.operators.encoding import Dictionary
 from kerbstone.plans.outcome import Outcome
-from kerbstone.runtime.snapshots import write_table
+from kerbstone.runtime.writing import write_table
 
 _HOURS = (None, *range(24))
 

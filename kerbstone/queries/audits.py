@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.accidents import CHECKS, CLEANING, DATE_FORMATS, DISTRICT, KEY, PLACEHOLDER, SEVERITY, TIME_FORMATS
+from kerbstone.accidents import (
+    CHECKS,
+    CLEANING,
+    DATE_FORMATS,
+    DAY_NAMES,
+    DISTRICT,
+    KEY,
+    PLACEHOLDER,
+    SEVERITY,
+    TIME_FORMATS,
+)
 from kerbstone.functions.datetimes import parse_date, parse_time
 from kerbstone.functions.numbers import parse_decimal
-from kerbstone.functions.text import is_blank
-from kerbstone.operators.conversion import standardize_text
+from kerbstone.functions.text import empty_to_null, fold, is_blank
+from kerbstone.operators.conversion import add_dates, standardize_text
 from kerbstone.operators.dedup import key_conflicts
 from kerbstone.operators.profiling import fault_counts, parse_failures
 from kerbstone.plans.audit import null_audit, rejected_rows, step_audit
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.runtime.snapshots import write_table
+from kerbstone.runtime.writing import write_table
 from kerbstone.sources.tables import read_table
 
 
@@ -48,6 +58,16 @@ def force_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fault_counts(standardize_text(raw, PLACEHOLDER, ["police_force"]), ["police_force"], faults)
 
 
+def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per police force, records whose stated year or weekday contradicts their readable date."""
+    raw = standardize_text(read_table(spark, data_dir, "accidents"), PLACEHOLDER, ["police_force"])
+    faults = {
+        "n_wrong_year": F.col("accident_year") != F.year("date_std"),
+        "n_wrong_weekday": empty_to_null(fold(F.col("day_of_week"))) != F.get(F.lit(DAY_NAMES), F.weekday("date_std")),
+    }
+    return fault_counts(add_dates(raw, CLEANING.dates, DATE_FORMATS), ["police_force"], faults)
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that several records share, and whether these differ in severity or district."""
     raw = read_table(spark, data_dir, "accidents").select("record_id", KEY, SEVERITY, DISTRICT)

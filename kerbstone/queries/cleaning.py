@@ -39,7 +39,7 @@ def filter_valid_rows(spark: SparkSession, data_dir: str, output: str | None = N
     raw = read_table(spark, data_dir, "accidents")
     tallies = raw.agg(*CHECKS.tallies(raw)).first()
     report = {**tallies.asDict(), "rows_removed": tallies.n_rows - tallies.n_valid}
-    return Outcome(keep_valid(raw, CHECKS), report).reported(output)
+    return Outcome(keep_valid(raw, CHECKS), report).delivered(output)
 
 
 def cast_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def dedup_by_index(spark: SparkSession, data_dir: str, output: str | None = None
     keys = key_or_own(empty_to_null(fold(F.col(KEY))), record_id)
     n_rows, n_kept = raw.groupBy(*keys).count().agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     report = {"rows_before": n_rows, "rows_removed": n_rows - n_kept, "rows_after": n_kept}
-    return Outcome(first_per_key(raw, keys, [record_id]), report).reported(output)
+    return Outcome(first_per_key(raw, keys, [record_id]), report).delivered(output)
 
 
 def dedup_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:

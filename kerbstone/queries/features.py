@@ -34,7 +34,7 @@ def index_encode(spark: SparkSession, data_dir: str, output: str | None = None)
     """Add a numeric index for each of the five category columns, as tree models need."""
     rows = fold_text(read_table(spark, data_dir, "accidents").select("record_id", *CATEGORIES))
     dictionary = fit_dictionary(rows, CATEGORIES)
-    return Outcome(dictionary.encode(rows), {"n_categories": dictionary.n_values}).reported(output)
+    return Outcome(dictionary.encode(rows), {"n_categories": dictionary.n_values}).delivered(output)
 
 
 def index_encode_large(spark: SparkSession, data_dir: str) -> DataFrame:

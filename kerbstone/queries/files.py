@@ -12,7 +12,7 @@ from kerbstone.plans.cleaning import clean
 from kerbstone.plans.current_accidents import CurrentAccidents
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.runtime.snapshots import write_table
+from kerbstone.runtime.writing import write_table
 from kerbstone.sources.csv_exports import check_headers, faulty_lines, infer_types, read_records
 from kerbstone.sources.delimited import read_csv, read_plain_text, write_csv, write_plain_text
 from kerbstone.sources.partitioned import PartitionedTable

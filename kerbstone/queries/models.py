@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.models.severity import rank_columns, score_reports, train_and_test_tree, train_risk_model
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.runtime.snapshots import write_table
+from kerbstone.runtime.writing import write_table
 from kerbstone.sources.tables import read_table
 
 

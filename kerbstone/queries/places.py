@@ -9,7 +9,7 @@ from kerbstone.accidents import COORDINATES, SEVERITY, is_severe
 from kerbstone.operators.clustering import cluster_points
 from kerbstone.operators.hotspots import dense_regions
 from kerbstone.operators.neighbours import count_neighbours
-from kerbstone.queries.reports import cleaned_accidents
+from kerbstone.queries.inputs import cleaned_accidents
 
 
 def fatal_site_neighbours(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:

@@ -9,11 +9,14 @@ from kerbstone.operators import reshaping
 from kerbstone.operators.validation import keep_valid
 from kerbstone.plans.balancing import clean_and_balance
 from kerbstone.plans.fitting import Fitted, fit, prepare_unbalanced
-from kerbstone.plans.preparation import prepare, prepare_files, prepare_lines, prepared_shape
+from kerbstone.plans.outcome import Outcome
+from kerbstone.plans.preparation import prepare, prepare_lines, prepared_shape
 from kerbstone.plans.reduction import run_reduction
 from kerbstone.plans.resuming import prepare_in_stages, stage_table
 from kerbstone.runtime.scratch import scratch_path
+from kerbstone.sources.csv_exports import extra_fields
 from kerbstone.sources.tables import read_table, table_path
+from kerbstone.sources.text_lines import read_lines
 
 
 def prepare_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,10 +38,24 @@ def prepare_csv_files(spark: SparkSession, data_dir: str, output: str | None = N
     return prepare_lines(lines, LAYOUT, RECIPE.basic(), output).reported(output)
 
 
-def prepare_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Prepare the CSV files that lie in the data folder itself, and write the result as plain text."""
+def prepare_csv_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like `prepare_csv_files`, but keep the exports' further columns and add indexes and all features."""
+    output = output or scratch_path(spark, "prepare_csv_features")
+    lines = read_table(spark, data_dir, "accident_lines")
+    return prepare_lines(lines, [*LAYOUT, *extra_fields(lines, LAYOUT)], RECIPE, output).reported(output)
+
+
+def prepare_csv_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, features: bool = False, extras: bool = False
+) -> DataFrame:
+    """Prepare the CSV files that lie in the data folder itself, and write the result as plain text.
+
+    `features` adds category indexes and all features; `extras` keeps columns that the layout lacks.
+    """
     output = output or scratch_path(spark, "prepare_csv_folder")
-    return prepare_files(spark, data_dir, LAYOUT, RECIPE.basic(), output).reported(output)
+    lines = read_lines(spark, data_dir)
+    layout = [*LAYOUT, *extra_fields(lines, LAYOUT)] if extras else LAYOUT
+    return prepare_lines(lines, layout, RECIPE if features else RECIPE.basic(), output).reported(output)
 
 
 def prepare_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,7 +85,8 @@ def prepare_new_reports(spark: SparkSession, data_dir: str, output: str | None =
     fit(read_table(spark, data_dir, "accidents"), RECIPE).save(path)
     usable = keep_valid(read_table(spark, data_dir, "accident_feed"), CHECKS)
     reports = usable.select("report_id", *MEASURES, *CATEGORIES).distinct()
-    return Fitted.load(spark, path).apply(reports, CLEANING)
+    fitted = Fitted.load(spark, path)
+    return Outcome(fitted.apply(reports, CLEANING), {"n_categories": fitted.dictionary.n_values}).delivered(output)
 
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:

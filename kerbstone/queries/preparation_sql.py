@@ -23,13 +23,20 @@ BALANCED_FEATURES = f"WITH {sql.BALANCED} {_with_features('balanced')}"
 
 ALL_FEATURES = f"WITH {sql.CLEANED} {_with_features('cleaned')}"
 
-_KEPT_TEXTS = ("accident_index", "accident_severity", "day_of_week", *sql.CATEGORIES, "officer_notes")
+_KEPT_TEXTS = ("accident_index", "accident_severity", *sql.CATEGORIES, "officer_notes")
+_BALANCED_EXPORTS = f"""{sql.CSV_RECORDS},
+exported AS (SELECT line_id AS record_id, * EXCLUDE (line_id, file_id) FROM csv_records),
+{sql.balanced_from("exported")}"""
 
 PREPARED_EXPORTS = f"""
-WITH {sql.CSV_RECORDS},
-exported AS (SELECT line_id AS record_id, * EXCLUDE (line_id, file_id) FROM csv_records),
-{sql.balanced_from("exported")}
-SELECT * REPLACE ({sql.each(_KEPT_TEXTS, sql.plain)}) FROM ({_reduced("balanced")})
+WITH {_BALANCED_EXPORTS}
+SELECT * REPLACE ({sql.each([*_KEPT_TEXTS, "day_of_week"], sql.plain)}) FROM ({_reduced("balanced")})
+"""
+
+# Without the exports' further columns, whose names and types depend on the data.
+EXPORTED_FEATURES = f"""
+WITH {_BALANCED_EXPORTS}
+SELECT * REPLACE ({sql.each(_KEPT_TEXTS, sql.plain)}) FROM ({_with_features("balanced")})
 """
 
 RANKED_ROAD_WEATHER_SUMMARY = f"""

@@ -37,6 +37,12 @@ def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_histograms(read_table(spark, data_dir, "accidents"), [SEVERITY, *CATEGORIES])
 
 
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the feed's labels and categories with the extract's, to tell when dictionaries need refitting."""
+    before, after = read_table(spark, data_dir, "accidents"), read_table(spark, data_dir, "accident_feed")
+    return profiling.histogram_changes(before, after, [SEVERITY, *CATEGORIES])
+
+
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's different values exactly, and the pairs of road type and weather."""
     return profiling.cardinalities(read_table(spark, data_dir, "accidents"), [ROAD_WEATHER.keys])

@@ -17,6 +17,18 @@ def _histogram_of(name: str) -> str:
     FROM accidents GROUP BY value"""
 
 
+def _drift_of(name: str) -> str:
+    return f"""SELECT *, share_after - share_before AS share_change,
+        CASE WHEN rows_before = 0 THEN 'new' WHEN rows_after = 0 THEN 'gone' ELSE 'shared' END AS status
+    FROM (
+        SELECT '{name}' AS column_name, {sql.folded(name)} AS value,
+               count(record_id) AS rows_before, count(report_id) AS rows_after,
+               rows_before / greatest((SELECT count(*) FROM accidents), 1) AS share_before,
+               rows_after / greatest((SELECT count(*) FROM accident_feed), 1) AS share_after
+        FROM (FROM accidents UNION ALL BY NAME FROM accident_feed) GROUP BY value
+    )"""
+
+
 def _cardinality_of(name: str) -> str:
     return f"""SELECT '{name}' AS column_name, count({name}) AS n_values, count(DISTINCT {name}) AS n_distinct
     FROM accidents"""
@@ -53,6 +65,8 @@ FROM (
 
 VALUE_HISTOGRAMS = sql.union_all(map(_histogram_of, ["accident_severity", *sql.CATEGORIES]))
 
+HISTOGRAM_CHANGES = sql.union_all(map(_drift_of, ["accident_severity", *sql.CATEGORIES]))
+
 CARDINALITIES = f"""
 {sql.union_all(map(_cardinality_of, _COLUMNS))}
 UNION ALL

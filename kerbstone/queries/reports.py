@@ -11,7 +11,6 @@ from kerbstone.accidents import (
     CALENDAR_FEATURES,
     CATEGORIES,
     CLASSES,
-    CLEANING,
     DISTRICT,
     MEASURES,
     RISK_FEATURES,
@@ -24,22 +23,12 @@ from kerbstone.functions.numbers import weighted_mean
 from kerbstone.operators.derivation import add_features
 from kerbstone.operators.reshaping import melt
 from kerbstone.operators.summaries import top_groups, top_groups_within, with_share
-from kerbstone.plans.cleaning import N_ROWS, clean_columns, clean_counts
-from kerbstone.sources.tables import read_table
+from kerbstone.plans.cleaning import N_ROWS
+from kerbstone.queries.inputs import cleaned_accidents, counted_accidents
 
 _COUNTED_ROAD_WEATHER = replace(ROAD_WEATHER, weight=N_ROWS)
 
 
-def cleaned_accidents(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The named columns of the cleaned accidents."""
-    return clean_columns(read_table(spark, data_dir, "accidents"), CLEANING, names).rows
-
-
-def counted_accidents(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The combinations of the named columns among the cleaned accidents, counted in `N_ROWS`."""
-    return clean_counts(read_table(spark, data_dir, "accidents"), CLEANING, names).rows
-
-
 def top_road_weather_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Report the commonest combinations of road type and weather."""
     return top_groups(counted_accidents(spark, data_dir, *ROAD_WEATHER.inputs), _COUNTED_ROAD_WEATHER, k)

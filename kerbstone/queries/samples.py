@@ -9,21 +9,27 @@ from kerbstone.accidents import BALANCING, CLASSES, CLEANING, DISTRICT, PLACEHOL
 from kerbstone.functions.features import ordinal_score
 from kerbstone.operators.conversion import standardize_text
 from kerbstone.operators.sampling import balance_within, plan_balance, shuffled_position
-from kerbstone.plans.balancing import clean_and_balance, describe_balance
-from kerbstone.plans.cleaning import clean_columns
+from kerbstone.plans.balancing import clean_and_balance, describe_balance, describe_coverage
+from kerbstone.queries.inputs import cleaned_accidents
 from kerbstone.runtime.snapshots import snapshot
 from kerbstone.sources.tables import read_table
 
 
 def balance_severity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the cleaned classes to the size of the rarest label, keeping the first-loaded records."""
-    return clean_and_balance(read_table(spark, data_dir, "accidents"), CLEANING, BALANCING).reported(output)
+    return clean_and_balance(read_table(spark, data_dir, "accidents"), CLEANING, BALANCING).delivered(output)
 
 
 def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each label's rows before and after balancing, and which label limits the sample."""
-    labels = clean_columns(read_table(spark, data_dir, "accidents"), CLEANING, [SEVERITY]).rows
-    return describe_balance(labels, BALANCING)
+    return describe_balance(cleaned_accidents(spark, data_dir, SEVERITY), BALANCING)
+
+
+def balance_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per class, which years the balanced sample covers; first-loaded records favour early ones."""
+    rows = cleaned_accidents(spark, data_dir, "record_id", SEVERITY, "date_std")
+    by_year = rows.select("record_id", SEVERITY, F.year("date_std").alias("date_year"))
+    return describe_coverage(snapshot(by_year).rows, BALANCING, "date_year")
 
 
 def sample_balanced_random(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -29,3 +29,15 @@ SELECT record_id, local_authority_district, accident_severity,
        min(class_rows) OVER (PARTITION BY local_authority_district) AS sample_rows
 FROM ranked QUALIFY place <= sample_rows
 """
+
+SAMPLE_PER_YEAR = f"""
+WITH {sql.BALANCED}
+SELECT *, rows_before / sum(rows_before) OVER same_class AS share_before,
+       rows_after / sum(rows_after) OVER same_class AS share_after
+FROM (
+    SELECT accident_severity, year(date_std)::INTEGER AS date_year, count(*) AS rows_before,
+           count(*) FILTER (record_id IN (SELECT record_id FROM balanced)) AS rows_after
+    FROM cleaned WHERE accident_severity IN ('slight', 'serious', 'fatal') GROUP BY 1, 2
+)
+WINDOW same_class AS (PARTITION BY accident_severity)
+"""

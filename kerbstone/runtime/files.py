@@ -42,6 +42,12 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return None
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names an existing file rather than a folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)

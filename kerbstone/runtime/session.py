@@ -20,6 +20,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression triples the time to build plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # HotSpot does not compile longer methods, which very wide tables would otherwise be given.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     return SparkSession.builder.appName("kerbstone").config(map={**defaults, **(settings or {})}).getOrCreate()
 

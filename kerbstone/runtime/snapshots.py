@@ -7,19 +7,21 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from kerbstone.functions.columns import quoted
+from kerbstone.functions.columns import quoted, variable_width_columns
 from kerbstone.runtime.scratch import scratch_path
+from kerbstone.runtime.writing import write_table
 
-# The most rows of a table of unknown size that are ever fetched into the application.
+# A table of unknown size is fetched into the application only if it has at most this many rows,
+# none of them larger than this.
 FETCH_ROWS = 20_000
+FETCH_ROW_BYTES = 2048
 
 _SLOT_BYTES = 8
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 @dataclass(frozen=True)
@@ -36,32 +38,11 @@ class Snapshot:
         return replace(self, rows=rows)
 
 
-def write_table(rows: DataFrame, path: str, figures: Mapping[str, Column] | None = None) -> Snapshot:
-    """Write Parquet, replacing earlier output, and return what was written.
-
-    `figures` are aggregates that are measured during the write. They are observed in the job's
-    last stage, where Spark counts each partition once even if tasks are retried.
-    """
-    figures = figures or {}
-    observation = Observation()
-    rows.observe(
-        observation,
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS n_bytes"),
-        F.struct(*figures.values()).alias("figures"),
-    ).write.mode("overwrite").parquet(path)
-    seen = observation.get
-    return Snapshot(
-        rows=rows.sparkSession.read.schema(rows.schema).parquet(path),
-        n_rows=seen["n_rows"],
-        n_bytes=seen["n_bytes"],
-        figures=dict(zip(figures, seen["figures"])),
-    )
-
-
 def snapshot(rows: DataFrame, figures: Mapping[str, Column] | None = None) -> Snapshot:
     """Cut the lineage of a table of any size by writing it to the shared scratch space."""
-    return write_table(rows, scratch_path(rows.sparkSession, "snapshot"), figures)
+    measured = {**(figures or {}), "_n_bytes": F.expr(f"coalesce(sum({_row_bytes(rows)}), 0)")}
+    written = write_table(rows, scratch_path(rows.sparkSession, "snapshot"), measured)
+    return Snapshot(written.rows, written.n_rows, written.figures.pop("_n_bytes"), written.figures)
 
 
 def pin(rows: DataFrame) -> Snapshot:
@@ -73,9 +54,14 @@ def pin(rows: DataFrame) -> Snapshot:
 
 
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:
-    """All of the rows if there are at most `FETCH_ROWS`, otherwise None."""
-    fetched = rows.limit(FETCH_ROWS + 1).toArrow()
-    return fetched if fetched.num_rows <= FETCH_ROWS else None
+    """All of the rows if they are within `FETCH_ROWS` and `FETCH_ROW_BYTES`, otherwise None."""
+    # A row that is too large travels as nulls, so that even finding this out fetches little.
+    blanked = [f"IF(_fits, {quoted(name)}, NULL) AS {quoted(name)}" for name in [*rows.columns, "_fits"]]
+    sized = rows.selectExpr("*", f"{_row_bytes(rows)} <= {FETCH_ROW_BYTES} AS _fits")
+    fetched = sized.selectExpr(*blanked).limit(FETCH_ROWS + 1).toArrow()
+    if fetched.num_rows > FETCH_ROWS or fetched["_fits"].null_count:
+        return None
+    return fetched.drop_columns("_fits")
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence[Any]], schema: str) -> Snapshot:
@@ -90,11 +76,7 @@ def _held_locally(spark: SparkSession, table: pa.Table, schema: StructType) -> S
     return Snapshot(spark.createDataFrame(table, schema), table.num_rows, n_bytes)
 
 
-def _row_bytes(schema: StructType) -> str:
+def _row_bytes(rows: DataFrame) -> str:
     """SQL for the approximate memory that one row takes."""
-    lengths = [
-        f"coalesce(octet_length(CAST({quoted(entry.name)} AS string)), 0)"
-        for entry in schema
-        if isinstance(entry.dataType, _VARIABLE_WIDTH)
-    ]
-    return " + ".join([f"{_SLOT_BYTES * (len(schema) + 1)}L", *lengths])
+    lengths = [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in variable_width_columns(rows)]
+    return " + ".join([f"{_SLOT_BYTES * (len(rows.columns) + 1)}L", *lengths])

@@ -7,6 +7,7 @@ own file. No file is ever gathered in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ from kerbstone.runtime.snapshots import pin
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
 _INT_LIMIT = 2**31
 
+# More unknown header names than this mean that the first lines of the files are not headers.
+MAX_EXTRA_FIELDS = 1000
+
 
 class ExportField(NamedTuple):
     """A header name, and the name and type of the column that its fields go to."""
@@ -109,6 +113,34 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def extra_fields(lines: DataFrame, layout: Sequence[ExportField]) -> list[ExportField]:
+    """A field for each header name that `layout` lacks, in the narrowest type that fits all files.
+
+    The header `Junction.Layout` gives the column `extra_junction_layout`.
+    """
+    known = [field.header for field in layout]
+    has_extras = F.size(F.array_except(split_fields(F.col("header")), F.lit(known))) > 0
+    files = pin(headers_of(lines).where(has_extras).select("file_id"))
+    type_number = F.when(F.col("n_values") > 0, F.array_position(F.lit(_INFERRED_TYPES), F.col("inferred_type")))
+    found = (
+        infer_types(lookup(lines, files, ["file_id"], "inner"))
+        .where(~F.col("column_name").isin(known))
+        .groupBy("column_name")
+        .agg(F.ifnull(F.max(type_number), F.lit(len(_INFERRED_TYPES))) - 1)
+        .take(MAX_EXTRA_FIELDS + 1)
+    )
+    if len(found) > MAX_EXTRA_FIELDS:
+        raise ValueError(f"the files have over {MAX_EXTRA_FIELDS} unknown header names; check their first lines")
+
+    fields: dict[str, ExportField] = {}
+    for header, widest in sorted(found):
+        name = "extra_" + "_".join(re.findall("[a-z0-9]+", header.lower()))
+        while name in fields:
+            name += "_"
+        fields[name] = ExportField(header, name, _INFERRED_TYPES[widest])
+    return list(fields.values())
+
+
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that a tolerant read would skip, pad or cut, each with the first `reason` for it."""
     line, header, fields = F.col("raw_line"), F.col("header"), F.col("fields")
@@ -139,4 +171,6 @@ def _data_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFram
 def _type_number(text: Column) -> Column:
     """The position in `_INFERRED_TYPES` of the narrowest type that fits the text."""
     beyond_int = ~parse_whole(text).between(-_INT_LIMIT, _INT_LIMIT - 1)
-    return F.when(parse_decimal(text).isNull(), 3).otherwise(F.ifnull(beyond_int.cast("int"), F.lit(2)))
+    # Numbers begin with a character below the colon, so one comparison settles all words.
+    not_a_number = (text >= ":") | parse_decimal(text).isNull()
+    return F.when(not_a_number, 3).otherwise(F.ifnull(beyond_int.cast("int"), F.lit(2)))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.operators.conversion import map_text
+from kerbstone.functions.columns import column, variable_width_columns
+from kerbstone.runtime.writing import replacing_writer
 
 # A file with quoted line breaks can only be read from its start, so one task reads all of it.
 CSV_ROWS_PER_FILE = 500_000
@@ -21,7 +22,8 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_QUOTED = {**_COMMON, "quote": '"', "escape": '"'}
+# Left at its default, the last option would make the reader drop a NUL that stands next to a quote.
+_QUOTED = {**_COMMON, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Plain values hold no CR, so naming it as the special character switches each feature off.
 _PLAIN = {**_COMMON, "quote": "\r", "escape": "\r", "comment": "\r"}
 
@@ -32,7 +34,7 @@ _REPLACEMENTS = {",": ";", "\n": " ", "\r": " "}
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV that is quoted as in RFC 4180. Null and empty text both become an empty field."""
     options = {**_QUOTED, "emptyValue": "", "maxRecordsPerFile": CSV_ROWS_PER_FILE}
-    rows.write.mode("overwrite").options(**options).csv(path)
+    replacing_writer(rows, path).options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -51,10 +53,17 @@ def write_plain_text(rows: DataFrame, path: str) -> int:
     Nothing is quoted or escaped, and null is an empty field. Commas and line breaks within
     values are replaced.
     """
-    safe = map_text(rows, _made_plain).toDF(*[name.translate(str.maketrans(_REPLACEMENTS)) for name in rows.columns])
+    texts = variable_width_columns(rows)
+    fields = []
+    for name in rows.columns:
+        field = F.ifnull(column(name).cast("string"), F.lit(""))
+        fields.append(_without(",", field) if name in texts else field)
+    header = ",".join(name.translate(str.maketrans(_REPLACEMENTS)) for name in rows.columns)
     written = Observation()
-    counted = safe.observe(written, F.count("*").alias("n_rows"))
-    counted.write.mode("overwrite").options(**_PLAIN, emptyValue="").csv(path)
+    lines = rows.select(_without("\n\r", F.concat_ws(",", *fields)).alias(header))
+    # Whole lines go through the CSV writer as a single column, since the text writer adds no header.
+    writer = replacing_writer(lines.observe(written, F.count("*").alias("n_rows")), path)
+    writer.options(**_PLAIN, sep="\n\n", emptyValue="").csv(path)
     return written.get["n_rows"]
 
 
@@ -63,8 +72,8 @@ def read_plain_text(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.options(**_PLAIN, mode="FAILFAST").csv(path, schema=schema)
 
 
-def _made_plain(text: Column) -> Column:
+def _without(characters: str, text: Column) -> Column:
     # `translate` would decode and look up every character, while `replace` only scans bytes.
-    for unsafe, safe in _REPLACEMENTS.items():
-        text = F.replace(text, F.lit(unsafe), F.lit(safe))
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(_REPLACEMENTS[character]))
     return text

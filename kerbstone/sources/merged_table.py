@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.runtime.files import list_names, read_json, stored_bytes, write_json
+from kerbstone.runtime.writing import replacing_writer
 
 # A merge rewrites the table if that is cheap or overdue: if the base is this small, or if the
 # deltas are this many or have reached this share of its size. Otherwise it costs only the batch.
@@ -49,17 +50,18 @@ class MergedTable:
         self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
         self._parts = self._find_parts()
 
-    def merge(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Merge a batch. One whose `batch_no` is not above the last merged is a replay and is skipped."""
+    def merge(self, rows: DataFrame, batch_no: int | None = None) -> bool:
+        """Merge a batch; or return False if it is a replay, whose `batch_no` is not above the last merged."""
         last = self._parts[-1].batch_no if self._parts else -1
         batch_no = last + 1 if batch_no is None else batch_no
         if batch_no <= last:
-            return
+            return False
         if self._rewrite_is_due():
             whole = rows.unionByName(self._scan(rows.sparkSession, self._parts))
             self._parts = [self._write(whole, batch_no, "base")]
         else:
             self._parts.append(self._write(rows, batch_no, "delta"))
+        return True
 
     def read(self) -> DataFrame:
         """The table as it stands; later merges do not change the returned rows."""
@@ -85,7 +87,7 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, batch_no: int, kind: str) -> _Part:
         folder = f"{self._path}/{batch_no:012d}-{kind}"
-        self._combine(rows).write.mode("overwrite").parquet(folder)
+        replacing_writer(self._combine(rows), folder).parquet(folder)
         n_bytes = stored_bytes(self._spark, folder)
         write_json(self._spark, f"{folder}/{_MARKER}", {"n_bytes": n_bytes})
         return _Part(batch_no, folder, n_bytes)

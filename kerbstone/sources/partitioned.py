@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbstone.runtime.writing import replacing_writer
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -30,5 +32,5 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Each task writes its own share of every division, so a dominant one stays spread out.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = replacing_writer(rows, self.path).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self.by).parquet(self.path)

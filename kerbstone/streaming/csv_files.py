@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.accidents import LAYOUT, SEVERITY
 from kerbstone.runtime.files import list_names
+from kerbstone.runtime.writing import replacing_writer
 from kerbstone.sources.csv_exports import parse_records
 from kerbstone.sources.text_lines import first_lines, scan_lines
 from kerbstone.streaming.jobs import StreamJob, file_stream
@@ -26,7 +27,8 @@ def load_arriving_files(
     def load(scanned: DataFrame, batch_no: int) -> None:
         records = parse_records(scanned.drop("split_start"), first_lines(scanned), LAYOUT, "file_path")
         # A batch that is replayed after a stop has the same files and replaces its own folder.
-        records.write.mode("overwrite").parquet(f"{table}/batch={batch_no}")
+        own_folder = f"{table}/batch={batch_no}"
+        replacing_writer(records, own_folder).parquet(own_folder)
 
     def read() -> DataFrame:
         return spark.read.schema(_SCHEMA).parquet(*([table] if list_names(spark, table) else []))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from kerbstone.plans.outcome import Outcome
+from kerbstone.runtime.files import is_file
 from kerbstone.runtime.session import configured
 from kerbstone.sources.merged_table import MergedTable
 
@@ -73,9 +74,11 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of the files arriving in a folder, as a stream."""
-    # The file source insists on a folder unless it is given a pattern; this one matches only `path`.
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return file_stream(spark, files_per_batch).schema(schema).parquet(pattern)
+    if is_file(spark, path):
+        # The file source insists on a folder unless it is given a pattern; this one matches only the file.
+        literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+        path = re.sub(r"[^/]+$", r"{\g<0>}", literal)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,8 +106,14 @@ def merging(
 ) -> StreamJob:
     """A job that merges each micro-batch exactly once into the `MergedTable` at `<output>/table`.
 
-    The table is the only state. `present` turns its stored rows into what readers want to see.
+    `present` turns its stored rows into what readers want to see.
     """
     table = MergedTable(stream.sparkSession, f"{output}/table", stream.schema, combine)
-    writer = stream.writeStream.foreachBatch(table.merge)
+
+    def merge_once(batch: DataFrame, batch_no: int) -> None:
+        if not table.merge(batch, batch_no):
+            # Stateful steps upstream have to see every batch, even a replay that the table already holds.
+            batch.write.format("noop").mode("append").save()
+
+    writer = stream.writeStream.foreachBatch(merge_once)
     return StreamJob(stream.sparkSession, writer, output, lambda: present(table.read()))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
@@ -21,6 +22,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of SQL over a data folder's tables."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The table has the same column names, types and rows as the result of the SQL."""
     with duck(data_dir) as connection:
@@ -38,6 +45,26 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, sorted with nulls first."""
+    return sorted(map(tuple, rows.collect()), key=_sort_key)
+
+
+def values(rows: DataFrame, expression: Column | str) -> list:
+    """What an expression gives for each row, in the order of the rows."""
+    return [value for (value,) in rows.select(expression).collect()]
+
+
+def saved_report(output: Path) -> dict:
+    """The report that a job left in its output folder."""
+    return json.loads((output / "report.json").read_text())
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(0,) if value is None else (2,) if value != value else (1, value) for value in row]
 

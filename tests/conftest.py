@@ -32,6 +32,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a table from a schema and tuples; the values of a single column need no tuples."""
+
+    def make(schema, records):
+        rows = [record if isinstance(record, tuple) else (record,) for record in records]
+        return snapshots.local_table(spark, rows, schema).rows
+
+    return make
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at a size where every kind of dirt occurs."""

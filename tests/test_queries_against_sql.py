@@ -50,6 +50,7 @@ EXPECTED = {
     audits.clean_null_audit: audits_sql.NULLS_PER_COLUMN,
     audits.clean_rejected_rows: audits_sql.REJECTED_ROWS,
     audits.force_quality_report: audits_sql.FAULTS_PER_FORCE,
+    audits.calendar_conflicts: audits_sql.CALENDAR_CONFLICTS,
     audits.duplicate_conflicts: audits_sql.SHARED_KEYS,
     audits.parse_failure_report: audits_sql.PARSE_FAILURES,
     files.csv_read_by_header: files_sql.LOADED_RECORDS,
@@ -63,12 +64,14 @@ EXPECTED = {
     files.upsert_feed: files_sql.CURRENT_ACCIDENTS,
     profiles.null_profile: profiles_sql.MISSING_VALUES,
     profiles.value_histograms: profiles_sql.VALUE_HISTOGRAMS,
+    profiles.category_drift: profiles_sql.HISTOGRAM_CHANGES,
     profiles.column_cardinality: profiles_sql.CARDINALITIES,
     profiles.quantiles_exact: profiles_sql.LINEITEM_QUARTILES,
     profiles.iqr_bounds: profiles_sql.OUTLIER_BOUNDS,
     profiles.hour_distribution: profiles_sql.ROWS_PER_HOUR,
     samples.balance_severity: samples_sql.BALANCED_ACCIDENTS,
     samples.balance_report: samples_sql.CLASS_SIZES,
+    samples.balance_year_coverage: samples_sql.SAMPLE_PER_YEAR,
     samples.balance_within_district: samples_sql.BALANCED_PER_DISTRICT,
     features.category_dictionary: features_sql.CATEGORY_ENTRIES,
     features.index_encode: features_sql.ENCODED_CATEGORIES,
