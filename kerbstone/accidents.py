@@ -5,6 +5,8 @@ Change a rule with `dataclasses.replace`, for example `replace(CLEANING, keep_ke
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -141,6 +143,10 @@ CLEANING = CleaningRules(
     time_formats=TIME_FORMATS,
 )
 
+# The same rules, except that records without a key and columns without spread are preserved, and
+# that neither blank text nor the case of a key makes a value of its own.
+LENIENT_CLEANING = replace(CLEANING, blank_as_missing=True, fold_keys=True, keep_keyless=True, skip_flat=True)
+
 BALANCING = BalancingRules(label=SEVERITY, classes=CLASSES, record_id="record_id")
 
 ROAD_WEATHER = GroupSummary(

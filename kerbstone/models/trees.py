@@ -59,6 +59,11 @@ class TreeModel:
         )
         write_json(spark, f"{path}/model.json", {"kind": type(self.classifier).__name__, "class_rows": self.class_rows})
 
+    @property
+    def split_shares(self) -> dict[str, float]:
+        """Per input, in order, its share of the impurity that the trees' splits remove."""
+        return dict(zip(self.coding.neutral, self.classifier.featureImportances.toArray().tolist()))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the class number `predicted`, and `chances`, an array with each class's probability."""
         return self.predict_coded(self.coding.with_inputs(rows))
@@ -81,14 +86,19 @@ def train(
     n_classes: int,
     *,
     equal_class_weights: bool = False,
+    merge_equal_rows: bool = True,
 ) -> TreeModel | None:
-    """Fit `learner` to the rows whose `target`, a class number from 0, is not null; None if none is."""
-    cases = snapshot(
-        rows.where(target.isNotNull())
-        .groupBy(*columns(inputs), target.alias("target"))
-        .agg(F.count("*").alias("n_rows")),
-        {str(number): F.expr(f"sum(IF(target = {number}, n_rows, 0))") for number in range(n_classes)},
-    )
+    """Fit `learner` to the rows whose `target`, a class number from 0, is not null; None if none is.
+
+    Switch `merge_equal_rows` off if the inputs are so detailed that hardly any rows are equal.
+    """
+    labelled = rows.where(target.isNotNull()).select(*columns(inputs), target.alias("target"))
+    if merge_equal_rows:
+        counted = labelled.groupBy(*columns(labelled.columns)).agg(F.count("*").alias("n_rows"))
+    else:
+        counted = labelled.withColumn("n_rows", F.lit(1))
+    class_sizes = {str(number): F.expr(f"sum(IF(target = {number}, n_rows, 0))") for number in range(n_classes)}
+    cases = snapshot(counted, class_sizes)
     if not cases.n_rows:
         return None
     class_rows = list(cases.figures.values())

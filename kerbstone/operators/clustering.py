@@ -93,27 +93,32 @@ def _weighted_grid(points: DataFrame, side: float) -> np.ndarray:
 
 
 def _solve_grid(grid: np.ndarray, k: int, random: np.random.Generator) -> list[Point]:
-    """The best of a few weighted k-means solutions from k-means++ starts."""
-    cells, weights = grid[:, 0] + 1j * grid[:, 1], grid[:, 2]
-    solutions = []
-    for _ in range(_GRID_ATTEMPTS):
-        centres, owners = _spread_centres(cells, weights, k, random), None
-        for _ in range(_MAX_STEPS):
-            offsets = cells[:, None] - centres
-            earlier, owners = owners, (offsets.real**2 + offsets.imag**2).argmin(axis=1)
-            if np.array_equal(earlier, owners):
-                break
-            for number in np.unique(owners):
-                centres[number] = np.average(cells[owners == number], weights=weights[owners == number])
-        solutions.append((weights @ np.abs(cells - centres[owners]) ** 2, centres))
-    _, best = min(solutions, key=lambda solution: solution[0])
-    return sorted((float(centre.real), float(centre.imag)) for centre in best)
-
-
-def _spread_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres, odds, distances = [], weights, np.inf
+    """The best of a few weighted k-means solutions of the grid."""
+    cells, weights = grid[:, :2], grid[:, 2]
+    solutions = [_settle_on(cells, weights, _spread_over(cells, weights, k, random)) for _ in range(_GRID_ATTEMPTS)]
+    best = min(solutions, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
+    return sorted(map(tuple, best.tolist()))
+
+
+def _spread_over(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Up to `k` different cells by k-means++: heavy ones far from those already drawn are likeliest."""
+    centres, odds = np.empty((0, 2)), weights
     while len(centres) < k and odds.any():
-        centres.append(random.choice(cells, p=odds / odds.sum()))
-        distances = np.minimum(distances, np.abs(cells - centres[-1]))
-        odds = weights * distances**2
-    return np.array(centres)
+        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
+        odds = weights * _squared_distances(cells, centres).min(axis=1)
+    return centres
+
+
+def _settle_on(cells: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
+    centres, owners = start.copy(), None
+    for _ in range(_MAX_STEPS):
+        earlier, owners = owners, _squared_distances(cells, centres).argmin(axis=1)
+        if np.array_equal(earlier, owners):
+            break
+        for number in np.unique(owners):
+            centres[number] = np.average(cells[owners == number], axis=0, weights=weights[owners == number])
+    return centres
+
+
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (cells[:, [0]] - centres[:, 0]) ** 2 + (cells[:, [1]] - centres[:, 1]) ** 2

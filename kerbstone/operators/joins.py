@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import all_of, column, columns
 from kerbstone.runtime.snapshots import Snapshot
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 # A key counts as hot from this many rows, and is spread so that each share has about as many.
 HOT_KEY_ROWS = 50_000
 
@@ -22,6 +22,11 @@ _MAX_SALTS = 8192
 _ROW_SALT, _TABLE_SALT = "_row_salt", "_table_salt"
 
 
+def can_broadcast(table: Snapshot) -> bool:
+    """Whether the table's measured size allows sending it to every executor."""
+    return table.n_bytes <= BROADCAST_BYTES
+
+
 def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Append the other columns of `table` to the rows with equal `keys`; null matches null.
 
@@ -32,7 +37,7 @@ def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "le
     table_keys = [f"_table_key_{number}" for number in range(len(keys))]
     entries = table.rows.withColumnsRenamed(dict(zip(keys, table_keys)))
     matches = all_of(column(key).eqNullSafe(column(other)) for key, other in zip(keys, table_keys))
-    if table.n_bytes <= BROADCAST_BYTES:
+    if can_broadcast(table):
         return rows.join(F.broadcast(entries), matches, how).drop(*table_keys)
 
     hot_keys = _hot_keys(rows, keys)

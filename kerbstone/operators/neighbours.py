@@ -1,6 +1,6 @@
 """Exact counts of the records near given ones, without listing the pairs.
 
-Space is cut into cells. Each probe looks at the sub-cells of the cells around it, through the
+Space is cut into cells. Each probe, or place asked about, looks at the sub-cells around it through the
 bounding boxes of their records: a box wholly within reach is counted in one step, and a box wholly
 out of reach is dropped. Only boxes on the rim of the circle, and those that may hold the nearest
 neighbour, are cut again. A probe with m neighbours thus costs about sqrt(m) steps, and any number
@@ -20,7 +20,7 @@ from kerbstone.functions.columns import column, total_of
 from kerbstone.functions.features import flag
 from kerbstone.functions.geo import arc_of_chord, chord_of_arc, point_in_space
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
+from kerbstone.runtime.snapshots import Snapshot, snapshot
 
 # Once no open cell holds more records than this, the remaining places are compared one by one.
 LEAF_RECORDS = 256
@@ -52,7 +52,7 @@ def count_neighbours(
     ).rows
     focused = points.where("focus = 1").withColumnsRenamed(dict(zip(_AXES, _PROBE)))
     totals = _search(points, focused.select(*_PROBE).distinct(), chord_of_arc(metres))
-    return lookup(focused, pin(totals), _PROBE).select(
+    return lookup(focused, snapshot(totals), _PROBE).select(
         F.col("id").alias(record_id),
         F.expr("n_records - 1 AS n_neighbours"),
         F.expr("n_marked - marked AS n_marked"),
@@ -64,25 +64,25 @@ def _search(points: DataFrame, probes: DataFrame, reach: float) -> DataFrame:
     """Per probe: the records within `reach`, its own included, and the `best` squared distance."""
     # Sides are powers of two, so that sub-cells nest exactly despite rounding.
     side = 2.0 ** math.ceil(math.log2(max(2 * reach, 1.0)))
-    frontier, findings, last = _cells_around(probes, side, reach), [], False
-    while not (findings and findings[-1].figures["largest_open"] is None):
-        finer = None if last else side / _CUTS_PER_AXIS
-        boxes = _boxes(points, side, finer).join(frontier.select(*_CELL).distinct(), _CELL)
-        found = _examine(frontier, snapshot(boxes), reach)
-        findings.append(snapshot(found, {"largest_open": F.expr("max(IF(is_open, box_records, NULL))")}))
-        frontier = findings[-1].rows.where("is_open").select(*_PROBE, *_CELL, "counted", "best")
+    open_cells = _cells_around(probes, side, reach)
+    levels, fullest_open_cell = [], math.inf
+    while fullest_open_cell:
+        by_place = fullest_open_cell <= LEAF_RECORDS or side <= _FINEST_SIDE_METRES
+        boxes = _boxes(points, side, by_place=by_place).join(open_cells.select(*_CELL).distinct(), _CELL)
+        level = snapshot(
+            _examine(open_cells, snapshot(boxes), reach), {"fullest": F.expr("max(IF(is_open, box_records, 0))")}
+        )
+        levels.append(level.rows)
+        open_cells = level.rows.where("is_open").select(*_PROBE, *_CELL, "counted", "best")
+        fullest_open_cell = level.figures["fullest"]
         side /= _CUTS_PER_AXIS
-        last = (findings[-1].figures["largest_open"] or 0) <= LEAF_RECORDS or side <= _FINEST_SIDE_METRES
     return (
-        reduce(DataFrame.unionByName, [level.rows for level in findings])
+        reduce(DataFrame.unionByName, levels)
         .groupBy(*_PROBE)
-        .agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _TOTALS.items()])
+        .agg(F.sum("n_records").alias("n_records"), F.sum("n_marked").alias("n_marked"), F.min("best").alias("best"))
     )
 
 
-_TOTALS = {"n_records": "sum", "n_marked": "sum", "best": "min"}
-
-
 def _cells_around(probes: DataFrame, side: float, reach: float) -> DataFrame:
     """Each probe with every cell that its reach touches; there are at most eight."""
     for probe, cell in zip(_PROBE, _CELL):
@@ -91,21 +91,22 @@ def _cells_around(probes: DataFrame, side: float, reach: float) -> DataFrame:
     return probes.selectExpr("*", "false AS counted", "double(NULL) AS best")
 
 
-def _boxes(points: DataFrame, side: float, finer: float | None) -> DataFrame:
-    """Each cell's sub-cells of side `finer`, or else its single places, with counts and bounds."""
+def _boxes(points: DataFrame, side: float, *, by_place: bool) -> DataFrame:
+    """Each cell's sub-cells, or else its single places, with their counts and bounds."""
     cells = [F.floor(F.col(axis) / side).alias(f"cell_{axis}") for axis in _AXES]
-    subs = [F.floor(F.col(axis) / (finer or side)).alias(f"sub_{axis}") for axis in _AXES]
+    sub_cells = [F.floor(F.col(axis) / (side / _CUTS_PER_AXIS)).alias(f"sub_{axis}") for axis in _AXES]
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
     return (
-        points.groupBy(*cells, *subs, *([] if finer else _AXES))
+        points.groupBy(*cells, *sub_cells, *(_AXES if by_place else ()))
         .agg(F.expr("count(*) AS box_records"), F.expr("sum(marked) AS box_marked"), *bounds)
         .drop(*_AXES)
     )
 
 
-def _examine(frontier: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
+def _examine(open_cells: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
     """Compare probes with the boxes in their open cells.
 
+    `near` and `far` are the squared distances from a probe to the closest and the farthest point of a box.
     A probe gets one row for each box that may need a closer look, and one for all others together.
     `counted` marks a box whose records are already in the count, so that only distances matter.
     """
@@ -118,10 +119,10 @@ def _examine(frontier: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
     undecided = (near < far) & (~within | F.expr("best IS NULL OR near < best"))
 
     # Probes are few and each meets many boxes, so they are spread over all cores first.
-    spread = frontier.repartition(frontier.sparkSession.sparkContext.defaultParallelism, *_PROBE)
+    spread = open_cells.repartition(open_cells.sparkSession.sparkContext.defaultParallelism, *_PROBE)
     return (
         lookup(spread, boxes, _CELL, "inner")
-        .withColumns({"near": total_of(gap * gap for gap in gaps), "far": total_of(s * s for s in spans)})
+        .withColumns({"near": total_of(gap * gap for gap in gaps), "far": total_of(span * span for span in spans)})
         .where(near <= limit)
         .groupBy(*_PROBE, *[F.when(undecided, F.col(f"sub_{axis}")).alias(f"next_{axis}") for axis in _AXES])
         .agg(

@@ -53,7 +53,8 @@ class _Histogram(NamedTuple):
     def bracket_of(self, rank: int, n_before: int = 0) -> _Bracket:
         ends = n_before + self.sizes.cumsum()
         at = ends.searchsorted(rank)
-        return _Bracket(self.lows[at].item(), self.highs[at].item(), int(self.sizes[at]), int(ends[at] - self.sizes[at]))
+        n_inside = int(self.sizes[at])
+        return _Bracket(self.lows[at].item(), self.highs[at].item(), n_inside, int(ends[at]) - n_inside)
 
 
 class Ranking:

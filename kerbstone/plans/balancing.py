@@ -1,4 +1,4 @@
-"""Balancing: cut the classes to equal size, taking the first-loaded records so that reruns agree."""
+"""Balancing: cut the classes to equal size, by load order or by a seeded draw, so that reruns agree."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import column, columns, require_columns
 from kerbstone.functions.features import ordinal_score
 from kerbstone.operators.dedup import first_per_key
-from kerbstone.operators.sampling import Balance, plan_balance
+from kerbstone.operators.sampling import Balance, plan_balance, shuffled_position
 from kerbstone.operators.summaries import histogram
 from kerbstone.plans.cleaning import CleaningRules, capped, fit_cleaning_fences, standardised, uncapped_rows
 from kerbstone.plans.outcome import Outcome
@@ -28,12 +28,14 @@ class BalancingRules:
         classes: The labels to keep, as cleaning spells them.
         record_id: The load order, unique among cleaned rows.
         other_labels_limit: Whether a rare label that is not kept still lowers the class size.
+        seed: If given, records are drawn at random instead of taking the first-loaded.
     """
 
     label: str
     classes: tuple[str, ...]
     record_id: str
     other_labels_limit: bool = True
+    seed: int | None = None
 
 
 def balance(cleaned: DataFrame, rules: BalancingRules) -> Outcome:
@@ -88,19 +90,15 @@ def describe_coverage(cleaned: DataFrame, rules: BalancingRules, by: str) -> Dat
         cleaned.where(label.isin(*rules.classes))
         .groupBy(label, column(by))
         .agg(F.count("*").alias("rows_before"), F.count_if(plan.keeps).alias("rows_after"))
-        .withColumn("share_before", F.col("rows_before") / ordinal_score(label, plan.class_rows))
-        .withColumn("share_after", F.col("rows_after") / plan.sample_rows)
+        .withColumn("share_before", F.try_divide("rows_before", ordinal_score(label, plan.class_rows)))
+        .withColumn("share_after", F.try_divide("rows_after", F.lit(plan.sample_rows)))
     )
 
 
 def _plan(cleaned: DataFrame, rules: BalancingRules) -> Balance:
-    return plan_balance(
-        cleaned,
-        rules.label,
-        rules.classes,
-        column(rules.record_id),
-        other_labels_limit=rules.other_labels_limit,
-    )
+    record_id = column(rules.record_id)
+    position = record_id if rules.seed is None else shuffled_position(record_id, rules.seed)
+    return plan_balance(cleaned, rules.label, rules.classes, position, other_labels_limit=rules.other_labels_limit)
 
 
 def _report(plan: Balance) -> dict[str, Any]:

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.accidents import CHECKS, CLEANING, DISTRICT, GRID_COORDINATES, KEY, MEASURES, PLACEHOLDER
+from kerbstone.accidents import (
+    CHECKS,
+    CLEANING,
+    DISTRICT,
+    GRID_COORDINATES,
+    KEY,
+    LENIENT_CLEANING,
+    MEASURES,
+    PLACEHOLDER,
+)
 from kerbstone.functions.text import empty_to_null, fold
 from kerbstone.operators import conversion
 from kerbstone.operators.dedup import collapse_copies, first_per_key, key_or_own
@@ -23,6 +32,12 @@ def clean_accidents(spark: SparkSession, data_dir: str, output: str | None = Non
     return run_cleaning(read_table(spark, data_dir, "accidents"), CLEANING, output).reported(output)
 
 
+def clean_accidents_lenient(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean without merging keyless records or flattening columns; blanks are filled and keys ignore case."""
+    output = output or scratch_path(spark, "clean_accidents_lenient")
+    return run_cleaning(read_table(spark, data_dir, "accidents"), LENIENT_CLEANING, output).reported(output)
+
+
 def clean_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the all-text archive by the same rules; it has no key, so whole rows are compared."""
     output = output or scratch_path(spark, "clean_archive")

@@ -24,8 +24,35 @@ def _both_quartiles(name: str) -> str:
     return f"[{sql.quantile(name, 25)}, {sql.quantile(name, 75)}]"
 
 
+def _unknown_if_blank(name: str) -> str:
+    return f"coalesce(nullif({sql.folded(name)}, ''), 'unknown')"
+
+
+def _capped_if_spread(name: str) -> str:
+    has_spread = f"(SELECT {name}_q1 < {name}_q3 FROM quartiles)"
+    return f"CASE WHEN {has_spread} THEN {sql.capped(name)} ELSE {sql.truncated(name)} END"
+
+
 CLEANED_ACCIDENTS = f"WITH {sql.CLEANED} SELECT * FROM cleaned"
 
+LENIENTLY_CLEANED_ACCIDENTS = f"""
+WITH survivors AS (
+    SELECT * FROM accidents WHERE {sql.USABLE}
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce('key ' || nullif({sql.folded("accident_index")}, ''), 'id ' || record_id)
+        ORDER BY record_id
+    ) = 1
+),
+quartiles AS ({sql.measure_quartiles("survivors")})
+SELECT * REPLACE (
+           {sql.each(sql.TEXTS, _unknown_if_blank)},
+           {sql.each(sql.COORDINATES, sql.decimal)},
+           {sql.each(sql.MEASURES, _capped_if_spread)}
+       ),
+       {sql.PARSED_MOMENT}
+FROM survivors
+"""
+
 CLEANED_ARCHIVE = f"""
 WITH typed AS (
     SELECT {sql.each(_ARCHIVE_TEXTS, sql.filled)}, {sql.each(_ARCHIVE_NUMBERS, sql.decimal)}

@@ -36,7 +36,9 @@ types AS (
 )
 SELECT file_id, position::INTEGER AS position, column_name, coalesce(inferred_type, 'string') AS inferred_type,
        coalesce(n_values, 0) AS n_values
-FROM (SELECT file_id, generate_subscripts(header_names, 1) AS position, unnest(header_names) AS column_name FROM headers)
+FROM (
+    SELECT file_id, generate_subscripts(header_names, 1) AS position, unnest(header_names) AS column_name FROM headers
+)
 LEFT JOIN types USING (file_id, position)
 """
 

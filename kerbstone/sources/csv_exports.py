@@ -19,8 +19,8 @@ from kerbstone.functions.csv_fields import ends_inside_quotes, field_values, spl
 from kerbstone.functions.numbers import parse_decimal, parse_whole
 from kerbstone.functions.text import is_blank
 from kerbstone.operators.conversion import cast_numbers
-from kerbstone.operators.joins import lookup
-from kerbstone.runtime.snapshots import pin
+from kerbstone.operators.joins import can_broadcast, lookup
+from kerbstone.runtime.snapshots import pin, snapshot
 
 # From the narrowest to the widest; each fits all values of those before it.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
@@ -155,7 +155,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     }
     reason = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
     return (
-        lookup(lines.where("line_no != 1"), pin(headers), ["file_id"])
+        _with_headers(lines.where("line_no != 1"), headers, "file_id", "left")
         # A generator keeps the filter from being pushed down, where it would split each line thrice.
         .withColumn("fields", F.explode(F.array(written_fields(line))))
         .select("line_id", "file_id", "line_no", reason.alias("reason"), "raw_line")
@@ -165,7 +165,19 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
     line = F.col("raw_line")
-    return lookup(lines, pin(headers), [file_key], "inner").where(~is_blank(line) & (line != F.col("header")))
+    return _with_headers(lines, headers, file_key, "inner").where(~is_blank(line) & (line != F.col("header")))
+
+
+def _with_headers(lines: DataFrame, headers: DataFrame, file_key: str, how: str) -> DataFrame:
+    """Join each line to its file's `header`, and to the other columns of `headers`, which follow from it."""
+    per_file = pin(headers)
+    if can_broadcast(per_file):
+        return lookup(lines, per_file, [file_key], how)
+    # A million files share a handful of headers. Stating each header once, and for each file only
+    # which one it has, keeps both tables small enough that the lines need not be shuffled.
+    kinds = pin(per_file.rows.groupBy(headers.drop(file_key).columns).agg(F.min(file_key).alias("_kind")))
+    files = lookup(per_file.rows.select(file_key, "header"), kinds, ["header"]).select(file_key, "_kind")
+    return lookup(lookup(lines, snapshot(files), [file_key], how), kinds, ["_kind"], how).drop("_kind")
 
 
 def _type_number(text: Column) -> Column:

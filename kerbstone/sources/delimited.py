@@ -61,7 +61,8 @@ def write_plain_text(rows: DataFrame, path: str) -> int:
     header = ",".join(name.translate(str.maketrans(_REPLACEMENTS)) for name in rows.columns)
     written = Observation()
     lines = rows.select(_without("\n\r", F.concat_ws(",", *fields)).alias(header))
-    # Whole lines go through the CSV writer as a single column, since the text writer adds no header.
+    # The text writer adds no header, so lines go through the CSV writer as a single column. Its
+    # separator is one that no line holds, so that none is quoted.
     writer = replacing_writer(lines.observe(written, F.count("*").alias("n_rows")), path)
     writer.options(**_PLAIN, sep="\n\n", emptyValue="").csv(path)
     return written.get["n_rows"]

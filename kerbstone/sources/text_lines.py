@@ -39,27 +39,34 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Files are numbered from 1 in the order of their paths, and lines from 1 within each file;
     line_id rises with both. Lines are counted where they were read, without a shuffle.
     """
-    scanned = snapshot(
-        scan_lines(spark.read, folder).withColumn("serial", F.monotonically_increasing_id())
-    ).rows
-    split_key = ["file_path", "split_start"]
+    places = {"task_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    scanned = snapshot(scan_lines(spark.read, folder).withColumns(places)).rows
     splits = pin(
-        scanned.groupBy(*split_key).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
+        scanned.groupBy("task_no", "file_path", "split_start").agg(
+            F.min("serial").alias("first"), F.max("serial").alias("last")
+        )
     ).rows
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    last_line_no = F.sum(F.expr("last - first + 1")).over(Window.partitionBy("file_path").orderBy("split_start"))
+    # A task reads only a few splits, so numbers are enough to find a line's own, and no path is broadcast.
     shifts = (
         fit_dictionary(splits, ["file_path"])
         .encode(splits, "bigint")
         .select(
-            *split_key,
+            "task_no",
+            "first",
+            "last",
             (F.col("file_path" + INDEX_SUFFIX) + 1).alias("file_id"),
             (last_line_no - F.col("last")).alias("shift"),
         )
     )
-    return lookup(scanned, pin(shifts), split_key, "inner").selectExpr(
-        "shiftleft(file_id, 32) + serial + shift AS line_id",
-        "file_id",
-        "CAST(serial + shift AS int) AS line_no",
-        "raw_line",
-        "file_path",
+    return (
+        lookup(scanned, pin(shifts), ["task_no"], "inner")
+        .where("serial BETWEEN first AND last")
+        .selectExpr(
+            "shiftleft(file_id, 32) + serial + shift AS line_id",
+            "file_id",
+            "CAST(serial + shift AS int) AS line_no",
+            "raw_line",
+            "file_path",
+        )
     )

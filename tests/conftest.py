@@ -11,6 +11,9 @@ from kerbstone.operators import joins, order_statistics, reshaping
 from kerbstone.runtime import snapshots
 from tests import awkward_tables
 
+# Tables this small are done before the optimising compiler would pay off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.session.timeZone", "Pacific/Apia")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR")
+        .config("spark.driver.extraJavaOptions", f"-Duser.language=tr -Duser.country=TR {_QUICK_COMPILER}")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

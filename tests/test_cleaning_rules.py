@@ -6,14 +6,12 @@ from dataclasses import replace
 
 import pytest
 
-from kerbstone.accidents import BALANCING, CLEANING
+from kerbstone.accidents import BALANCING, CLEANING, LENIENT_CLEANING
 from kerbstone.plans.audit import rejected_rows, step_audit
 from kerbstone.plans.balancing import balance, clean_and_balance
 from kerbstone.plans.cleaning import clean
 from kerbstone.sources.tables import read_table
-from tests.comparing import assert_same_rows, tuples
-
-ALL_SWITCHES = {"blank_as_missing": True, "fold_keys": True, "keep_keyless": True, "skip_flat": True}
+from tests.comparing import assert_same_rows, tuples, values
 
 
 @pytest.mark.parametrize(
@@ -26,7 +24,8 @@ ALL_SWITCHES = {"blank_as_missing": True, "fold_keys": True, "keep_keyless": Tru
     ],
 )
 def test_which_keys_count_as_equal(table, switches, survivors):
-    raw = table("record_id bigint, accident_index string", enumerate(["A1", " A1 ", "a1", None, None, "Unknown", "", " "]))
+    keys = ["A1", " A1 ", "a1", None, None, "Unknown", "", " "]
+    raw = table("record_id bigint, accident_index string", enumerate(keys))
     cleaned = clean(raw, replace(CLEANING, **switches))
     assert [record_id for record_id, _ in tuples(cleaned)] == survivors
 
@@ -34,7 +33,7 @@ def test_which_keys_count_as_equal(table, switches, survivors):
 def test_an_unusable_first_record_gives_way_to_the_next(table):
     raw = table(
         "record_id bigint, accident_index string, accident_severity string, latitude string",
-        [(1, "A", None, "1"), (2, "A", "Fatal", "-90.5"), (3, "A", " ", "n/a"), (3, "A", " ", "n/a"), (4, "A", "Slight", "1")],
+        [(1, "A", None, "1"), (2, "A", "Fatal", "-90.5"), *[(3, "A", " ", "n/a")] * 2, (4, "A", "Slight", "1")],
     )
     assert tuples(clean(raw, CLEANING)) == [(3, "a", "", None)]
     assert tuples(rejected_rows(raw, CLEANING).select("record_id", "reason", "kept_record_id")) == [
@@ -67,15 +66,23 @@ def test_without_a_load_order_the_lowest_row_of_a_key_survives(table):
     assert tuples(clean(raw, CLEANING)) == [("a", "ramp"), ("b", "unknown")]
 
 
-@pytest.mark.parametrize("switches", [{}, ALL_SWITCHES])
-def test_balancing_early_gives_the_same_as_cleaning_everything_first(spark, awkward_dir, switches):
-    raw, rules = read_table(spark, awkward_dir, "accidents"), replace(CLEANING, **switches)
-    early, late = clean_and_balance(raw.repartition(5), rules, BALANCING), balance(clean(raw, rules), BALANCING)
+@pytest.mark.parametrize(("rules", "seed"), [(CLEANING, None), (LENIENT_CLEANING, 5)])
+def test_balancing_early_gives_the_same_as_cleaning_everything_first(spark, awkward_dir, rules, seed):
+    raw, balancing = read_table(spark, awkward_dir, "accidents"), replace(BALANCING, seed=seed)
+    early, late = clean_and_balance(raw.repartition(5), rules, balancing), balance(clean(raw, rules), balancing)
     assert early.report == late.report
     assert_same_rows(early.rows.collect(), late.rows.collect())
 
 
+def test_a_seed_spreads_the_sample_over_the_load_order(spark):
+    cleaned = spark.range(1000).selectExpr("id AS record_id", "IF(id % 20 = 0, 'fatal', 'slight') AS accident_severity")
+    sample = balance(cleaned, replace(BALANCING, seed=1)).rows
+    slight = values(sample.where("accident_severity = 'slight'"), "record_id")
+    assert len(slight) == sample.count() / 2 == 50
+    assert {record_id // 250 for record_id in slight} == {0, 1, 2, 3}
+
+
 def test_survivors_and_rejects_together_are_the_table(spark, awkward_dir):
-    raw, rules = read_table(spark, awkward_dir, "accidents"), replace(CLEANING, **ALL_SWITCHES)
+    raw, rules = read_table(spark, awkward_dir, "accidents"), LENIENT_CLEANING
     accounted = clean(raw, rules).select("record_id").union(rejected_rows(raw, rules).select("record_id"))
     assert tuples(accounted) == tuples(raw.select("record_id"))

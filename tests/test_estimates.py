@@ -16,7 +16,8 @@ from tests.comparing import assert_same_rows, sql_rows, tuples
 
 
 def finite_values(data_dir, name):
-    return [value for (value,) in sql_rows(f"SELECT {name} FROM accidents WHERE isfinite({name}::DOUBLE) ORDER BY 1", data_dir)]
+    ordered = sql_rows(f"SELECT {name} FROM accidents WHERE isfinite({name}::DOUBLE) ORDER BY 1", data_dir)
+    return [value for (value,) in ordered]
 
 
 def assert_near_rank(estimate, ordered, percent):

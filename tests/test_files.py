@@ -19,7 +19,7 @@ from kerbstone.sources.partitioned import PartitionedTable
 from kerbstone.sources.text_lines import read_lines
 from tests.comparing import file_states, tuples
 
-SPECIAL = [",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", " ", "\x1a", "🚧", "NULL"]
+SPECIAL = [",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "\u2028", "\x1a", "🚧", "NULL"]
 TEXTS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(SPECIAL, repeat=size)]
 
 
@@ -98,7 +98,7 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
     files = {"b.csv": [f"line {n}" if n % 9 else "" for n in range(1, 900)], "a/z.csv": ["head", "inner\rbreak", "é"]}
     (tmp_path / "a").mkdir()
     for (name, lines), line_end in zip(files.items(), ["\n", "\r\n"]):
-        (tmp_path / name).write_bytes(("﻿" + line_end.join(lines)).encode())
+        (tmp_path / name).write_bytes(("\ufeff" + line_end.join(lines)).encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = read_lines(spark, str(tmp_path)).orderBy("line_id").select("file_id", "line_no", "raw_line").collect()
     assert found == [

@@ -100,7 +100,8 @@ def test_keywords_are_found_inside_words(assert_maps):
 
 
 def test_ratios_round_halves_away_from_zero(table):
-    expected = {(1, 8): 0.13, (-1, 8): -0.13, (29, 200): 0.15, (3, 0): 3.0, (3, -1): 3.0, (3, None): 3.0, (None, 2): None}
+    expected = {(1, 8): 0.13, (-1, 8): -0.13, (29, 200): 0.15}
+    expected |= {(3, 0): 3.0, (3, -1): 3.0, (3, None): 3.0, (None, 2): None}
     ratios = values(table("a int, b int", list(expected)), guarded_ratio(F.col("a"), F.col("b")))
     assert ratios == list(expected.values())
 

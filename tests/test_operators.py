@@ -43,7 +43,8 @@ def test_operators_take_any_column_names(table):
     names = ["Junction.Layout", "a `b` (c)"]
     rows = table("a string, b double", [(" T ", 1.0), (None, 1.0), ("t", 2.0), ("x", 50.0)]).toDF(*names)
     rows = cap_outliers(standardize_text(rows, "None"), fit_fences(rows, names[1:]))
-    assert tuples(fit_dictionary(rows, names[:1]).encode(rows)) == [("none", 1, 0), ("t", 1, 1), ("t", 2, 1), ("x", 3.5, 2)]
+    encoded = fit_dictionary(rows, names[:1]).encode(rows)
+    assert tuples(encoded) == [("none", 1, 0), ("t", 1, 1), ("t", 2, 1), ("x", 3.5, 2)]
     assert tuples(cardinalities(rows)) == [(names[0], 4, 3), (names[1], 4, 3)]
     assert null_profile(pin(rows).rows).count() == value_histograms(rows, names[:1]).count() == 3
 
@@ -101,13 +102,17 @@ def test_ranks_within_groups_tell_apart_ids_that_doubles_cannot(table):
     rows = table("g string, value bigint", [(name, value) for name, own in groups.items() for value in own])
     found = values_at_ranks(rows, ["g"], lambda size: [F.lit(2), size]).rows
     expected = [
-        (name, rank, sorted(own)[rank - 1]) for name, own in groups.items() for rank in (2, len(own)) if rank <= len(own)
+        (name, rank, sorted(own)[rank - 1])
+        for name, own in groups.items()
+        for rank in (2, len(own))
+        if rank <= len(own)
     ]
     assert tuples(found) == expected
 
 
 def test_quantiles_skip_what_is_not_finite_and_honour_weights(table):
-    rows = table("x double, none double, n int", [(1.0, None, 3), (2.0, None, 1), (math.nan, None, 9), (math.inf, None, 9)])
+    weights = {1.0: 3, 2.0: 1, math.nan: 9, math.inf: 9}
+    rows = table("x double, n int, none double", [(*weighted, None) for weighted in weights.items()])
     quantiles = exact_quantiles(rows, ["x", "none"], [75, 76], weight=F.col("n"))
     assert quantiles == {"x": (4, {75: 1.0, 76: 2.0}), "none": (0, {})}
     with pytest.raises(ValueError, match="percents"):
@@ -150,7 +155,8 @@ def test_equal_sizes_share_a_rank(table):
     assert tuples(ranked) == [(1, 4), (5, 2), (5, 2), (9, 1)]
 
 
-@pytest.mark.parametrize(("propagate_nulls", "expected"), [(False, [(None, 0), (5, 5)]), (True, [(None, None), (5, 5)])])
+@pytest.mark.parametrize(("propagate_nulls", "expected"), [(False, 0), (True, None)])
 def test_features_need_their_sources_and_can_pass_nulls_on(table, propagate_nulls, expected):
     features = [Feature("or_zero", ("x",), F.zeroifnull), Feature("skipped", ("x", "absent"), F.greatest)]
-    assert tuples(add_features(table("x int", [None, 5]), features, propagate_nulls=propagate_nulls)) == expected
+    derived = add_features(table("x int", [None, 5]), features, propagate_nulls=propagate_nulls)
+    assert tuples(derived) == [(None, expected), (5, 5)]

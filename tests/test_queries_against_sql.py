@@ -37,6 +37,7 @@ EXPECTED = {
     preparation.prepare_new_reports: preparation_sql.PREPARED_REPORTS,
     preparation.schema_diff: preparation_sql.SCHEMA_CHANGES,
     cleaning.clean_accidents: cleaning_sql.CLEANED_ACCIDENTS,
+    cleaning.clean_accidents_lenient: cleaning_sql.LENIENTLY_CLEANED_ACCIDENTS,
     cleaning.clean_archive: cleaning_sql.CLEANED_ARCHIVE,
     cleaning.standardize_text: cleaning_sql.STANDARDIZED_TEXT,
     cleaning.filter_valid_rows: cleaning_sql.VALID_ROWS,

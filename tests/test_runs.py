@@ -100,14 +100,13 @@ def test_from_a_folder_of_exports_to_a_folder_of_text(spark, tmp_path):
     for name, lines in EXPORTS.items():
         (exports / name).write_text("\n".join(lines))
     rows = preparation.prepare_csv_folder(spark, str(exports), str(output), features=True, extras=True)
-    assert tuples(rows.select("accident_index", "road_type", "extra_junction_layout", "hour_of_day", "time_period")) == [
-        ("a1", "ramp; north", "t", 8, "morning"),
-        ("b1", "unknown", "unknown", 23, "night"),
-    ]
+    shown = rows.select("accident_index", "road_type", "extra_junction_layout", "hour_of_day", "time_period")
+    assert tuples(shown) == [("a1", "ramp; north", "t", 8, "morning"), ("b1", "unknown", "unknown", 23, "night")]
     lines = [line for part in (output / "prepared").glob("part-*") for line in part.read_text().splitlines()]
     assert {line.count(",") for line in lines} == {len(rows.columns) - 1}
     report = saved_report(output)
-    assert report["cleaning"]["rows_removed"] == {"missing_label": 1, "invalid_values": 1, "duplicates": 1, "overall": 3}
+    removed = report["cleaning"]["rows_removed"]
+    assert removed == {"missing_label": 1, "invalid_values": 1, "duplicates": 1, "overall": 3}
     assert len(report["preview"]) == 2
 
 

@@ -55,7 +55,8 @@ def test_row_by_row_steps_neither_shuffle_nor_leave_the_jvm(spark, small_dir, pl
 
 
 @pytest.mark.parametrize(
-    "query", [audits.clean_step_audit, profiles.hour_distribution, reports.severity_by_category, reports.district_monthly_trend]
+    "query",
+    [audits.clean_step_audit, profiles.hour_distribution, reports.severity_by_category, reports.district_monthly_trend],
 )
 def test_reports_read_only_the_columns_they_need(spark, small_dir, plan_of, query):
     assert "officer_notes" not in plan_of(query(spark, small_dir), "formatted")
@@ -84,6 +85,15 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, plan_of):
     assert max(per_task) < 90_000 / 4
 
 
+def test_lines_are_not_shuffled_when_many_files_share_their_header(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    header = ",".join(field.header for field in LAYOUT)
+    lines = spark.range(600).selectExpr("id AS line_id", "id DIV 2 AS file_id", "id % 2 + 1 AS line_no")
+    records = read_records(lines.withColumn("raw_line", F.expr(f"IF(line_no = 1, '{header}', 'A1')")), LAYOUT)
+    assert not re.search(r"\bExchange", plan_of(records))
+    assert values(records, "accident_index") == ["A1"] * 300
+
+
 def test_only_few_and_short_rows_are_fetched(spark):
     assert fetch_if_small(spark.range(FETCH_ROWS)).num_rows == FETCH_ROWS
     assert fetch_if_small(spark.range(FETCH_ROWS + 1)) is None
