@@ -32,11 +32,12 @@ def connected_components(edges: DataFrame, depth: int = 0) -> Snapshot:
         .groupBy("node")
         .agg(F.min_by("neighbour", F.xxhash64(F.lit(depth), "neighbour")).alias("leader"))
     )
+    contracted = edges
     for end in ("a", "b"):
         of_end = leaders.narrowed(leaders.rows.withColumnRenamed("node", end))
-        edges = lookup(edges, of_end, [end]).drop(end).withColumnRenamed("leader", end)
+        contracted = lookup(contracted, of_end, [end], keys_from=edges).drop(end).withColumnRenamed("leader", end)
 
-    above = connected_components(edges.where("a != b").distinct(), depth + 1)
+    above = connected_components(contracted.where("a != b").distinct(), depth + 1)
     of_leader = above.narrowed(above.rows.withColumnRenamed("node", "leader"))
     return snapshot(
         lookup(leaders.rows, of_leader, ["leader"]).selectExpr("node", "ifnull(component, leader) AS component")

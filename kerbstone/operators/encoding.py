@@ -69,13 +69,14 @@ class Dictionary:
 
     def encode(self, rows: DataFrame, index_type: str = "int") -> DataFrame:
         """Add `<column>_idx` for each known column of the table; null for null and unseen values."""
+        encoded = rows
         for name in present(rows, self.n_values):
             index = name + INDEX_SUFFIX
             if name in self.short_lists:
-                rows = rows.withColumn(index, _position_in(self.short_lists[name], column(name), index_type))
+                encoded = encoded.withColumn(index, _position_in(self.short_lists[name], column(name), index_type))
             else:
-                rows = lookup(rows.drop(index), self._table_of(name, index_type), [name])
-        return rows
+                encoded = lookup(encoded.drop(index), self._table_of(name, index_type), [name], keys_from=rows)
+        return encoded
 
     def _table_of(self, name: str, index_type: str) -> Snapshot:
         own = self.entries.where(F.col("column_name") == name).select(

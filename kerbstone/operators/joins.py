@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import all_of, column, columns
 from kerbstone.runtime.snapshots import Snapshot
 
-BROADCAST_BYTES = 64 * 2**20
+# The most memory that a broadcast table may take on each executor.
+BROADCAST_BYTES = 128 * 2**20
 # A key counts as hot from this many rows, and is spread so that each share has about as many.
 HOT_KEY_ROWS = 50_000
 
+_HASH_ENTRY_BYTES = 64
 _SAMPLED_SHARE = 0.01
 # Hot keys beyond the hottest ones each hold under 0.2% of the rows and join unsalted.
 _MAX_HOT_KEYS = 500
@@ -24,15 +26,19 @@ _ROW_SALT, _TABLE_SALT = "_row_salt", "_table_salt"
 
 def can_broadcast(table: Snapshot) -> bool:
     """Whether the table's measured size allows sending it to every executor."""
-    return table.n_bytes <= BROADCAST_BYTES
+    # A hash table holds each key a second time, besides lengths and pointers.
+    return 2 * table.n_bytes + _HASH_ENTRY_BYTES * table.n_rows <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Append the other columns of `table` to the rows with equal `keys`; null matches null.
 
-    `table` must have a bounded number of entries per key, and `how` is "left" or "inner". A table
-    of a measured size up to `BROADCAST_BYTES` is broadcast. A larger one is joined by shuffle, with
-    the rows of hot keys spread over many tasks.
+    `table` must have a bounded number of entries per key, and `how` is "left" or "inner". It is
+    broadcast if its measured size allows that. Otherwise it is joined by shuffle, with the rows of hot
+    keys spread over many tasks. Those are looked for in `rows`, or in `keys_from` if that has the same
+    keys and is cheaper to compute.
     """
     table_keys = [f"_table_key_{number}" for number in range(len(keys))]
     entries = table.rows.withColumnsRenamed(dict(zip(keys, table_keys)))
@@ -40,7 +46,7 @@ def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "le
     if can_broadcast(table):
         return rows.join(F.broadcast(entries), matches, how).drop(*table_keys)
 
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = _hot_keys(rows if keys_from is None else keys_from, keys)
     if hot_keys:
         n_salts = min(math.ceil(max(hot_keys.values()) / HOT_KEY_ROWS), _MAX_SALTS)
         # The partition number also separates identical rows and, unlike a random salt, is the

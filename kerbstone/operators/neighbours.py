@@ -20,6 +20,7 @@ from kerbstone.functions.columns import column, total_of
 from kerbstone.functions.features import flag
 from kerbstone.functions.geo import arc_of_chord, chord_of_arc, point_in_space
 from kerbstone.operators.joins import lookup
+from kerbstone.runtime.session import shuffle_width
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
 # Once no open cell holds more records than this, the remaining places are compared one by one.
@@ -51,7 +52,8 @@ def count_neighbours(
         ).where("x IS NOT NULL")
     ).rows
     focused = points.where("focus = 1").withColumnsRenamed(dict(zip(_AXES, _PROBE)))
-    totals = _search(points, focused.select(*_PROBE).distinct(), chord_of_arc(metres))
+    probes = focused.groupBy(*_PROBE).agg(F.min("id").alias("probe_id"))
+    totals = _search(points, probes, chord_of_arc(metres))
     return lookup(focused, snapshot(totals), _PROBE).select(
         F.col("id").alias(record_id),
         F.expr("n_records - 1 AS n_neighbours"),
@@ -73,7 +75,7 @@ def _search(points: DataFrame, probes: DataFrame, reach: float) -> DataFrame:
             _examine(open_cells, snapshot(boxes), reach), {"fullest": F.expr("max(IF(is_open, box_records, 0))")}
         )
         levels.append(level.rows)
-        open_cells = level.rows.where("is_open").select(*_PROBE, *_CELL, "counted", "best")
+        open_cells = level.rows.where("is_open").select("probe_id", *_PROBE, *_CELL, "counted", "best")
         fullest_open_cell = level.figures["fullest"]
         side /= _CUTS_PER_AXIS
     return (
@@ -117,14 +119,15 @@ def _examine(open_cells: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
     adds = within & ~F.col("counted")
     holds_another = F.expr("box_records > 1 OR far > 0")
     undecided = (near < far) & (~within | F.expr("best IS NULL OR near < best"))
+    next_cell = [F.when(undecided, F.col(f"sub_{axis}")).alias(f"next_{axis}") for axis in _AXES]
 
-    # Probes are few and each meets many boxes, so they are spread over all cores first.
-    spread = open_cells.repartition(open_cells.sparkSession.sparkContext.defaultParallelism, *_PROBE)
+    # Each probe meets many boxes, so probes are spread out first; the later steps reuse that shuffle.
+    spread = open_cells.repartition(shuffle_width(open_cells.sparkSession), "probe_id")
     return (
         lookup(spread, boxes, _CELL, "inner")
         .withColumns({"near": total_of(gap * gap for gap in gaps), "far": total_of(span * span for span in spans)})
         .where(near <= limit)
-        .groupBy(*_PROBE, *[F.when(undecided, F.col(f"sub_{axis}")).alias(f"next_{axis}") for axis in _AXES])
+        .groupBy("probe_id", *_PROBE, *next_cell)
         .agg(
             F.sum(F.when(adds, F.col("box_records")).otherwise(0)).alias("n_records"),
             F.sum(F.when(adds, F.col("box_marked")).otherwise(0)).alias("n_marked"),
@@ -134,7 +137,7 @@ def _examine(open_cells: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
             F.min(near).alias("near"),
         )
         .withColumnsRenamed({f"next_{axis}": f"cell_{axis}" for axis in _AXES})
-        .withColumn("best", F.min("best").over(Window.partitionBy(*_PROBE)))
+        .withColumn("best", F.min("best").over(Window.partitionBy("probe_id")))
         .withColumn("is_open", F.expr("cell_x IS NOT NULL AND (NOT counted OR near < best)"))
         .drop("near")
     )

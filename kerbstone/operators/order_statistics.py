@@ -31,7 +31,7 @@ _BUCKET_BUDGET = 2**20
 # values and is much cheaper than a logarithm. The limits keep the product finite.
 _LIMITED = "least(greatest(double(value), -1e290), 1e290)"
 _SCALED = f"{_LIMITED} * {2**45 + 1}D"
-_COARSE_BUCKET = f"{_SCALED} - ({_SCALED} - {_LIMITED})"
+_ROUNDED = f"({_SCALED} - ({_SCALED} - {_LIMITED}))"
 
 
 class _Bracket(NamedTuple):
@@ -67,7 +67,7 @@ class Ranking:
     def __init__(self, rows: DataFrame, series: Mapping[str, Column], weight: Column | None = None) -> None:
         self._rows, self._series = rows, series
         self._weight = F.lit(1) if weight is None else weight
-        coarse = self._histograms(self._values(rows, list(series.values())), F.expr(_COARSE_BUCKET), len(series))
+        coarse = self._histograms(self._values(rows, list(series.values())), _coarse_bucket(), len(series))
         self._coarse = dict(zip(series, coarse))
 
     @property
@@ -99,9 +99,9 @@ class Ranking:
         return stacked.where("value IS NOT NULL")
 
     @staticmethod
-    def _histograms(values: DataFrame, bucket: Column, n_series: int) -> list[_Histogram]:
+    def _histograms(values: DataFrame, bucket: Sequence[Column], n_series: int) -> list[_Histogram]:
         figures = ("min(value) AS low", "max(value) AS high", "sum(weight) AS size")
-        buckets = values.groupBy("series", bucket).agg(*map(F.expr, figures)).toArrow().sort_by("low")
+        buckets = values.groupBy("series", *bucket).agg(*map(F.expr, figures)).toArrow().sort_by("low")
         series, *arrays = (buckets[name].to_numpy() for name in ("series", "low", "high", "size"))
         return [_Histogram(*(array[series == number] for array in arrays)) for number in range(n_series)]
 
@@ -128,7 +128,7 @@ def _first_brackets(
     keys = columns(groups)
     group_size = F.sum("n_inside").over(Window.partitionBy(*keys))
     return _holding_rank(
-        _grouped_histograms(values, keys, F.expr(_COARSE_BUCKET))
+        _grouped_histograms(values, keys, _coarse_bucket())
         .withColumn("n_values", group_size)
         .withColumn("ranks", F.array(*ranks(F.col("n_values"))).cast("array<bigint>"))
         .withColumn("rank", F.explode(F.array_distinct("ranks")))
@@ -149,21 +149,29 @@ def _narrow(values: DataFrame, groups: Sequence[str], brackets: Snapshot) -> Dat
     )
 
 
-def _fine_bucket(n_brackets: int) -> Column:
+def _coarse_bucket() -> list[Column]:
+    """The nearest round value, and whether the value lies below, on or above it.
+
+    So a small whole number has a bucket to itself, even among stray fractions.
+    """
+    return [F.expr(f"{_ROUNDED} AS bucket"), F.expr(f"signum({_LIMITED} - {_ROUNDED}) AS side")]
+
+
+def _fine_bucket(n_brackets: int) -> list[Column]:
     """A bucket of even width between `low` and `high`, or the value itself if there are few."""
     n_buckets = min(max(_BUCKET_BUDGET // n_brackets, _MIN_FINE_BUCKETS), FINE_BUCKETS)
     # A bracket never spans zero, so the differences cannot overflow.
-    return F.expr(f"IF(n_inside <= {n_buckets}, value, floor((value - low) / (high - low) * {n_buckets}))")
+    of_even_width = f"floor((value - low) / (high - low) * {n_buckets})"
+    return [F.expr(f"IF(n_inside <= {n_buckets}, value, {of_even_width}) AS bucket")]
 
 
-def _grouped_histograms(values: DataFrame, keys: Sequence[Column], bucket: Column) -> DataFrame:
+def _grouped_histograms(values: DataFrame, keys: Sequence[Column], bucket: Sequence[Column]) -> DataFrame:
     """Per bucket: its lowest and highest value, its size, and the size of the buckets before it."""
     so_far = F.sum("n_inside").over(Window.partitionBy(*keys).orderBy("low"))
     return (
-        values.groupBy(*keys, bucket.alias("bucket"))
+        values.groupBy(*keys, *bucket)
         .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS n_inside"))
-        .withColumn("n_before", so_far - F.col("n_inside"))
-        .drop("bucket")
+        .select(*keys, "low", "high", "n_inside", (so_far - F.col("n_inside")).alias("n_before"))
     )
 
 

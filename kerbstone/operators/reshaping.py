@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, columns
+from kerbstone.runtime.session import shuffle_width
 from kerbstone.runtime.snapshots import local_table
 
 # The most copies of one row that a single task produces in one go.
@@ -48,9 +49,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
         "_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(REPEAT_CHUNK_ROWS)))
     )
     in_chunk = F.least(times - F.col("_done"), F.lit(REPEAT_CHUNK_ROWS))
-    # A stated width keeps adaptive execution from merging the few, tiny chunks into one task.
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        chunks.repartition(shuffle_width(rows.sparkSession))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop(count, "_done", "_copy")
     )

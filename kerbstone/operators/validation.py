@@ -59,7 +59,7 @@ class RowChecks:
         return F.coalesce(*[F.when(failed, reason) for reason, failed in failures.items()])
 
     def tallies(self, rows: DataFrame) -> list[Column]:
-        """The aggregates n_rows, n_missing_label, n_invalid and n_valid; the last three are disjoint."""
+        """Aggregates that divide n_rows into n_missing_label, n_invalid and n_valid, and sum up rows_removed."""
         unlabelled = self.lacks_label(rows)
         n_rows, n_missing_label = F.count("*"), F.count_if(unlabelled)
         n_invalid = F.count_if(~unlabelled & self.out_of_range(rows))
@@ -68,6 +68,7 @@ class RowChecks:
             n_missing_label.alias("n_missing_label"),
             n_invalid.alias("n_invalid"),
             (n_rows - n_missing_label - n_invalid).alias("n_valid"),
+            (n_missing_label + n_invalid).alias("rows_removed"),
         ]
 
     def _violations(self, rows: DataFrame) -> dict[str, Column]:

@@ -15,6 +15,7 @@ from kerbstone.operators.reshaping import figures_by_column
 from kerbstone.plans.cleaning import CleaningRules, clean, duplicate_keys, filled_columns, uncapped_rows
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.session import concurrently
+from kerbstone.runtime.snapshots import snapshot
 from kerbstone.runtime.writing import Written, write_table
 
 
@@ -88,10 +89,12 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     record_id, kept, usable = column(rules.record_id), F.col("kept_record_id"), F.isnull("reason")
     checked = raw.withColumn("reason", rules.checks.first_failure(raw))
     keys = duplicate_keys(rules, record_id)
-    rows = with_first_id(checked, keys, rules.record_id, among=usable, name="kept_record_id")
+    marked = with_first_id(checked, keys, rules.record_id, among=usable, name="kept_record_id")
+    # Most rows are usable and alone under their key; saving the rest spares a second join of them all.
+    suspects = snapshot(marked.where(~usable | kept.isNotNull())).rows
     return (
-        rows.where(~usable | (record_id != kept))
-        .unionByName(surplus_copies(rows.where(record_id == kept)))
+        suspects.where(~record_id.eqNullSafe(kept))
+        .unionByName(surplus_copies(suspects.where(record_id == kept)))
         .withColumn("reason", F.ifnull("reason", F.lit("duplicate")))
     )
 

@@ -12,6 +12,8 @@ from kerbstone.plans.outcome import Outcome, preview
 from kerbstone.runtime.snapshots import pin
 from kerbstone.runtime.writing import write_table
 
+_BYTES_PER_FILE = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class ReductionRules:
@@ -34,7 +36,8 @@ def deliver_summary(rows: DataFrame, rules: ReductionRules, output: str) -> Outc
     summary = rules.summary
     require_columns(rows, summary.inputs)
     groups = pin(summary.of(rows))
-    written = write_table(rank_by_size(groups.rows, summary.count, "size_rank"), f"{output}/summary")
+    ranked = rank_by_size(groups.rows, summary.count, "size_rank")
+    written = write_table(ranked.coalesce(groups.n_bytes // _BYTES_PER_FILE + 1), f"{output}/summary")
     largest = preview(groups.rows.orderBy(*summary.largest_first))
     return Outcome(written.rows, {"n_groups": groups.n_rows, "largest_groups": largest})
 

@@ -34,19 +34,28 @@ def clean_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each column's nulls before cleaning, those that it fills and those that remain."""
+    """Count each column's nulls before cleaning, those that it fills and those that remain.
+
+    A column can end with more nulls than it had, since unreadable values become null.
+    """
     return null_audit(read_table(spark, data_dir, "accidents"), CLEANING)
 
 
 def clean_rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine, whole, every row that cleaning removes, and list each with its reason."""
+    """Quarantine, whole, every row that cleaning removes, and list each with its reason.
+
+    Writes the table `quarantine`. Together with the survivors it makes up the raw table, copies included.
+    """
     output = output or scratch_path(spark, "clean_rejected_rows")
     rejected = rejected_rows(read_table(spark, data_dir, "accidents"), CLEANING)
     return write_table(rejected, f"{output}/quarantine").rows.select("record_id", KEY, "reason", "kept_record_id")
 
 
 def force_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per police force, records without label or key, out of range, or without date or time."""
+    """Count, per police force, records without label or key, out of range, or without date or time.
+
+    A record counts under each fault that it has; `faultless_share` is the share of those that have none.
+    """
     raw = read_table(spark, data_dir, "accidents")
     faults = {
         "n_missing_label": CHECKS.lacks_label(raw),
@@ -69,7 +78,10 @@ def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that several records share, and whether these differ in severity or district."""
+    """Find keys that several records share, and whether these differ in severity or district.
+
+    Look at this before deduplicating: a conflict is an amendment, or a placeholder used as a key.
+    """
     raw = read_table(spark, data_dir, "accidents").select("record_id", KEY, SEVERITY, DISTRICT)
     compared = {"n_severities": SEVERITY, "n_districts": DISTRICT}
     return key_conflicts(standardize_text(raw, PLACEHOLDER), KEY, "record_id", compared)

@@ -27,7 +27,10 @@ from kerbstone.sources.tables import read_table
 
 
 def clean_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each accident's first usable record, standardised, with dates parsed and outliers capped."""
+    """Keep each accident's first usable record, standardised, with dates parsed and outliers capped.
+
+    Writes the table `cleaned`, and reports the rows that each step removed and the nulls per column.
+    """
     output = output or scratch_path(spark, "clean_accidents")
     return run_cleaning(read_table(spark, data_dir, "accidents"), CLEANING, output).reported(output)
 
@@ -39,26 +42,37 @@ def clean_accidents_lenient(spark: SparkSession, data_dir: str, output: str | No
 
 
 def clean_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the all-text archive by the same rules; it has no key, so whole rows are compared."""
+    """Clean the all-text archive by the same rules; it has no key, so whole rows are compared.
+
+    Rows are compared before they are lower-cased and capped, so some may end up equal.
+    """
     output = output or scratch_path(spark, "clean_archive")
     return run_cleaning(read_table(spark, data_dir, "accident_archive"), CLEANING, output).reported(output)
 
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill, trim and lower-case every text column of the accidents."""
+    """Fill, trim and lower-case every text column of the accidents.
+
+    Null becomes 'unknown' and blank text becomes empty. Only spaces are trimmed, not tabs.
+    """
     return conversion.standardize_text(read_table(spark, data_dir, "accidents"), PLACEHOLDER)
 
 
 def filter_valid_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the labelled accidents whose coordinates, speed limit and counts are in range."""
+    """Keep the labelled accidents whose coordinates, speed limit and counts are in range.
+
+    No value is changed. A missing or unreadable number is not out of range, and a blank label is a label.
+    """
     raw = read_table(spark, data_dir, "accidents")
-    tallies = raw.agg(*CHECKS.tallies(raw)).first()
-    report = {**tallies.asDict(), "rows_removed": tallies.n_rows - tallies.n_valid}
+    report = raw.agg(*CHECKS.tallies(raw)).first().asDict()
     return Outcome(keep_valid(raw, CHECKS), report).delivered(output)
 
 
 def cast_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archive's numbers from text, counting in each row the values that cannot be read."""
+    """Read the archive's numbers from text, counting in each row the values that cannot be read.
+
+    Only finite decimals count as numbers. Integers are truncated toward zero and must fit in 32 bits.
+    """
     types = {
         "accident_year": "int",
         **dict.fromkeys(GRID_COORDINATES, "double"),
@@ -69,7 +83,10 @@ def cast_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every accident's date and time proper types; what is unreadable becomes null."""
+    """Give every accident's date and time proper types; what is unreadable becomes null.
+
+    The text must be zero-padded and fit one of the accepted formats in full.
+    """
     raw = read_table(spark, data_dir, "accidents").select("record_id", *CLEANING.dates, *CLEANING.times)
     dated = conversion.add_dates(raw, CLEANING.dates, CLEANING.date_formats)
     return conversion.add_times(dated, CLEANING.times, CLEANING.time_formats)
@@ -85,12 +102,18 @@ def dedup_by_index(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def dedup_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge accidents that are equal in all but their record id, and count the copies."""
+    """Merge accidents that are equal in all but their record id, and count the copies.
+
+    The lowest id stands for the set. Text must agree exactly, in case and spaces too.
+    """
     return collapse_copies(read_table(spark, data_dir, "accidents"), "record_id", "n_copies")
 
 
 def cap_outliers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap the value of every event at fences from exact quartiles."""
+    """Cap the value of every event at fences from exact quartiles.
+
+    The fences lie 1.5 interquartile ranges beyond the quartiles. Null stays null; NaN gets the upper fence.
+    """
     events = read_table(spark, data_dir, "events").selectExpr("event_id", "value", "value AS capped_value")
     return cap_outliers(events, fit_fences(events, ["capped_value"]))
 
@@ -113,7 +136,10 @@ def cap_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_outliers_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap grid coordinates and casualties at each district's own fences, where these have spread."""
+    """Cap grid coordinates and casualties at each district's own fences, where these have spread.
+
+    A value that is ordinary across the country may be far off for its district, and the other way round.
+    """
     measures = [*GRID_COORDINATES, "number_of_casualties"]
     raw = read_table(spark, data_dir, "accidents").select("record_id", DISTRICT, *measures)
     return cap_outliers_within(conversion.standardize_text(raw, PLACEHOLDER), measures, [DISTRICT])

@@ -24,14 +24,20 @@ from kerbstone.sources.tables import read_table
 
 
 def category_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Number the values of each category column in code point order, and store the dictionary."""
+    """Number the values of each category column in code point order, and store the dictionary.
+
+    Values are trimmed and lower-cased first. `Dictionary.load` reads the result from `<output>/dictionary`.
+    """
     path = f"{output or scratch_path(spark, 'category_dictionary')}/dictionary"
     fit_dictionary(fold_text(read_table(spark, data_dir, "accidents"), CATEGORIES), CATEGORIES).save(path)
     return Dictionary.load(spark, path).entries.withColumn("category_index", F.col("category_index").cast("int"))
 
 
 def index_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add a numeric index for each of the five category columns, as tree models need."""
+    """Add a numeric index for each of the five category columns, as tree models need.
+
+    An index is the position of the trimmed, lower-cased value in code point order, and null for null.
+    """
     rows = fold_text(read_table(spark, data_dir, "accidents").select("record_id", *CATEGORIES))
     dictionary = fit_dictionary(rows, CATEGORIES)
     return Outcome(dictionary.encode(rows), {"n_categories": dictionary.n_values}).delivered(output)
@@ -46,7 +52,10 @@ def index_encode_large(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive weekday, weekend flag, month, quarter, hour and period of the day."""
+    """Derive weekday, weekend flag, month, quarter, hour and period of the day.
+
+    Weekdays count from 1 on Sunday. Without a date the flag is 0, and without a time the period is night.
+    """
     features = [*CALENDAR_FEATURES, HOUR_OF_DAY, TIME_PERIOD]
     derived = add_features(parse_dates_times(spark, data_dir), features)
     return derived.select("record_id", *[feature.name for feature in features])

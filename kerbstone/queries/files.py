@@ -20,14 +20,20 @@ from kerbstone.sources.tables import read_table
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all CSV exports into one typed table, each by its own header and despite damaged lines."""
+    """Load all CSV exports into one typed table, each by its own header and despite damaged lines.
+
+    Writes the table `records`. Blank lines and repeated headers are skipped; what a line lacks is null.
+    """
     output = output or scratch_path(spark, "csv_read_by_header")
     records = read_records(read_table(spark, data_dir, "accident_lines"), LAYOUT)
     return write_table(records, f"{output}/records").rows
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each export's column types from all of its values."""
+    """Infer each export's column types from all of its values.
+
+    One placeholder such as 'n/a' makes a column text, which shows where a typed read would lose values.
+    """
     return infer_types(read_table(spark, data_dir, "accident_lines"))
 
 
@@ -38,13 +44,19 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the structurally damaged lines of the exports."""
+    """Quarantine the structurally damaged lines of the exports.
+
+    Writes the table `quarantine`, with the lines that `csv_read_by_header` silently skips, pads or cuts.
+    """
     output = output or scratch_path(spark, "csv_quarantine_lines")
     return write_table(faulty_lines(read_table(spark, data_dir, "accident_lines")), f"{output}/quarantine").rows
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand the accidents over as quoted CSV under the export header names, and load them again."""
+    """Hand the accidents over as quoted CSV under the export header names, and load them again.
+
+    The files go to `csv`. The only loss is that empty text comes back as null.
+    """
     path = f"{output or scratch_path(spark, 'csv_roundtrip')}/csv"
     raw = read_table(spark, data_dir, "accidents")
     export = raw.toDF(*[HEADER_OF.get(name, name) for name in raw.columns])
@@ -53,7 +65,10 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def export_plain_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the accidents as unquoted text for tools that split on commas; return what was written."""
+    """Write the accidents as unquoted text for tools that split on commas; return what was written.
+
+    The files go to `text`. Within values, commas become semicolons and line breaks become spaces.
+    """
     output = output or scratch_path(spark, "export_plain_text")
     raw, path = read_table(spark, data_dir, "accidents"), f"{output}/text"
     report = {"n_rows": write_plain_text(raw, path), "n_columns": len(raw.columns)}
@@ -61,7 +76,10 @@ def export_plain_text(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def publish_by_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the cleaned accidents by year, write the latest year again, and describe each year."""
+    """Publish the cleaned accidents by year, write the latest year again, and describe each year.
+
+    The table `by_year` has a folder for each year of `date_std`, and one for the undated rows.
+    """
     path = f"{output or scratch_path(spark, 'publish_by_year')}/by_year"
     cleaned = clean(read_table(spark, data_dir, "accidents"), CLEANING).withColumn("date_year", F.year("date_std"))
     table = PartitionedTable(path, cleaned.schema, "date_year")
@@ -85,7 +103,10 @@ def publish_by_year(spark: SparkSession, data_dir: str, output: str | None = Non
 def union_severe_accidents(
     spark: SparkSession, data_dir: str, condition: str = "accident_severity IN ('serious', 'fatal')"
 ) -> DataFrame:
-    """Stack those accidents and archive rows that satisfy an SQL condition once their text is folded."""
+    """Stack those accidents and archive rows that satisfy an SQL condition once their text is folded.
+
+    Columns are matched by name and are null where the archive lacks them. Equal rows all stay.
+    """
     stacked = stack_tables({name: read_table(spark, data_dir, name) for name in ("accidents", "accident_archive")})
     return (
         add_dates(fold_text(stacked), CLEANING.dates, CLEANING.date_formats)
@@ -105,7 +126,11 @@ def union_severe_accidents(
 
 
 def upsert_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the current accidents, and merge the feed into them one quarter of issue at a time."""
+    """Store the current accidents, and merge the feed into them one quarter of issue at a time.
+
+    An accident's latest usable report wins over its earlier ones and over its record in the extract. The
+    table is kept in `current`; running again with a longer feed brings it up to date.
+    """
     current = CurrentAccidents(spark, f"{output or scratch_path(spark, 'upsert_feed')}/current")
     current.merge_records(read_table(spark, data_dir, "accidents"))
     feed = read_table(spark, data_dir, "accident_feed")

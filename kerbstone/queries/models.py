@@ -11,20 +11,32 @@ from kerbstone.sources.tables import read_table
 
 
 def severity_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train a decision tree on the accidents before 2018, and predict the class of the later ones."""
+    """Train a decision tree on the accidents before 2018, and predict the class of the later ones.
+
+    Stores the `model` and its `predictions`, and reports the recall of each class.
+    """
     output = output or scratch_path(spark, "severity_tree")
     return train_and_test_tree(read_table(spark, data_dir, "accidents"), output).reported(output)
 
 
-def severity_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn from the accidents how likely one is serious or fatal, and score every report of the feed."""
+def severity_risk_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, refit: bool = True
+) -> DataFrame:
+    """Learn from the accidents how likely one is serious or fatal, and score every report of the feed.
+
+    Stores the `model` and the `scores`, which are null if the accidents lack slight or severe ones. Without
+    `refit`, the model that an earlier run stored is used.
+    """
     output = output or scratch_path(spark, "severity_risk_scores")
     model_path = f"{output}/model"
-    trained = train_risk_model(read_table(spark, data_dir, "accidents"), model_path)
-    scores = score_reports(read_table(spark, data_dir, "accident_feed"), model_path if trained else None)
+    has_model = not refit or train_risk_model(read_table(spark, data_dir, "accidents"), model_path)
+    scores = score_reports(read_table(spark, data_dir, "accident_feed"), model_path if has_model else None)
     return write_table(scores, f"{output}/scores").rows
 
 
 def severity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the kept, engineered and dropped columns by what they add to a severity model."""
+    """Rank the kept, engineered and dropped columns by what they add to a severity model.
+
+    A dropped column near the top, or a kept one at zero, is a reason to revisit the choice of columns.
+    """
     return rank_columns(read_table(spark, data_dir, "accidents"))

@@ -13,7 +13,10 @@ from kerbstone.queries.inputs import cleaned_accidents
 
 
 def fatal_site_neighbours(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
-    """Count the other accidents, and the severe ones, close to each fatal one, and find the nearest."""
+    """Count the other accidents, and the severe ones, close to each fatal one, and find the nearest.
+
+    Distances are along the surface of a spherical Earth. Accidents at the very same place are neighbours.
+    """
     rows = cleaned_accidents(spark, data_dir, "record_id", SEVERITY, *COORDINATES)
     fatal = F.col(SEVERITY) == "fatal"
     counts = count_neighbours(rows, "record_id", COORDINATES, focus=fatal, marked=is_severe(), metres=metres)
@@ -21,12 +24,18 @@ def fatal_site_neighbours(spark: SparkSession, data_dir: str, metres: float = 25
 
 
 def location_clusters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Divide the accident locations into compact zones by k-means, to within 0.01 degrees."""
+    """Divide the accident locations into compact zones by k-means, to within 0.01 degrees.
+
+    There are fewer than `k` zones only if there are fewer places. Reruns give the same zones.
+    """
     rows = cleaned_accidents(spark, data_dir, "record_id", *COORDINATES)
     return cluster_points(rows, COORDINATES, k, tolerance=0.01)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str, cells_per_degree: int = 64) -> DataFrame:
-    """Join adjoining map cells with above-average accident counts into regions."""
+    """Join adjoining map cells with above-average accident counts into regions.
+
+    Returns one row per dense cell. A region is named by its southernmost cell, the westernmost of these.
+    """
     regions = dense_regions(cleaned_accidents(spark, data_dir, *COORDINATES), COORDINATES, cells_per_degree)
     return regions.withColumnsRenamed({"n_records": "n_accidents", "region_records": "region_accidents"})

@@ -20,19 +20,31 @@ from kerbstone.sources.text_lines import read_lines
 
 
 def prepare_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean, balance and reduce the accidents, and add the hour of day."""
+    """Clean, balance and reduce the accidents, and add the hour of day.
+
+    Writes the tables `prepared` and `summary`, and reports the size of every stage. Raises
+    `MissingColumnsError` if the accidents lack a column that the run needs.
+    """
     output = output or scratch_path(spark, "prepare_accidents")
     return prepare(read_table(spark, data_dir, "accidents"), RECIPE.basic(), output).reported(output)
 
 
 def prepare_accident_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean, balance and reduce the accidents, and add category indexes and all features."""
+    """Clean, balance and reduce the accidents, and add category indexes and all features.
+
+    Writes and reports like `prepare_accidents`. The indexes number the values of the balanced rows, so they
+    are not comparable between runs; `prepare_new_reports` gives ones that are.
+    """
     output = output or scratch_path(spark, "prepare_accident_features")
     return prepare(read_table(spark, data_dir, "accidents"), RECIPE, output).reported(output)
 
 
 def prepare_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Prepare the CSV exports held in accident_lines, and write the result as plain text."""
+    """Prepare the CSV exports held in accident_lines, and write the result as plain text.
+
+    The records of all files form one table, in the order of their lines. The text goes to `prepared`, and the
+    returned rows are read back from it, so commas have become semicolons and empty text null.
+    """
     output = output or scratch_path(spark, "prepare_csv_files")
     lines = read_table(spark, data_dir, "accident_lines")
     return prepare_lines(lines, LAYOUT, RECIPE.basic(), output).reported(output)
@@ -59,7 +71,10 @@ def prepare_csv_folder(
 
 
 def prepare_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the feature table in saved stages, reusing those already finished in `output`."""
+    """Build the feature table in saved stages, reusing those already finished in `output`.
+
+    Returns one row per stage. A stage that is half-written, or stems from other input or rules, is redone.
+    """
     output = output or scratch_path(spark, "prepare_stages")
     run = prepare_in_stages(spark, table_path(data_dir, "accidents"), RECIPE, output)
     run.reported(output)
@@ -67,22 +82,35 @@ def prepare_stages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def reduce_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Summarise the balanced accidents by road type and weather, and save their useful columns."""
+    """Summarise the balanced accidents by road type and weather, and save their useful columns.
+
+    Writes the tables `reduced` and `summary`, and returns the latter. Groups of equal size share a rank.
+    """
     output = output or scratch_path(spark, "reduce_accidents")
     balanced = clean_and_balance(read_table(spark, data_dir, "accidents"), CLEANING, BALANCING)
     return run_reduction(balanced.rows, REDUCTION, output).reported(output)
 
 
 def transform_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add category indexes and all features to every cleaned accident, without sampling."""
+    """Add category indexes and all features to every cleaned accident, without sampling.
+
+    Writes the table `features`. Accidents with other labels than the three classes stay, and score 0.
+    """
     output = output or scratch_path(spark, "transform_accidents")
     return prepare_unbalanced(read_table(spark, data_dir, "accidents"), RECIPE, output).reported(output)
 
 
-def prepare_new_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cap and encode the feed's usable reports with what was fitted on the accidents and stored."""
+def prepare_new_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, refit: bool = True
+) -> DataFrame:
+    """Cap and encode the feed's usable reports with what was fitted on the accidents and stored.
+
+    Nothing is learnt from the feed, so a number means the same as in the extract; an unseen category gets a
+    null index. Without `refit`, what an earlier run stored in `<output>/fitted` is used.
+    """
     path = f"{output or scratch_path(spark, 'prepare_new_reports')}/fitted"
-    fit(read_table(spark, data_dir, "accidents"), RECIPE).save(path)
+    if refit:
+        fit(read_table(spark, data_dir, "accidents"), RECIPE).save(path)
     usable = keep_valid(read_table(spark, data_dir, "accident_feed"), CHECKS)
     reports = usable.select("report_id", *MEASURES, *CATEGORIES).distinct()
     fitted = Fitted.load(spark, path)
@@ -90,6 +118,9 @@ def prepare_new_reports(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that building the feature table adds, drops, retypes or keeps."""
+    """List the columns that building the feature table adds, drops, retypes or keeps.
+
+    Only schemas are compared, so this is a quick check before a long run.
+    """
     raw = read_table(spark, data_dir, "accidents")
     return reshaping.schema_diff(raw, prepared_shape(raw, RECIPE))

@@ -44,7 +44,10 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each column's different values exactly, and the pairs of road type and weather."""
+    """Count each column's different values exactly, and the pairs of road type and weather.
+
+    A column with nearly as many values as rows is an identifier, not a category.
+    """
     return profiling.cardinalities(read_table(spark, data_dir, "accidents"), [ROAD_WEATHER.keys])
 
 
@@ -58,7 +61,10 @@ def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact quartiles of the measures in lineitem."""
+    """Compute the exact quartiles of the measures in lineitem.
+
+    Nothing is interpolated, so each occurs in its column. Nulls, NaN and infinities are ignored.
+    """
     measures, percents = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"], (25, 50, 75)
     quantiles = exact_quantiles(read_table(spark, data_dir, "lineitem"), measures, percents)
     return quantile_table(spark, quantiles, percents)

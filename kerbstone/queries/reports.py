@@ -88,7 +88,10 @@ def weekday_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each district's monthly accidents with the same month a year earlier."""
+    """Compare each district's monthly accidents with the same month a year earlier.
+
+    Months without accidents have no row and count as 0 a year later, when the change is null.
+    """
     month_no = F.year("month_start") * 12 + F.month("month_start")
     a_year_earlier = Window.partitionBy(DISTRICT).orderBy(month_no).rangeBetween(-12, -12)
     return (

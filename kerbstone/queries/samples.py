@@ -16,7 +16,10 @@ from kerbstone.sources.tables import read_table
 
 
 def balance_severity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cut the cleaned classes to the size of the rarest label, keeping the first-loaded records."""
+    """Cut the cleaned classes to the size of the rarest label, keeping the first-loaded records.
+
+    A rare label that is not kept, such as the blank one, still sets the size; `balance_report` shows which.
+    """
     return clean_and_balance(read_table(spark, data_dir, "accidents"), CLEANING, BALANCING).delivered(output)
 
 
@@ -33,7 +36,10 @@ def balance_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_balanced_random(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Draw equally many raw records of each class at random; the same seed draws the same ones."""
+    """Draw equally many raw records of each class at random; the same seed draws the same ones.
+
+    Unlike `balance_severity`, this is not biased by load order, and stray labels do not lower the size.
+    """
     records = _records(spark, data_dir, SEVERITY)
     plan = plan_balance(records, SEVERITY, CLASSES, shuffled_position(F.col("record_id"), seed))
     return records.where(plan.keeps).withColumns(
@@ -45,7 +51,10 @@ def sample_balanced_random(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 
 def balance_within_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the classes of raw records in each district separately, keeping the first-loaded."""
+    """Balance the classes of raw records in each district separately, keeping the first-loaded.
+
+    A district's size is that of its smallest class; a class that it lacks is left out of account.
+    """
     records = _records(spark, data_dir, DISTRICT, SEVERITY)
     return balance_within(records, [DISTRICT], SEVERITY, CLASSES, F.col("record_id"))
 

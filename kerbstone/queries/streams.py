@@ -18,7 +18,10 @@ from kerbstone.streaming.jobs import StreamJob
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the row-by-row cleaning steps to arriving reports, and append the usable ones to a table."""
+    """Apply the row-by-row cleaning steps to arriving reports, and append the usable ones to a table.
+
+    Nothing is capped or deduplicated, since that would depend on other rows.
+    """
     return _catch_up(feed.clean_reports, spark, data_dir, output)
 
 
@@ -28,12 +31,18 @@ def stream_dedup_feed(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each accident's current report, and show whose severity was revised."""
+    """Keep each accident's current report, and show whose severity was revised.
+
+    Reports are ordered by their time of issue, not of arrival, so a late one never replaces a newer one.
+    """
     return _catch_up(feed.track_latest_reports, spark, data_dir, output)
 
 
 def stream_road_weather_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the summary by road type and weather current as reports arrive."""
+    """Keep the summary by road type and weather current as reports arrive.
+
+    Each usable report counts once; different versions of an accident count separately.
+    """
     return _catch_up(feed.summarise_road_weather, spark, data_dir, output)
 
 

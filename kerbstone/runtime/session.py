@@ -26,6 +26,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("kerbstone").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions to state for a shuffle whose few rows each cause a lot of work.
+
+    Left to itself, adaptive execution would go by their size and merge them into one task.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

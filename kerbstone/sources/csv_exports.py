@@ -20,7 +20,7 @@ from kerbstone.functions.numbers import parse_decimal, parse_whole
 from kerbstone.functions.text import is_blank
 from kerbstone.operators.conversion import cast_numbers
 from kerbstone.operators.joins import can_broadcast, lookup
-from kerbstone.runtime.snapshots import pin, snapshot
+from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
 
 # From the narrowest to the widest; each fits all values of those before it.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
@@ -62,7 +62,8 @@ def parse_records(
     )
     placed = headers.withColumn("names", split_fields(F.col("header"))).withColumn("positions", positions)
     carried = columns(name for name in lines.columns if name != "raw_line")
-    split = _data_lines(lines, placed.drop("names"), file_key).withColumn("fields", field_values(F.col("raw_line")))
+    data = _data_lines(lines, pin(placed.drop("names")), file_key)
+    split = data.withColumn("fields", field_values(F.col("raw_line")))
     texts = [F.expr(f"get(fields, get(positions, {at})) AS {quoted(field.name)}") for at, field in enumerate(layout)]
     return cast_numbers(split.select(*carried, *texts), {field.name: field.data_type for field in layout})
 
@@ -89,7 +90,7 @@ def check_headers(lines: DataFrame, known: Sequence[str], needed: Sequence[str])
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and header position: the narrowest type that fits all of its non-empty fields."""
-    headers = headers_of(lines)
+    headers = pin(headers_of(lines))
     values = (
         _data_lines(lines, headers, "file_id")
         .select("file_id", F.posexplode(split_fields(F.col("raw_line"))).alias("offset", "value"))
@@ -97,9 +98,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_id", "offset")
         .agg(F.max(_type_number(F.col("value"))).alias("type_number"), F.count("*").alias("n_values"))
     )
-    names = headers.select(
-        "file_id", F.posexplode(split_fields(F.col("header"))).alias("offset", "column_name")
-    )
+    names = headers.rows.select("file_id", F.posexplode(split_fields(F.col("header"))).alias("offset", "column_name"))
     widest = F.ifnull(F.get(F.lit(_INFERRED_TYPES), F.max("type_number")), F.lit("string"))
     return (
         names.unionByName(values, allowMissingColumns=True)
@@ -155,7 +154,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     }
     reason = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
     return (
-        _with_headers(lines.where("line_no != 1"), headers, "file_id", "left")
+        _with_headers(lines.where("line_no != 1"), pin(headers), "file_id", "left")
         # A generator keeps the filter from being pushed down, where it would split each line thrice.
         .withColumn("fields", F.explode(F.array(written_fields(line))))
         .select("line_id", "file_id", "line_no", reason.alias("reason"), "raw_line")
@@ -163,21 +162,21 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
+def _data_lines(lines: DataFrame, headers: Snapshot, file_key: str) -> DataFrame:
     line = F.col("raw_line")
     return _with_headers(lines, headers, file_key, "inner").where(~is_blank(line) & (line != F.col("header")))
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame, file_key: str, how: str) -> DataFrame:
+def _with_headers(lines: DataFrame, headers: Snapshot, file_key: str, how: str) -> DataFrame:
     """Join each line to its file's `header`, and to the other columns of `headers`, which follow from it."""
-    per_file = pin(headers)
-    if can_broadcast(per_file):
-        return lookup(lines, per_file, [file_key], how)
+    if can_broadcast(headers):
+        return lookup(lines, headers, [file_key], how)
     # A million files share a handful of headers. Stating each header once, and for each file only
     # which one it has, keeps both tables small enough that the lines need not be shuffled.
-    kinds = pin(per_file.rows.groupBy(headers.drop(file_key).columns).agg(F.min(file_key).alias("_kind")))
-    files = lookup(per_file.rows.select(file_key, "header"), kinds, ["header"]).select(file_key, "_kind")
-    return lookup(lookup(lines, snapshot(files), [file_key], how), kinds, ["_kind"], how).drop("_kind")
+    per_file = headers.rows
+    kinds = pin(per_file.groupBy(per_file.drop(file_key).columns).agg(F.min(file_key).alias("_kind")))
+    files = snapshot(lookup(per_file.select(file_key, "header"), kinds, ["header"]).select(file_key, "_kind"))
+    return lookup(lookup(lines, files, [file_key], how), kinds, ["_kind"], how).drop("_kind")
 
 
 def _type_number(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.functions.columns import column, variable_width_columns
+from kerbstone.functions.columns import column, quoted, variable_width_columns
 from kerbstone.runtime.writing import replacing_writer
 
 # A file with quoted line breaks can only be read from its start, so one task reads all of it.
@@ -70,7 +70,11 @@ def write_plain_text(rows: DataFrame, path: str) -> int:
 
 def read_plain_text(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_plain_text` wrote; empty fields are null."""
-    return spark.read.options(**_PLAIN, mode="FAILFAST").csv(path, schema=schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = ", ".join(f"{quoted(name)} string" for name in fields.names)
+    texts = spark.read.options(**_PLAIN, mode="FAILFAST").csv(path, schema=as_text)
+    # Casts made the text, and undo it whatever the session's parser policy for dates is.
+    return texts.select(*[column(field.name).cast(field.dataType) for field in fields])
 
 
 def _without(characters: str, text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ _ON_DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark takes these settings from the session as a query starts, so streams start one at a time.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class StreamJob:
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the stream with a trigger, such as `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
-        with configured(self.spark, _ON_DISK_STATE):
+        with _starting, configured(self.spark, _ON_DISK_STATE):
             return writer.start()
 
     def catch_up(self) -> Outcome:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 
 import pytest
 
 from kerbstone.accidents import CLEANING, RECIPE, REDUCTION
 from kerbstone.functions.columns import MissingColumnsError
-from kerbstone.plans.fitting import Fitted, prepare_unbalanced
+from kerbstone.plans.fitting import prepare_unbalanced
 from kerbstone.plans.preparation import prepare
 from kerbstone.plans.resuming import prepare_in_stages
 from kerbstone.queries import audits_sql, cleaning, preparation, preparation_sql
@@ -89,9 +90,18 @@ def test_features_without_their_sources_are_skipped(table, tmp_path):
     assert tuples(run.rows) == [("fatal", "ramp", 0, 3), ("slight", "unknown", 1, 1)]
 
 
-def test_loading_what_was_never_fitted_is_an_error(spark, tmp_path):
+def test_new_reports_can_be_prepared_from_what_was_stored_alone(spark, awkward_dir, tmp_path):
+    feed_only, output = tmp_path / "feed_only", str(tmp_path / "output")
+    shutil.copytree(table_path(awkward_dir, "accident_feed"), table_path(feed_only, "accident_feed"))
     with pytest.raises(FileNotFoundError):
-        Fitted.load(spark, str(tmp_path))
+        preparation.prepare_new_reports(spark, str(feed_only), output, refit=False)
+    preparation.prepare_new_reports(spark, awkward_dir, output)
+    prepared = preparation.prepare_new_reports(spark, str(feed_only), output, refit=False)
+    assert_matches_sql(prepared, preparation_sql.PREPARED_REPORTS, awkward_dir)
+
+
+def test_a_folder_without_exports_gives_no_rows(spark, tmp_path):
+    assert preparation.prepare_csv_folder(spark, str(tmp_path)).isEmpty()
 
 
 def test_from_a_folder_of_exports_to_a_folder_of_text(spark, tmp_path):

@@ -11,7 +11,8 @@ from kerbstone.accidents import CATEGORIES, CLEANING, LAYOUT, MEASURES, REDUCTIO
 from kerbstone.operators import joins
 from kerbstone.operators.dedup import first_per_key
 from kerbstone.operators.encoding import Dictionary
-from kerbstone.operators.outliers import Fence
+from kerbstone.operators.order_statistics import Ranking
+from kerbstone.operators.outliers import Fence, fit_fences
 from kerbstone.plans.cleaning import capped, uncapped_rows
 from kerbstone.plans.transformation import transform
 from kerbstone.queries import audits, cleaning, features, profiles, reports, samples
@@ -73,6 +74,12 @@ def test_duplicates_are_thinned_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_quartiles_of_whole_numbers_take_one_pass_despite_stray_fractions(spark, monkeypatch):
+    monkeypatch.delattr(Ranking, "_look_inside")
+    limits = spark.range(1000).selectExpr("30 + id % 3 * 10 + IF(id % 99 = 0, 1e-9, 0) AS speed")
+    assert fit_fences(limits, ["speed"]) == {"speed": Fence(30, 50)}
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, plan_of):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
@@ -86,7 +93,7 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, plan_of):
 
 
 def test_lines_are_not_shuffled_when_many_files_share_their_header(spark, monkeypatch, plan_of):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
     header = ",".join(field.header for field in LAYOUT)
     lines = spark.range(600).selectExpr("id AS line_id", "id DIV 2 AS file_id", "id % 2 + 1 AS line_no")
     records = read_records(lines.withColumn("raw_line", F.expr(f"IF(line_no = 1, '{header}', 'A1')")), LAYOUT)

@@ -77,10 +77,11 @@ def test_a_feed_may_be_one_file_with_any_name(spark, awkward_dir, tmp_path):
 def test_the_cleaning_stream_reports_the_rows_it_removes(spark, awkward_dir, tmp_path):
     reports = feed.read_feed(spark, f"{awkward_dir}/accident_feed.parquet", files_per_batch=2)
     report = feed.clean_reports(reports, str(tmp_path)).catch_up().report
-    names = ["n_rows", "n_missing_label", "n_invalid", "n_valid"]
-    sums = ", ".join(f"sum({name})" for name in names)
+    figures = {name: name for name in ("n_rows", "n_missing_label", "n_invalid", "n_valid")}
+    figures["rows_removed"] = "n_rows - n_valid"
+    sums = ", ".join(f"sum({per_day})" for per_day in figures.values())
     (expected,) = sql_rows(f"SELECT {sums} FROM ({streams_sql.QUALITY_PER_DAY})", awkward_dir)
-    assert report == {"n_batches": 2, **dict(zip(names, expected))}
+    assert report == {"n_batches": 2, **dict(zip(figures, expected))}
 
 
 def test_each_landed_export_is_loaded_once_by_its_own_header(spark, tmp_path):
