@@ -78,36 +78,41 @@ class TreeModel:
         )
 
 
+def cases_of(rows: DataFrame, inputs: Sequence[str], target: Column, weight: Column | None = None) -> DataFrame:
+    """Rows (inputs..., target, n_rows) for the rows whose `target`, a class number from 0, is not null.
+
+    A row counts as often as its whole-number `weight` says.
+    """
+    n_rows = F.lit(1) if weight is None else weight
+    return rows.where(target.isNotNull()).select(*columns(inputs), target.alias("target"), n_rows.alias("n_rows"))
+
+
+def merge_equal(cases: DataFrame) -> DataFrame:
+    """Merge equal cases and store the result. This pays unless the inputs are so detailed that few are equal."""
+    alike = columns(cases.drop("n_rows").columns)
+    return snapshot(cases.groupBy(*alike).agg(F.sum("n_rows").alias("n_rows"))).rows
+
+
 def train(
     learner: DecisionTreeClassifier | RandomForestClassifier,
-    rows: DataFrame,
-    inputs: Sequence[str],
-    target: Column,
+    cases: DataFrame,
     n_classes: int,
     *,
     equal_class_weights: bool = False,
-    merge_equal_rows: bool = True,
 ) -> TreeModel | None:
-    """Fit `learner` to the rows whose `target`, a class number from 0, is not null; None if none is.
-
-    Switch `merge_equal_rows` off if the inputs are so detailed that hardly any rows are equal.
-    """
-    labelled = rows.where(target.isNotNull()).select(*columns(inputs), target.alias("target"))
-    if merge_equal_rows:
-        counted = labelled.groupBy(*columns(labelled.columns)).agg(F.count("*").alias("n_rows"))
-    else:
-        counted = labelled.withColumn("n_rows", F.lit(1))
-    class_sizes = {str(number): F.expr(f"sum(IF(target = {number}, n_rows, 0))") for number in range(n_classes)}
-    cases = snapshot(counted, class_sizes)
-    if not cases.n_rows:
+    """Fit `learner` to cases, which are read several times and so should be stored; None if there are none."""
+    inputs = cases.drop("target", "n_rows").columns
+    class_sizes = [F.expr(f"sum(IF(target = {number}, n_rows, 0))") for number in range(n_classes)]
+    coding, (n_cases, *class_rows) = concurrently(
+        cases.sparkSession, lambda: InputCoding.fit(cases, inputs), cases.agg(F.count("*"), *class_sizes).first
+    )
+    if not n_cases:
         return None
-    class_rows = list(cases.figures.values())
     class_weights = [_weight_to_match(size, max(class_rows)) if equal_class_weights else 1.0 for size in class_rows]
 
-    coding = InputCoding.fit(cases.rows, inputs)
-    n_partitions = max(math.ceil(cases.n_rows / _CASES_PER_PARTITION), _MIN_PARTITIONS)
+    n_partitions = max(math.ceil(n_cases / _CASES_PER_PARTITION), _MIN_PARTITIONS)
     training = (
-        coding.with_inputs(cases.rows)
+        coding.with_inputs(cases)
         .repartition(n_partitions, "inputs")
         .sortWithinPartitions("inputs", "target", "n_rows")
         .select(

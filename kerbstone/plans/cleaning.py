@@ -96,8 +96,12 @@ def clean_counts(raw: DataFrame, rules: CleaningRules, wanted: Sequence[str]) ->
     Categories and small numbers have few combinations, so reports and fits on them need to store
     and read next to nothing. Rows that only capping makes equal stay apart.
     """
-    rows = uncapped_rows(raw, rules, wanted)
-    counts = snapshot(rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(N_ROWS))).rows
+    return capped_counts(uncapped_rows(raw, rules, wanted), rules)
+
+
+def capped_counts(survivors: DataFrame, rules: CleaningRules) -> Capped:
+    """Count equal uncapped rows in `N_ROWS`, then fit the fences on those counts and cap them."""
+    counts = snapshot(survivors.groupBy(*columns(survivors.columns)).agg(F.count("*").alias(N_ROWS))).rows
     fences = fit_cleaning_fences(counts, rules, column(N_ROWS))
     return Capped(capped(counts, fences, rules), fences)
 

@@ -75,6 +75,15 @@ def test_risk_scores_separate_severe_from_slight_reports(spark, sample_dir, awkw
     assert all(0 <= score <= 1 for _, _, score in scored + unfamiliar)
 
 
+def test_the_forest_does_not_depend_on_how_its_rows_are_divided(spark, awkward_dir, tmp_path):
+    raw, reports = read_table(spark, awkward_dir, "accidents"), read_table(spark, awkward_dir, "accident_feed")
+    runs = []
+    for rows in (raw, raw.repartition(5)):
+        assert train_risk_model(rows, str(tmp_path))
+        runs.append(tuples(score_reports(reports, str(tmp_path))))
+    assert runs[0] == runs[1]
+
+
 def test_there_is_no_risk_model_without_both_classes(spark, awkward_dir, tmp_path):
     only_slight = read_table(spark, awkward_dir, "accidents").where("accident_severity = 'Slight'")
     assert not train_risk_model(only_slight, str(tmp_path))
