@@ -1,10 +1,10 @@
 """Exact counts of the records near given ones, without listing the pairs.
 
-Space is cut into cells. Each probe, or place asked about, looks at the sub-cells around it through the
-bounding boxes of their records: a box wholly within reach is counted in one step, and a box wholly
-out of reach is dropped. Only boxes on the rim of the circle, and those that may hold the nearest
-neighbour, are cut again. A probe with m neighbours thus costs about sqrt(m) steps, and any number
-of records at one place costs a single step.
+Space is cut into cells. Each probe, or place asked about, looks at the sub-cells around it through
+the bounding boxes of their records: a box wholly within reach is counted in one step, and a box
+wholly out of reach is dropped. Only boxes on the rim of the circle, and those that may hold the
+nearest neighbour, are cut again. A probe with m neighbours thus costs about sqrt(m) steps, and any
+number of records at one place costs a single step.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from kerbstone.functions.columns import column, total_of
 from kerbstone.functions.features import flag
 from kerbstone.functions.geo import arc_of_chord, chord_of_arc, point_in_space
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime.session import shuffle_width
+from kerbstone.runtime.session import heavy_work_width
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
 # Once no open cell holds more records than this, the remaining places are compared one by one.
@@ -49,11 +49,12 @@ def count_neighbours(
             *[value.alias(axis) for axis, value in zip(_AXES, position)],
             flag(focus).alias("focus"),
             flag(marked).alias("marked"),
-        ).where("x IS NOT NULL")
-    ).rows
-    focused = points.where("focus = 1").withColumnsRenamed(dict(zip(_AXES, _PROBE)))
+        ).where("x IS NOT NULL"),
+        {"n_focused": F.zeroifnull(F.sum("focus"))},
+    )
+    focused = points.rows.where("focus = 1").withColumnsRenamed(dict(zip(_AXES, _PROBE)))
     probes = focused.groupBy(*_PROBE).agg(F.min("id").alias("probe_id"))
-    totals = _search(points, probes, chord_of_arc(metres))
+    totals = _search(points.rows, probes, points.figures["n_focused"], chord_of_arc(metres))
     return lookup(focused, snapshot(totals), _PROBE).select(
         F.col("id").alias(record_id),
         F.expr("n_records - 1 AS n_neighbours"),
@@ -62,21 +63,21 @@ def count_neighbours(
     )
 
 
-def _search(points: DataFrame, probes: DataFrame, reach: float) -> DataFrame:
+def _search(points: DataFrame, probes: DataFrame, n_probes: int, reach: float) -> DataFrame:
     """Per probe: the records within `reach`, its own included, and the `best` squared distance."""
     # Sides are powers of two, so that sub-cells nest exactly despite rounding.
     side = 2.0 ** math.ceil(math.log2(max(2 * reach, 1.0)))
-    open_cells = _cells_around(probes, side, reach)
-    levels, fullest_open_cell = [], math.inf
-    while fullest_open_cell:
-        by_place = fullest_open_cell <= LEAF_RECORDS or side <= _FINEST_SIDE_METRES
+    open_cells, n_open, fullest_open = _cells_around(probes, side, reach), 8 * n_probes, math.inf
+    what_is_open = {"n_open": F.count_if("is_open"), "fullest": F.expr("max(IF(is_open, box_records, 0))")}
+    levels = []
+    while fullest_open:
+        by_place = fullest_open <= LEAF_RECORDS or side <= _FINEST_SIDE_METRES
         boxes = _boxes(points, side, by_place=by_place).join(open_cells.select(*_CELL).distinct(), _CELL)
-        level = snapshot(
-            _examine(open_cells, snapshot(boxes), reach), {"fullest": F.expr("max(IF(is_open, box_records, 0))")}
-        )
+        spread = open_cells.repartition(heavy_work_width(points.sparkSession, n_open), "probe_id")
+        level = snapshot(_examine(spread, snapshot(boxes), reach), what_is_open)
         levels.append(level.rows)
         open_cells = level.rows.where("is_open").select("probe_id", *_PROBE, *_CELL, "counted", "best")
-        fullest_open_cell = level.figures["fullest"]
+        n_open, fullest_open = level.figures["n_open"], level.figures["fullest"]
         side /= _CUTS_PER_AXIS
     return (
         reduce(DataFrame.unionByName, levels)
@@ -120,11 +121,8 @@ def _examine(open_cells: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
     holds_another = F.expr("box_records > 1 OR far > 0")
     undecided = (near < far) & (~within | F.expr("best IS NULL OR near < best"))
     next_cell = [F.when(undecided, F.col(f"sub_{axis}")).alias(f"next_{axis}") for axis in _AXES]
-
-    # Each probe meets many boxes, so probes are spread out first; the later steps reuse that shuffle.
-    spread = open_cells.repartition(shuffle_width(open_cells.sparkSession), "probe_id")
     return (
-        lookup(spread, boxes, _CELL, "inner")
+        lookup(open_cells, boxes, _CELL, "inner")
         .withColumns({"near": total_of(gap * gap for gap in gaps), "far": total_of(span * span for span in spans)})
         .where(near <= limit)
         .groupBy("probe_id", *_PROBE, *next_cell)

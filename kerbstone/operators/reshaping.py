@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, columns
-from kerbstone.runtime.session import shuffle_width
+from kerbstone.runtime.session import heavy_work_width
 from kerbstone.runtime.snapshots import local_table
 
 # The most copies of one row that a single task produces in one go.
@@ -50,7 +50,7 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     )
     in_chunk = F.least(times - F.col("_done"), F.lit(REPEAT_CHUNK_ROWS))
     return (
-        chunks.repartition(shuffle_width(rows.sparkSession))
+        chunks.repartition(heavy_work_width(rows.sparkSession))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop(count, "_done", "_copy")
     )

@@ -65,6 +65,7 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def top_groups(rows: DataFrame, summary: GroupSummary, k: int) -> DataFrame:
     """The `k` largest groups, numbered in `position`, with the number of all in `total_groups`."""
     groups = pin(summary.of(rows))
+    # Positions come from an array of the `k` winners; a window would rank all groups in one task.
     ranked = F.struct((-column(summary.count)).alias("order"), F.struct("*").alias("entry"))
     return (
         groups.rows.orderBy(*summary.largest_first)

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_HEAVY_ROWS_PER_TASK = 1_000_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and shuffle width are left to spark-submit.
@@ -26,12 +28,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("kerbstone").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions to state for a shuffle whose few rows each cause a lot of work.
+def heavy_work_width(spark: SparkSession, n_rows: int = 0) -> int:
+    """The number of partitions for rows that each cause a lot of work: at least one per core.
 
     Left to itself, adaptive execution would go by their size and merge them into one task.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(spark.sparkContext.defaultParallelism, n_rows // _HEAVY_ROWS_PER_TASK)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

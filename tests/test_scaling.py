@@ -20,7 +20,7 @@ from kerbstone.runtime.session import configured
 from kerbstone.runtime.snapshots import FETCH_ROW_BYTES, FETCH_ROWS, fetch_if_small, pin, snapshot
 from kerbstone.sources.csv_exports import read_records
 from kerbstone.sources.tables import read_table
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 
 # HotSpot leaves methods with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -101,6 +101,16 @@ def test_lines_are_not_shuffled_when_many_files_share_their_header(spark, monkey
     assert values(records, "accident_index") == ["A1"] * 300
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("query", [features.index_encode_large, samples.balance_severity])
+def test_results_survive_the_loss_of_all_shuffle_files(spark, awkward_dir, query):
+    rows = query(spark, awkward_dir)
+    before = rows.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(rows.collect(), before)
+
+
 def test_only_few_and_short_rows_are_fetched(spark):
     assert fetch_if_small(spark.range(FETCH_ROWS)).num_rows == FETCH_ROWS
     assert fetch_if_small(spark.range(FETCH_ROWS + 1)) is None
