@@ -29,7 +29,7 @@ def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per class, which years the balanced sample covers; first-loaded records favour early ones."""
+    """Show, per class, which years the balanced sample covers, to tell whether load order has skewed it."""
     rows = cleaned_accidents(spark, data_dir, "record_id", SEVERITY, "date_std")
     by_year = rows.select("record_id", SEVERITY, F.year("date_std").alias("date_year"))
     return describe_coverage(snapshot(by_year).rows, BALANCING, "date_year")

@@ -73,7 +73,7 @@ def read_plain_text(spark: SparkSession, path: str, schema: StructType | str) ->
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     as_text = ", ".join(f"{quoted(name)} string" for name in fields.names)
     texts = spark.read.options(**_PLAIN, mode="FAILFAST").csv(path, schema=as_text)
-    # Casts made the text, and undo it whatever the session's parser policy for dates is.
+    # Casts made the text, so casts undo it.
     return texts.select(*[column(field.name).cast(field.dataType) for field in fields])
 
 
