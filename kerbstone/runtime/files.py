@@ -16,29 +16,48 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(settings), location
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Save a small document, replacing an earlier one."""
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file, replacing an earlier one."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any | None:
-    """The saved document, or None if it is absent or was cut off while it was being written."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file.
+
+    Raises:
+        FileNotFoundError: If there is no such file.
+    """
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return None
+        raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        content = spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Save a small document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any | None:
+    """The saved document, or None if it is absent or was cut off while it was being written."""
     try:
-        return json.loads(content)
-    except json.JSONDecodeError:
+        return json.loads(read_bytes(spark, path))
+    except (FileNotFoundError, json.JSONDecodeError):
         return None
 
 

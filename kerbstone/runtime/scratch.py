@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from kerbstone.runtime.files import make_temporary_folder
@@ -26,11 +27,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A session inside one JVM may do with the folder Spark made for it."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbstone-"))
-    return context.getCheckpointDir()
+    return Path(SparkFiles.getRootDirectory()).as_uri()

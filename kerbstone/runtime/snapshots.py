@@ -37,6 +37,10 @@ class Snapshot:
         """A filtered, pruned or renamed view of the rows, for which the size bounds still hold."""
         return replace(self, rows=rows)
 
+    def fetched(self) -> pa.Table | None:
+        """The rows if they are few enough to fetch, otherwise None."""
+        return fetch_if_small(self.rows) if self.n_rows <= FETCH_ROWS else None
+
 
 def snapshot(rows: DataFrame, figures: Mapping[str, Column] | None = None) -> Snapshot:
     """Cut the lineage of a table of any size by writing it to the shared scratch space."""
