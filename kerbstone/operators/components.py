@@ -7,26 +7,39 @@ Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contrac
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime.snapshots import Snapshot, fetch_if_small, local_table, snapshot
+from kerbstone.runtime.snapshots import Snapshot, local_table, snapshot
 
+COMPONENTS_SCHEMA = "node bigint, component bigint"
 
-def connected_components(edges: DataFrame, depth: int = 0) -> Snapshot:
+
+def finish_in_application(edges: Snapshot) -> Snapshot | None:
+    """The components of a graph that is small enough to fetch; None for any other."""
+    few = edges.fetched()
+    if few is None:
+        return None
+    components = union_find(zip(few["a"].to_pylist(), few["b"].to_pylist()))
+    return local_table(edges.rows.sparkSession, components.items(), COMPONENTS_SCHEMA)
+
+
+def connected_components(
+    edges: DataFrame, finish: Callable[[Snapshot], Snapshot | None] = finish_in_application, depth: int = 0
+) -> Snapshot:
     """Rows (node, component) for undirected `edges` between the bigint nodes `a` and `b`.
 
-    A component is named by one of its nodes. `depth` seeds the hash, so that each pass differs.
+    A component is named by one of its nodes. `finish` solves a graph once it is small enough, and
+    `depth` seeds the hash, so that each pass differs.
     """
-    few = fetch_if_small(edges)
-    if few is not None:
-        components = _union_find(zip(few["a"].to_pylist(), few["b"].to_pylist()))
-        return local_table(edges.sparkSession, components.items(), "node bigint, component bigint")
+    stored = snapshot(edges)
+    if (finished := finish(stored)) is not None:
+        return finished
 
-    edges = snapshot(edges).rows
+    edges = stored.rows
     leaders = snapshot(
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         .groupBy("node")
@@ -37,14 +50,15 @@ def connected_components(edges: DataFrame, depth: int = 0) -> Snapshot:
         of_end = leaders.narrowed(leaders.rows.withColumnRenamed("node", end))
         contracted = lookup(contracted, of_end, [end], keys_from=edges).drop(end).withColumnRenamed("leader", end)
 
-    above = connected_components(contracted.where("a != b").distinct(), depth + 1)
+    above = connected_components(contracted.where("a != b").distinct(), finish, depth + 1)
     of_leader = above.narrowed(above.rows.withColumnRenamed("node", "leader"))
     return snapshot(
         lookup(leaders.rows, of_leader, ["leader"]).selectExpr("node", "ifnull(component, leader) AS component")
     )
 
 
-def _union_find(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+def union_find(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node of a graph that fits in memory, the node that names its component."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import all_of, column, columns
-from kerbstone.runtime.snapshots import Snapshot
+from kerbstone.runtime.snapshots import Snapshot, pin
 
 # The most memory that a broadcast table may take on each executor.
 BROADCAST_BYTES = 128 * 2**20
@@ -18,10 +17,10 @@ HOT_KEY_ROWS = 50_000
 
 _HASH_ENTRY_BYTES = 64
 _SAMPLED_SHARE = 0.01
-# Hot keys beyond the hottest ones each hold under 0.2% of the rows and join unsalted.
-_MAX_HOT_KEYS = 500
+# Salt counts are kept per slot of the key's hash, which bounds their table however many keys are hot.
+_SALT_SLOTS = 2**20
 _MAX_SALTS = 8192
-_ROW_SALT, _TABLE_SALT = "_row_salt", "_table_salt"
+_ROW_SALT, _TABLE_SALT, _SLOT, _N_SALTS = "_row_salt", "_table_salt", "_salt_slot", "_n_salts"
 
 
 def can_broadcast(table: Snapshot) -> bool:
@@ -46,29 +45,32 @@ def lookup(
     if can_broadcast(table):
         return rows.join(F.broadcast(entries), matches, how).drop(*table_keys)
 
-    hot_keys = _hot_keys(rows if keys_from is None else keys_from, keys)
-    if hot_keys:
-        n_salts = min(math.ceil(max(hot_keys.values()) / HOT_KEY_ROWS), _MAX_SALTS)
+    salts = _salt_counts(rows if keys_from is None else keys_from, keys)
+    if salts.n_rows:
+        n_salts = F.coalesce(column(_N_SALTS), F.lit(1))
         # The partition number also separates identical rows and, unlike a random salt, is the
         # same when a lost task is run again.
-        row_salt = F.when(F.xxhash64(*columns(keys)).isin(*hot_keys), F.spark_partition_id() % n_salts)
-        last_salt = F.when(F.xxhash64(*table_keys).isin(*hot_keys), n_salts - 1).otherwise(0)
-        rows = rows.withColumn(_ROW_SALT, row_salt.otherwise(0))
-        entries = entries.withColumn(_TABLE_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        rows = _salted(rows, keys, salts, (F.spark_partition_id() % n_salts).alias(_ROW_SALT))
+        entries = _salted(entries, table_keys, salts, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias(_TABLE_SALT))
         matches &= column(_ROW_SALT) == column(_TABLE_SALT)
     # The hint stops Spark from broadcasting a table that is small only while it is compressed.
     return rows.join(entries.hint("merge"), matches, how).drop(*table_keys, _ROW_SALT, _TABLE_SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """Estimated row counts by hash of the hot keys. The estimate affects speed, never results."""
-    hottest = (
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+    """Into how many shares to cut each slot that has a hot key. The estimate affects speed, never results."""
+    n_salts = F.least(F.ceil(F.max("n_rows") / HOT_KEY_ROWS), F.lit(_MAX_SALTS))
+    return pin(
         rows.select(F.xxhash64(*columns(keys)).alias("key_hash"))
         .sample(_SAMPLED_SHARE, seed=0)
         .groupBy("key_hash")
         .agg((F.count("*") / _SAMPLED_SHARE).alias("n_rows"))
         .where(F.col("n_rows") > HOT_KEY_ROWS)
-        .orderBy(F.desc("n_rows"))
-        .take(_MAX_HOT_KEYS)
+        .groupBy(F.pmod("key_hash", F.lit(_SALT_SLOTS)).alias(_SLOT))
+        .agg(n_salts.cast("int").alias(_N_SALTS))
     )
-    return dict(hottest)
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], salts: Snapshot, salt: Column) -> DataFrame:
+    in_slot = F.pmod(F.xxhash64(*columns(keys)), F.lit(_SALT_SLOTS)) == column(_SLOT)
+    return rows.join(F.broadcast(salts.rows), in_slot, "left").select("*", salt).drop(_SLOT, _N_SALTS)
