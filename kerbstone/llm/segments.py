@@ -47,8 +47,10 @@ def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
         else:
             needed[code] = _VISIBLE if character in " \n" else _LETTER
             ending[:, code] = _VISIBLE if "!" <= character <= "~" else _UNSURE
-    for character in filter(str.isalpha, map(chr, _LATIN_AND_CYRILLIC)):
-        ending[tuple(character.encode())] = _LETTER
+    for character in map(chr, _LATIN_AND_CYRILLIC):
+        # In lower case, a dotted capital I ends in a combining mark, which joins the punctuation after it.
+        if character.lower().isalpha():
+            ending[tuple(character.encode())] = _LETTER
     for character in filter(str.isspace, map(chr, range(128, _LAST_WHITE_SPACE + 1))):
         ending[tuple(character.encode()[-2:])] = _UNSURE
     return needed, ending
