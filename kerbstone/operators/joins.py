@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import all_of, column, columns
-from kerbstone.runtime.snapshots import Snapshot, pin
+from kerbstone.runtime.snapshots import Snapshot, snapshot
 
 # The most memory that a broadcast table may take on each executor.
 BROADCAST_BYTES = 128 * 2**20
@@ -60,7 +60,7 @@ def lookup(
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
     """Into how many shares to cut each slot that has a hot key. The estimate affects speed, never results."""
     n_salts = F.least(F.ceil(F.max("n_rows") / HOT_KEY_ROWS), F.lit(_MAX_SALTS))
-    return pin(
+    return snapshot(
         rows.select(F.xxhash64(*columns(keys)).alias("key_hash"))
         .sample(_SAMPLED_SHARE, seed=0)
         .groupBy("key_hash")

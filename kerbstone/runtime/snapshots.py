@@ -50,11 +50,10 @@ def snapshot(rows: DataFrame, figures: Mapping[str, Column] | None = None) -> Sn
 
 
 def pin(rows: DataFrame) -> Snapshot:
-    """A snapshot of a table that is probably small; it is written out only if it is not."""
-    few = fetch_if_small(rows)
-    if few is None:
-        return snapshot(rows)
-    return _held_locally(rows.sparkSession, few, rows.schema)
+    """A snapshot of a table that is probably small, and is then held in memory. Its input is read once."""
+    stored = snapshot(rows)
+    few = stored.fetched()
+    return stored if few is None else _held_locally(rows.sparkSession, few, stored.rows.schema)
 
 
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:

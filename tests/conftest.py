@@ -50,13 +50,13 @@ def table(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at a size where every kind of dirt occurs."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The supplied tables at their smallest size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -85,3 +85,9 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(order_statistics, "FINE_BUCKETS", 4)
     monkeypatch.setattr(reshaping, "REPEAT_CHUNK_ROWS", 3)
+
+
+def _supplied(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {size}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)

@@ -86,12 +86,36 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, plan_of):
     rows = spark.range(90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 7, id) AS key")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup(rows, snapshot(spark.range(90_000).toDF("key")), ["key"])
-        assert "Broadcast" not in plan_of(joined)
+        plan = plan_of(joined)
+        assert "SortMergeJoin" in plan and all("_salt_slot" in join for join in re.findall("Broadcast.*Join.*", plan))
         per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 90_000
     assert max(per_task) < 90_000 / 4
 
 
+def test_hundreds_of_hot_keys_are_all_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
+    rows = spark.range(1_800_000, numPartitions=16).selectExpr("id % 600 AS key")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup(rows, snapshot(spark.range(600).toDF("key")), ["key"], "inner")
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("n"))
+        n_tasks = values(tasks, "n")
+    assert len(n_tasks) == 600 and min(n_tasks) > 1
+
+
+@pytest.mark.parametrize("n_rows", [10, FETCH_ROWS + 10])
+def test_pinning_reads_its_input_once(spark, n_rows):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    assert pin(spark.range(n_rows).mapInArrow(count, "id bigint")).rows.count() == n_read.value == n_rows
+
+
 def test_lines_are_not_shuffled_when_many_files_share_their_header(spark, monkeypatch, plan_of):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
     header = ",".join(field.header for field in LAYOUT)
