@@ -5,84 +5,90 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import column, text_columns
 from kerbstone.functions.numbers import weighted_mean
-from kerbstone.operators.encoding import INDEX_SUFFIX, Dictionary
+from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshaping import melt
 from kerbstone.runtime.files import read_json, write_json
-from kerbstone.runtime.session import concurrently
+from kerbstone.runtime.snapshots import Snapshot, local_table, pin
+from kerbstone.runtime.writing import replacing_writer
 
-# A model tells apart the commonest values of a column, if they have enough rows to learn from.
-MAX_CATEGORIES = 1000
-MIN_CATEGORY_ROWS = 20
+CODING_FOLD = "coding_fold"
+CODING_FOLDS = 5
+# A value's mean target is drawn towards the overall mean as if by this many further rows.
+SMOOTHING_ROWS = 20
+
+_CODES = "column_name string, value string, codes array<double>"
+
+
+def coding_fold(record_id: Column) -> Column:
+    """The fold of a training record, whose own labels stay out of its codes."""
+    return F.pmod(F.hash(record_id), F.lit(CODING_FOLDS))
 
 
 @dataclass(frozen=True)
 class InputCoding:
     """How columns become numbers.
 
-    The `dictionary` orders each text column's values by their mean target, so that one threshold
-    separates the low from the high ones. `neutral` holds, for every input in order, the middling
-    number that stands in for null, rare and unseen values.
+    Every value of a text column, however rare, is coded by its smoothed mean target. The table `codes`
+    holds that mean without each fold in turn, for training, and last over all folds, for predicting.
+    Otherwise a rare value's code would give its own label away. `neutral` holds, for every input in
+    order, the middling number that stands in for null and unseen values.
     """
 
-    dictionary: Dictionary
+    codes: Snapshot
+    texts: Sequence[str]
     neutral: Mapping[str, float]
 
     @classmethod
     def fit(cls, cases: DataFrame, names: Sequence[str]) -> InputCoding:
-        """Learn the coding from `cases`, which have a whole-number `target` and a count `n_rows`."""
+        """Learn the coding from `cases`, which have a whole-number `target`, a fold and a count `n_rows`."""
         texts = [name for name in names if name in text_columns(cases)]
         numbers = [name for name in names if name not in texts]
-        categories, (mean_target, *means) = concurrently(
-            cases.sparkSession,
-            lambda: _common_categories(cases, texts),
-            cases.agg(*[_weighted_mean(name) for name in ["target", *numbers]]).first,
-        )
+        averages = [weighted_mean(column(name), F.col("n_rows")) for name in ["target", *numbers]]
+        mean_target, *means = [mean or 0.0 for mean in cases.agg(*averages).first()]
         # Rounding hides the last digits, which depend on the order in which doubles are summed.
-        neutral = {name: round(mean or 0.0, 2) for name, mean in zip(numbers, means)}
-        values = {}
-        for name in texts:
-            own = sorted((row.mean, row.value) for row in categories if row.column_name == name)
-            values[name] = [value for _, value in own]
-            neutral[name] = sum(mean < mean_target for mean, _ in own) - 0.5
-        return cls(Dictionary.of(cases.sparkSession, values), {name: neutral[name] for name in names})
+        neutral = dict.fromkeys(names, mean_target) | {name: round(mean, 2) for name, mean in zip(numbers, means)}
+        codes = pin(_codes(cases, texts, mean_target)) if texts else local_table(cases.sparkSession, [], _CODES)
+        return cls(codes, texts, neutral)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> InputCoding:
         """Read what `save` wrote."""
-        return cls(Dictionary.load(spark, f"{path}/dictionary"), read_json(spark, f"{path}/neutral.json"))
+        about = read_json(spark, f"{path}/coding.json")
+        codes = Snapshot(spark.read.schema(_CODES).parquet(f"{path}/dictionary"), about["n_codes"], about["n_bytes"])
+        return cls(codes, about["texts"], about["neutral"])
 
     def save(self, path: str) -> None:
         """Store the coding in a folder, replacing an earlier one."""
-        self.dictionary.save(f"{path}/dictionary")
-        write_json(self.dictionary.entries.sparkSession, f"{path}/neutral.json", self.neutral)
-
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add `inputs`, an array with one double per input column."""
-        coded = {name: name + INDEX_SUFFIX for name in self.dictionary.n_values}
-        inputs = [F.ifnull(column(coded.get(name, name)), F.lit(fill)) for name, fill in self.neutral.items()]
-        return self.dictionary.encode(rows).withColumn("inputs", F.array(*inputs)).drop(*coded.values())
-
-
-def _weighted_mean(name: str) -> Column:
-    return weighted_mean(column(name), F.col("n_rows"))
-
+        codes = self.codes
+        replacing_writer(codes.rows, f"{path}/dictionary").parquet(f"{path}/dictionary")
+        about = {"texts": self.texts, "neutral": self.neutral, "n_codes": codes.n_rows, "n_bytes": codes.n_bytes}
+        write_json(codes.rows.sparkSession, f"{path}/coding.json", about)
+
+    def with_inputs(self, rows: DataFrame, *, training: bool = False) -> DataFrame:
+        """Add `inputs`, an array with one double per input column; `training` cases get out-of-fold codes."""
+        fold = F.col(CODING_FOLD) if training else F.lit(CODING_FOLDS)
+        coded, joined = rows, {name: f"_codes_{number}" for number, name in enumerate(self.texts)}
+        for name, codes in joined.items():
+            own = self.codes.rows.where(F.col("column_name") == name).select("value", "codes").toDF(name, codes)
+            coded = lookup(coded, self.codes.narrowed(own), [name], keys_from=rows)
+        known = {name: F.get(joined[name], fold) if name in joined else column(name) for name in self.neutral}
+        inputs = [F.ifnull(known[name], F.lit(fill)) for name, fill in self.neutral.items()]
+        return coded.withColumn("inputs", F.array(*inputs)).drop(*joined.values())
+
+
+def _codes(cases: DataFrame, texts: Sequence[str], mean_target: float) -> DataFrame:
+    def without(fold: int) -> Column:
+        n_rows = F.when(F.col(CODING_FOLD) != fold, F.col("n_rows")).otherwise(0)
+        return (F.sum(n_rows * F.col("target")) + SMOOTHING_ROWS * mean_target) / (F.sum(n_rows) + SMOOTHING_ROWS)
 
-def _common_categories(cases: DataFrame, texts: Sequence[str]) -> list[Row]:
-    if not texts:
-        return []
-    commonest_first = Window.partitionBy("column_name").orderBy(F.desc("size"), "value")
     return (
-        melt(cases, {name: column(name) for name in texts}, keep=["target", "n_rows"])
+        melt(cases, {name: column(name) for name in texts}, keep=["target", CODING_FOLD, "n_rows"])
         .where("value IS NOT NULL")
         .groupBy("column_name", "value")
-        .agg(F.sum("n_rows").alias("size"), _weighted_mean("target").alias("mean"))
-        .where(F.col("size") >= MIN_CATEGORY_ROWS)
-        .withColumn("position", F.row_number().over(commonest_first))
-        .where(F.col("position") <= MAX_CATEGORIES)
-        .collect()
+        .agg(F.array(*map(without, range(CODING_FOLDS + 1))).alias("codes"))
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import columns
-from kerbstone.models.inputs import InputCoding
+from kerbstone.models.inputs import CODING_FOLD, InputCoding
 from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.session import concurrently
 from kerbstone.runtime.snapshots import snapshot
@@ -79,16 +79,17 @@ class TreeModel:
 
 
 def cases_of(rows: DataFrame, inputs: Sequence[str], target: Column, weight: Column | None = None) -> DataFrame:
-    """Rows (inputs..., target, n_rows) for the rows whose `target`, a class number from 0, is not null.
+    """Rows (inputs..., coding_fold, target, n_rows) for the rows whose `target`, a class number from 0, is not null.
 
-    A row counts as often as its whole-number `weight` says.
+    `rows` must have their `coding_fold`. A row counts as often as its whole-number `weight` says.
     """
     n_rows = F.lit(1) if weight is None else weight
-    return rows.where(target.isNotNull()).select(*columns(inputs), target.alias("target"), n_rows.alias("n_rows"))
+    labelled = rows.where(target.isNotNull())
+    return labelled.select(*columns(inputs), CODING_FOLD, target.alias("target"), n_rows.alias("n_rows"))
 
 
 def merge_equal(cases: DataFrame) -> DataFrame:
-    """Merge equal cases and store the result. This pays unless the inputs are so detailed that few are equal."""
+    """Merge equal cases and store the result."""
     alike = columns(cases.drop("n_rows").columns)
     return snapshot(cases.groupBy(*alike).agg(F.sum("n_rows").alias("n_rows"))).rows
 
@@ -101,7 +102,7 @@ def train(
     equal_class_weights: bool = False,
 ) -> TreeModel | None:
     """Fit `learner` to cases, which are read several times and so should be stored; None if there are none."""
-    inputs = cases.drop("target", "n_rows").columns
+    inputs = cases.drop(CODING_FOLD, "target", "n_rows").columns
     class_sizes = [F.expr(f"sum(IF(target = {number}, n_rows, 0))") for number in range(n_classes)]
     coding, (n_cases, *class_rows) = concurrently(
         cases.sparkSession, lambda: InputCoding.fit(cases, inputs), cases.agg(F.count("*"), *class_sizes).first
@@ -112,9 +113,12 @@ def train(
 
     n_partitions = max(math.ceil(n_cases / _CASES_PER_PARTITION), _MIN_PARTITIONS)
     training = (
-        coding.with_inputs(cases)
+        coding.with_inputs(cases, training=True)
+        # Different values can have equal codes; merging those too keeps any one input from filling a task.
+        .groupBy("inputs", "target")
+        .agg(F.sum("n_rows").alias("n_rows"))
         .repartition(n_partitions, "inputs")
-        .sortWithinPartitions("inputs", "target", "n_rows")
+        .sortWithinPartitions("inputs", "target")
         .select(
             array_to_vector("inputs").alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}}),
             F.col("target").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),

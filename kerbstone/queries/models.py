@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.models.cross_validation import compare_balancing
 from kerbstone.models.severity import rank_columns, score_reports, train_and_test_tree, train_risk_model
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.writing import write_table
@@ -34,9 +35,19 @@ def severity_risk_scores(
     return write_table(scores, f"{output}/scores").rows
 
 
-def severity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_feature_importance(spark: SparkSession, data_dir: str, max_training_rows: int = 5_000_000) -> DataFrame:
     """Rank the kept, engineered and dropped columns by what they add to a severity model.
 
-    A dropped column near the top, or a kept one at zero, is a reason to revisit the choice of columns.
+    A dropped column near the top, or a kept one at zero, is a reason to revisit the choice of columns. The model
+    learns from a seeded draw of about `max_training_rows` labelled rows if there are more.
     """
-    return rank_columns(read_table(spark, data_dir, "accidents"))
+    return rank_columns(read_table(spark, data_dir, "accidents"), max_training_rows)
+
+
+def balance_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compare, over five folds, trees trained on all rows, on class-weighted rows and on the balanced sample.
+
+    Stores every record's three `predictions`, and reports confusion counts, accuracy and recalls for each way.
+    """
+    output = output or scratch_path(spark, "balance_cross_validation")
+    return compare_balancing(read_table(spark, data_dir, "accidents"), output).reported(output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -11,9 +12,16 @@ from pyspark.sql import functions as F
 from kerbstone.accidents import CLASSES, DATE_FORMATS, REDUCTION, SEVERITY
 from kerbstone.functions.datetimes import parse_date
 from kerbstone.functions.text import fold
-from kerbstone.models.severity import TEST_FROM, score_reports, train_and_test_tree, train_risk_model
+from kerbstone.models.cross_validation import WAYS, compare_balancing
+from kerbstone.models.inputs import InputCoding
+from kerbstone.models.severity import TEST_FROM, rank_columns, score_reports, train_and_test_tree, train_risk_model
 from kerbstone.models.trees import TreeModel
-from kerbstone.queries.models import severity_feature_importance, severity_risk_scores, severity_tree
+from kerbstone.queries.models import (
+    balance_cross_validation,
+    severity_feature_importance,
+    severity_risk_scores,
+    severity_tree,
+)
 from kerbstone.queries.shared_sql import CLEANED, folded
 from kerbstone.sources.tables import read_table
 from tests.comparing import saved_report, sql_rows, tuples
@@ -45,7 +53,8 @@ def test_the_tree_recalls_later_accidents_and_is_stored(spark, sample_dir, tmp_p
     recalls = {name: mean(predicted == name for _, label, predicted in rows if label == name) for name in CLASSES}
     assert mean(recalls.values()) >= 0.42
     assert saved_report(tmp_path)["recall"] == pytest.approx(recalls)
-    assert TreeModel.load(spark, str(tmp_path / "model")).coding.dictionary.n_values["road_type"] > 1
+    stored = TreeModel.load(spark, str(tmp_path / "model"))
+    assert stored.coding.codes.rows.where("column_name = 'road_type'").count() > 1
 
 
 def test_neither_tested_labels_nor_row_order_sway_the_tree(spark, awkward_dir, tmp_path):
@@ -99,7 +108,66 @@ def test_the_most_useful_columns_are_among_those_kept(spark, sample_dir):
     assert all(row.role != "dropped" and row.importance > 0 for row in ranked[:3])
 
 
+def with_planted_signal(raw, signal):
+    """Three times as many different records, with 6,000 small areas, whose severity follows `signal` alone."""
+    record_id = F.expr("record_id * 3 + copy")
+    planted = raw.withColumn("copy", F.explode(F.array(*map(F.lit, range(3))))).withColumns(
+        {
+            "record_id": record_id,
+            "accident_index": record_id.cast("string"),
+            "lsoa_of_accident_location": F.pmod(F.xxhash64(record_id), F.lit(6000)).cast("string"),
+        }
+    )
+    return planted.withColumn(SEVERITY, F.when(signal, "Fatal").otherwise("Slight")).drop("copy")
+
+
+def test_a_signal_in_thousands_of_rare_values_is_found(spark, sample_dir):
+    raw = with_planted_signal(read_table(spark, sample_dir, "accidents"), F.hash("lsoa_of_accident_location") % 2 == 0)
+    first, second, *_ = sorted(rank_columns(raw, max_training_rows=100_000).collect())
+    assert (first.column_name, first.role) == ("lsoa_of_accident_location", "dropped")
+    assert first.importance > 10 * second.importance
+
+
+def test_a_signal_in_the_year_is_found_from_a_bounded_sample(spark, small_dir):
+    is_recent = F.year(parse_date(F.col("accident_date"), DATE_FORMATS)) > 2014
+    raw = with_planted_signal(read_table(spark, small_dir, "accidents"), is_recent)
+    leading = sorted(rank_columns(raw, max_training_rows=1_500).collect())[:3]
+    assert {row.column_name for row in leading} == {"date_std", "accident_year", "accident_date"}
+    assert all(row.column_group == "date" and row.group_importance > row.importance for row in leading)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_every_value_has_a_code_that_leaves_out_its_own_fold(table):
+    schema = "place string, coding_fold int, target int, n_rows bigint"
+    cases = table(schema, [("a", 0, 1, 5), ("a", 1, 0, 20), ("once", 2, 1, 1), (None, 0, 1, 14)])
+    coding = InputCoding.fit(cases, ["place"])
+    trained = coding.with_inputs(cases, training=True).select("place", "coding_fold", "inputs")
+    assert tuples(trained) == [(None, 0, [0.5]), ("a", 0, [10 / 40]), ("a", 1, [15 / 25]), ("once", 2, [0.5])]
+    predicted = coding.with_inputs(table("place string", ["a", "new", "once"]))
+    assert tuples(predicted) == [("a", [15 / 45]), ("new", [0.5]), ("once", [11 / 21])]
+
+
+def test_balancing_trades_accuracy_for_recall(spark, sample_dir, tmp_path):
+    rows = sorted(balance_cross_validation(spark, sample_dir, str(tmp_path)).collect())
+    listed = f"SELECT record_id, {SEVERITY}, record_id % 5 FROM cleaned WHERE {SEVERITY} IN {CLASSES} ORDER BY 1"
+    assert [row[:3] for row in rows] == sql_rows(f"WITH {CLEANED} {listed}", sample_dir)
+    report = saved_report(tmp_path)
+    for way in WAYS:
+        counts = Counter((row[SEVERITY], row[f"predicted_{way}"]) for row in rows)
+        assert report[way]["confusion"] == {true: {said: counts[true, said] for said in CLASSES} for true in CLASSES}
+        assert {said for _, said in counts} <= set(CLASSES)
+    assert report["plain"]["accuracy"] >= mean(row[SEVERITY] == "slight" for row in rows) - 0.03
+    assert all(mean(report[way]["recall"].values()) >= 0.42 for way in ("weighted", "balanced"))
+
+
+def test_a_fold_is_predicted_from_the_labels_of_the_others_only(spark, awkward_dir, tmp_path):
+    label = F.get(F.lit(["Fatal", "Slight"]), F.pmod("record_id", F.lit(5)).cast("int"))
+    rows = compare_balancing(read_table(spark, awkward_dir, "accidents").withColumn(SEVERITY, label), str(tmp_path)).rows
+    assert tuples(rows.drop("record_id").distinct()) == [("fatal", 0, *["slight"] * 3), ("slight", 1, *["fatal"] * 3)]
+
+
 def test_empty_tables_give_no_predictions_and_no_importances(spark, empty_dir):
     assert severity_tree(spark, empty_dir).isEmpty()
     assert severity_risk_scores(spark, empty_dir).isEmpty()
+    assert balance_cross_validation(spark, empty_dir).isEmpty()
     assert {row.importance for row in severity_feature_importance(spark, empty_dir).collect()} == {None}
