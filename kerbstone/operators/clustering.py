@@ -1,8 +1,8 @@
 """k-means in the plane that runs to convergence, leaves no cluster empty and is repeatable.
 
 MLlib's k-means promises none of the three: its start depends on how the input is partitioned. Here
-Lloyd's steps are aggregations with exact decimal sums. They start from the solution for a small
-weighted grid of the points, which is so close that a few passes over all points suffice.
+Lloyd's steps are aggregations with exact decimal sums. They start from the solution for a weighted
+sample of grid cells, which is so close that a few passes over all points suffice.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import columns
-from kerbstone.runtime.snapshots import fetch_if_small, snapshot
+from kerbstone.runtime.snapshots import snapshot
 
 Point = tuple[float, float]
 
+# The start is worked out on this many cells, drawn by the same rule from a table of any size.
+SEED_CELLS = 16_384
+
 _MAX_STEPS = 500
 _GRID_ATTEMPTS = 3
 _EXACT_MEANS = [f"double(avg(CAST({axis} AS decimal(16, 8)))) AS mean_{axis}" for axis in "uv"]
@@ -37,7 +40,7 @@ def cluster_points(
     points = located.rows.select(u.alias("u"), v.alias("v"))
     centres = [(0.0, 0.0)]
     if located.n_rows:
-        start = _solve_grid(_weighted_grid(points, 4 * tolerance), k, np.random.default_rng(seed))
+        start = _solve_grid(_weighted_grid(points, 4 * tolerance, seed), k, np.random.default_rng(seed))
         centres = _converge(points, start, k, tolerance)
     return located.rows.withColumn("cluster_no", _nearest(u, v, centres)).withColumns(
         {f"centre_{name}": F.get(F.lit(list(own)), "cluster_no") for name, own in zip(coordinates, zip(*centres))}
@@ -81,15 +84,24 @@ def _farthest_points(assigned: DataFrame, centres: Sequence[Point]) -> list[Poin
     return [(u, v) for away, u, v in sorted((row.point for row in farthest), reverse=True) if away > 0]
 
 
-def _weighted_grid(points: DataFrame, side: float) -> np.ndarray:
-    """Rows (u, v, weight) of the occupied grid cells, at the finest side that gives few enough."""
-    while True:
-        cells = points.groupBy(F.floor(F.col("u") / side), F.floor(F.col("v") / side))
-        grid = fetch_if_small(cells.agg(*map(F.expr, _EXACT_MEANS), F.count("*").alias("weight")))
-        if grid is not None:
-            table = np.column_stack([grid[name].to_numpy() for name in ("mean_u", "mean_v", "weight")])
-            return table[np.lexsort(table.T)]
-        side *= 3
+def _weighted_grid(points: DataFrame, side: float, seed: int) -> np.ndarray:
+    """Rows (u, v, weight) for a priority sample of the occupied grid cells (Duffield, Lund and Thorup, 2007).
+
+    A cell's priority is its weight over a uniform hash. Raising each drawn weight to the first priority
+    that missed the draw lets the sample stand for all cells without bias.
+    """
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "cell_u", "cell_v"), F.lit(2**53)) + 1) / 2**53
+    drawn = (
+        points.groupBy(*[F.floor(F.col(axis) / side).alias(f"cell_{axis}") for axis in "uv"])
+        .agg(*map(F.expr, _EXACT_MEANS), F.count("*").alias("weight"))
+        .withColumn("priority", F.col("weight") / uniform)
+        .orderBy(F.desc("priority"), "cell_u", "cell_v")
+        .limit(SEED_CELLS + 1)
+        .toArrow()
+    )
+    u, v, weights, priorities = (drawn[name].to_numpy() for name in ("mean_u", "mean_v", "weight", "priority"))
+    table = np.column_stack([u, v, np.maximum(weights, priorities[SEED_CELLS:].sum())])[:SEED_CELLS]
+    return table[np.lexsort(table.T)]
 
 
 def _solve_grid(grid: np.ndarray, k: int, random: np.random.Generator) -> list[Point]:

@@ -23,7 +23,7 @@ from kerbstone.operators.joins import lookup
 from kerbstone.runtime.session import heavy_work_width
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
-# Once no open cell holds more records than this, the remaining places are compared one by one.
+# In an open cell with no more records than this, the places are compared one by one.
 LEAF_RECORDS = 256
 
 _CUTS_PER_AXIS = 8
@@ -67,18 +67,21 @@ def _search(points: DataFrame, probes: DataFrame, n_probes: int, reach: float) -
     """Per probe: the records within `reach`, its own included, and the `best` squared distance."""
     # Sides are powers of two, so that sub-cells nest exactly despite rounding.
     side = 2.0 ** math.ceil(math.log2(max(2 * reach, 1.0)))
-    open_cells, n_open, fullest_open = _cells_around(probes, side, reach), 8 * n_probes, math.inf
-    what_is_open = {"n_open": F.count_if("is_open"), "fullest": F.expr("max(IF(is_open, box_records, 0))")}
+    open_cells, n_open = _cells_around(probes, side, reach), 8 * n_probes
+    # Nearly every record lies in some probe's first cells, so these are picked only after grouping.
+    boxes = _boxes(_with_cells(points, side), side, F.lit(False)).join(open_cells.select(*_CELL).distinct(), _CELL)
     levels = []
-    while fullest_open:
-        by_place = fullest_open <= LEAF_RECORDS or side <= _FINEST_SIDE_METRES
-        boxes = _boxes(points, side, by_place=by_place).join(open_cells.select(*_CELL).distinct(), _CELL)
+    while True:
         spread = open_cells.repartition(heavy_work_width(points.sparkSession, n_open), "probe_id")
-        level = snapshot(_examine(spread, snapshot(boxes), reach), what_is_open)
+        level = snapshot(_examine(spread, snapshot(boxes), reach), {"n_open": F.count_if("is_open")})
         levels.append(level.rows)
-        open_cells = level.rows.where("is_open").select("probe_id", *_PROBE, *_CELL, "counted", "best")
-        n_open, fullest_open = level.figures["n_open"], level.figures["fullest"]
+        still_open, n_open = level.rows.where("is_open"), level.figures["n_open"]
+        if not n_open:
+            break
         side /= _CUTS_PER_AXIS
+        open_cells = still_open.select("probe_id", *_PROBE, *_CELL, "counted", "best")
+        points = _points_inside(points, still_open, side)
+        boxes = _boxes(points, side, (F.col("cell_records") <= LEAF_RECORDS) | F.lit(side <= _FINEST_SIDE_METRES))
     return (
         reduce(DataFrame.unionByName, levels)
         .groupBy(*_PROBE)
@@ -94,15 +97,26 @@ def _cells_around(probes: DataFrame, side: float, reach: float) -> DataFrame:
     return probes.selectExpr("*", "false AS counted", "double(NULL) AS best")
 
 
-def _boxes(points: DataFrame, side: float, *, by_place: bool) -> DataFrame:
-    """Each cell's sub-cells, or else its single places, with their counts and bounds."""
-    cells = [F.floor(F.col(axis) / side).alias(f"cell_{axis}") for axis in _AXES]
+def _with_cells(points: DataFrame, side: float) -> DataFrame:
+    return points.select(*_AXES, "marked", *[F.floor(F.col(axis) / side).alias(f"cell_{axis}") for axis in _AXES])
+
+
+def _points_inside(points: DataFrame, open_cells: DataFrame, side: float) -> DataFrame:
+    """The points of the open cells, with `cell_records`. They are stored, so finer levels read no others."""
+    cells = snapshot(open_cells.groupBy(*_CELL).agg(F.max("box_records").alias("cell_records")))
+    return snapshot(lookup(_with_cells(points, side), cells, _CELL, "inner")).rows
+
+
+def _boxes(points: DataFrame, side: float, by_place: Column) -> DataFrame:
+    """Each cell's sub-cells, or its single places where `by_place` holds, with their counts and bounds."""
     sub_cells = [F.floor(F.col(axis) / (side / _CUTS_PER_AXIS)).alias(f"sub_{axis}") for axis in _AXES]
+    places = {f"place_{axis}": F.when(by_place, F.col(axis)) for axis in _AXES}
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
     return (
-        points.groupBy(*cells, *sub_cells, *(_AXES if by_place else ()))
+        points.withColumns(places)
+        .groupBy(*_CELL, *sub_cells, *places)
         .agg(F.expr("count(*) AS box_records"), F.expr("sum(marked) AS box_marked"), *bounds)
-        .drop(*_AXES)
+        .drop(*places)
     )
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import EARTH_RADIUS_METRES
-from kerbstone.operators import neighbours
+from kerbstone.operators import clustering, neighbours
 from kerbstone.operators.clustering import cluster_points
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.hotspots import dense_regions
@@ -59,6 +60,23 @@ def test_neighbours_in_a_crowd_and_across_the_seams_of_the_map(table, monkeypatc
         assert nearest == (pytest.approx(distances[at].min(), abs=1e-6) if near.any() else None)
 
 
+def test_finer_levels_group_only_the_records_of_open_cells(table, monkeypatch):
+    grouping = Mock(wraps=neighbours._boxes)
+    monkeypatch.setattr(neighbours, "_boxes", grouping)
+    chance = random.Random(4)
+    places = [(chance.gauss(51, spread), chance.gauss(0, spread)) for spread in [0.0005] * 300 + [5] * 3000]
+    rows = table("id int, north double, east double", [(at, *place) for at, place in enumerate(places)])
+    neighbours.count_neighbours(rows, "id", ["north", "east"], F.expr("id % 10 = 0"), F.lit(False), metres=250)
+    first, *finer = [call.args[0].count() for call in grouping.call_args_list]
+    assert first == len(places) and finer and max(finer) <= 300
+
+
+def test_zones_do_not_depend_on_fetch_or_broadcast_limits(spark, small_dir, request):
+    usual = tuples(location_clusters(spark, small_dir))
+    request.getfixturevalue("nothing_is_small")
+    assert tuples(location_clusters(spark, small_dir)) == usual
+
+
 def test_every_located_accident_is_in_a_converged_zone(spark, data_dir):
     rows = tuples(location_clusters(spark, data_dir))
     located = "SELECT record_id, latitude, longitude FROM cleaned WHERE latitude + longitude IS NOT NULL ORDER BY 1"
@@ -74,11 +92,14 @@ def test_places_closer_than_the_tolerance_still_get_their_clusters(table, n_plac
     assert_converged(rows, n_clusters, tolerance=0.01)
 
 
-def test_clusters_do_not_depend_on_how_the_input_is_divided(table):
+@pytest.mark.parametrize("n_seed_cells", [clustering.SEED_CELLS, 300])
+def test_clusters_do_not_depend_on_how_the_input_is_divided(table, monkeypatch, n_seed_cells):
+    monkeypatch.setattr(clustering, "SEED_CELLS", n_seed_cells)
     chance = random.Random(5)
     points = table("u double, v double", [(chance.gauss(at % 4, 0.4), chance.gauss(0, 1)) for at in range(500)])
     one, other = (tuples(cluster_points(points.repartition(n), ["u", "v"], k=6, tolerance=0.01)) for n in (1, 7))
     assert one == other
+    assert_converged(one, 6, tolerance=0.01)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
