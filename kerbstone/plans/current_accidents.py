@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from kerbstone.accidents import CHECKS, DISTRICT, KEY, LAYOUT, MEASURES, SEVERITY
 from kerbstone.operators.conversion import fold_text
 from kerbstone.operators.validation import keep_valid
+from kerbstone.runtime.files import read_json, write_json
 from kerbstone.sources.merged_table import MergedTable
+from kerbstone.sources.tables import files_fingerprint
 
 _VALUES = (SEVERITY, "accident_date", DISTRICT, "road_type", "weather_conditions", *MEASURES)
 _TYPE_OF = {field.name: field.data_type for field in LAYOUT}
@@ -29,8 +31,17 @@ class CurrentAccidents:
     """One row per accident key, stored at `path`. Unusable rows and rows without a key are ignored."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._schema = StructType.fromDDL(_SCHEMA)
-        self._table = MergedTable(spark, path, self._schema, _winners)
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(_SCHEMA)
+        self._table = MergedTable(spark, path, self._schema, [KEY], _winners)
+
+    def merge_extract(self, source: str) -> bool:
+        """Merge the Parquet extract at `source`; or return False if these very files were the last one merged."""
+        note, fingerprint = f"{self._path}/_extract.json", files_fingerprint(self._spark, source)
+        if read_json(self._spark, note) == fingerprint:
+            return False
+        self.merge_records(self._spark.read.parquet(source))
+        write_json(self._spark, note, fingerprint)
+        return True
 
     def merge_records(self, records: DataFrame) -> None:
         """Merge raw rows of an extract, which have a record_id."""
@@ -52,6 +63,21 @@ class CurrentAccidents:
         return usable.where(F.col(KEY) != "").to(self._schema)
 
 
+def batches_by_issue(reports: DataFrame, n_batches: int) -> list[DataFrame]:
+    """The reports in equally long periods of issue, cut by comparisons that reach the scan."""
+    issued = F.col("reported_at")
+    first, last = reports.agg(F.min(issued), F.max(issued)).first()
+    if first is None:
+        return []
+    batches, later = [], reports
+    for number in range(1, n_batches):
+        # As text, the bound passes through no time zone.
+        bound = F.lit((first + (last - first) * number / n_batches).isoformat()).cast("timestamp_ntz")
+        batches.append(later.where(issued < bound))
+        later = reports.where(issued >= bound)
+    return [*batches, later]
+
+
 def _winners(versions: DataFrame) -> DataFrame:
     """The winning version of each key, which also remembers the key's first record, if any."""
     # Null sorts first, so every report beats every record; inverted bits put low record ids last.

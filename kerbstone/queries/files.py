@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.accidents import CLEANING, HEADER_OF, KEY, LAYOUT, NEEDED_FIELDS, SEVERITY
-from kerbstone.operators.conversion import add_dates, fold_text
+from kerbstone.operators.conversion import add_dates, cast_numbers, fold_text
 from kerbstone.operators.reshaping import stack_tables
 from kerbstone.plans.cleaning import clean
-from kerbstone.plans.current_accidents import CurrentAccidents
+from kerbstone.plans.current_accidents import CurrentAccidents, batches_by_issue
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.writing import write_table
 from kerbstone.sources.csv_exports import check_headers, faulty_lines, infer_types, read_records
 from kerbstone.sources.delimited import read_csv, read_plain_text, write_csv, write_plain_text
 from kerbstone.sources.partitioned import PartitionedTable
-from kerbstone.sources.tables import read_table
+from kerbstone.sources.tables import read_table, table_path
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,9 +105,12 @@ def union_severe_accidents(
 ) -> DataFrame:
     """Stack those accidents and archive rows that satisfy an SQL condition once their text is folded.
 
-    Columns are matched by name and are null where the archive lacks them. Equal rows all stay.
+    Columns are matched by name and are null where the archive lacks them. Equal rows all stay. Numbers that
+    arrive as text are read first, so the condition may compare them; unreadable ones are null.
     """
-    stacked = stack_tables({name: read_table(spark, data_dir, name) for name in ("accidents", "accident_archive")})
+    types = dict.fromkeys(CLEANING.numbers, "double")
+    extracts = ("accidents", "accident_archive")
+    stacked = stack_tables({name: cast_numbers(read_table(spark, data_dir, name), types) for name in extracts})
     return (
         add_dates(fold_text(stacked), CLEANING.dates, CLEANING.date_formats)
         .where(condition)
@@ -125,15 +128,15 @@ def union_severe_accidents(
     )
 
 
-def upsert_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the current accidents, and merge the feed into them one quarter of issue at a time.
+def upsert_feed(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 4) -> DataFrame:
+    """Store the current accidents, and merge the feed into them in batches by time of issue.
 
     An accident's latest usable report wins over its earlier ones and over its record in the extract. The
-    table is kept in `current`; running again with a longer feed brings it up to date.
+    table is kept in `current`; running again with a longer feed brings it up to date, and skips the extract
+    unless its files have changed.
     """
     current = CurrentAccidents(spark, f"{output or scratch_path(spark, 'upsert_feed')}/current")
-    current.merge_records(read_table(spark, data_dir, "accidents"))
-    feed = read_table(spark, data_dir, "accident_feed")
-    for quarter in (1, 2, 3, 4):
-        current.merge_reports(feed.where(F.quarter("reported_at") == quarter))
+    current.merge_extract(table_path(data_dir, "accidents"))
+    for batch in batches_by_issue(read_table(spark, data_dir, "accident_feed"), n_batches):
+        current.merge_reports(batch)
     return current.read()

@@ -2,19 +2,24 @@
 
 A merge writes one new folder and changes no other. It is either a `base` with the whole table or a
 `delta` with just the batch, and it counts only once its marker file is there, so a merge that dies
-halfway leaves the table as it was. The table is the latest base combined with the deltas after it.
+halfway leaves the table as it was. The table is the latest base combined with the deltas after it;
+rows of the base that no delta touches are passed on as they are, without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbstone.functions.columns import columns
+from kerbstone.operators.joins import can_broadcast, lookup
 from kerbstone.runtime.files import list_names, read_json, stored_bytes, write_json
+from kerbstone.runtime.snapshots import snapshot
 from kerbstone.runtime.writing import replacing_writer
 
 # A merge rewrites the table if that is cheap or overdue: if the base is this small, or if the
@@ -36,8 +41,8 @@ class _Part(NamedTuple):
 class MergedTable:
     """The table at `path`. There may be any number of readers, but only one writer at a time.
 
-    `combine` reduces rows of `schema` to one row per key, of the same schema. It must not matter to
-    it in which order, or in how many steps, rows are combined.
+    `combine` reduces rows of `schema` to one row per value of `keys`, of the same schema. It must not
+    matter to it in which order, or in how many steps, rows are combined.
     """
 
     def __init__(
@@ -45,9 +50,10 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
+        self._spark, self._path, self._schema, self._keys, self._combine = spark, path, schema, keys, combine
         self._parts = self._find_parts()
 
     def merge(self, rows: DataFrame, batch_no: int | None = None) -> bool:
@@ -57,17 +63,18 @@ class MergedTable:
         if batch_no <= last:
             return False
         if self._rewrite_is_due():
-            whole = rows.unionByName(self._scan(rows.sparkSession, self._parts))
-            self._parts = [self._write(whole, batch_no, "base")]
+            changes = rows.unionByName(self._scan(rows.sparkSession, self._parts[1:]))
+            self._parts = [self._write(self._with_changes(self._parts[:1], changes), batch_no, "base")]
         else:
-            self._parts.append(self._write(rows, batch_no, "delta"))
+            self._parts.append(self._write(self._combine(rows), batch_no, "delta"))
         return True
 
     def read(self) -> DataFrame:
         """The table as it stands; later merges do not change the returned rows."""
         parts = self._find_parts()
-        rows = self._scan(self._spark, parts)
-        return self._combine(rows) if len(parts) > 1 else rows
+        if len(parts) <= 1:
+            return self._scan(self._spark, parts)
+        return self._with_changes(parts[:1], self._scan(self._spark, parts[1:]))
 
     def superseded(self) -> list[str]:
         """The folders before the latest base, which housekeeping may drop once no reader uses them."""
@@ -85,9 +92,21 @@ class MergedTable:
             or sum(delta.n_bytes for delta in deltas) >= MAX_DELTA_SHARE * base.n_bytes
         )
 
+    def _with_changes(self, base: list[_Part], changes: DataFrame) -> DataFrame:
+        """The base, if there is one, combined with further rows."""
+        stored = self._scan(changes.sparkSession, base)
+        if base and base[0].n_bytes > SMALL_BASE_BYTES:
+            changes = snapshot(self._combine(changes)).rows
+            touched = snapshot(changes.select(*columns(self._keys), F.lit(True).alias("_touched")))
+            if can_broadcast(touched):
+                marked = lookup(stored, touched, self._keys)
+                changed = self._combine(marked.where("_touched").drop("_touched").unionByName(changes))
+                return marked.where("_touched IS NULL").drop("_touched").unionByName(changed)
+        return self._combine(stored.unionByName(changes))
+
     def _write(self, rows: DataFrame, batch_no: int, kind: str) -> _Part:
         folder = f"{self._path}/{batch_no:012d}-{kind}"
-        replacing_writer(self._combine(rows), folder).parquet(folder)
+        replacing_writer(rows, folder).parquet(folder)
         n_bytes = stored_bytes(self._spark, folder)
         write_json(self._spark, f"{folder}/{_MARKER}", {"n_bytes": n_bytes})
         return _Part(batch_no, folder, n_bytes)

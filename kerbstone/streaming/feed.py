@@ -11,7 +11,14 @@ from kerbstone.accidents import CHECKS, CLEANING, FEED_SCHEMA, KEY, ROAD_WEATHER
 from kerbstone.operators.conversion import fold_text
 from kerbstone.operators.validation import keep_valid
 from kerbstone.plans.cleaning import capped, standardised
-from kerbstone.streaming.jobs import StreamJob, appending, first_deliveries, merging, parquet_stream
+from kerbstone.streaming.jobs import (
+    StreamJob,
+    appending,
+    appending_with_counts,
+    first_deliveries,
+    merging,
+    parquet_stream,
+)
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,13 +27,13 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def clean_reports(feed: DataFrame, output: str) -> StreamJob:
-    """Append the usable reports, standardised but not capped, and count the rows removed."""
-    return appending(_cleaned(feed.observe("checks", *CHECKS.tallies(feed))), output)
+    """Append the usable reports, standardised but not capped, and count the rows removed from the whole feed."""
+    return appending_with_counts(feed, _cleaned, CHECKS.tallies(feed), output)
 
 
 def deduplicate_reports(feed: DataFrame, output: str) -> StreamJob:
     """Append each report once, however often and however late it is delivered again."""
-    return appending(first_deliveries(feed, ["report_id"]), output)
+    return appending(first_deliveries(feed, "report_id"), output)
 
 
 def track_latest_reports(feed: DataFrame, output: str) -> StreamJob:
@@ -49,13 +56,13 @@ def track_latest_reports(feed: DataFrame, output: str) -> StreamJob:
             KEY, "first_reported_at", "first_severity", "report_id", "reported_at", *latest[2:], changed
         )
 
-    return merging(reports, combine, output, present)
+    return merging(reports, [KEY], combine, output, present)
 
 
 def summarise_road_weather(feed: DataFrame, output: str) -> StreamJob:
     """Keep the count and the means of usable reports per road type and weather, each report once."""
     keys, means = ROAD_WEATHER.keys, ROAD_WEATHER.means
-    reports = first_deliveries(_cleaned(feed).select("report_id", *ROAD_WEATHER.inputs), ["report_id"])
+    reports = first_deliveries(_cleaned(feed).select("report_id", *ROAD_WEATHER.inputs), "report_id")
     terms = {"total_reports": F.lit(1)}
     for name in means.values():
         terms |= {f"sum_{name}": F.col(name), f"n_{name}": F.isnotnull(name)}
@@ -68,7 +75,7 @@ def summarise_road_weather(feed: DataFrame, output: str) -> StreamJob:
         return sums.select(*keys, "total_reports", *averages)
 
     rows = reports.select(*keys, *[term.cast("bigint").alias(name) for name, term in terms.items()])
-    return merging(rows, _summed_by(*keys), output, present)
+    return merging(rows, keys, _summed_by(*keys), output, present)
 
 
 def audit_days(feed: DataFrame, output: str) -> StreamJob:
@@ -82,7 +89,7 @@ def audit_days(feed: DataFrame, output: str) -> StreamJob:
     }
     day = F.col("reported_at").cast("date").alias("report_day")
     rows = feed.select(day, *[term.cast("bigint").alias(name) for name, term in terms.items()])
-    return merging(rows, _summed_by("report_day"), output)
+    return merging(rows, ["report_day"], _summed_by("report_day"), output)
 
 
 def _cleaned(feed: DataFrame) -> DataFrame:

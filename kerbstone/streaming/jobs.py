@@ -1,27 +1,28 @@
-"""Stream sources, the two kinds of sink, and running a stream so that it can be stopped and resumed."""
+"""Stream sources, the kinds of sink, and running a stream so that it can be stopped and resumed."""
 
 from __future__ import annotations
 
 import re
 import threading
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from kerbstone.plans.outcome import Outcome
-from kerbstone.runtime.files import is_file
+from kerbstone.runtime.files import is_file, list_names, read_json, write_json
 from kerbstone.runtime.session import configured
+from kerbstone.sources.appended_table import AppendedTable
 from kerbstone.sources.merged_table import MergedTable
 
 # By default a micro-batch takes at most this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-_DELIVERY_SALTS = 256
+_OWNER_FILE = "_stream.json"
 _PROGRESS_SECONDS = 5
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,38 +34,62 @@ _ON_DISK_STATE = {
 _starting = threading.Lock()
 
 
+class MismatchedOutputError(FileExistsError):
+    """A stream's table and its checkpoint do not belong together, so going on would lose or double rows."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. Its progress is kept in `<output>/checkpoint`, so a job that
-    is built again with the same `output` goes on where the earlier one stopped.
+    """A stream that is ready to start. Its progress is kept in `<output>/checkpoint` and its rows in
+    `<output>/table`, so a job that is built again with the same `output` goes on where the earlier one stopped.
+
+    `totals` gives figures that the table keeps about everything it has received.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     output: str
     read: Callable[[], DataFrame]
+    totals: Callable[[], Mapping[str, int]] = dict
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Start the stream with a trigger, such as `processingTime="1 minute"`."""
+        """Start the stream with a trigger, such as `processingTime="1 minute"`.
+
+        Raises:
+            MismatchedOutputError: If the table or the checkpoint was removed or replaced without the other.
+        """
+        self._require_matching_output()
         writer = self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
         with _starting, configured(self.spark, _ON_DISK_STATE):
-            return writer.start()
+            query = writer.start()
+        write_json(self.spark, f"{self.output}/table/{_OWNER_FILE}", {"id": query.id})
+        return query
 
     def catch_up(self) -> Outcome:
-        """Process all that has arrived, stop, and return the table and this run's observed counts."""
+        """Process all that has arrived and stop; returns the table, its totals, and this run's number of batches."""
         query = self.start(availableNow=True)
-        batches, finished = {}, False
+        batches, finished = set(), False
         try:
             while not finished:
                 finished = query.awaitTermination(_PROGRESS_SECONDS)
-                batches |= {batch.batchId: batch for batch in query.recentProgress if batch.numInputRows}
+                batches |= {batch.batchId for batch in query.recentProgress if batch.numInputRows}
         finally:
             query.stop()
-        counts = Counter()
-        for batch in batches.values():
-            for observed in batch.observedMetrics.values():
-                counts.update(observed.asDict())
-        return Outcome(self.read(), {"n_batches": len(batches), **counts})
+        return Outcome(self.read(), {"n_new_batches": len(batches), **self.totals()})
+
+    def _require_matching_output(self) -> None:
+        """Sinks know replays by their batch numbers, which mean something only under the same checkpoint."""
+        spark, table, checkpoint = self.spark, f"{self.output}/table", f"{self.output}/checkpoint"
+        stream, owner = read_json(spark, f"{checkpoint}/metadata"), read_json(spark, f"{table}/{_OWNER_FILE}")
+        if not list_names(spark, table):
+            matching = not list_names(spark, f"{checkpoint}/commits")
+        else:
+            matching = stream is not None and (owner is None or owner["id"] == stream["id"])
+        if not matching:
+            raise MismatchedOutputError(
+                f"{table} was not written under the checkpoint {checkpoint}; restore the pair, "
+                "or choose a new output folder to process everything again"
+            )
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -84,14 +109,18 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key; keys are remembered for good, in the on-disk state store.
+def first_deliveries(stream: DataFrame, delivery_id: str) -> DataFrame:
+    """The first row of each non-null numeric id; ids are remembered for good, in the on-disk state store.
 
-    Streaming deduplication does not combine before it shuffles. A salted pass comes first, so that
-    a flood of redeliveries of one key is thinned out by many tasks.
+    Streaming deduplication does not combine before it shuffles, and streams have no stateless built-in that
+    would. So each task first drops the repeats within its Arrow batches, which thins out a flood of one id.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _DELIVERY_SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[delivery_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([delivery_id])
 
 
 def appending(stream: DataFrame, output: str) -> StreamJob:
@@ -101,8 +130,26 @@ def appending(stream: DataFrame, output: str) -> StreamJob:
     return StreamJob(spark, writer, output, lambda: spark.read.schema(stream.schema).parquet(path))
 
 
+def appending_with_counts(
+    stream: DataFrame, convert: Callable[[DataFrame], DataFrame], counts: Sequence[Column], output: str
+) -> StreamJob:
+    """A job that appends `convert` of each micro-batch exactly once, and sums the `counts` of its input.
+
+    The stream must be stateless, and `convert` must work row by row.
+    """
+    table = AppendedTable(stream.sparkSession, f"{output}/table", convert(stream).schema)
+
+    def append_once(batch: DataFrame, batch_no: int) -> None:
+        observation = Observation()
+        table.append(convert(batch.observe(observation, *counts)), batch_no, lambda: observation.get)
+
+    writer = stream.writeStream.foreachBatch(append_once)
+    return StreamJob(stream.sparkSession, writer, output, table.read, table.counts)
+
+
 def merging(
     stream: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     output: str,
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -111,7 +158,7 @@ def merging(
 
     `present` turns its stored rows into what readers want to see.
     """
-    table = MergedTable(stream.sparkSession, f"{output}/table", stream.schema, combine)
+    table = MergedTable(stream.sparkSession, f"{output}/table", stream.schema, keys, combine)
 
     def merge_once(batch: DataFrame, batch_no: int) -> None:
         if not table.merge(batch, batch_no):

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbstone.plans.current_accidents import CurrentAccidents
+from kerbstone.plans.current_accidents import CurrentAccidents, batches_by_issue
 from kerbstone.queries import files_sql, streams_sql
 from kerbstone.queries.streams import stream_csv_folder
 from kerbstone.sources import merged_table
+from kerbstone.sources.appended_table import AppendedTable
 from kerbstone.sources.merged_table import MergedTable
-from kerbstone.sources.tables import read_table
+from kerbstone.sources.tables import read_table, table_path
 from kerbstone.streaming import feed
+from kerbstone.streaming.jobs import MismatchedOutputError, appending, first_deliveries, parquet_stream
 from tests.comparing import assert_matches_sql, sql_rows, tuples
 
 FEED_JOBS = {
@@ -33,6 +36,14 @@ def forget_last_commit(output: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def deliver_and_run(spark, job, folder: Path, files):
+    inbox = folder / "inbox"
+    inbox.mkdir(parents=True, exist_ok=True)
+    for file in files:
+        shutil.copy(file, inbox)
+    return job(feed.read_feed(spark, str(inbox), files_per_batch=1), str(folder / "output")).catch_up()
+
+
 def summed(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -48,18 +59,10 @@ def merges_write_deltas(monkeypatch):
 @pytest.mark.usefixtures("merges_write_deltas")
 @pytest.mark.parametrize("job", FEED_JOBS)
 def test_a_job_that_died_replays_its_batch_without_doubling_it(spark, awkward_dir, tmp_path, job):
-    inbox, output = tmp_path / "inbox", tmp_path / "output"
-    inbox.mkdir()
     *later, first = sorted(Path(awkward_dir, "accident_feed.parquet").iterdir())
-
-    def deliver_and_run(files):
-        for file in files:
-            shutil.copy(file, inbox)
-        return job(feed.read_feed(spark, str(inbox), files_per_batch=1), str(output)).catch_up()
-
-    deliver_and_run([first])
-    forget_last_commit(output)
-    assert_matches_sql(deliver_and_run(later).rows, FEED_JOBS[job], awkward_dir)
+    deliver_and_run(spark, job, tmp_path, [first])
+    forget_last_commit(tmp_path / "output")
+    assert_matches_sql(deliver_and_run(spark, job, tmp_path, later).rows, FEED_JOBS[job], awkward_dir)
 
 
 @pytest.mark.parametrize("job", [feed.clean_reports, feed.audit_days])
@@ -74,14 +77,49 @@ def test_a_feed_may_be_one_file_with_any_name(spark, awkward_dir, tmp_path):
     assert not days.isEmpty()
 
 
-def test_the_cleaning_stream_reports_the_rows_it_removes(spark, awkward_dir, tmp_path):
-    reports = feed.read_feed(spark, f"{awkward_dir}/accident_feed.parquet", files_per_batch=2)
-    report = feed.clean_reports(reports, str(tmp_path)).catch_up().report
+def test_the_cleaning_stream_reports_the_whole_feed_after_a_replay_and_an_idle_run(spark, awkward_dir, tmp_path):
+    first, *later = sorted(Path(awkward_dir, "accident_feed.parquet").iterdir())
+    deliver_and_run(spark, feed.clean_reports, tmp_path, [first])
+    forget_last_commit(tmp_path / "output")
+    resumed, idle = (deliver_and_run(spark, feed.clean_reports, tmp_path, files).report for files in (later, []))
     figures = {name: name for name in ("n_rows", "n_missing_label", "n_invalid", "n_valid")}
     figures["rows_removed"] = "n_rows - n_valid"
     sums = ", ".join(f"sum({per_day})" for per_day in figures.values())
     (expected,) = sql_rows(f"SELECT {sums} FROM ({streams_sql.QUALITY_PER_DAY})", awkward_dir)
-    assert report == {"n_batches": 2, **dict(zip(figures, expected))}
+    assert idle == {"n_new_batches": 0, "n_batches": 1 + len(later), **dict(zip(figures, expected))}
+    assert resumed | {"n_new_batches": 0} == idle
+
+
+def test_an_appended_batch_counts_only_when_it_is_complete(spark, table, tmp_path):
+    batch = table("n bigint", [1, 2])
+    AppendedTable(spark, str(tmp_path), batch.schema).append(batch, 0, lambda: {"n_rows": 2})
+    batch.limit(1).write.parquet(str(tmp_path / "batch=1"))
+    reopened = AppendedTable(spark, str(tmp_path), batch.schema)
+    assert (reopened.read().count(), reopened.counts()) == (2, {"n_batches": 1, "n_rows": 2})
+    reopened.append(batch, 1, lambda: {"n_rows": 2})
+    assert (reopened.read().count(), reopened.counts()) == (4, {"n_batches": 2, "n_rows": 4})
+
+
+@pytest.mark.parametrize("job", [feed.audit_days, feed.deduplicate_reports])
+def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, awkward_dir, tmp_path, job):
+    files = [Path(awkward_dir, "accident_feed.parquet", "0.parquet")]
+    for run in ("one", "other"):
+        deliver_and_run(spark, job, tmp_path / run, files)
+    for number, origins in enumerate([{"table": "one"}, {"checkpoint": "one"}, {"table": "one", "checkpoint": "other"}]):
+        for part, run in origins.items():
+            shutil.copytree(tmp_path / run / "output" / part, tmp_path / str(number) / "output" / part)
+        with pytest.raises(MismatchedOutputError):
+            deliver_and_run(spark, job, tmp_path / str(number), files)
+
+
+def test_a_flood_of_one_id_is_thinned_before_the_only_state_store(spark, tmp_path):
+    spark.range(30_000, numPartitions=4).selectExpr("IF(id % 100 = 0, id, 7) AS id").write.parquet(f"{tmp_path}/in")
+    job = appending(first_deliveries(parquet_stream(spark, f"{tmp_path}/in", "id bigint"), "id"), f"{tmp_path}/out")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == job.read().count() == 301
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_each_landed_export_is_loaded_once_by_its_own_header(spark, tmp_path):
@@ -116,13 +154,46 @@ def test_reports_can_be_merged_in_any_order_and_repeatedly(spark, awkward_dir, t
 @pytest.mark.usefixtures("merges_write_deltas")
 def test_a_merge_counts_once_and_only_when_it_is_complete(spark, table, tmp_path):
     batch = table("key string, n bigint", [("a", 1), ("a", 1), ("b", 1)])
-    MergedTable(spark, str(tmp_path), batch.schema, summed).merge(batch, 0)
+    MergedTable(spark, str(tmp_path), batch.schema, ["key"], summed).merge(batch, 0)
     batch.write.parquet(str(tmp_path / "000000000001-delta"))
 
-    totals = MergedTable(spark, str(tmp_path), batch.schema, summed)
+    totals = MergedTable(spark, str(tmp_path), batch.schema, ["key"], summed)
     before = totals.read()
     for batch_no in (0, 1, 1, 2, 3):
         totals.merge(batch, batch_no)
     assert tuples(before) == [("a", 2), ("b", 1)]
     assert tuples(totals.read()) == [("a", 8), ("b", 4)]
     assert [Path(folder).name[-7:] for folder in totals.superseded()] == ["00-base", "1-delta", "2-delta"]
+
+
+@pytest.mark.usefixtures("merges_write_deltas")
+def test_untouched_rows_of_the_base_cross_no_shuffle(spark, table, tmp_path, capsys, request):
+    base = spark.range(1000).selectExpr("string(id) AS key", "1L AS n")
+    totals = MergedTable(spark, str(tmp_path), base.schema, ["key"], summed)
+    totals.merge(base)
+    totals.merge(table("key string, n bigint", [("5", 1), (None, 1)]))
+    totals.read().explain()
+    untouched_branch = "".join(re.findall(r"(?m)^   :.*", capsys.readouterr().out))
+    assert "00-base" in "".join(totals.read().inputFiles()) and "BroadcastHashJoin" in untouched_branch
+    assert not re.search(r"\bExchange|Aggregate", untouched_branch)
+
+    expected = {None: 1, **{str(key): 1 + (key == 5) for key in range(1000)}}
+    assert dict(totals.read().collect()) == expected
+    request.getfixturevalue("nothing_is_small")
+    assert dict(totals.read().collect()) == expected
+
+
+def test_an_extract_is_merged_again_only_if_its_files_change(spark, awkward_dir, tmp_path):
+    source = str(shutil.copytree(table_path(awkward_dir, "accidents"), tmp_path / "extract"))
+    current = CurrentAccidents(spark, str(tmp_path / "current"))
+    assert [current.merge_extract(source), current.merge_extract(source)] == [True, False]
+    spark.read.parquet(source).limit(1).write.mode("append").parquet(source)
+    assert current.merge_extract(source)
+
+
+def test_batches_of_the_feed_are_cut_out_by_the_scan(spark, awkward_dir, capsys):
+    reports = read_table(spark, awkward_dir, "accident_feed")
+    batches = batches_by_issue(reports, 3)
+    assert sum(batch.count() for batch in batches) == reports.count()
+    batches[1].explain("formatted")
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(reported_at.*LessThan\(reported_at", capsys.readouterr().out)
