@@ -35,6 +35,12 @@ def parse_whole(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
 
 
+def parse_number(text: Column, data_type: str) -> Column:
+    """A finite decimal number in a numeric type. Whole 64-bit numbers bypass the double, which would round them."""
+    rounded = parse_decimal(text).try_cast(data_type)
+    return F.when(text.rlike(_WHOLE), text.try_cast("bigint")).otherwise(rounded) if data_type == "bigint" else rounded
+
+
 def clamp(number: Column, lower: Column | float, upper: Column | float) -> Column:
     """The number forced into [lower, upper].
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from kerbstone.functions.columns import column, present, text_columns, total_of
 from kerbstone.functions.datetimes import parse_date, parse_time
 from kerbstone.functions.features import flag
-from kerbstone.functions.numbers import parse_decimal
+from kerbstone.functions.numbers import parse_number
 from kerbstone.functions.text import fold, standardize
 
 
@@ -47,7 +47,7 @@ def cast_numbers(rows: DataFrame, types: Mapping[str, str], failures: str | None
     """
     current, texts = dict(rows.dtypes), text_columns(rows)
     converted = {
-        name: (parse_decimal(column(name)) if name in texts else column(name)).try_cast(types[name])
+        name: parse_number(column(name), types[name]) if name in texts else column(name).try_cast(types[name])
         for name in present(rows, types)
         if current[name] != types[name]
     }

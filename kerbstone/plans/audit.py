@@ -21,27 +21,18 @@ from kerbstone.runtime.writing import Written, write_table
 
 def run_cleaning(raw: DataFrame, rules: CleaningRules, output: str) -> Outcome:
     """Write the cleaned table to `<output>/cleaned`; report the rows removed and the nulls handled."""
+    return write_cleaned(raw, rules, f"{output}/cleaned")
 
-    def write_cleaned() -> Written:
-        rows = clean(raw, rules)
-        return write_table(rows, f"{output}/cleaned", null_counts(rows))
-
-    intake, written = concurrently(raw.sparkSession, lambda: _measure_intake(raw, rules), write_cleaned)
-    return Outcome(written.rows, _report(intake, written.n_rows, written.figures))
 
+def write_cleaned(raw: DataFrame, rules: CleaningRules, path: str) -> Outcome:
+    """Like `run_cleaning`, with the table at `path` itself."""
 
-def cleaning_report(raw: DataFrame, rules: CleaningRules) -> dict[str, Any]:
-    """The report of `run_cleaning`, without writing the table.
+    def write() -> Written:
+        rows = clean(raw, rules)
+        return write_table(rows, path, null_counts(rows))
 
-    Filled text cannot be null, so Spark leaves it out of the shuffle.
-    """
-    survivors = uncapped_rows(raw, rules)
-    intake, (n_rows, nulls) = concurrently(
-        raw.sparkSession,
-        lambda: _measure_intake(raw, rules),
-        survivors.agg(F.count("*"), _as_struct(null_counts(survivors))).first,
-    )
-    return _report(intake, n_rows, nulls.asDict())
+    intake, written = concurrently(raw.sparkSession, lambda: measure_intake(raw, rules), write)
+    return Outcome(written.rows, cleaning_account(intake, written.n_rows, written.figures))
 
 
 def step_audit(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -99,7 +90,8 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
-def _measure_intake(raw: DataFrame, rules: CleaningRules) -> Row:
+def measure_intake(raw: DataFrame, rules: CleaningRules) -> Row:
+    """What `cleaning_account` needs to know about the raw rows: their tallies, nulls and nulls to fill."""
     # A pass of its own: counters observed ahead of a shuffle count twice when a stage is run again.
     return raw.agg(
         *rules.checks.tallies(raw),
@@ -108,16 +100,8 @@ def _measure_intake(raw: DataFrame, rules: CleaningRules) -> Row:
     ).first()
 
 
-def _filled_counts(raw: DataFrame, rules: CleaningRules) -> dict[str, Column]:
-    labelled = ~rules.checks.lacks_label(raw)
-    return {name: F.count_if(labelled & F.isnull(column(name))) for name in filled_columns(raw, rules)}
-
-
-def _as_struct(figures: Mapping[str, Column]) -> Column:
-    return F.named_struct(*[part for name, figure in figures.items() for part in (F.lit(name), figure)])
-
-
-def _report(intake: Row, n_kept: int, nulls_after: Mapping[str, int]) -> dict[str, Any]:
+def cleaning_account(intake: Row, n_kept: int, nulls_after: Mapping[str, int]) -> dict[str, Any]:
+    """The rows removed per step, and the nulls before, filled and after, as plain data."""
     nulls = {"before": intake.nulls.asDict(), "filled": intake.filled.asDict(), "after": dict(nulls_after)}
     totals = {moment: sum(counts.values()) for moment, counts in nulls.items()}
     return {
@@ -132,3 +116,12 @@ def _report(intake: Row, n_kept: int, nulls_after: Mapping[str, int]) -> dict[st
         "total_nulls": {**totals, "handled": totals["before"] - totals["after"]},
         "nulls_per_column": nulls,
     }
+
+
+def _filled_counts(raw: DataFrame, rules: CleaningRules) -> dict[str, Column]:
+    labelled = ~rules.checks.lacks_label(raw)
+    return {name: F.count_if(labelled & F.isnull(column(name))) for name in filled_columns(raw, rules)}
+
+
+def _as_struct(figures: Mapping[str, Column]) -> Column:
+    return F.named_struct(*[part for name, figure in figures.items() for part in (F.lit(name), figure)])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import column, columns, require_columns
+from kerbstone.functions.columns import column, columns, present, require_columns
 from kerbstone.functions.features import ordinal_score
 from kerbstone.operators.dedup import first_per_key
 from kerbstone.operators.sampling import Balance, plan_balance, shuffled_position
@@ -16,7 +17,7 @@ from kerbstone.operators.summaries import histogram
 from kerbstone.plans.cleaning import CleaningRules, capped, fit_cleaning_fences, standardised, uncapped_rows
 from kerbstone.plans.outcome import Outcome
 from kerbstone.runtime.session import concurrently
-from kerbstone.runtime.snapshots import pin, snapshot
+from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,28 @@ def balance(cleaned: DataFrame, rules: BalancingRules) -> Outcome:
 
 
 def clean_and_balance(raw: DataFrame, cleaning: CleaningRules, rules: BalancingRules) -> Outcome:
-    """The same rows as `balance(clean(raw))`, without cleaning the rows that balancing discards.
+    """The same rows as `balance(clean(raw))`, without cleaning the rows that balancing discards."""
+    return balance_by_ledger(raw, write_ledger(raw, cleaning, rules).rows, cleaning, rules)
 
-    Survivors, fences and cut-offs are all settled on a ledger of a few columns. Whole rows are
+
+def write_ledger(
+    raw: DataFrame, cleaning: CleaningRules, rules: BalancingRules, watched: Sequence[str] = ()
+) -> Snapshot:
+    """The id, label and uncapped measures of each surviving record; its figures count the nulls in `watched`."""
+    require_columns(raw, [rules.record_id, rules.label])
+    needed = present(raw, [rules.record_id, rules.label, *cleaning.capped])
+    flags = {name: f"_lacks_{number}" for number, name in enumerate(watched)}
+    survivors = uncapped_rows(raw, cleaning, [*needed, *watched])
+    ledger = survivors.select(*columns(needed), *[F.isnull(column(name)).alias(flag) for name, flag in flags.items()])
+    return snapshot(ledger, {name: F.count_if(flag) for name, flag in flags.items()})
+
+
+def balance_by_ledger(raw: DataFrame, ledger: DataFrame, cleaning: CleaningRules, rules: BalancingRules) -> Outcome:
+    """The cleaned and balanced rows.
+
+    Survivors, fences and cut-offs are all settled on the ledger's few columns. Whole rows are
     shuffled only if they are in the sample, which is usually a small part of the table.
     """
-    require_columns(raw, [rules.record_id, rules.label])
-    ledger = snapshot(uncapped_rows(raw, cleaning, [rules.record_id, rules.label, *cleaning.capped])).rows
     fences, plan, candidates = concurrently(
         raw.sparkSession,
         lambda: fit_cleaning_fences(ledger, cleaning),

@@ -43,6 +43,7 @@ class CleaningRules:
         blank_as_missing: Fill blank text too, instead of leaving it empty.
         fold_keys: Match keys regardless of case.
         keep_keyless: Keep every record with a null or blank key, instead of merging them.
+        false_keys: With `keep_keyless`, a pattern for keys that identify nothing and so count as missing.
         skip_flat: Leave a column uncapped if its quartiles coincide, instead of flattening it.
         rank_error: Above 0, estimate the quartiles with this rank error.
     """
@@ -61,6 +62,7 @@ class CleaningRules:
     blank_as_missing: bool = False
     fold_keys: bool = False
     keep_keyless: bool = False
+    false_keys: str | None = None
     skip_flat: bool = False
     rank_error: float = 0.0
 
@@ -133,6 +135,8 @@ def duplicate_keys(rules: CleaningRules, identity: Column) -> list[Column]:
     """What two raw rows must agree in to be duplicates."""
     raw_key = column(rules.key)
     key = empty_to_null(F.trim(raw_key)) if rules.keep_keyless else _filled(raw_key, rules)
+    if rules.keep_keyless and rules.false_keys:
+        key = F.when(~key.rlike(rf"\A(?:{rules.false_keys})\z"), key)
     if rules.fold_keys:
         key = lower_case(key)
     return key_or_own(key, identity) if rules.keep_keyless else [key]
@@ -164,6 +168,12 @@ def filled_columns(raw: DataFrame, rules: CleaningRules) -> list[str]:
     return [name for name in text_columns(raw) if name not in rules.numbers]
 
 
+def unfilled_columns(raw: DataFrame, rules: CleaningRules) -> list[str]:
+    """The columns of the cleaned table that can hold nulls."""
+    parsed, filled = {**rules.dates, **rules.times}, filled_columns(raw, rules)
+    return [name for name in raw.columns if name not in filled] + [parsed[name] for name in present(raw, parsed)]
+
+
 def _has_key_and_id(raw: DataFrame, rules: CleaningRules) -> bool:
     return {rules.key, rules.record_id} <= set(raw.columns)
 

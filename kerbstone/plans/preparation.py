@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.columns import require_columns
 from kerbstone.operators.encoding import Dictionary, fit_dictionary
-from kerbstone.plans.audit import cleaning_report
-from kerbstone.plans.balancing import BalancingRules, clean_and_balance
-from kerbstone.plans.cleaning import CleaningRules, capped, standardised
+from kerbstone.plans.audit import cleaning_account, measure_intake
+from kerbstone.plans.balancing import BalancingRules, balance_by_ledger, write_ledger
+from kerbstone.plans.cleaning import CleaningRules, capped, standardised, unfilled_columns
 from kerbstone.plans.outcome import Outcome, preview
 from kerbstone.plans.reduction import ReductionRules, deliver_summary, reduce_columns
 from kerbstone.plans.transformation import TransformationRules, run_transformation, transform
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.session import concurrently
-from kerbstone.runtime.snapshots import snapshot
-from kerbstone.sources.csv_exports import ExportField, read_records
+from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
+from kerbstone.sources import csv_exports
+from kerbstone.sources.csv_exports import ExportField
 from kerbstone.sources.delimited import read_plain_text, write_plain_text
+from kerbstone.sources.text_lines import first_lines, number_lines, scan_lines
 
 
 @dataclass(frozen=True)
@@ -42,22 +45,36 @@ def prepare(raw: DataFrame, recipe: Recipe, output: str) -> Outcome:
     return _run_stages(raw, recipe, output, f"{output}/prepared")
 
 
-def prepare_lines(lines: DataFrame, layout: Sequence[ExportField], recipe: Recipe, output: str) -> Outcome:
+def prepare_lines(
+    lines: DataFrame, layout: Sequence[ExportField], recipe: Recipe, output: str, *, extras: bool = False
+) -> Outcome:
     """Prepare the records in the lines of CSV exports, and write plain text to `<output>/prepared`.
 
-    A line's id serves as its record's load order. The returned rows are read back from the text.
+    A line's id serves as its record's load order, and `extras` keeps the columns that the layout lacks.
+    The returned rows are read back from the text.
     """
-    spark, text_path = lines.sparkSession, f"{output}/prepared"
-    records = read_records(lines, layout).drop("file_id")
-    raw = snapshot(records.withColumnRenamed("line_id", recipe.cleaning.record_id)).rows
-    cleaning, prepared = concurrently(
-        spark,
-        lambda: cleaning_report(raw, recipe.cleaning),
-        lambda: _run_stages(raw, recipe, output, scratch_path(spark, "prepared")),
-    )
-    write_plain_text(prepared.rows, text_path)
-    written = read_plain_text(spark, text_path, prepared.rows.schema)
-    return Outcome(written, {"cleaning": cleaning, **prepared.report, "preview": preview(written)})
+    headers = snapshot(csv_exports.headers_of(lines)).rows
+    fields = [*layout, *csv_exports.extra_fields(lines, headers, layout)] if extras else layout
+    records = csv_exports.parse_records(lines.select("line_id", "file_id", "raw_line"), headers, fields)
+    raw = snapshot(records.drop("file_id")).rows
+    return _prepare_as_text(raw, recipe, output, csv_exports.headerless_files(headers, layout))
+
+
+def prepare_folder(
+    spark: SparkSession, folder: str, layout: Sequence[ExportField], recipe: Recipe, output: str, *, extras: bool
+) -> Outcome:
+    """Like `prepare_lines`, for the CSV files in a folder; load order is by path and then by position.
+
+    Raises:
+        MissingColumnsError: Before anything is written to `output`, if no header has a needed column.
+    """
+    lines = scan_lines(spark.read, folder)
+    headers = pin(first_lines(lines)).rows
+    csv_exports.require_headers(headers, [field.header for field in layout if field.name in recipe.needed])
+    fields = [*layout, *csv_exports.extra_fields(lines, headers, layout, "file_path")] if extras else layout
+    parsed = number_lines(lines, lambda placed: csv_exports.parse_lines(placed, headers, fields, "file_path"))
+    raw = parsed.where("is_record").drop("is_record", "file_id", "line_no", "file_path")
+    return _prepare_as_text(raw, recipe, output, csv_exports.headerless_files(headers, layout, "file_path"))
 
 
 def prepared_shape(raw: DataFrame, recipe: Recipe) -> DataFrame:
@@ -67,11 +84,25 @@ def prepared_shape(raw: DataFrame, recipe: Recipe) -> DataFrame:
     return transform(reduce_columns(cleaned, recipe.reduction).rows, recipe.transformation, no_values)
 
 
+def _prepare_as_text(records: DataFrame, recipe: Recipe, output: str, headerless: dict[str, Any]) -> Outcome:
+    spark, text_path = records.sparkSession, f"{output}/prepared"
+    raw = records.withColumnRenamed("line_id", recipe.cleaning.record_id)
+    prepared = _run_stages(raw, recipe, output, scratch_path(spark, "prepared"))
+    write_plain_text(prepared.rows, text_path)
+    written = read_plain_text(spark, text_path, prepared.rows.schema)
+    return Outcome(written, {"headerless_files": headerless, **prepared.report, "preview": preview(written)})
+
+
 def _run_stages(raw: DataFrame, recipe: Recipe, output: str, table_path: str) -> Outcome:
     require_columns(raw, recipe.needed)
-    n_read, balanced = concurrently(
-        raw.sparkSession, raw.count, lambda: clean_and_balance(raw, recipe.cleaning, recipe.balancing)
-    )
+    cleaning = recipe.cleaning
+
+    def draw_sample() -> tuple[Snapshot, Outcome]:
+        ledger = write_ledger(raw, cleaning, recipe.balancing, unfilled_columns(raw, cleaning))
+        return ledger, balance_by_ledger(raw, ledger.rows, cleaning, recipe.balancing)
+
+    intake, (ledger, balanced) = concurrently(raw.sparkSession, lambda: measure_intake(raw, cleaning), draw_sample)
+    nulls_after = {name: ledger.figures.get(name, 0) for name in balanced.rows.columns}
     reduced = reduce_columns(balanced.rows, recipe.reduction)
     sample = snapshot(reduced.rows)
 
@@ -83,7 +114,7 @@ def _run_stages(raw: DataFrame, recipe: Recipe, output: str, table_path: str) ->
         raw.sparkSession, lambda: deliver_summary(sample.rows, recipe.reduction, output), write_transformed
     )
     sizes = [
-        ("read", n_read, raw),
+        ("read", intake.n_rows, raw),
         ("clean", balanced.report["rows_before"], balanced.rows),
         ("balance", sample.n_rows, balanced.rows),
         ("reduce", sample.n_rows, reduced.rows),
@@ -93,6 +124,7 @@ def _run_stages(raw: DataFrame, recipe: Recipe, output: str, table_path: str) ->
         transformed.rows,
         {
             "stages": {stage: {"rows": n_rows, "columns": len(rows.columns)} for stage, n_rows, rows in sizes},
+            "cleaning": cleaning_account(intake, ledger.n_rows, nulls_after),
             "balancing": balanced.report,
             "reduction": {**reduced.report, **summary.report},
             "transformation": transformed.report,

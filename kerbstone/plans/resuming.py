@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbstone.functions.columns import require_columns
-from kerbstone.operators.encoding import fit_dictionary
-from kerbstone.plans.balancing import balance
-from kerbstone.plans.cleaning import clean
+from kerbstone.plans.accounted_stages import FIGURES_SCHEMA, STEPS, figures_table
 from kerbstone.plans.outcome import Outcome
 from kerbstone.plans.preparation import Recipe
-from kerbstone.plans.reduction import reduce_columns
-from kerbstone.plans.transformation import transform
 from kerbstone.runtime.files import read_json, stored_bytes, write_json
 from kerbstone.runtime.snapshots import local_table
 from kerbstone.runtime.writing import write_table
 from kerbstone.sources.tables import files_fingerprint
 
-STAGES = ("clean", "balance", "reduce", "transform")
+STAGES = tuple(STEPS)
 
 
 def stage_path(output: str, stage: str) -> str:
@@ -34,25 +31,31 @@ def prepare_in_stages(
 ) -> Outcome:
     """Run the stages up to `last_stage` on the Parquet table at `source`, reusing finished ones.
 
-    A stage is finished if the manifest beside its folder, which is written after the table, was
-    made from the same input files and recipe and still states the folder's size. Anything else is
-    computed again and overwritten.
+    Each stage saves its table, its figures and last a manifest; the reduction also delivers the `summary`.
+    A stage is finished if the manifest was made from the same input files and recipe and still states
+    the size of what was saved. Anything else is computed again and overwritten.
     """
     rows = spark.read.parquet(source)
     require_columns(rows, recipe.needed)
     origin = hashlib.sha256(f"{files_fingerprint(spark, source)} {recipe}".encode()).hexdigest()
-    steps, stages = _steps(recipe), []
+    stages, reports = [], {}
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         path = stage_path(output, stage)
-        manifest = read_json(spark, f"{path}.json")
-        reused = bool(manifest) and (manifest["origin"], manifest["n_bytes"]) == (origin, stored_bytes(spark, path))
+        manifest = read_json(spark, f"{path}.json") or {}
+        reused = (manifest.get("origin"), manifest.get("n_bytes")) == (origin, _saved_bytes(spark, output, stage))
         if not reused:
-            manifest = _save_stage(steps[stage](rows), path, origin)
+            manifest = _run_stage(stage, rows, recipe, output, origin)
         rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)
-        stages.append(
-            {"stage": stage, "n_rows": manifest["n_rows"], "n_columns": len(rows.columns), "reused": reused}
-        )
-    return Outcome(rows, {"stages": stages})
+        stages.append({"stage": stage, "n_rows": manifest["n_rows"], "n_columns": len(rows.columns), "reused": reused})
+        reports[stage] = manifest["report"]
+    return Outcome(rows, {"stages": stages, **reports})
+
+
+def store_account(spark: SparkSession, output: str) -> DataFrame:
+    """Put the figures of a finished run together in `<output>/account`: stage, measure, item, subitem and value."""
+    reader = spark.read.schema(FIGURES_SCHEMA)
+    parts = [reader.parquet(_figures_path(output, stage)).select(F.lit(stage).alias("stage"), "*") for stage in STAGES]
+    return write_table(reduce(DataFrame.union, parts), f"{output}/account").rows
 
 
 def stage_table(run: Outcome) -> DataFrame:
@@ -64,23 +67,28 @@ def stage_table(run: Outcome) -> DataFrame:
     ).rows
 
 
-def _steps(recipe: Recipe) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    transformation = recipe.transformation
-    return {
-        "clean": lambda rows: clean(rows, recipe.cleaning),
-        "balance": lambda rows: balance(rows, recipe.balancing).rows,
-        "reduce": lambda rows: reduce_columns(rows, recipe.reduction).rows,
-        "transform": lambda rows: transform(rows, transformation, fit_dictionary(rows, transformation.categories)),
-    }
-
-
-def _save_stage(rows: DataFrame, path: str, origin: str) -> dict:
-    written = write_table(rows, path)
+def _run_stage(stage: str, rows: DataFrame, recipe: Recipe, output: str, origin: str) -> dict:
+    spark, path = rows.sparkSession, stage_path(output, stage)
+    done, figures = STEPS[stage](rows, recipe, path, output)
+    n_rows = done.rows.count()
+    size = figures_table(spark, {"rows": {None: n_rows}, "columns": {None: len(done.rows.columns)}})
+    write_table(size.union(figures).hint("rebalance"), _figures_path(output, stage))
     manifest = {
         "origin": origin,
-        "n_rows": written.n_rows,
-        "n_bytes": stored_bytes(rows.sparkSession, path),
-        "schema": rows.schema.jsonValue(),
+        "n_rows": n_rows,
+        "n_bytes": _saved_bytes(spark, output, stage),
+        "schema": done.rows.schema.jsonValue(),
+        "report": done.report,
     }
-    write_json(rows.sparkSession, f"{path}.json", manifest)
+    write_json(spark, f"{path}.json", manifest)
     return manifest
+
+
+def _figures_path(output: str, stage: str) -> str:
+    return f"{stage_path(output, stage)}-figures"
+
+
+def _saved_bytes(spark: SparkSession, output: str, stage: str) -> list[int]:
+    side_outputs = [f"{output}/summary"] if stage == "reduce" else []
+    paths = [stage_path(output, stage), _figures_path(output, stage), *side_outputs]
+    return [stored_bytes(spark, path) for path in paths]

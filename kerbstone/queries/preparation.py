@@ -10,20 +10,18 @@ from kerbstone.operators.validation import keep_valid
 from kerbstone.plans.balancing import clean_and_balance
 from kerbstone.plans.fitting import Fitted, fit, prepare_unbalanced
 from kerbstone.plans.outcome import Outcome
-from kerbstone.plans.preparation import prepare, prepare_lines, prepared_shape
+from kerbstone.plans.preparation import prepare, prepare_folder, prepare_lines, prepared_shape
 from kerbstone.plans.reduction import run_reduction
-from kerbstone.plans.resuming import prepare_in_stages, stage_table
+from kerbstone.plans.resuming import prepare_in_stages, stage_table, store_account
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.sources.csv_exports import extra_fields
 from kerbstone.sources.tables import read_table, table_path
-from kerbstone.sources.text_lines import read_lines
 
 
 def prepare_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, balance and reduce the accidents, and add the hour of day.
 
-    Writes the tables `prepared` and `summary`, and reports the size of every stage. Raises
-    `MissingColumnsError` if the accidents lack a column that the run needs.
+    Writes the tables `prepared` and `summary`, and reports the size of every stage, the rows that cleaning
+    removed and the nulls it filled. Raises `MissingColumnsError` if the accidents lack a column that the run needs.
     """
     output = output or scratch_path(spark, "prepare_accidents")
     return prepare(read_table(spark, data_dir, "accidents"), RECIPE.basic(), output).reported(output)
@@ -54,7 +52,17 @@ def prepare_csv_features(spark: SparkSession, data_dir: str, output: str | None
     """Like `prepare_csv_files`, but keep the exports' further columns and add indexes and all features."""
     output = output or scratch_path(spark, "prepare_csv_features")
     lines = read_table(spark, data_dir, "accident_lines")
-    return prepare_lines(lines, [*LAYOUT, *extra_fields(lines, LAYOUT)], RECIPE, output).reported(output)
+    return prepare_lines(lines, LAYOUT, RECIPE, output, extras=True).reported(output)
+
+
+def prepare_wide_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like `prepare_csv_features`, for the exports in accident_wide_lines with their many further columns.
+
+    Files that have lost their header are listed in the report, and their lines count as unlabelled.
+    """
+    output = output or scratch_path(spark, "prepare_wide_exports")
+    lines = read_table(spark, data_dir, "accident_wide_lines")
+    return prepare_lines(lines, LAYOUT, RECIPE, output, extras=True).reported(output)
 
 
 def prepare_csv_folder(
@@ -62,25 +70,42 @@ def prepare_csv_folder(
 ) -> DataFrame:
     """Prepare the CSV files that lie in the data folder itself, and write the result as plain text.
 
-    `features` adds category indexes and all features; `extras` keeps columns that the layout lacks.
+    `features` adds category indexes and all features; `extras` keeps columns that the layout lacks. If a needed
+    column is in no file's header, `MissingColumnsError` is raised and earlier output stays as it is.
     """
     output = output or scratch_path(spark, "prepare_csv_folder")
-    lines = read_lines(spark, data_dir)
-    layout = [*LAYOUT, *extra_fields(lines, LAYOUT)] if extras else LAYOUT
-    return prepare_lines(lines, layout, RECIPE if features else RECIPE.basic(), output).reported(output)
+    recipe = RECIPE if features else RECIPE.basic()
+    return prepare_folder(spark, data_dir, LAYOUT, recipe, output, extras=extras).reported(output)
 
 
 def prepare_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the feature table in saved stages, reusing those already finished in `output`.
 
-    Returns one row per stage. A stage that is half-written, or stems from other input or rules, is redone.
+    Returns one row per stage, and leaves the tables `summary` and `account` beside the stages. A stage that is
+    half-written, or stems from other input or rules, is redone.
     """
     output = output or scratch_path(spark, "prepare_stages")
     run = prepare_in_stages(spark, table_path(data_dir, "accidents"), RECIPE, output)
     run.reported(output)
+    store_account(spark, output)
     return stage_table(run)
 
 
+def prepare_run_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, pause_after: str = "reduce"
+) -> DataFrame:
+    """Run `prepare_stages` and return its whole account: rows removed, nulls, classes, groups, hours and categories.
+
+    The run stops once after the stage `pause_after` and then resumes from what was saved, which shows that a
+    restart loses no figure. With an empty name it runs unbroken.
+    """
+    output = output or scratch_path(spark, "prepare_run_report")
+    if pause_after:
+        prepare_in_stages(spark, table_path(data_dir, "accidents"), RECIPE, output, last_stage=pause_after)
+    prepare_stages(spark, data_dir, output)
+    return spark.read.parquet(f"{output}/account")
+
+
 def reduce_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise the balanced accidents by road type and weather, and save their useful columns.
 

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `kerbstone.queries.preparation`."""
 
+from kerbstone.queries import audits_sql, samples_sql
 from kerbstone.queries import shared_sql as sql
 
 
@@ -17,6 +18,18 @@ FROM ({_reduced(table)}) AS own
 """
 
 
+def _figures(stage: str, table: str, measures: dict[str, str], item: str = "NULL", subitem: str = "NULL") -> str:
+    return sql.union_all(
+        f"""SELECT '{stage}' AS stage, '{measure}' AS measure, {item}::VARCHAR AS item, {subitem}::VARCHAR AS subitem,
+            ({value})::DOUBLE AS value FROM {table}"""
+        for measure, value in measures.items()
+    )
+
+
+def _as_they_are(*measures: str) -> dict[str, str]:
+    return dict(zip(measures, measures))
+
+
 PREPARED_ACCIDENTS = f"WITH {sql.BALANCED} {_reduced('balanced')}"
 
 BALANCED_FEATURES = f"WITH {sql.BALANCED} {_with_features('balanced')}"
@@ -66,3 +79,31 @@ SELECT column_name,
 FROM (SELECT column_name, {_TYPE_NAME} AS type_before FROM (DESCRIBE accidents))
 FULL JOIN (SELECT column_name, {_TYPE_NAME} AS type_after FROM (DESCRIBE {BALANCED_FEATURES})) USING (column_name)
 """
+
+_STAGE_TABLES = {"clean": ("kept", 26), "balance": ("final", 26), "reduce": ("final", 18), "transform": ("final", 31)}
+_SUMMARY_MEASURES = _as_they_are("total_accidents", "avg_casualties", "avg_speed_limit")
+_ALL_FIGURES = [
+    *[_figures(stage, own, {"rows": "count(*)"}) for stage, (own, _) in _STAGE_TABLES.items()],
+    *[_figures(stage, "range(1)", {"columns": str(width)}) for stage, (_, width) in _STAGE_TABLES.items()],
+    _figures("clean", "steps", _as_they_are("rows_in", "rows_removed"), "step"),
+    _figures("clean", "gaps", _as_they_are("nulls_before", "nulls_filled", "nulls_after"), "column_name"),
+    _figures("balance", "classes", _as_they_are("rows_before", "rows_after"), "accident_severity"),
+    _figures("reduce", "summary", _SUMMARY_MEASURES, "road_type", "weather_conditions"),
+    *[
+        _figures("transform", "final", {"nulls": f"count(*) - count({name})"}, f"'{name}'")
+        for name in (*sql.COORDINATES, "hour_of_day")
+    ],
+    *[_figures("transform", "final", {"categories": f"count(DISTINCT {name})"}, f"'{name}'") for name in sql.CATEGORIES],
+    _figures("transform", "per_hour", {"hour_rows": "n_rows"}, "hour_of_day"),
+]
+
+RUN_ACCOUNT = f"""
+WITH kept AS MATERIALIZED (WITH {sql.CLEANED} SELECT record_id FROM cleaned),
+final AS MATERIALIZED ({BALANCED_FEATURES}),
+steps AS MATERIALIZED ({audits_sql.ROWS_PER_STEP}),
+gaps AS MATERIALIZED ({audits_sql.NULLS_PER_COLUMN}),
+classes AS MATERIALIZED ({samples_sql.CLASS_SIZES}),
+summary AS MATERIALIZED ({RANKED_ROAD_WEATHER_SUMMARY}),
+per_hour AS (SELECT hour_of_day, count(*) AS n_rows FROM final WHERE hour_of_day IS NOT NULL GROUP BY hour_of_day)
+{sql.union_all(_ALL_FIGURES)}
+"""

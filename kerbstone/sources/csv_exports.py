@@ -8,13 +8,14 @@ own file. No file is ever gathered in one task.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import columns, quoted
+from kerbstone.functions.columns import MissingColumnsError, columns, quoted
 from kerbstone.functions.csv_fields import ends_inside_quotes, field_values, split_fields, written_fields
 from kerbstone.functions.numbers import parse_decimal, parse_whole
 from kerbstone.functions.text import is_blank
@@ -25,17 +26,16 @@ from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
 # From the narrowest to the widest; each fits all values of those before it.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
 _INT_LIMIT = 2**31
-
-# More unknown header names than this mean that the first lines of the files are not headers.
-MAX_EXTRA_FIELDS = 1000
+_HEADERLESS_EXAMPLES = 20
 
 
 class ExportField(NamedTuple):
-    """A header name, and the name and type of the column that its fields go to."""
+    """A header name, the name and type of the column that its fields go to, and other spellings of the header."""
 
     header: str
     name: str
     data_type: str
+    spellings: tuple[str, ...] = ()
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
@@ -56,16 +56,30 @@ def parse_records(
     Blank lines, repeats of the header and files without a header give no rows. Unknown names and
     surplus fields are ignored. Absent, empty and unreadable values are null.
     """
-    positions = F.transform(
-        F.lit([field.header for field in layout]),
-        lambda wanted: (F.array_position("names", wanted) - 1).cast("int"),
-    )
-    placed = headers.withColumn("names", split_fields(F.col("header"))).withColumn("positions", positions)
-    carried = columns(name for name in lines.columns if name != "raw_line")
-    data = _data_lines(lines, pin(placed.drop("names")), file_key)
-    split = data.withColumn("fields", field_values(F.col("raw_line")))
-    texts = [F.expr(f"get(fields, get(positions, {at})) AS {quoted(field.name)}") for at, field in enumerate(layout)]
-    return cast_numbers(split.select(*carried, *texts), {field.name: field.data_type for field in layout})
+    data = _data_lines(lines, _field_positions(headers, layout), file_key)
+    return _parsed(data, layout, [name for name in lines.columns if name != "raw_line"])
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, layout: Sequence[ExportField], file_key: str) -> DataFrame:
+    """Like `parse_records`, but every line of a file with a header stays, and `is_record` says which hold data."""
+    joined = _with_headers(lines, _field_positions(headers, layout), file_key, "inner")
+    carried = [name for name in lines.columns if name != "raw_line"]
+    return _parsed(joined.withColumn("is_record", _holds_data()), layout, [*carried, "is_record"])
+
+
+def require_headers(headers: DataFrame, needed: Sequence[str]) -> None:
+    """Raise `MissingColumnsError`, naming them, if some `needed` names are in none of the headers."""
+    named = headers.select(split_fields(F.col("header")).alias("names"))
+    found = named.agg(*[F.bool_or(F.array_contains("names", name)) for name in needed]).first()
+    if absent := [name for name, is_found in zip(needed, found) if not is_found]:
+        raise MissingColumnsError(f"no file of the delivery has the needed columns {', '.join(absent)}")
+
+
+def headerless_files(headers: DataFrame, layout: Sequence[ExportField], file_key: str = "file_id") -> dict[str, Any]:
+    """How many files start with a line that holds no known name, and the first few. Their values cannot be placed."""
+    files = headers.where(~_is_header(split_fields(F.col("header")), layout)).select(file_key)
+    examples = [file for (file,) in files.orderBy(file_key).take(_HEADERLESS_EXAMPLES)]
+    return {"n_files": files.count() if len(examples) == _HEADERLESS_EXAMPLES else len(examples), "first": examples}
 
 
 def check_headers(lines: DataFrame, known: Sequence[str], needed: Sequence[str]) -> DataFrame:
@@ -112,31 +126,43 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def extra_fields(lines: DataFrame, layout: Sequence[ExportField]) -> list[ExportField]:
+def extra_fields(
+    lines: DataFrame, headers: DataFrame, layout: Sequence[ExportField], file_key: str = "file_id"
+) -> list[ExportField]:
     """A field for each header name that `layout` lacks, in the narrowest type that fits all files.
 
-    The header `Junction.Layout` gives the column `extra_junction_layout`.
+    The header `Junction.Layout` gives the column `extra_junction_layout`. Names that differ only in case
+    share a column. Blank names are ignored, and so are first lines without any known name, which are
+    records of files that have lost their header.
     """
-    known = [field.header for field in layout]
-    has_extras = F.size(F.array_except(split_fields(F.col("header")), F.lit(known))) > 0
-    files = pin(headers_of(lines).where(has_extras).select("file_id"))
-    type_number = F.when(F.col("n_values") > 0, F.array_position(F.lit(_INFERRED_TYPES), F.col("inferred_type")))
-    found = (
-        infer_types(lookup(lines, files, ["file_id"], "inner"))
-        .where(~F.col("column_name").isin(known))
-        .groupBy("column_name")
-        .agg(F.ifnull(F.max(type_number), F.lit(len(_INFERRED_TYPES))) - 1)
-        .take(MAX_EXTRA_FIELDS + 1)
+    names = F.col("names")
+    known = F.lit([field.header for field in layout])
+    extras = F.transform(
+        F.filter(F.array_except(names, known), lambda name: ~is_blank(name)),
+        lambda name: F.struct(name.alias("name"), (F.array_position(names, name) - 1).cast("int").alias("at")),
+    )
+    named = headers.withColumn("names", split_fields(F.col("header"))).where(_is_header(names, layout))
+    with_extras = pin(named.withColumn("extras", extras).where("size(extras) > 0").drop("names"))
+    typed = (
+        _data_lines(lines, with_extras, file_key)
+        .withColumn("fields", field_values(F.col("raw_line")))
+        .select(F.inline(F.transform("extras", lambda extra: extra.withField("value", F.get("fields", extra["at"])))))
+        .where("value IS NOT NULL")
+        .select("name", _type_number(F.col("value")).alias("type_number"))
     )
-    if len(found) > MAX_EXTRA_FIELDS:
-        raise ValueError(f"the files have over {MAX_EXTRA_FIELDS} unknown header names; check their first lines")
+    listed = with_extras.rows.select(F.explode("extras.name").alias("name"))
+    widest = dict(typed.unionByName(listed, allowMissingColumns=True).groupBy("name").max("type_number").collect())
 
+    spellings_of = defaultdict(list)
+    for header in sorted(widest):
+        spellings_of[header.casefold()].append(header)
     fields: dict[str, ExportField] = {}
-    for header, widest in sorted(found):
-        name = "extra_" + "_".join(re.findall("[a-z0-9]+", header.lower()))
+    for header, *others in spellings_of.values():
+        name = "extra_" + "_".join(re.findall(r"[^\W_]+", header.lower()))
         while name in fields:
             name += "_"
-        fields[name] = ExportField(header, name, _INFERRED_TYPES[widest])
+        type_numbers = [widest[spelling] for spelling in (header, *others) if widest[spelling] is not None]
+        fields[name] = ExportField(header, name, _INFERRED_TYPES[max(type_numbers, default=-1)], tuple(others))
     return list(fields.values())
 
 
@@ -162,9 +188,34 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field_positions(headers: DataFrame, layout: Sequence[ExportField]) -> Snapshot:
+    """The headers with `positions`: where each field of the layout first occurs, or null."""
+
+    def position(spellings: Column) -> Column:
+        found = F.transform(spellings, lambda spelling: F.array_position("names", spelling))
+        return (F.array_min(F.array_remove(found, F.lit(0).cast("bigint"))) - 1).cast("int")
+
+    wanted = F.lit([[field.header, *field.spellings] for field in layout])
+    named = headers.withColumn("names", split_fields(F.col("header")))
+    return pin(named.withColumn("positions", F.transform(wanted, position)).drop("names"))
+
+
+def _parsed(lines: DataFrame, layout: Sequence[ExportField], carried: Sequence[str]) -> DataFrame:
+    split = lines.withColumn("fields", field_values(F.col("raw_line")))
+    texts = [F.expr(f"get(fields, get(positions, {at})) AS {quoted(field.name)}") for at, field in enumerate(layout)]
+    return cast_numbers(split.select(*columns(carried), *texts), {field.name: field.data_type for field in layout})
+
+
+def _is_header(names: Column, layout: Sequence[ExportField]) -> Column:
+    return F.arrays_overlap(names, F.lit([field.header for field in layout]))
+
+
+def _holds_data() -> Column:
+    return ~is_blank(F.col("raw_line")) & (F.col("raw_line") != F.col("header"))
+
+
 def _data_lines(lines: DataFrame, headers: Snapshot, file_key: str) -> DataFrame:
-    line = F.col("raw_line")
-    return _with_headers(lines, headers, file_key, "inner").where(~is_blank(line) & (line != F.col("header")))
+    return _with_headers(lines, headers, file_key, "inner").where(_holds_data())
 
 
 def _with_headers(lines: DataFrame, headers: Snapshot, file_key: str, how: str) -> DataFrame:

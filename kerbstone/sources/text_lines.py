@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbstone.functions.columns import quoted
 from kerbstone.operators.encoding import INDEX_SUFFIX, fit_dictionary
 from kerbstone.operators.joins import lookup
 from kerbstone.runtime.snapshots import pin, snapshot
@@ -34,13 +37,18 @@ def first_lines(scanned: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows (line_id, file_id, line_no, raw_line, file_path) of the files in a folder.
+    """Rows (line_id, file_id, line_no, file_path, raw_line) of the files in a folder."""
+    return number_lines(scan_lines(spark.read, folder))
+
+
+def number_lines(lines: DataFrame, convert: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Store `convert` of a fresh scan, and add line_id, file_id and line_no; it must keep every row and its place.
 
     Files are numbered from 1 in the order of their paths, and lines from 1 within each file;
     line_id rises with both. Lines are counted where they were read, without a shuffle.
     """
     places = {"task_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    scanned = snapshot(scan_lines(spark.read, folder).withColumns(places)).rows
+    scanned = snapshot(convert(lines.withColumns(places))).rows
     splits = pin(
         scanned.groupBy("task_no", "file_path", "split_start").agg(
             F.min("serial").alias("first"), F.max("serial").alias("last")
@@ -66,7 +74,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             "shiftleft(file_id, 32) + serial + shift AS line_id",
             "file_id",
             "CAST(serial + shift AS int) AS line_no",
-            "raw_line",
-            "file_path",
+            *map(quoted, scanned.drop("split_start", *places).columns),
         )
     )

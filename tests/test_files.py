@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from kerbstone.accidents import LAYOUT
 from kerbstone.runtime.session import configured
 from kerbstone.runtime.writing import write_table
-from kerbstone.sources import csv_exports
-from kerbstone.sources.csv_exports import ExportField, extra_fields
+from kerbstone.sources.csv_exports import ExportField, extra_fields, headerless_files, headers_of, read_records
 from kerbstone.sources.delimited import read_csv, read_plain_text, write_csv, write_plain_text
 from kerbstone.sources.partitioned import PartitionedTable
 from kerbstone.sources.text_lines import read_lines
@@ -108,20 +107,30 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
     ]
 
 
-def test_further_columns_get_the_type_that_fits_all_files(table, monkeypatch):
+def lines_of(table, files):
+    numbered = [(file_id, *line) for file_id, lines in files.items() for line in enumerate(lines, start=1)]
+    return table("file_id bigint, line_no int, raw_line string", numbered).withColumn("line_id", F.hash("*"))
+
+
+def test_further_columns_get_the_type_that_fits_all_files(table):
     files = {
         1: ["Year,Lanes,Road.Width,road width,Unused", "2010,2,3,wide,"],
-        2: ["Road.Width,Lanes,Year", "3.5,,2011"],
+        2: ["Road.Width,LANES,Year,,Road.Width", "3.5,4,2011,x,twice"],
         3: ["Year", "2012"],
     }
-    numbered = [(file_id, *line) for file_id, lines in files.items() for line in enumerate(lines, start=1)]
-    lines = table("file_id bigint, line_no int, raw_line string", numbered).withColumn("line_id", F.hash("*"))
-    assert extra_fields(lines, LAYOUT) == [
-        ExportField("Lanes", "extra_lanes", "int"),
+    lines = lines_of(table, files)
+    fields = extra_fields(lines, headers_of(lines), LAYOUT)
+    assert fields == [
+        ExportField("LANES", "extra_lanes", "int", ("Lanes",)),
         ExportField("Road.Width", "extra_road_width", "double"),
         ExportField("Unused", "extra_unused", "string"),
         ExportField("road width", "extra_road_width_", "string"),
     ]
-    monkeypatch.setattr(csv_exports, "MAX_EXTRA_FIELDS", 3)
-    with pytest.raises(ValueError, match="unknown header names"):
-        extra_fields(lines, LAYOUT)
+    assert [row[:3] for row in tuples(read_records(lines, fields).drop("line_id"))][:2] == [(1, 2, 3.0), (2, 4, 3.5)]
+
+
+def test_files_without_a_header_are_reported_and_add_no_columns(table):
+    files = {number: [f"A{number},{number},x{number}", "B,1,y"] for number in range(1, 601)}
+    lines = lines_of(table, {0: ["Year,Lanes", "2010,2"], **files})
+    assert extra_fields(lines, headers_of(lines), LAYOUT) == [ExportField("Lanes", "extra_lanes", "int")]
+    assert headerless_files(headers_of(lines), LAYOUT) == {"n_files": 600, "first": list(range(1, 21))}

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
 from kerbstone.accidents import CLEANING, RECIPE, REDUCTION
 from kerbstone.functions.columns import MissingColumnsError
+from kerbstone.operators import dedup
 from kerbstone.plans.fitting import prepare_unbalanced
 from kerbstone.plans.preparation import prepare
 from kerbstone.plans.resuming import prepare_in_stages
 from kerbstone.queries import audits_sql, cleaning, preparation, preparation_sql
+from kerbstone.runtime import snapshots
 from kerbstone.sources.tables import read_table, table_path
 from tests import awkward_tables
-from tests.comparing import assert_matches_sql, file_states, saved_report, sql_rows, tuples
+from tests.comparing import assert_matches_sql, file_states, saved_report, sql_rows, tuples, values
 
 # Made-up exports: their columns differ in order, and one has a column that the layout lacks.
 EXPORTS = {
@@ -26,7 +29,7 @@ EXPORTS = {
         "A2,,10:00,Ramp,X",
     ],
     "2.csv": [
-        "Time,Speed_limit,Accident_Severity,Accident_Index",
+        "Time,Speed_limit,Accident_Severity,Accident_Index,Latitude,Longitude,Number_of_Casualties,Weather_Conditions",
         "23:59:59,30.0,FATAL,B1",
         "12:00,999,Serious,B2",
         "",
@@ -39,19 +42,30 @@ def reused_stages(run):
     return [stage["stage"] for stage in run.report["stages"] if stage["reused"]]
 
 
-def test_the_cleaning_report_agrees_with_the_audits(spark, awkward_dir, tmp_path):
-    n_rows = cleaning.clean_accidents(spark, awkward_dir, str(tmp_path)).count()
-    report = saved_report(tmp_path)
-    assert report["rows_after"] == n_rows == spark.read.parquet(str(tmp_path / "cleaned")).count()
-    removed = sql_rows(f"SELECT step, rows_removed FROM ({audits_sql.ROWS_PER_STEP})", awkward_dir)
+def deliver(folder, files):
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines))
+    return str(folder)
+
+
+def assert_agrees_with_the_audits(report, data_dir):
+    removed = sql_rows(f"SELECT step, rows_removed FROM ({audits_sql.ROWS_PER_STEP})", data_dir)
     assert report["rows_removed"] == dict(removed)
-    for name, *expected in sql_rows(audits_sql.NULLS_PER_COLUMN, awkward_dir):
+    for name, *expected in sql_rows(audits_sql.NULLS_PER_COLUMN, data_dir):
         if name == "(all)":
             assert list(report["total_nulls"].values()) == expected
         else:
             assert [counts.get(name, 0) for counts in report["nulls_per_column"].values()] == expected[:3]
 
 
+def test_the_cleaning_report_agrees_with_the_audits(spark, awkward_dir, tmp_path):
+    n_rows = cleaning.clean_accidents(spark, awkward_dir, str(tmp_path)).count()
+    report = saved_report(tmp_path)
+    assert report["rows_after"] == n_rows == spark.read.parquet(str(tmp_path / "cleaned")).count()
+    assert_agrees_with_the_audits(report, awkward_dir)
+
+
 @pytest.mark.parametrize("job", [cleaning.filter_valid_rows, cleaning.dedup_by_index])
 def test_single_steps_store_their_rows_and_report_those_removed(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
@@ -66,6 +80,7 @@ def test_saved_rows_and_reported_figures_agree(spark, awkward_dir, tmp_path):
     assert_matches_sql(saved, preparation_sql.BALANCED_FEATURES, awkward_dir)
     assert_matches_sql(summary, preparation_sql.RANKED_ROAD_WEATHER_SUMMARY, awkward_dir)
 
+    assert_agrees_with_the_audits(report["cleaning"], awkward_dir)
     assert [stage["columns"] for stage in report["stages"].values()] == [24, 26, 26, 18, 31]
     assert report["stages"]["transform"]["rows"] == report["balancing"]["rows_after"] == saved.count()
     assert report["balancing"]["class_rows_after"] == dict(tuples(saved.groupBy("accident_severity").count()))
@@ -100,16 +115,49 @@ def test_new_reports_can_be_prepared_from_what_was_stored_alone(spark, awkward_d
     assert_matches_sql(prepared, preparation_sql.PREPARED_REPORTS, awkward_dir)
 
 
-def test_a_folder_without_exports_gives_no_rows(spark, tmp_path):
-    assert preparation.prepare_csv_folder(spark, str(tmp_path)).isEmpty()
+def test_a_delivery_without_a_needed_column_leaves_earlier_output_alone(spark, tmp_path):
+    output = tmp_path / "output"
+    preparation.prepare_csv_folder(spark, deliver(tmp_path / "good", EXPORTS), str(output))
+    before = file_states(output)
+    misnamed = {name: [line.replace("Accident_Sev", "Sev") for line in lines] for name, lines in EXPORTS.items()}
+    with pytest.raises(MissingColumnsError, match="columns Accident_Severity$"):
+        preparation.prepare_csv_folder(spark, deliver(tmp_path / "misnamed", misnamed), str(output))
+    with pytest.raises(MissingColumnsError, match="Accident_Severity, Time, Latitude"):
+        preparation.prepare_csv_folder(spark, deliver(tmp_path / "empty", {}), str(output))
+    assert file_states(output) == before
+
+
+def test_the_run_from_files_deduplicates_and_copies_its_input_once(spark, tmp_path, monkeypatch):
+    deduplicating, writing = Mock(wraps=dedup.first_values), Mock(wraps=snapshots.write_table)
+    monkeypatch.setattr("kerbstone.plans.cleaning.first_values", deduplicating)
+    monkeypatch.delattr("kerbstone.plans.cleaning.first_per_key")
+    monkeypatch.setattr(snapshots, "write_table", writing)
+    preparation.prepare_csv_folder(spark, deliver(tmp_path / "exports", EXPORTS))
+    stored = [call.args[0].columns for call in writing.call_args_list]
+    assert deduplicating.call_count == 1
+    assert sum("raw_line" in names or "police_force" in names for names in stored) == 1
+
+
+def test_further_whole_numbers_keep_every_digit(spark, tmp_path):
+    numbers = [-(2**63), 2**53 + 1, 2**53 + 3, 2**63 - 1]
+    header = f"Case_No,{EXPORTS['2.csv'][0]},Road_Type"
+    files = {"a.csv": [header, *[f" {number:+},,,Fatal,{number}" for number in numbers]], "b.csv": ["1,2", "3,4"]}
+    rows = preparation.prepare_csv_folder(spark, deliver(tmp_path / "in", files), str(tmp_path / "out"), extras=True)
+    assert sorted(values(rows, "extra_case_no")) == numbers
+    assert saved_report(tmp_path / "out")["headerless_files"]["first"] == [f"file:{tmp_path}/in/b.csv"]
+
+
+def test_wide_exports_keep_their_further_columns(spark, sample_dir, tmp_path):
+    rows = preparation.prepare_wide_exports(spark, sample_dir, str(tmp_path))
+    extras = {name: kind for name, kind in rows.dtypes if name.startswith("extra_")}
+    assert {"int", "bigint", "double", "string"} == set(extras.values()) and len(extras) < 20
+    expected = preparation_sql.EXPORTED_FEATURES.replace("accident_lines", "accident_wide_lines")
+    assert_matches_sql(rows.drop(*extras), expected, sample_dir)
 
 
 def test_from_a_folder_of_exports_to_a_folder_of_text(spark, tmp_path):
-    exports, output = tmp_path / "exports", tmp_path / "output"
-    exports.mkdir()
-    for name, lines in EXPORTS.items():
-        (exports / name).write_text("\n".join(lines))
-    rows = preparation.prepare_csv_folder(spark, str(exports), str(output), features=True, extras=True)
+    exports, output = deliver(tmp_path / "exports", EXPORTS), tmp_path / "output"
+    rows = preparation.prepare_csv_folder(spark, exports, str(output), features=True, extras=True)
     shown = rows.select("accident_index", "road_type", "extra_junction_layout", "hour_of_day", "time_period")
     assert tuples(shown) == [("a1", "ramp; north", "t", 8, "morning"), ("b1", "unknown", "unknown", 23, "night")]
     lines = [line for part in (output / "prepared").glob("part-*") for line in part.read_text().splitlines()]
@@ -139,6 +187,10 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, awkward_dir,
     assert finished.items() <= file_states(tmp_path).items()
     assert_matches_sql(resumed.rows, preparation_sql.BALANCED_FEATURES, awkward_dir)
     assert all(row.reused for row in preparation.prepare_stages(spark, awkward_dir, str(tmp_path)).collect())
+    assert_agrees_with_the_audits(saved_report(tmp_path)["clean"], awkward_dir)
+    delivered = {"summary": preparation_sql.RANKED_ROAD_WEATHER_SUMMARY, "account": preparation_sql.RUN_ACCOUNT}
+    for name, sql in delivered.items():
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sql, awkward_dir)
 
 
 def test_stages_from_other_rules_or_input_are_not_reused(spark, tmp_path):
