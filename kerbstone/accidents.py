@@ -143,9 +143,14 @@ CLEANING = CleaningRules(
     time_formats=TIME_FORMATS,
 )
 
-# The same rules, except that records without a key and columns without spread are preserved, and
+# Keys that name no accident: the placeholder, and what a spreadsheet leaves of a long number, like 2.01E+13.
+FALSE_KEYS = r"(?i)unknown|[0-9](\.[0-9]+)?e\+[0-9]+"
+
+# The same rules, except that records without a real key and columns without spread are preserved, and
 # that neither blank text nor the case of a key makes a value of its own.
-LENIENT_CLEANING = replace(CLEANING, blank_as_missing=True, fold_keys=True, keep_keyless=True, skip_flat=True)
+LENIENT_CLEANING = replace(
+    CLEANING, blank_as_missing=True, fold_keys=True, keep_keyless=True, false_keys=FALSE_KEYS, skip_flat=True
+)
 
 BALANCING = BalancingRules(label=SEVERITY, classes=CLASSES, record_id="record_id")
 

@@ -68,13 +68,25 @@ def force_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per police force, records whose stated year or weekday contradicts their readable date."""
+    """Count, per police force, records whose stated year or weekday contradicts their readable date.
+
+    Only the `n_checked` records with such a date can be judged, and `faultless_share` is a share of those.
+    """
     raw = standardize_text(read_table(spark, data_dir, "accidents"), PLACEHOLDER, ["police_force"])
-    faults = {
-        "n_wrong_year": F.col("accident_year") != F.year("date_std"),
-        "n_wrong_weekday": empty_to_null(fold(F.col("day_of_week"))) != F.get(F.lit(DAY_NAMES), F.weekday("date_std")),
-    }
-    return fault_counts(add_dates(raw, CLEANING.dates, DATE_FORMATS), ["police_force"], faults)
+    wrong_year = F.col("accident_year") != F.year("date_std")
+    wrong_weekday = empty_to_null(fold(F.col("day_of_week"))) != F.get(F.lit(DAY_NAMES), F.weekday("date_std"))
+    n_checked = F.count("date_std")
+    return (
+        add_dates(raw, CLEANING.dates, DATE_FORMATS)
+        .groupBy("police_force")
+        .agg(
+            F.count("*").alias("n_rows"),
+            n_checked.alias("n_checked"),
+            F.count_if(wrong_year).alias("n_wrong_year"),
+            F.count_if(wrong_weekday).alias("n_wrong_weekday"),
+            F.try_divide(n_checked - F.count_if(wrong_year | wrong_weekday), n_checked).alias("faultless_share"),
+        )
+    )
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

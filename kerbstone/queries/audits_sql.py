@@ -88,9 +88,10 @@ GROUP BY accident_index HAVING n_records > 1
 PARSE_FAILURES = sql.union_all(map(_failures_of, _PARSERS))
 
 CALENDAR_CONFLICTS = f"""
-SELECT police_force, count(*) AS n_rows, count(*) FILTER (wrong_year) AS n_wrong_year,
+SELECT police_force, count(*) AS n_rows, count(date_std) AS n_checked, count(*) FILTER (wrong_year) AS n_wrong_year,
        count(*) FILTER (wrong_weekday) AS n_wrong_weekday,
-       count(*) FILTER (wrong_year IS NOT true AND wrong_weekday IS NOT true) / count(*) AS faultless_share
+       count(date_std) FILTER (wrong_year IS NOT true AND wrong_weekday IS NOT true)
+           / nullif(n_checked, 0) AS faultless_share
 FROM (
     SELECT {sql.standardised("police_force")} AS police_force, {sql.date("accident_date")} AS date_std,
            accident_year != year(date_std) AS wrong_year,

@@ -36,7 +36,10 @@ def clean_accidents(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def clean_accidents_lenient(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean without merging keyless records or flattening columns; blanks are filled and keys ignore case."""
+    """Clean without merging keyless records or flattening columns; blanks are filled and keys ignore case.
+
+    A placeholder key, or one that a spreadsheet has mangled to the likes of 2.01E+13, counts as no key.
+    """
     output = output or scratch_path(spark, "clean_accidents_lenient")
     return run_cleaning(read_table(spark, data_dir, "accidents"), LENIENT_CLEANING, output).reported(output)
 

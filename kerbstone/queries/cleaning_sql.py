@@ -39,7 +39,10 @@ LENIENTLY_CLEANED_ACCIDENTS = f"""
 WITH survivors AS (
     SELECT * FROM accidents WHERE {sql.USABLE}
     QUALIFY row_number() OVER (
-        PARTITION BY coalesce('key ' || nullif({sql.folded("accident_index")}, ''), 'id ' || record_id)
+        PARTITION BY CASE
+            WHEN NOT regexp_full_match({sql.folded("accident_index")}, '|unknown|[0-9]([.][0-9]+)?e[+][0-9]+')
+            THEN 'key ' || {sql.folded("accident_index")} ELSE 'id ' || record_id
+        END
         ORDER BY record_id
     ) = 1
 ),
