@@ -1,4 +1,4 @@
-"""Category indexes and engineered features for every raw accident."""
+"""Category indexes and engineered features for every raw accident, and how the numeric ones correlate."""
 
 from __future__ import annotations
 
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from kerbstone.accidents import (
     CALENDAR_FEATURES,
     CATEGORIES,
+    COORDINATES,
+    GRID_COORDINATES,
     HOUR_OF_DAY,
     KEY,
+    MEASURES,
     RISK_FEATURES,
     SEVERITY,
     TIME_PERIOD,
 )
 from kerbstone.operators.conversion import fold_text
+from kerbstone.operators.correlation import pairwise_correlations
 from kerbstone.operators.derivation import add_features
 from kerbstone.operators.encoding import Dictionary, fit_dictionary
 from kerbstone.plans.outcome import Outcome
 from kerbstone.queries.cleaning import parse_dates_times
+from kerbstone.queries.inputs import cleaned_accidents
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.sources.tables import read_table
 
@@ -65,3 +70,16 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive vehicles per casualty, the severity score and the flag for high-risk conditions."""
     rows = fold_text(read_table(spark, data_dir, "accidents"), [SEVERITY, *CATEGORIES])
     return add_features(rows, RISK_FEATURES).select("record_id", *[feature.name for feature in RISK_FEATURES])
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the numeric features, the grid coordinates and the severity score of all cleaned accidents.
+
+    A coefficient near 1 or -1 marks two columns as redundant. The rank correlation shows that even where a few
+    wild values spoil the plain one.
+    """
+    measured = [*COORDINATES, *GRID_COORDINATES, "accident_year", *MEASURES]
+    features = [HOUR_OF_DAY, *CALENDAR_FEATURES, *RISK_FEATURES]
+    sources = [name for feature in features for name in feature.sources]
+    rows = add_features(cleaned_accidents(spark, data_dir, *measured, *sources), features)
+    return pairwise_correlations(rows, [*measured, *[feature.name for feature in features]])

@@ -34,3 +34,31 @@ FROM (SELECT record_id, {sql.PARSED_MOMENT} FROM accidents)
 """
 
 RISK_FEATURES = f"WITH {_FOLDED} SELECT record_id, {sql.RISK_COLUMNS} FROM folded"
+
+CORRELATIONS = f"""
+WITH {sql.CLEANED},
+numbers AS (
+    SELECT record_id, COLUMNS(* EXCLUDE (record_id))::DOUBLE FROM (
+        SELECT record_id, {", ".join([*sql.COORDINATES, *sql.GRID, *sql.MEASURES])}, accident_year,
+               hour(time_std) AS hour_of_day, {sql.DAY_OF_WEEK} AS day_of_week, {sql.IS_WEEKEND} AS is_weekend,
+               month(date_std) AS month, quarter(date_std) AS quarter, {sql.RISK_COLUMNS}
+        FROM cleaned
+    )
+),
+ranked AS (
+    SELECT *,
+           rank() OVER (PARTITION BY name ORDER BY value) + (count(*) OVER (PARTITION BY name, value) - 1) / 2 AS place
+    FROM (UNPIVOT numbers ON COLUMNS(* EXCLUDE (record_id))) WHERE isfinite(value)
+),
+names AS (SELECT name FROM (UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (record_id))) FROM numbers) ON COLUMNS(*))),
+measured AS (
+    SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_rows,
+           count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1 AS both_vary,
+           corr(a.value, b.value) AS of_values, corr(a.place, b.place) AS of_ranks
+    FROM ranked AS a JOIN ranked AS b ON a.record_id = b.record_id AND a.name < b.name GROUP BY 1, 2
+)
+SELECT column_a, column_b, coalesce(n_rows, 0) AS n_rows, CASE WHEN both_vary THEN of_values END AS correlation,
+       CASE WHEN both_vary THEN of_ranks END AS rank_correlation
+FROM (SELECT a.name AS column_a, b.name AS column_b FROM names AS a JOIN names AS b ON a.name < b.name)
+LEFT JOIN measured USING (column_a, column_b)
+"""

@@ -35,6 +35,7 @@ EXPECTED = {
     preparation.reduce_accidents: preparation_sql.RANKED_ROAD_WEATHER_SUMMARY,
     preparation.transform_accidents: preparation_sql.ALL_FEATURES,
     preparation.prepare_new_reports: preparation_sql.PREPARED_REPORTS,
+    preparation.prepare_run_report: preparation_sql.RUN_ACCOUNT,
     preparation.schema_diff: preparation_sql.SCHEMA_CHANGES,
     cleaning.clean_accidents: cleaning_sql.CLEANED_ACCIDENTS,
     cleaning.clean_accidents_lenient: cleaning_sql.LENIENTLY_CLEANED_ACCIDENTS,
@@ -79,6 +80,7 @@ EXPECTED = {
     features.index_encode_large: features_sql.ENCODED_CODES,
     features.time_features: features_sql.TIME_FEATURES,
     features.risk_features: features_sql.RISK_FEATURES,
+    features.feature_correlations: features_sql.CORRELATIONS,
     reports.top_road_weather_groups: reports_sql.TOP_CONDITIONS,
     reports.district_top_conditions: reports_sql.TOP_CONDITIONS_PER_DISTRICT,
     reports.severity_by_category: reports_sql.SEVERITY_PER_CATEGORY,
