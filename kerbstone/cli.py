@@ -10,6 +10,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -38,11 +39,11 @@ Job = Callable[..., DataFrame]
 _MODULES = (preparation, cleaning, audits, profiles, samples, features, files, reports, places, streams, models)
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """The jobs of some modules by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -55,10 +56,10 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, output: str, **options
     return write_table(job(spark, data_dir, **options), f"{output}/{RESULT_TABLE}").rows
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
     """Run the job that the arguments name, show its first rows, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job, settings, n_shown = jobs()[options.pop("job")], dict(options.pop("conf")), options.pop("show")
+    options = vars(_parser(modules).parse_args(arguments))
+    job, settings, n_shown = jobs(modules)[options.pop("job")], dict(options.pop("conf")), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbstone").setLevel(logging.INFO)
     try:
@@ -71,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="the folder to read from")
     common.add_argument("output", help="the folder for the job's tables and report")
@@ -80,9 +81,9 @@ def _parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
 
-    parser = argparse.ArgumentParser(prog="kerbstone", description="Prepare road-accident records with Spark.")
+    parser = argparse.ArgumentParser(prog="kerbstone", description="Run a data preparation job with Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, parents=[common], help=summary, description=about), job)
