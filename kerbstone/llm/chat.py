@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.expressions import or_empty
-from kerbstone.runtime.snapshots import snapshot
+from kerbstone.operators.joins import lookup
+from kerbstone.operators.running_totals import with_total_before
+from kerbstone.runtime.snapshots import Snapshot, snapshot
 
-# A conversation is handled, and rendered, in parts of this many turn numbers, so none is too long for a task.
+# A conversation is handled, and rendered, in parts of this many turns, so none is too long for a task.
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 
+_TURN = ("conversation", "turn", "role", "digest")
 _PART = ("conversation", "part")
 # Two independent 64-bit hashes, since among billions of prefixes one alone would collide.
 _HASHES = ("hash_a", "hash_b")
@@ -43,16 +46,16 @@ class ChatTemplate:
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the maximal conversations: `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`.
 
-    A conversation with turn numbers below `TURNS_PER_PART` is one row with part 0. A longer one has more
+    A conversation of up to `TURNS_PER_PART` turns is one row with part 0. A longer one has more
     rows, whose texts in the order of `part` make up the whole. `trained_spans` gives the code points
     (start, end) of each turn of the trained role, from its text to its closing, for use as a loss mask.
     Texts are never cut or escaped, and no rows give no rows.
     """
-    tidied = _tidied(turns)
+    parted, maximal = _collapsed(turns)
     # The set drops repeated rows before the shuffle.
     in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text")))
-    parts = tidied.groupBy(*_PART).agg(in_order.alias("turns"))
-    return parts.join(_maximal_parts(tidied).hint("shuffle_hash"), list(_PART)).select(
+    parts = parted.groupBy(*_PART).agg(in_order.alias("turns"))
+    return parts.join(maximal.hint("shuffle_hash"), list(_PART)).select(
         "conversation.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
@@ -67,7 +70,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of `n_copies` equal conversations the smallest id stays, and a null id only if it is alone.
     """
-    return _maximal_parts(_tidied(turns)).select("conversation.conv_id", "n_copies").distinct()
+    _, maximal = _collapsed(turns)
+    return maximal.select("conversation.conv_id", "n_copies").distinct()
 
 
 def _tidied(turns: DataFrame) -> DataFrame:
@@ -75,7 +79,6 @@ def _tidied(turns: DataFrame) -> DataFrame:
     return turns.select(
         # Structs with null fields are equal, so joins on this key keep the rows without an id.
         F.struct(F.col("conv_id").isNull().alias("lacks_id"), "conv_id").alias("conversation"),
-        F.call_function("div", F.greatest("turn", F.lit(0)), F.lit(TURNS_PER_PART)).alias("part"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.struct(*[F.xxhash64(F.lit(name), text).alias(name) for name in _HASHES]).alias("digest"),
@@ -83,41 +86,57 @@ def _tidied(turns: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_parts(tidied: DataFrame) -> DataFrame:
-    prefixes = snapshot(_prefix_hashes(tidied)).rows
+def _collapsed(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All turns with their `part`, and the parts of the maximal conversations with `n_copies`."""
+    tidied = _tidied(turns)
+    digests = snapshot(tidied.select(*_TURN).distinct()).rows
+    division = _divide_long_conversations(digests)
+    prefixes = snapshot(_prefix_hashes(_with_parts(digests, division))).rows
+
     wholes = prefixes.where("is_last").groupBy(*_HASHES)
     distinct = wholes.agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_last").select(*_HASHES).distinct()
-    maximal = distinct.join(continued, list(_HASHES), "left_anti")
-    return prefixes.where("opens_part").select(*_PART).join(maximal.select("conversation", "n_copies"), "conversation")
+    maximal = distinct.join(continued, list(_HASHES), "left_anti").select("conversation", "n_copies")
+    return _with_parts(tidied, division), prefixes.where("opens_part").select(*_PART).join(maximal, "conversation")
+
+
+def _divide_long_conversations(turns: DataFrame) -> Snapshot | None:
+    """The `part` and `last_part` for each turn of the conversations that need several; None if none does."""
+    sizes = turns.groupBy("conversation").agg(F.count("*").alias("size"))
+    long = snapshot(sizes.where(F.col("size") > TURNS_PER_PART), {"n_turns": F.sum("size")})
+    if not long.n_rows:
+        return None
+    starts = snapshot(with_total_before(long.rows, long.n_rows, ["conversation"], "size", "start"))
+    members = lookup(turns, starts, ["conversation"], "inner").withColumn("one", F.lit(1))
+    ranked = with_total_before(members, long.figures["n_turns"], _TURN, "one", "rank")
+    parts = [f"(rank - start) DIV {TURNS_PER_PART} AS part", f"(size - 1) DIV {TURNS_PER_PART} AS last_part"]
+    return snapshot(ranked.selectExpr(*_TURN, *parts))
+
+
+def _with_parts(turns: DataFrame, division: Snapshot | None) -> DataFrame:
+    names = ("part", "last_part")
+    if division is None:
+        return turns.withColumns(dict.fromkeys(names, F.lit(0).cast("long")))
+    return lookup(turns, division, _TURN).withColumns({name: F.zeroifnull(name) for name in names})
 
 
-def _prefix_hashes(tidied: DataFrame) -> DataFrame:
+def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Per turn, the XOR over it and all earlier turns of a hash of their position, role and text.
 
     That sum rolls within each part, and the totals of the earlier parts are then folded in.
     """
-    turns = snapshot(tidied.drop("text").distinct()).rows
     by_turn = Window.partitionBy(*_PART).orderBy("turn", "role", "digest")
     so_far = by_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_part = Window.partitionBy("conversation").orderBy("part")
-    earlier_parts = by_part.rowsBetween(Window.unboundedPreceding, -1)
-
-    sizes = turns.groupBy(*_PART).agg(F.count("*").alias("size"))
-    sizes = sizes.withColumn("n_before", F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)))
-    sizes = sizes.withColumn("is_last_part", F.lead("part").over(by_part).isNull())
-    numbered = turns.join(sizes, list(_PART)).withColumn("place", F.row_number().over(by_turn))
-    position = F.col("n_before") + F.col("place")
-    terms = numbered.withColumns({name: F.xxhash64(position, "role", F.col("digest")[name]) for name in _HASHES})
-
-    totals = terms.where("NOT is_last_part OR n_before > 0").groupBy(*_PART)
-    carried = totals.agg(*[F.bit_xor(name).alias(name) for name in _HASHES]).select(
-        *_PART, *[F.bit_xor(name).over(earlier_parts).alias(f"carried_{name}") for name in _HASHES]
+    earlier_parts = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    terms = turns.withColumn("place", F.row_number().over(by_turn)).withColumns(
+        {name: F.xxhash64("part", "place", "role", F.col("digest")[name]) for name in _HASHES}
     )
+    totals = terms.where("last_part > 0").groupBy(*_PART).agg(*[F.bit_xor(name).alias(name) for name in _HASHES])
+    carried = totals.select(*_PART, *[F.bit_xor(name).over(earlier_parts).alias(f"carried_{name}") for name in _HASHES])
     return terms.join(carried, list(_PART), "left").select(
         *_PART,
         (F.col("place") == 1).alias("opens_part"),
-        (F.col("is_last_part") & (F.col("place") == F.col("size"))).alias("is_last"),
+        ((F.col("part") == F.col("last_part")) & F.lead("place").over(by_turn).isNull()).alias("is_last"),
         *[F.bit_xor(name).over(so_far).bitwiseXOR(F.zeroifnull(f"carried_{name}")).alias(name) for name in _HASHES],
     )
 

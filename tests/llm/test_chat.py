@@ -60,7 +60,7 @@ def test_odd_turns_and_their_spans(turns):
         (1, 0, "user", "hi"),
         (1, 0, "assistant", "<assistant:"),
         (1, None, None, None),
-        (1, 5, "assistant", long_text),
+        (1, 2**40, "assistant", long_text),
         (2, 0, "unknown", ""),
         (None, 0, "user", "alone"),
     ]
@@ -74,6 +74,11 @@ def test_a_numbered_copy_is_kept_rather_than_one_without_an_id(turns):
     assert tuples(maximal_conversations(turns([(None, 0, "user", "x"), (4, 1, "user", "x")]))) == [(4, 2)]
 
 
+def test_a_huge_conversation_is_cut_into_even_parts_whatever_its_turn_numbers(spark):
+    logged = spark.range(2500).selectExpr("1L AS conv_id", "id % 2 AS turn", "'user' AS role", "string(id) AS text")
+    assert tuples(format_conversations(logged).select("part", "n_turns")) == [(0, 1024), (1, 1024), (2, 452)]
+
+
 def test_no_turns_give_no_conversations(turns):
     assert format_conversations(turns([])).isEmpty()
 
