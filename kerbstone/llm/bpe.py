@@ -175,7 +175,7 @@ class Codec:
 
     def _single_words(self, segments: Sequence[bytes]) -> dict[bytes, str]:
         """Most segments are a space and letters, which make one word; many of those are split in one call."""
-        plain = [segment for segment in segments if segment.startswith(b" ") and segment[1:].decode().isalpha()]
+        plain = [own for own in segments if own.startswith(b" ") and own[1:].decode(errors="replace").isalpha()]
         word_of = {}
         for group in batched(plain, _WORDS_PER_CALL):
             words = self._words(b"".join(group))
@@ -189,7 +189,9 @@ class Codec:
         return [piece for part in parts for piece in ([part] if part in self._special_ids else self._words(part))]
 
     def _words(self, content: bytes) -> list[str]:
-        text = self._normalizer.normalize_str(content.decode()) if self._normalizer is not None else content.decode()
+        text = content.decode(errors="replace")
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
     def _encode_words(self, words: Sequence[str]) -> np.ndarray:

@@ -29,7 +29,8 @@ from kerbstone.runtime.snapshots import Snapshot, snapshot
 # A bucket with more vectors or more queries than this is cut into tiles.
 TILE_ROWS = 4096
 # A table gets as many polytopes as leave at least this many vectors in the average bucket.
-MIN_BUCKET_ROWS = 16
+# Sending a query to one more bucket costs about as much as scoring that many candidates.
+MIN_BUCKET_ROWS = 256
 # If this many probes per table do not reach the wanted recall, the search is done exactly.
 MAX_PROBES = 1024
 

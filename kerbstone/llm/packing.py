@@ -7,22 +7,18 @@ needs padding. The range sort moves only keys and lengths; token ids wait in a s
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.batches import binary_values, offsets_of, raw_bytes
 from kerbstone.llm.bpe import ID_TYPE, BpeTokenizer, Codec
 from kerbstone.llm.curve import curve_keys
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.running_totals import with_total_before
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.runtime.snapshots import Snapshot, local_table, snapshot
-
-# The sort by key is cut into ranges of about this many documents.
-DOCUMENTS_PER_RANGE = 1_000_000
+from kerbstone.runtime.snapshots import Snapshot, snapshot
 
 
 def pack_documents(
@@ -102,18 +98,7 @@ def _tokenized(docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, seed: int)
 
 
 def _stream_positions(tokenized: DataFrame) -> Snapshot:
-    """For each `row`, the number of tokens before it on the curve: a running sum per range, plus the ranges before."""
-    spark, order = tokenized.sparkSession, ["curve_key", "doc_id", "content", "row"]
-    n_ranges = max(spark.sparkContext.defaultParallelism, tokenized.count() // DOCUMENTS_PER_RANGE)
-    # The ranges' bounds come from a sample, so they are fixed by storing the result.
-    ranged = snapshot(
-        tokenized.select(*order, "doc_tokens")
-        .repartitionByRange(n_ranges, *order)
-        .withColumn("range", F.spark_partition_id())
-    ).rows
-    totals = sorted(ranged.groupBy("range").sum("doc_tokens").collect())
-    starts = zip([number for number, _ in totals], accumulate([total for _, total in totals], initial=0))
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.select("row", "range", (F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")).alias("within"))
-    shifted = lookup(within, local_table(spark, starts, "range int, range_start bigint"), ["range"], keys_from=ranged)
-    return snapshot(shifted.select("row", (F.col("range_start") + F.col("within")).alias("position")))
+    """For each `row`, the number of tokens before it on the curve. Copies differ in the later sort columns."""
+    order = ["curve_key", "doc_id", "content", "row"]
+    placed = with_total_before(tokenized.drop("ids"), tokenized.count(), order, "doc_tokens", "position")
+    return snapshot(placed.select("row", "position"))

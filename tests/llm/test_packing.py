@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kerbstone.llm import packing
 from kerbstone.llm.bpe import BpeTokenizer, tokenizer_file
 from kerbstone.llm.curve import hilbert_index
 from kerbstone.llm.packing import assemble_sequences, pack_documents
@@ -58,11 +57,10 @@ def test_odd_rows_can_be_read_back_from_their_pieces(documents, odd_records, tok
     assert_same_rows(restored, [(doc_id, len(ids_of(text)) // 4, ids_of(text)) for doc_id, text in odd_records])
 
 
-def test_the_layout_does_not_depend_on_partitions_or_size_limits(documents, odd_records, tokenizer, request, monkeypatch):
+def test_the_layout_does_not_depend_on_partitions_or_size_limits(documents, odd_records, tokenizer, request):
     docs = documents(odd_records + [(doc_id, "the same text") for doc_id in range(100, 140)])
     usual = tuples(pack_documents(docs, tokenizer, 1, 100))
     request.getfixturevalue("nothing_is_small")
-    monkeypatch.setattr(packing, "DOCUMENTS_PER_RANGE", 3)
     assert tuples(pack_documents(docs.repartition(5), tokenizer, 1, 100)) == usual
 
 
