@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import shuffled_lookup
 from kerbstone.runtime.snapshots import Snapshot, local_table, snapshot
 
 COMPONENTS_SCHEMA = "node bigint, component bigint"
@@ -44,17 +44,15 @@ def connected_components(
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.min_by("neighbour", F.xxhash64(F.lit(depth), "neighbour")).alias("leader"))
-    )
+    ).rows
     contracted = edges
     for end in ("a", "b"):
-        of_end = leaders.narrowed(leaders.rows.withColumnRenamed("node", end))
-        contracted = lookup(contracted, of_end, [end], keys_from=edges).drop(end).withColumnRenamed("leader", end)
-
-    above = connected_components(contracted.where("a != b").distinct(), finish, depth + 1)
-    of_leader = above.narrowed(above.rows.withColumnRenamed("node", "leader"))
-    return snapshot(
-        lookup(leaders.rows, of_leader, ["leader"]).selectExpr("node", "ifnull(component, leader) AS component")
-    )
+        joined = shuffled_lookup(contracted, leaders.withColumnRenamed("node", end), [end], keys_from=edges)
+        contracted = joined.drop(end).withColumnRenamed("leader", end)
+
+    above = connected_components(contracted.where("a != b").distinct(), finish, depth + 1).rows
+    named = shuffled_lookup(leaders, above.withColumnRenamed("node", "leader"), ["leader"])
+    return snapshot(named.selectExpr("node", "ifnull(component, leader) AS component"))
 
 
 def union_find(edges: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -39,12 +39,17 @@ def lookup(
     keys spread over many tasks. Those are looked for in `rows`, or in `keys_from` if that has the same
     keys and is cheaper to compute.
     """
-    table_keys = [f"_table_key_{number}" for number in range(len(keys))]
-    entries = table.rows.withColumnsRenamed(dict(zip(keys, table_keys)))
-    matches = all_of(column(key).eqNullSafe(column(other)) for key, other in zip(keys, table_keys))
-    if can_broadcast(table):
-        return rows.join(F.broadcast(entries), matches, how).drop(*table_keys)
+    if not can_broadcast(table):
+        return shuffled_lookup(rows, table.rows, keys, how, keys_from=keys_from)
+    entries, table_keys, matches = _renamed_apart(table.rows, keys)
+    return rows.join(F.broadcast(entries), matches, how).drop(*table_keys)
 
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` for a table that is never broadcast, such as one that is as large as the rows themselves."""
+    entries, table_keys, matches = _renamed_apart(table, keys)
     salts = _salt_counts(rows if keys_from is None else keys_from, keys)
     if salts.n_rows:
         n_salts = F.coalesce(column(_N_SALTS), F.lit(1))
@@ -57,6 +62,13 @@ def lookup(
     return rows.join(entries.hint("merge"), matches, how).drop(*table_keys, _ROW_SALT, _TABLE_SALT)
 
 
+def _renamed_apart(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], Column]:
+    """The table with other names for its keys, those names, and the join condition."""
+    table_keys = [f"_table_key_{number}" for number in range(len(keys))]
+    matches = all_of(column(key).eqNullSafe(column(other)) for key, other in zip(keys, table_keys))
+    return table.withColumnsRenamed(dict(zip(keys, table_keys))), table_keys, matches
+
+
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
     """Into how many shares to cut each slot that has a hot key. The estimate affects speed, never results."""
     n_salts = F.least(F.ceil(F.max("n_rows") / HOT_KEY_ROWS), F.lit(_MAX_SALTS))

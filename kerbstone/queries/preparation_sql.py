@@ -93,7 +93,10 @@ _ALL_FIGURES = [
         _figures("transform", "final", {"nulls": f"count(*) - count({name})"}, f"'{name}'")
         for name in (*sql.COORDINATES, "hour_of_day")
     ],
-    *[_figures("transform", "final", {"categories": f"count(DISTINCT {name})"}, f"'{name}'") for name in sql.CATEGORIES],
+    *[
+        _figures("transform", "final", {"categories": f"count(DISTINCT {name})"}, f"'{name}'")
+        for name in sql.CATEGORIES
+    ],
     _figures("transform", "per_hour", {"hour_rows": "n_rows"}, "hour_of_day"),
 ]
 

@@ -75,6 +75,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` unless the folder is absent or empty."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; choose a new folder")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below a path; 0 if it does not exist."""
     system, location = _locate(spark, path)

@@ -162,7 +162,8 @@ def test_balancing_trades_accuracy_for_recall(spark, sample_dir, tmp_path):
 
 def test_a_fold_is_predicted_from_the_labels_of_the_others_only(spark, awkward_dir, tmp_path):
     label = F.get(F.lit(["Fatal", "Slight"]), F.pmod("record_id", F.lit(5)).cast("int"))
-    rows = compare_balancing(read_table(spark, awkward_dir, "accidents").withColumn(SEVERITY, label), str(tmp_path)).rows
+    raw = read_table(spark, awkward_dir, "accidents").withColumn(SEVERITY, label)
+    rows = compare_balancing(raw, str(tmp_path)).rows
     assert tuples(rows.drop("record_id").distinct()) == [("fatal", 0, *["slight"] * 3), ("slight", 1, *["fatal"] * 3)]
 
 

@@ -99,8 +99,7 @@ def test_hundreds_of_hot_keys_are_all_spread(spark, monkeypatch):
     rows = spark.range(1_800_000, numPartitions=16).selectExpr("id % 600 AS key")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup(rows, snapshot(spark.range(600).toDF("key")), ["key"], "inner")
-        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("n"))
-        n_tasks = values(tasks, "n")
+        n_tasks = values(joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count(), "count")
     assert len(n_tasks) == 600 and min(n_tasks) > 1
 
 

@@ -105,7 +105,8 @@ def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(spark,
     files = [Path(awkward_dir, "accident_feed.parquet", "0.parquet")]
     for run in ("one", "other"):
         deliver_and_run(spark, job, tmp_path / run, files)
-    for number, origins in enumerate([{"table": "one"}, {"checkpoint": "one"}, {"table": "one", "checkpoint": "other"}]):
+    mixtures = [{"table": "one"}, {"checkpoint": "one"}, {"table": "one", "checkpoint": "other"}]
+    for number, origins in enumerate(mixtures):
         for part, run in origins.items():
             shutil.copytree(tmp_path / run / "output" / part, tmp_path / str(number) / "output" / part)
         with pytest.raises(MismatchedOutputError):
