@@ -7,6 +7,7 @@ Zhang et al., "HmSearch: An Efficient Hamming Distance Query Processing Algorith
 
 Copies are reduced to one fingerprint first, and variants are made per different segment value, so no
 signature has more than two entries. Documents are grouped by the connected components of the links.
+Fingerprints, links and components are joined by shuffle at every size, and never leave the executors.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from kerbstone.llm.batches import Words, column_function, map_batches, offsets_o
 from kerbstone.llm.expressions import rows_listed
 from kerbstone.operators.components import COMPONENTS_SCHEMA, connected_components, union_find
 from kerbstone.operators.dedup import first_per_key
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import shuffled_lookup
 from kerbstone.runtime.session import heavy_work_width
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
@@ -38,6 +39,7 @@ TASK_LINKS = 500_000
 _BITS = 64
 _HASH_SEED = 42
 _LARGEST_DISTANCE = 4
+_SEGMENT = ("mask", "value")
 
 
 def fingerprint(spark: SparkSession, text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -81,7 +83,7 @@ def drop_near_duplicates(
         fingerprint(docs.sparkSession, F.col("text"), shingle_words).alias("fingerprint"),
         F.struct("*").alias("row"),
     )
-    leaders = lookup(doubtful, snapshot(members.rows.where(leading).distinct()), ["doc_id", "fingerprint"], "inner")
+    leaders = shuffled_lookup(doubtful, members.rows.where(leading).distinct(), ["doc_id", "fingerprint"], "inner")
     return kept.union(first_per_key(leaders, [F.col("group")], [F.xxhash64(F.to_json("row"))]).select("row.*"))
 
 
@@ -94,14 +96,16 @@ def link_fingerprints(fingerprints: Snapshot, max_distance: int = MAX_DISTANCE)
     masks = _longs([(1 << high) - (1 << low) for low, high in pairwise(bounds)])
     members = fingerprints.rows.select("fingerprint", F.explode(masks).alias("mask"))
     members = members.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    values = snapshot(members.groupBy("mask", "value").agg((F.count("*") > CROWDED).alias("crowded")))
+    values = snapshot(members.groupBy(*_SEGMENT).agg((F.count("*") > CROWDED).alias("crowded")))
+    members = snapshot(shuffled_lookup(members, values.rows, _SEGMENT, "inner")).rows
 
     # The side that is not crowded bounds the candidates of each fingerprint on the other side.
-    probes = members.join(_near_values(values), ["mask", "value"]).selectExpr("mask", "near AS value", "fingerprint AS a")
-    candidates = lookup(members.withColumnRenamed("fingerprint", "b"), snapshot(probes), ["mask", "value"], "inner")
+    probes = members.where("NOT crowded").join(_near_values(values).hint("merge"), list(_SEGMENT))
+    probes = probes.selectExpr("mask", "near AS value", "fingerprint AS a")
+    candidates = shuffled_lookup(members.withColumnRenamed("fingerprint", "b"), probes, _SEGMENT, "inner")
     verified = candidates.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance))
 
-    in_crowd = lookup(members, values.narrowed(values.rows.where("crowded")), ["mask", "value"], "inner")
+    in_crowd = members.where("crowded")
     links = verified.select("a", "b").union(_links_in_crowd(in_crowd.select("fingerprint").distinct(), max_distance))
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -143,21 +147,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct = snapshot(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(link_fingerprints(distinct, max_distance), _finish_in_task)
 
-    of_node = components.narrowed(components.rows.withColumnRenamed("node", "fingerprint"))
-    linked = lookup(distinct.rows, of_node, ["fingerprint"])
-    smallest = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("smallest"))
-    labels = lookup(linked, snapshot(smallest), ["component"]).select(
-        "fingerprint",
-        F.coalesce("component", "fingerprint").alias("group"),
-        F.coalesce("smallest", "first_id").alias("component_id"),
-    )
-    return lookup(members, snapshot(labels), ["fingerprint"])
+    linked = distinct.rows.join(components.rows.toDF("fingerprint", "group").hint("merge"), "fingerprint", "left")
+    grouped = snapshot(linked.withColumn("group", F.coalesce("group", "fingerprint"))).rows
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return shuffled_lookup(members, shuffled_lookup(grouped.drop("first_id"), smallest, ["group"]), ["fingerprint"])
 
 
 def _finish_in_task(links: Snapshot) -> Snapshot | None:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = union_find(link for batch in batches for link in zip(batch["a"].to_pylist(), batch["b"].to_pylist()))
-        yield pa.record_batch({"node": np.fromiter(found, np.int64), "component": np.fromiter(found.values(), np.int64)})
+        yield pa.record_batch([np.fromiter(side, np.int64) for side in (found, found.values())], ["node", "component"])
 
     if links.n_rows > TASK_LINKS:
         return None
