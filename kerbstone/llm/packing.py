@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.batches import binary_values, offsets_of, raw_bytes
 from kerbstone.llm.bpe import ID_TYPE, BpeTokenizer, Codec
 from kerbstone.llm.curve import curve_keys
+from kerbstone.llm.expressions import let
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.running_totals import with_total_before
 from kerbstone.runtime.scratch import scratch_path
@@ -37,22 +38,9 @@ def pack_documents(
         raise ValueError("a sequence must hold at least one token")
     tokenized = _tokenized(docs, tokenizer, end_id, seed)
     placed = lookup(tokenized, _stream_positions(tokenized), ["row"], "inner")
-
-    position, end = F.col("position"), F.col("position") + F.col("doc_tokens")
-    sequence_ids = F.sequence(*[F.call_function("div", place, F.lit(sequence_length)) for place in (position, end - 1)])
-    sequence_start = F.col("sequence_id") * sequence_length
-    piece_start = F.greatest(position, sequence_start)
-    start, length = piece_start - position, F.least(end, sequence_start + sequence_length) - piece_start
-    return placed.withColumn("sequence_id", F.explode(sequence_ids)).select(
-        "doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        "doc_tokens",
-        "sequence_id",
-        (piece_start - sequence_start).alias("offset"),
-        "curve_key",
-        F.substr("ids", start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize).alias("ids"),
-    )
+    # Each use of a binary column copies it, so all pieces are cut from one copy.
+    pieces = let(F.col("ids"), lambda ids: _pieces(ids, sequence_length))
+    return placed.select("doc_id", "doc_tokens", "curve_key", F.inline(pieces))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -74,6 +62,26 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     )
 
 
+def _pieces(ids: Column, sequence_length: int) -> Column:
+    """A document's ids, cut wherever its stretch of the stream crosses into another sequence."""
+    position, end = F.col("position"), F.col("position") + F.col("doc_tokens")
+
+    def piece_in(sequence_id: Column) -> Column:
+        sequence_start = sequence_id * sequence_length
+        piece_start = F.greatest(position, sequence_start)
+        start, length = piece_start - position, F.least(end, sequence_start + sequence_length) - piece_start
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            sequence_id.alias("sequence_id"),
+            (piece_start - sequence_start).alias("offset"),
+            F.substr(ids, start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize).alias("ids"),
+        )
+
+    first, last = (F.call_function("div", place, F.lit(sequence_length)) for place in (position, end - 1))
+    return F.transform(F.sequence(first, last), piece_in)
+
+
 def _tokenized(docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, seed: int) -> DataFrame:
     """A stored table of each document's ids and key under a unique `row` number."""
 

@@ -65,7 +65,7 @@ def test_the_layout_does_not_depend_on_partitions_or_size_limits(documents, odd_
 
 
 def test_documents_on_one_topic_are_packed_together(documents, tokenizer):
-    topics = ["apple pear plum fig lime", "iron zinc lead tin gold", "red blue green pink grey", "run walk jump swim fly"]
+    topics = ["apple pear plum fig lime", "iron zinc lead tin gold", "red blue tan pink grey", "run walk hop swim fly"]
     chance = random.Random(0)
     docs = documents([(at, " ".join(chance.choices(topics[at % 4].split(), k=200))) for at in range(120)])
     order = [piece.doc_id % 4 for piece in in_stream_order(pack_documents(docs, tokenizer, 1), 2048) if not piece.start]
