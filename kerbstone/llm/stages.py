@@ -19,6 +19,7 @@ from kerbstone.llm.packing import pack_documents
 from kerbstone.llm.quality_classifier import QualityClassifier
 from kerbstone.llm.quality_rules import LikelihoodRatio, keep_passing
 from kerbstone.llm.simhash import drop_near_duplicates
+from kerbstone.runtime.files import require_unused
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.snapshots import snapshot
 from kerbstone.runtime.writing import write_table
@@ -36,8 +37,9 @@ log = logging.getLogger(__name__)
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Apply named stages to `documents`. Each result is stored, in `output` if given, and read by the next."""
+    """Apply named stages to `documents`. Each result is stored, in the new folder `output` if given, and reread."""
     folder = output or scratch_path(spark, "corpus")
+    require_unused(spark, folder)
     docs = read_table(spark, data_dir, "documents")
     for name, stage in stages:
         docs, n_rows, _ = write_table(stage(spark, docs, data_dir), f"{folder}/{name}")

@@ -28,9 +28,8 @@ from kerbstone.llm.expressions import or_empty
 from kerbstone.llm.warc_records import RESPONSE, DamagedRecordError, capture, parse, serialise
 from kerbstone.operators.dedup import first_per_key
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime.files import qualified_uri
+from kerbstone.runtime.files import qualified_uri, require_unused
 from kerbstone.runtime.snapshots import snapshot
-from kerbstone.runtime.writing import replacing_writer
 
 # A task starts a new file once the current one has reached this size.
 FILE_BYTES = 2**30
@@ -48,7 +47,7 @@ _RECORDS_SCHEMA = f"{_FACTS}, payload binary"
 def write_archive(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, captured_at: datetime | None = None
 ) -> DataFrame:
-    """Write one record per row (page_id, url, html), and return the archive's index.
+    """Write one record per row (page_id, url, html) into a new folder, and return the archive's index.
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others are revisits of it. The texts themselves are shuffled only if there are
@@ -59,9 +58,10 @@ def write_archive(
     same kind of record, other columns are ignored, and no rows give an empty index.
 
     Every attempt of a task writes files of its own, and only the index says which files belong to the
-    archive. Lost executors and reruns can therefore leave unlisted files, but never wrong ones.
+    archive. Lost executors can therefore leave unlisted files, but never wrong ones.
     """
     spark = pages.sparkSession
+    require_unused(spark, folder)
     payloads = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload"))
     # SHA-1 is the format's digest, but pages can be crafted to collide under it.
     keyed = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -85,7 +85,7 @@ def write_archive(
                 entries = [record._asdict() | output.append(serialise(record, date)) for record in captured]
                 yield pa.RecordBatch.from_pylist(entries, schema)
 
-    replacing_writer(map_batches(planned, write, _INDEX_SCHEMA), f"{folder}/index").parquet(f"{folder}/index")
+    map_batches(planned, write, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 

@@ -103,5 +103,6 @@ def test_the_job_gives_the_digests_of_the_library(spark, small_dir):
     library, expected = Tokenizer.from_buffer(definition_of(WORD_TOKENIZER)), []
     for doc_id, text in sql_rows("SELECT doc_id, text FROM documents", small_dir):
         ids, decoded = coded_by(library, text)
-        expected.append((doc_id, len(ids) // 4, *[hashlib.sha256(part).hexdigest() for part in (ids, decoded.encode())]))
+        digests = [hashlib.sha256(part).hexdigest() for part in (ids, decoded.encode())]
+        expected.append((doc_id, len(ids) // 4, *digests))
     assert_same_rows(encode_and_decode(spark, small_dir).collect(), expected)

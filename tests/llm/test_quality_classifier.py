@@ -77,7 +77,8 @@ def test_odd_rows_are_scored_in_all_their_passages(documents, odd_records, class
 
 def test_refitting_and_reloading_give_the_same_scores(spark, training, classifier, tmp_path):
     docs, labels = training
-    QualityClassifier.fit(docs.repartition(5), labels.repartition(3), max_examples=100).save(spark, f"{tmp_path}/c.json")
+    refitted = QualityClassifier.fit(docs.repartition(5), labels.repartition(3), max_examples=100)
+    refitted.save(spark, f"{tmp_path}/c.json")
     assert tuples(QualityClassifier.load(spark, f"{tmp_path}/c.json").score(docs)) == tuples(classifier.score(docs))
 
 
@@ -92,4 +93,5 @@ def test_the_job_is_right_about_held_out_documents(spark, sample_dir):
     quality = dict(sql_rows("SELECT doc_id, quality FROM labels", sample_dir))
     scored = classify_quality(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    assert np.mean([row.predicted == quality[row.doc_id] for row in scored if row.held_out and row.doc_id in quality]) > 0.97
+    tested = [row for row in scored if row.held_out and row.doc_id in quality]
+    assert np.mean([row.predicted == quality[row.doc_id] for row in tested]) > 0.97

@@ -33,7 +33,8 @@ def run(spark, documents, table, tmp_path):
 
 
 def test_each_stage_removes_its_own_kind_of_document(run):
-    clean, junk = [(at, prose(at, 30 if at < 8 else 120)) for at in range(80)], [(at, spoilt(at)) for at in range(80, 110)]
+    clean = [(at, prose(at, 30 if at < 8 else 120)) for at in range(80)]
+    junk = [(at, spoilt(at)) for at in range(80, 110)]
     copies = [(200, prose(10)), (201, prose(11).replace(". ", ".  ")), (12, prose(12))]
     results = run(clean + junk + copies, [(at, int(at < 80)) for at in range(0, 110, 2)])
     classified, ruled, unique, packed = (sorted(values(result, "doc_id")) for result in results)
@@ -45,7 +46,7 @@ def test_each_stage_removes_its_own_kind_of_document(run):
 def test_odd_rows_without_labels(run, odd_records):
     classified, ruled, unique, packed = run(odd_records, [])
     assert classified.count() == len(odd_records)
-    assert set(values(packed, "doc_id")) == set(values(unique, "doc_id")) == set(values(ruled, "doc_id")) == {14, 15, None}
+    assert all(set(values(result, "doc_id")) == {14, 15, None} for result in (ruled, unique, packed))
 
 
 def test_no_documents(run):

@@ -50,12 +50,15 @@ def test_odd_pages_come_back(pages, tmp_path):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_rolled_files_and_a_rerun_change_nothing(pages, tmp_path, monkeypatch):
+def test_rolled_files_and_those_of_a_lost_task_change_nothing(spark, pages, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 1)
-    warc.write_archive(pages(PAGES[:3]), str(tmp_path))
-    index = warc.write_archive(pages(PAGES), str(tmp_path))
+    warc.write_archive(pages(PAGES), str(tmp_path))
+    (tmp_path / "records" / "abandoned.warc.gz").write_bytes(b"\x1f\x8b")
+    index = warc.read_index(spark, str(tmp_path))
     assert index.select("file").distinct().count() == len(PAGES)
     assert_round_trip(index)
+    with pytest.raises(FileExistsError):
+        warc.write_archive(pages(PAGES), str(tmp_path))
 
 
 def test_a_revisit_is_resolved_without_selecting_its_response(pages, tmp_path):
@@ -65,7 +68,8 @@ def test_a_revisit_is_resolved_without_selecting_its_response(pages, tmp_path):
 
 def test_neighbouring_records_are_read_together_and_others_not_at_all(pages, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "MAX_GAP_BYTES", 1000)
-    index = warc.write_archive(pages([(at, f"http://a/{at}", prose(at)) for at in range(30)]).coalesce(1), str(tmp_path))
+    numbered = pages([(at, f"http://a/{at}", prose(at)) for at in range(30)])
+    index = warc.write_archive(numbered.coalesce(1), str(tmp_path))
     selected = index.where("page_id IN (2, 3, 5, 20, 21)")
     reads = sorted(warc.plan_reads(selected).collect())
     assert [[member.url[9:] for member in read.members] for read in reads] == [["2", "3", "5"], ["20", "21"]]
