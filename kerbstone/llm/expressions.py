@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbstone.operators.joins import lookup
 from kerbstone.runtime.snapshots import Snapshot
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space means exactly the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:

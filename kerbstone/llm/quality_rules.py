@@ -10,6 +10,7 @@ judging a document needs no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ _SYMBOL = r"[#*$%&|<>]"
 # Punctuation is a token of its own and case is kept, because both tell prose from markup and shouting.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,13 @@ class LikelihoodRatio:
         """The log-likelihood ratio of the whole text divided by its number of n-grams; 0 if it has none."""
         # One string that Spark folds into a constant array, in place of thousands of literals.
         weights = F.split(F.lit(",".join(f"{weight:.6f}" for weight in self.weights)), ",").cast("array<double>")
+
+        def add_weight(total: Column, ngram: Column) -> Column:
+            return total + F.get(weights, F.pmod(ngram, F.lit(len(self.weights))))
+
         return let(
-            ngram_buckets(text, len(self.weights)),
-            lambda buckets: F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
-            / F.greatest(F.size(buckets), F.lit(1)),
+            ngram_hashes(text),
+            lambda ngrams: F.aggregate(ngrams, F.lit(0.0), add_weight) / F.greatest(F.size(ngrams), F.lit(1)),
         )
 
 
@@ -90,21 +95,17 @@ def keep_passing(docs: DataFrame, ratio: LikelihoodRatio, rules: QualityRules =
     return docs.where(_verdict(F.col("text"), ratio, rules)["kept"])
 
 
-def ngram_buckets(text: Column, n_buckets: int) -> Column:
-    """The hash buckets of the text's tokens, and of each token paired with what precedes it."""
-    size = F.lit(n_buckets)
+def ngram_hashes(text: Column) -> Column:
+    """The hashes of the text's tokens, and of each token paired with what precedes it."""
     return let(
-        matches(text, _TOKEN),
-        lambda tokens: F.concat(
-            F.transform(tokens, lambda token: F.pmod(F.hash(token), size)),
-            F.transform(tokens, lambda token, at: F.pmod(F.hash(F.lit(2), F.get(tokens, at - 1), token), size)),
-        ),
+        F.transform(matches(text, _TOKEN), lambda token: F.hash(token)),
+        lambda singles: F.concat(singles, F.transform(singles, lambda own, at: F.hash(F.get(singles, at - 1), own))),
     )
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
-    buckets = docs.select(F.explode(ngram_buckets(F.col("text"), n_buckets)).alias("bucket"))
-    counts = dict(buckets.groupBy("bucket").count().collect())
+    ngrams = docs.select(F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
+    counts = dict(ngrams.groupBy(F.pmod("ngram", F.lit(n_buckets))).count().collect())
     return [counts.get(bucket, 0) for bucket in range(n_buckets)]
 
 
@@ -136,20 +137,33 @@ def _statistics(text: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side; the words that those cover are then counted."""
+    """Sorting puts equal windows side by side: first cheaply by hash, and then the few suspects by their words."""
 
-    def window_at(first: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", first, *[F.get(words, start + step) for step in range(1, _WINDOW_WORDS)])
-        return F.struct(phrase.cast("binary").alias("phrase"), start.alias("start"))
+    def words_from(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(_WINDOW_WORDS)]
 
-    def n_covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda window, at: (window["phrase"] == F.get(windows, at - 1)["phrase"])
-            | (window["phrase"] == F.get(windows, at + 1)["phrase"]),
-        )
-        covered = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + _WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    def hash_and_start(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_from(start)), _START_BITS).bitwiseOR(start)
+
+    def window_of(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(start)).cast("binary").alias("phrase"), start.alias("start"))
+
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), _START_BITS) == 0
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, window_at)), n_covered)
+    suspects = _repeated(F.transform(firsts, hash_and_start), same_hash)
+    windows = _repeated(F.transform(suspects, window_of), lambda one, other: one["phrase"] == other["phrase"])
+    covered = F.transform(windows, lambda window: F.array(*[window["start"] + step for step in range(_WINDOW_WORDS)]))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _repeated(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that, once sorted, are `alike` with a neighbour."""
+    return let(
+        F.sort_array(entries),
+        lambda ordered: F.filter(
+            ordered, lambda entry, at: alike(entry, F.get(ordered, at - 1)) | alike(entry, F.get(ordered, at + 1))
+        ),
+    )

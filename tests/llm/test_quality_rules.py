@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbstone.llm.quality_rules import LikelihoodRatio, QualityRules, judge, keep_passing, ngram_buckets
+from kerbstone.llm.quality_rules import LikelihoodRatio, QualityRules, judge, keep_passing, ngram_hashes
 from kerbstone.llm.queries import judge_by_rules
 from tests.comparing import assert_same_rows, sql_rows, values
 from tests.llm.texts import prose, spoilt, words_of
@@ -40,7 +40,7 @@ def test_statistics_of_odd_rows(documents, odd_records):
 def test_the_ratio_is_the_mean_log_ratio_of_two_multinomials(documents):
     raw = documents([(seed, spoilt(seed) if seed < 6 else prose(seed)) for seed in range(40)])
     ratio = LikelihoodRatio.fit(raw, raw.where("doc_id >= 20"), n_buckets=500)
-    bags = values(raw, ngram_buckets(F.col("text"), 500))
+    bags = [[ngram % 500 for ngram in ngrams] for ngrams in values(raw, ngram_hashes(F.col("text")))]
     in_raw, in_trusted = (Counter(bucket for bag in some for bucket in bag) for some in (bags, bags[20:]))
     of_raw = [(in_raw[bucket] + 1) / (in_raw.total() + 500) for bucket in range(500)]
     of_trusted = [(in_trusted[bucket] + 500 * of_raw[bucket]) / (in_trusted.total() + 500) for bucket in range(500)]
