@@ -47,12 +47,13 @@ class NgramTable:
 def pack(matrix: np.ndarray) -> bytes:
     """A 64-bit matrix, compressed with bytes of equal significance side by side."""
     height, width = matrix.shape
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(height, width, _WORD_BYTES).transpose(0, 2, 1)
+    by_number = np.ascontiguousarray(matrix).view(np.uint8).reshape(height, width, _WORD_BYTES)
+    planes = np.ascontiguousarray(by_number.transpose(0, 2, 1)).reshape(height * _WORD_BYTES, width)
     compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     parts = [bytes([height])]
-    for plane in (plane for row in planes for plane in row):
+    for plane in planes:
         # A block of its own gives each plane its own entropy code.
-        parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        parts += [compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, compressor.flush()])
 
 
@@ -76,13 +77,14 @@ def unpack_keys(packed: bytes) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys in sorted order, and for each key its position among them."""
-    positions, found = pd.factorize(keys[0], sort=True)
+    positions, alphabet = pd.factorize(keys[0], sort=True)
+    n_found = len(alphabet)
     for words in keys[1:]:
         digits, alphabet = pd.factorize(words, sort=True)
-        found, positions = np.unique(positions * len(alphabet) + digits, return_inverse=True)
-    examples = np.empty(len(found), np.intp)
+        positions, n_found = _dense_ranks(positions * len(alphabet) + digits, n_found * len(alphabet))
+    examples = np.empty(n_found, np.intp)
     examples[positions] = np.arange(len(positions))
-    return keys[:, examples], positions
+    return keys.take(examples, axis=1), positions
 
 
 def totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +100,8 @@ def parcels(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBat
     return pa.record_batch(
         {
             "shard": pa.array(list(dealt), pa.int64()),
-            "keys": pa.array([pack_keys(keys[:, part]) for part in dealt.values()], pa.binary()),
-            "values": pa.array([pack(values[:, part]) for part in dealt.values()], pa.binary()),
+            "keys": pa.array([pack_keys(keys.take(part, axis=1)) for part in dealt.values()], pa.binary()),
+            "values": pa.array([pack(values.take(part, axis=1)) for part in dealt.values()], pa.binary()),
         }
     )
 
@@ -158,7 +160,7 @@ def look_up(
             of_wanted = np.empty((n_values[number], wanted.shape[1]))
             for shard, part in _deal(wanted, n_shards).items():
                 of_wanted[:, part] = unpack(found[number, shard])
-            values.append(of_wanted[:, positions])
+            values.append(of_wanted.take(positions, axis=1))
         return pa.table(finish(block, values))
 
     # A small model is copied, so that a large corpus does not crowd into its few shards.
@@ -184,6 +186,22 @@ def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             yield batch.slice(row, 1).to_pylist()[0]
 
 
+def _dense_ranks(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, int]:
+    """The position of each number, all below `bound`, among the different ones; and how many those are."""
+    index_bits = len(numbers).bit_length()
+    if bound.bit_length() + index_bits < 64:
+        # NumPy sorts values several times faster than it sorts indexes, so each number carries its index along.
+        tagged = np.sort(numbers << index_bits | np.arange(len(numbers)))
+        order, ordered = tagged & (1 << index_bits) - 1, tagged >> index_bits
+    else:
+        order = np.argsort(numbers)
+        ordered = numbers[order]
+    is_new = np.diff(ordered, prepend=-1) != 0
+    ranks = np.empty(len(numbers), np.intp)
+    ranks[order] = np.cumsum(is_new) - 1
+    return ranks, int(is_new.sum())
+
+
 def _deal(keys: np.ndarray, n_shards: int) -> dict[int, np.ndarray]:
     """The ascending positions of the keys that belong to each shard."""
     hashes = reduce(lambda mixed, words: scramble(mixed ^ words), keys, np.uint64(0))
@@ -200,4 +218,4 @@ def _values_in(shard: pa.Table, requests: pa.Table, n_values: int) -> list[bytes
     values = np.zeros((n_values, found.shape[1]))
     if shard.num_rows:
         values[:, positions[bounds[-1] :]] = unpack(shard["values"][0].as_py())
-    return [pack(values[:, positions[start:stop]]) for start, stop in zip(bounds, bounds[1:])]
+    return [pack(values.take(positions[start:stop], axis=1)) for start, stop in zip(bounds, bounds[1:])]
