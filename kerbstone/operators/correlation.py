@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -17,6 +18,7 @@ from kerbstone.runtime.snapshots import Snapshot, local_table, snapshot
 
 _SCHEMA = "column_a string, column_b string, n_rows bigint, correlation double, rank_correlation double"
 _RANK_ENTRY_BYTES = 24
+_SAFE_EXPONENT = 480
 
 
 def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,13 +29,15 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     names = sorted(names)
     slots = [f"value_{number}" for number in range(len(names))]
-    values = snapshot(rows.select(*[finite(column(name)).alias(slot) for name, slot in zip(names, slots)])).rows
+    numbers = rows.select(*[finite(column(name)).alias(slot) for name, slot in zip(names, slots)])
+    values = snapshot(numbers, {slot: F.max(F.abs(slot)) for slot in slots})
+    scaled = [F.col(slot) * _safe_scale(largest or 0.0) for slot, largest in values.figures.items()]
     pairs = list(combinations(range(len(names)), 2))
     ends = [F.get(F.lit(list(own)), "pair") for own in zip(*pairs)]
     # One row per pair keeps the aggregation narrow enough to be compiled; only its totals are shuffled.
     paired = (
-        _with_ranks(values, slots)
-        .select(F.array(*slots).alias("values"), F.array(*[f"rank_{slot}" for slot in slots]).alias("ranks"))
+        _with_ranks(values.rows, slots)
+        .select(F.array(*scaled).alias("values"), F.array(*[f"rank_{slot}" for slot in slots]).alias("ranks"))
         .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
         .select("pair", *[F.get(kind, end) for kind in ("values", "ranks") for end in ends])
         .toDF("pair", "a", "b", "rank_a", "rank_b")
@@ -45,6 +49,11 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return local_table(rows.sparkSession, listed, _SCHEMA).rows
 
 
+def _safe_scale(largest: float) -> float:
+    """A power of two that keeps sums of squares finite; 1 for all but absurdly large values."""
+    return 2.0 ** min(0, _SAFE_EXPONENT - math.frexp(largest)[1])
+
+
 def _pearson(a: str, b: str) -> Column:
     # Spark's own `corr` fails on a constant column, and rounding can leave such a column a tiny variance.
     coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))

@@ -46,7 +46,7 @@ numbers AS (
     )
 ),
 ranked AS (
-    SELECT *,
+    SELECT *, value / greatest(max(abs(value)) OVER (PARTITION BY name) / 1e144, 1) AS scaled,
            rank() OVER (PARTITION BY name ORDER BY value) + (count(*) OVER (PARTITION BY name, value) - 1) / 2 AS place
     FROM (UNPIVOT numbers ON COLUMNS(* EXCLUDE (record_id))) WHERE isfinite(value)
 ),
@@ -54,7 +54,7 @@ names AS (SELECT name FROM (UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (record_id))
 measured AS (
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_rows,
            count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1 AS both_vary,
-           corr(a.value, b.value) AS of_values, corr(a.place, b.place) AS of_ranks
+           corr(a.scaled, b.scaled) AS of_values, corr(a.place, b.place) AS of_ranks
     FROM ranked AS a JOIN ranked AS b ON a.record_id = b.record_id AND a.name < b.name GROUP BY 1, 2
 )
 SELECT column_a, column_b, coalesce(n_rows, 0) AS n_rows, CASE WHEN both_vary THEN of_values END AS correlation,
