@@ -31,6 +31,7 @@ from kerbstone.llm.ngram_tables import (
     SHARDS_SCHEMA,
     NgramTable,
     Record,
+    Routing,
     look_up,
     pack,
     parcels,
@@ -40,7 +41,7 @@ from kerbstone.llm.ngram_tables import (
     unpack_keys,
 )
 from kerbstone.llm.word_codes import END, CodeBook, count_words, ngrams, short_code_threshold
-from kerbstone.runtime.files import read_json, write_bytes, write_json
+from kerbstone.runtime.files import read_json, require_unused, write_json
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.session import configured
 from kerbstone.runtime.writing import replacing_writer, write_table
@@ -64,7 +65,8 @@ class Constants:
 
     n_tokens: int
     n_types: int
-    n_shards: int
+    fan_out: int
+    n_hops: int
     short_code_count: int
     unigram_total: float = 1.0
     unknown_probability: float = 1.0
@@ -75,6 +77,11 @@ class Constants:
         """The length of the longest n-grams."""
         return len(self.discounted)
 
+    @property
+    def routing(self) -> Routing:
+        """How the tables are sharded."""
+        return Routing(self.fan_out, self.n_hops)
+
     def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
         """The discounted counts."""
         small = np.asarray(self.discounted[order - 1])[np.minimum(counts, MAX_DISCOUNTED).astype(np.intp)]
@@ -120,7 +127,7 @@ class KatzModel:
 
     @classmethod
     def train(cls, docs: DataFrame, order: int = 2, path: str | None = None) -> KatzModel:
-        """Learn from every `text`, and store the model in `path` or in the shared scratch space.
+        """Learn from every `text`, and store the model in the new folder `path` or in the shared scratch space.
 
         A null text is an empty one, repeated rows count as often as they occur, and other columns are
         ignored. A model of no rows knows no token and gives every text probability one.
@@ -129,8 +136,7 @@ class KatzModel:
             raise ValueError("the order must be at least 1")
         spark = docs.sparkSession
         path = path or scratch_path(spark, "katz")
-        # Until training has finished, the folder must not pass for a model.
-        write_bytes(spark, f"{path}/model.json", b"")
+        require_unused(spark, path)
         with configured(spark, _RELEASE_SHUFFLES):
             n_texts = docs.count()
             vocabulary = write_table(count_words(docs), f"{path}/vocabulary", {"n_words": F.sum("count")})
@@ -138,8 +144,8 @@ class KatzModel:
             constants = Constants(
                 n_tokens=n_tokens,
                 n_types=vocabulary.n_rows + bool(n_texts),
-                n_shards=max(1, math.ceil(n_tokens / TOKENS_PER_SHARD)),
                 short_code_count=short_code_threshold(vocabulary.rows),
+                **asdict(Routing.covering(math.ceil(n_tokens / TOKENS_PER_SHARD))),
             )
             model = cls._opened(spark, path, constants)
             while model.constants.order < order:
@@ -189,9 +195,10 @@ class KatzModel:
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         encoded = map_texts(texts, encode, "doc_ids array<bigint>, tokens binary", word_codes.BLOCK_BYTES)
-        numbered = encoded.withColumn("block", F.monotonically_increasing_id())
+        # The hash spreads the numbers evenly and, on 64-bit numbers, keeps them apart.
+        numbered = encoded.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
         blocks = write_table(numbered, scratch_path(self.spark, "token-blocks"))
-        return look_up(blocks.rows, blocks.n_rows, self._tables(), keys_of, add_up, _SCORES_SCHEMA)
+        return look_up(blocks.rows, blocks.n_rows, self._tables(), constants.routing, keys_of, add_up, _SCORES_SCHEMA)
 
     @classmethod
     def _opened(cls, spark: SparkSession, path: str, constants: Constants) -> KatzModel:
@@ -200,7 +207,7 @@ class KatzModel:
 
     def _table(self, kind: str, order: int) -> NgramTable:
         shards = self.spark.read.schema(SHARDS_SCHEMA).parquet(f"{self.path}/{kind}/order={order}")
-        return NgramTable(shards, self.constants.n_shards, n_values=1 if kind == "counts" else 2)
+        return NgramTable(shards, n_values=1 if kind == "counts" else 2)
 
     def _store(self, kind: str, order: int, shards: DataFrame) -> NgramTable:
         folder = f"{self.path}/{kind}/order={order}"
@@ -229,17 +236,17 @@ class KatzModel:
         return replace(self, constants=constants)
 
     def _count_ngrams(self, docs: DataFrame, order: int) -> DataFrame:
-        code_book, n_shards = self.code_book, self.constants.n_shards
+        code_book, routing = self.code_book, self.constants.routing
 
         def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             tokens = code_book.value.tokens(batch["text"])
-            yield parcels(ngrams(tokens, order), np.ones((1, len(tokens))), n_shards)
+            yield parcels(ngrams(tokens, order), np.ones((1, len(tokens))), routing)
 
-        return sum_parcels(map_texts(docs.select("text"), count, SHARDS_SCHEMA, word_codes.BLOCK_BYTES))
+        return sum_parcels(map_texts(docs.select("text"), count, SHARDS_SCHEMA, word_codes.BLOCK_BYTES), routing)
 
     def _weigh_histories(self, counts: NgramTable, higher: Constants) -> DataFrame:
         """The total and the backoff weight of each history of n-grams that are one longer than this model's."""
-        lower = self.constants
+        lower, routing = self.constants, self.constants.routing
 
         def keys_of(shard: Record) -> list[np.ndarray]:
             return backoff_keys(unpack_keys(shard["keys"])[1:])
@@ -247,7 +254,7 @@ class KatzModel:
         def per_history(shard: Record, entries: list[np.ndarray]) -> pa.RecordBatch:
             (seen,) = unpack(shard["values"])
             sums = np.stack([seen, seen - higher.kept(higher.order, seen), lower.probability(entries)])
-            return parcels(unpack_keys(shard["keys"])[:-1], sums, lower.n_shards)
+            return parcels(unpack_keys(shard["keys"])[:-1], sums, routing)
 
         def weigh(sums: np.ndarray) -> np.ndarray:
             seen, freed, lower_mass_of_seen = sums
@@ -255,7 +262,8 @@ class KatzModel:
             return np.stack([total, freed / total / np.maximum(1 - lower_mass_of_seen, np.finfo(float).eps)])
 
         shards = counts.shards.withColumnRenamed("shard", "block")
-        return sum_parcels(look_up(shards, lower.n_shards, self._tables(), keys_of, per_history, SHARDS_SCHEMA), weigh)
+        sent = look_up(shards, routing.n_shards, self._tables(), routing, keys_of, per_history, SHARDS_SCHEMA)
+        return sum_parcels(sent, routing, weigh)
 
 
 def _with_reserve(seen: np.ndarray | float, freed: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,8 @@
 A corpus has nearly as many different n-grams as tokens, and as Spark rows they would take several
 times the size of the text. Here the n-grams that one task sends to one hash shard travel as a single
 compressed value, at three or four bytes each. Shards go by the whole n-gram, and each sender names
-an n-gram once, so no word or phrase can make a shard hot.
+an n-gram once, so no word or phrase can make a shard hot. With very many shards those values would shrink
+to a few n-grams each, so they then go by way of relays; see `Routing`.
 
 Keys are unsigned 64-bit matrices with one row per word position and one column per n-gram. Values are
 float matrices of the same orientation.
@@ -11,6 +12,7 @@ float matrices of the same orientation.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,27 +22,65 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.batches import map_batches, offsets_of, runs, scramble
 
 SHARDS_SCHEMA = "shard bigint, keys binary, values binary"
+# A sender divides its n-grams among at most this many receivers.
+MAX_FAN_OUT = 512
 
 Record = dict[str, Any]
 
 _WORD_BYTES = 8
 # A copy of a shard answers about as many keys as this many blocks hold.
 _BLOCKS_PER_SHARD = 2
+# Requests carry packed keys, and answers packed values under the same address.
+_MESSAGES_SCHEMA = "copy bigint, table bigint, sender bigint, shard bigint, content binary"
+_RECEIVER, _SENDER = ("copy", "table", "shard"), ("copy", "table", "sender")
+
+
+@dataclass(frozen=True)
+class Routing:
+    """The way to a key's shard, in `n_hops` shuffles that each settle one more digit of the shard's number.
+
+    A relay is numbered by the digits settled so far and the sender's remaining ones. It therefore hears
+    from `fan_out` senders and passes on to `fan_out` receivers, and merges equal keys on the way.
+    """
+
+    fan_out: int
+    n_hops: int
+
+    @classmethod
+    def covering(cls, n_shards: int) -> Routing:
+        """The shortest way to at least this many shards."""
+        n_hops = next(n_hops for n_hops in itertools.count(1) if MAX_FAN_OUT**n_hops >= n_shards)
+        return cls(next(fan_out for fan_out in itertools.count(1) if fan_out**n_hops >= n_shards), n_hops)
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards, and of the relays of each hop."""
+        return self.fan_out**self.n_hops
+
+    def deal(self, keys: np.ndarray, sender: int, hop: int) -> dict[int, np.ndarray]:
+        """The ascending positions of the keys that go to each receiver."""
+        hashes = reduce(lambda mixed, words: scramble(mixed ^ words), keys, np.uint64(0))
+        open_digits = self.fan_out ** (self.n_hops - 1 - hop)
+        settled = (hashes % self.n_shards // open_digits).astype(np.min_scalar_type(self.n_shards))
+        order = np.argsort(settled, kind="stable")
+        lane = sender % open_digits
+        return {int(settled[order[run.start]]) * open_digits + lane: order[run] for run in runs(settled[order])}
 
 
 @dataclass(frozen=True)
 class NgramTable:
-    """One row of `SHARDS_SCHEMA` for each of `n_shards` that has entries, with `n_values` numbers per key."""
+    """One row of `SHARDS_SCHEMA` for each shard that has entries, with `n_values` numbers per key."""
 
     shards: DataFrame
-    n_shards: int
     n_values: int
 
 
@@ -93,90 +133,70 @@ def totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, np.stack([np.bincount(positions, row, found.shape[1]) for row in values])
 
 
-def parcels(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """The totals of some entries as rows of `SHARDS_SCHEMA`, ready for `sum_parcels`."""
-    keys, values = totals(keys, values)
-    dealt = _deal(keys, n_shards)
-    return pa.record_batch(
-        {
-            "shard": pa.array(list(dealt), pa.int64()),
-            "keys": pa.array([pack_keys(keys.take(part, axis=1)) for part in dealt.values()], pa.binary()),
-            "values": pa.array([pack(values.take(part, axis=1)) for part in dealt.values()], pa.binary()),
-        }
-    )
+def parcels(keys: np.ndarray, values: np.ndarray, routing: Routing) -> pa.RecordBatch:
+    """The totals of some entries as rows of `SHARDS_SCHEMA`, ready for `sum_parcels`; to be called in a task."""
+    # With the partition as the sender, a task that is run again sends each key the same way.
+    return _parcels(*totals(keys, values), routing, TaskContext.get().partitionId(), hop=0)
 
 
-def sum_parcels(sent: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
+def sum_parcels(
+    sent: DataFrame, routing: Routing, finish: Callable[[np.ndarray], np.ndarray] = np.asarray, hop: int = 0
+) -> DataFrame:
     """The shards of a table that holds `finish` of each key's summed values."""
+    has_arrived = hop + 1 == routing.n_hops
 
     def merge(group: pa.Table) -> pa.Table:
         # A fixed order of addition makes the sums the same in every run.
-        arrived = sorted(zip(group["keys"].to_pylist(), group["values"].to_pylist()))
+        received = sorted(zip(group["keys"].to_pylist(), group["values"].to_pylist()))
         keys, values = totals(
-            np.hstack([unpack_keys(keys) for keys, _ in arrived]), np.hstack([unpack(values) for _, values in arrived])
+            np.hstack([unpack_keys(keys) for keys, _ in received]), np.hstack([unpack(own) for _, own in received])
         )
+        if not has_arrived:
+            return pa.table(_parcels(keys, values, routing, group["shard"][0].as_py(), hop + 1))
         return pa.table({"shard": group["shard"][:1], "keys": [pack_keys(keys)], "values": [pack(finish(values))]})
 
-    return sent.groupBy("shard").applyInArrow(merge, SHARDS_SCHEMA)
+    merged = sent.groupBy("shard").applyInArrow(merge, SHARDS_SCHEMA)
+    return merged if has_arrived else sum_parcels(merged, routing, finish, hop + 1)
 
 
 def look_up(
     blocks: DataFrame,
     n_blocks: int,
     tables: Sequence[NgramTable],
+    routing: Routing,
     keys_of: Callable[[Record], Sequence[np.ndarray]],
     finish: Callable[[Record, list[np.ndarray]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Fetch what each block needs from tables of equally many shards, and let it compute its result.
+    """Fetch what each block needs from some tables, and let it compute its result.
 
-    `blocks` must be a stored table with unique numbers in `block`. `keys_of` gives a block's keys for
-    each table, repeats allowed, and `finish` gets their values in the same order; absent keys have
+    `blocks` must be a stored table with unique, evenly spread numbers in `block`. `keys_of` gives a block's
+    keys for each table, repeats allowed, and `finish` gets their values in the same order; absent keys have
     zeros. Answers carry no keys, since the block can work out again what it asked for.
     """
-    n_shards, n_values = tables[0].n_shards, [table.n_values for table in tables]
+    # A small model is copied, so that a large corpus does not crowd into its few shards.
+    n_copies = max(1, math.ceil(n_blocks / routing.n_shards / _BLOCKS_PER_SHARD))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in records(batches):
-            for number, keys in enumerate(keys_of(block)):
-                wanted, _ = distinct(keys)
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"block": block["block"], "table": number, "shard": shard, "keys": pack_keys(wanted[:, part])}
-                        for shard, part in _deal(wanted, n_shards).items()
-                    ]
-                )
-
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _values_in(shard, requests, n_values[requests["table"][0].as_py()]) if requests.num_rows else []
-        return requests.select(["block", "table", "shard"]).append_column("found", pa.array(found, pa.binary()))
+            copy = block["block"] // routing.n_shards % n_copies
+            for table, keys in enumerate(keys_of(block)):
+                yield _requests(keys, routing, 0, copy, table, block["block"])
 
     def conclude(own: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = own.to_pylist()
-        found = {(row["table"], row["shard"]): row["found"] for row in answers.to_pylist()}
-        values = []
-        for number, keys in enumerate(keys_of(block)):
-            wanted, positions = distinct(keys)
-            of_wanted = np.empty((n_values[number], wanted.shape[1]))
-            for shard, part in _deal(wanted, n_shards).items():
-                of_wanted[:, part] = unpack(found[number, shard])
-            values.append(of_wanted.take(positions, axis=1))
+        values = [
+            _gathered(keys, routing, 0, block["block"], answers.filter(pc.equal(answers["table"], table)))
+            for table, keys in enumerate(keys_of(block))
+        ]
         return pa.table(finish(block, values))
 
-    # A small model is copied, so that a large corpus does not crowd into its few shards.
-    n_copies = max(1, math.ceil(n_blocks / n_shards / _BLOCKS_PER_SHARD))
     numbered = [table.shards.withColumn("table", F.lit(number).cast("long")) for number, table in enumerate(tables)]
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1).cast("long")))
     entries = reduce(DataFrame.union, numbered).withColumn("copy", copies)
-    requests = map_batches(blocks, ask, "block bigint, table bigint, shard bigint, keys binary")
-    requests = requests.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(n_copies)))
-    place = ["table", "shard", "copy"]
-    answers = (
-        requests.groupBy(*place)
-        .cogroup(entries.groupBy(*place))
-        .applyInArrow(answer, "block bigint, table bigint, shard bigint, found binary")
-    )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    requests = map_batches(blocks, ask, _MESSAGES_SCHEMA)
+    answers = _answers(requests, entries, [table.n_values for table in tables], routing, hop=0)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
 
 
 def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
@@ -202,20 +222,69 @@ def _dense_ranks(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, int]:
     return ranks, int(is_new.sum())
 
 
-def _deal(keys: np.ndarray, n_shards: int) -> dict[int, np.ndarray]:
-    """The ascending positions of the keys that belong to each shard."""
-    hashes = reduce(lambda mixed, words: scramble(mixed ^ words), keys, np.uint64(0))
-    shards = (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return {int(shards[order[run.start]]): order[run] for run in runs(shards[order])}
+def _parcels(keys: np.ndarray, values: np.ndarray, routing: Routing, sender: int, hop: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [
+            {"shard": shard, "keys": pack_keys(keys.take(part, axis=1)), "values": pack(values.take(part, axis=1))}
+            for shard, part in routing.deal(keys, sender, hop).items()
+        ]
+    )
+
+
+def _requests(keys: np.ndarray, routing: Routing, hop: int, copy: int, table: int, sender: int) -> pa.RecordBatch:
+    wanted, _ = distinct(keys)
+    address = {"copy": copy, "table": table, "sender": sender}
+    return pa.RecordBatch.from_pylist(
+        [
+            {**address, "shard": shard, "content": pack_keys(wanted.take(part, axis=1))}
+            for shard, part in routing.deal(wanted, sender, hop).items()
+        ]
+    )
+
+
+def _gathered(keys: np.ndarray, routing: Routing, hop: int, sender: int, answers: pa.Table) -> np.ndarray:
+    """The values of the keys, from the answers to their `_requests`."""
+    wanted, positions = distinct(keys)
+    dealt = routing.deal(wanted, sender, hop)
+    found = dict(zip(answers["shard"].to_pylist(), answers["content"].to_pylist()))
+    places = np.empty(wanted.shape[1], np.intp)
+    places[np.concatenate(list(dealt.values()))] = np.arange(len(places))
+    return np.hstack([unpack(found[shard]) for shard in dealt]).take(places[positions], axis=1)
+
+
+def _answers(requests: DataFrame, entries: DataFrame, n_values: Sequence[int], routing: Routing, hop: int) -> DataFrame:
+    """A shard answers from its entries. A relay asks on behalf of all its senders, and shares out what comes back."""
+    has_arrived = hop + 1 == routing.n_hops
+
+    def forward(received: pa.Table) -> pa.Table:
+        keys = np.hstack([unpack_keys(content) for content in received["content"].to_pylist()])
+        return pa.table(_requests(keys, routing, hop + 1, *[received[name][0].as_py() for name in _RECEIVER]))
+
+    def answer(received: pa.Table, source: pa.Table) -> pa.Table:
+        if not received.num_rows:
+            return received
+        asked = [unpack_keys(content) for content in received["content"].to_pylist()]
+        if has_arrived:
+            values = _stored_values(np.hstack(asked), source, n_values[received["table"][0].as_py()])
+        else:
+            values = _gathered(np.hstack(asked), routing, hop + 1, received["shard"][0].as_py(), source)
+        bounds = itertools.pairwise(offsets_of([keys.shape[1] for keys in asked]))
+        found = pa.array([pack(values[:, start:stop]) for start, stop in bounds])
+        return received.drop_columns("content").append_column("content", found)
+
+    if has_arrived:
+        sources = entries.groupBy(*_RECEIVER)
+    else:
+        forwarded = requests.groupBy(*_RECEIVER).applyInArrow(forward, _MESSAGES_SCHEMA)
+        sources = _answers(forwarded, entries, n_values, routing, hop + 1).groupBy(*_SENDER)
+    return requests.groupBy(*_RECEIVER).cogroup(sources).applyInArrow(answer, _MESSAGES_SCHEMA)
 
 
-def _values_in(shard: pa.Table, requests: pa.Table, n_values: int) -> list[bytes]:
-    """The packed values of each request's keys; `shard` has one row, or none if it is empty."""
-    asked = [unpack_keys(keys) for keys in requests["keys"].to_pylist()]
-    bounds = offsets_of([keys.shape[1] for keys in asked])
-    found, positions = distinct(np.hstack([*asked, *map(unpack_keys, shard["keys"].to_pylist())]))
+def _stored_values(keys: np.ndarray, shard: pa.Table, n_values: int) -> np.ndarray:
+    """The values of the keys in a shard, which has one row, or none if it is empty."""
+    if not shard.num_rows:
+        return np.zeros((n_values, keys.shape[1]))
+    found, positions = distinct(np.hstack([keys, unpack_keys(shard["keys"][0].as_py())]))
     values = np.zeros((n_values, found.shape[1]))
-    if shard.num_rows:
-        values[:, positions[bounds[-1] :]] = unpack(shard["values"][0].as_py())
-    return [pack(values.take(positions[start:stop], axis=1)) for start, stop in zip(bounds, bounds[1:])]
+    values[:, positions[keys.shape[1] :]] = unpack(shard["values"][0].as_py())
+    return values.take(positions[: keys.shape[1]], axis=1)

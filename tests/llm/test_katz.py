@@ -10,9 +10,9 @@ from functools import cache
 import numpy as np
 import pytest
 
-from kerbstone.llm import katz, word_codes
+from kerbstone.llm import katz, ngram_tables, word_codes
 from kerbstone.llm.katz import KatzModel, good_turing
-from kerbstone.llm.ngram_tables import distinct, pack, pack_keys, unpack, unpack_keys
+from kerbstone.llm.ngram_tables import Routing, distinct, pack, pack_keys, unpack, unpack_keys
 from kerbstone.llm.queries import score_by_language_model
 from tests.comparing import assert_same_rows, sql_rows, tuples
 from tests.llm.texts import lower_words, prose
@@ -59,8 +59,8 @@ class PlainKatz:
 
 @pytest.fixture
 def many_small_shards(monkeypatch):
-    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 15_000)
-    monkeypatch.setattr(word_codes, "BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 7_000)
+    monkeypatch.setattr(word_codes, "BLOCK_BYTES", 100)
     monkeypatch.setattr(word_codes, "MAX_SHORT_CODES", 30)
 
 
@@ -73,8 +73,9 @@ def test_discounts_free_the_mass_of_the_singletons():
 
 
 @pytest.mark.usefixtures("many_small_shards")
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_of_odd_rows(spark, documents, odd_records, tmp_path, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 512), (2, 2), (3, 512)])
+def test_scores_of_odd_rows(spark, documents, odd_records, tmp_path, monkeypatch, order, max_fan_out):
+    monkeypatch.setattr(ngram_tables, "MAX_FAN_OUT", max_fan_out)
     training = odd_records + [(50, "always then " * 9)]
     KatzModel.train(documents(training), order, str(tmp_path))
     scored = odd_records + [(60 + seed, f"{prose(seed)} always unheard then") for seed in range(10, 20)]
@@ -117,3 +118,18 @@ def test_packing_loses_nothing():
     assert np.array_equal(unpack_keys(pack_keys(keys)), keys)
     numbers = random.normal(size=(2, 100_000))
     assert np.array_equal(unpack(pack(numbers)), numbers)
+
+
+def test_relays_bound_the_receivers_of_each_sender_and_end_at_the_same_shard():
+    routing = Routing.covering(20_000_000)
+    assert routing.n_hops == 3 and 20_000_000 <= routing.n_shards < 21_000_000
+    keys = np.arange(50_000, dtype=np.uint64)[None]
+    reached = set()
+    for sender in (-5, 0, 123_456_789):
+        held = keys
+        for hop in range(routing.n_hops):
+            dealt = routing.deal(held, sender, hop)
+            assert len(dealt) <= routing.fan_out
+            sender, held = next((receiver, held[:, part]) for receiver, part in dealt.items() if part[0] == 0)
+        reached.add(sender)
+    assert len(reached) == 1
