@@ -45,13 +45,16 @@ class LikelihoodRatio:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, raw: DataFrame, trusted: DataFrame, n_buckets: int = 10_000) -> LikelihoodRatio:
-        """Count the n-grams of every `text` of both tables; only `n_buckets` sums per table are fetched.
+    def fit(
+        cls, docs: DataFrame, trusted: Column, raw: Column | None = None, n_buckets: int = 10_000
+    ) -> LikelihoodRatio:
+        """Count the n-grams of every `text` in one pass; only two sums per bucket are fetched.
 
-        The raw counts are smoothed by adding one. The trusted ones are smoothed towards the raw
+        The rows for which `trusted` holds are the target. All rows are the raw corpus, or those for which
+        `raw` holds. The raw counts are smoothed by adding one, and the trusted ones towards the raw
         distribution, so that few trusted texts give mild weights and none give weights of zero.
         """
-        raw_counts, trusted_counts = _bucket_counts(raw, n_buckets), _bucket_counts(trusted, n_buckets)
+        raw_counts, trusted_counts = _bucket_counts(docs, F.lit(True) if raw is None else raw, trusted, n_buckets)
         raw_total, trusted_total = sum(raw_counts) + n_buckets, sum(trusted_counts) + n_buckets
         return cls(
             tuple(
@@ -86,84 +89,103 @@ def judge(docs: DataFrame, ratio: LikelihoodRatio, rules: QualityRules = Quality
     A null text is empty and so fails. Null ids and repeated rows are judged like any other row, other
     columns are ignored, and the work for a long text grows as n log n.
     """
-    # A generator is evaluated once per row, where a struct would be copied into each of its fields.
-    return docs.select("doc_id", F.inline(F.array(_verdict(F.col("text"), ratio, rules))))
+    return _with_verdict(docs, F.col("doc_id"), ratio, rules).withColumnRenamed("carried", "doc_id")
 
 
 def keep_passing(docs: DataFrame, ratio: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge` keeps, with all their columns."""
-    return docs.where(_verdict(F.col("text"), ratio, rules)["kept"])
+    return _with_verdict(docs, F.struct("*"), ratio, rules).where("kept").select("carried.*")
 
 
 def ngram_hashes(text: Column) -> Column:
     """The hashes of the text's tokens, and of each token paired with what precedes it."""
     return let(
-        F.transform(matches(text, _TOKEN), lambda token: F.hash(token)),
-        lambda singles: F.concat(singles, F.transform(singles, lambda own, at: F.hash(F.get(singles, at - 1), own))),
+        _token_hashes(text),
+        lambda singles: F.concat(singles, F.transform(singles, lambda own, at: _pair_hash(singles, own, at))),
     )
 
 
-def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
-    counts = dict(ngrams.groupBy(F.pmod("ngram", F.lit(n_buckets))).count().collect())
-    return [counts.get(bucket, 0) for bucket in range(n_buckets)]
+def _token_hashes(text: Column) -> Column:
+    return F.transform(matches(text, _TOKEN), lambda token: F.hash(token))
 
 
-def _verdict(text: Column, ratio: LikelihoodRatio, rules: QualityRules) -> Column:
-    def decide(figures: Column) -> Column:
-        base, log_ratio = figures["base"], figures["log_ratio"]
-        too_short = base["n_words"] < rules.min_words
-        base_failed = too_short | (100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"])
-        kept = ~base_failed & (log_ratio >= rules.min_log_ratio)
-        return base.withField("base_failed", base_failed).withField("kept", kept).withField("log_ratio", log_ratio)
+def _pair_hash(singles: Column, own: Column, at: Column) -> Column:
+    return F.hash(F.get(singles, at - 1), own)
 
-    return let(F.struct(_statistics(text).alias("base"), ratio.mean_log_ratio(text).alias("log_ratio")), decide)
 
+def _bucket_counts(docs: DataFrame, raw: Column, trusted: Column, n_buckets: int) -> list[tuple[int, ...]]:
+    """The counts of `ngram_hashes` in the raw and the trusted rows. As rows, the pairs are hashed by compiled code."""
+    flags = ("raw", "trusted")
+    hashed = docs.select(raw.alias("raw"), trusted.alias("trusted"), _token_hashes(F.col("text")).alias("singles"))
+    # Before a plain explode, Spark would filter out empty arrays, and for that tokenise each text again.
+    tokens = hashed.select("*", F.posexplode_outer("singles").alias("at", "own")).where("at IS NOT NULL")
+    pair = _pair_hash(F.col("singles"), F.col("own"), F.col("at"))
+    ngrams = tokens.select(*flags, F.stack(F.lit(2), "own", pair).alias("ngram"))
+    totals = ngrams.groupBy(F.pmod("ngram", F.lit(n_buckets))).agg(*map(F.count_if, flags))
+    found = {bucket: counts for bucket, *counts in totals.collect()}
+    return list(zip(*[found.get(bucket, (0, 0)) for bucket in range(n_buckets)]))
 
-def _statistics(text: Column) -> Column:
-    lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
 
-    def measure(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.size(matches(text, _SYMBOL)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _n_repeat_words(words),
-        }
-        return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
+def _with_verdict(docs: DataFrame, carried: Column, ratio: LikelihoodRatio, rules: QualityRules) -> DataFrame:
+    text, words = F.col("text"), F.col("words")
+    lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.size(matches(text, _SYMBOL)),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": _n_repeat_words(words, F.col("windows")),
+    }
+    figures = [count.cast("long").alias(name) for name, count in counts.items()]
+    measured = (
+        docs.select(carried.alias("carried"), text, matches(text, WORD).alias("words"))
+        # Outside any lambda, this sort is compiled and works on primitive numbers.
+        .withColumn("windows", F.sort_array(_window_keys(words)))
+        # A generator is evaluated once per row, where a struct would be copied into each of its uses.
+        .select("carried", F.inline(F.array(F.struct(*figures, ratio.mean_log_ratio(text).alias("log_ratio")))))
+    )
+    n_words = F.col("n_words")
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    kept = ~base_failed & (F.col("log_ratio") >= rules.min_log_ratio)
+    return measured.select("carried", *counts, base_failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
-    return let(matches(text, WORD), measure)
 
+def _window_words(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step if step else start) for step in range(_WINDOW_WORDS)]
 
-def _n_repeat_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side: first cheaply by hash, and then the few suspects by their words."""
 
-    def words_from(start: Column) -> list[Column]:
-        return [F.get(words, start + step if step else start) for step in range(_WINDOW_WORDS)]
+def _window_keys(words: Column) -> Column:
+    """One number per window: the hash of its words in the high bits, and its start in the low ones."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
+    return F.transform(
+        firsts, lambda _, start: F.shiftleft(F.xxhash64(*_window_words(words, start)), _START_BITS).bitwiseOR(start)
+    )
 
-    def hash_and_start(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*words_from(start)), _START_BITS).bitwiseOR(start)
 
-    def window_of(suspect: Column) -> Column:
-        start = suspect.bitwiseAND(2**_START_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *words_from(start)).cast("binary").alias("phrase"), start.alias("start"))
+def _n_repeat_words(words: Column, sorted_keys: Column) -> Column:
+    """Only the few windows that share their hash need to be compared by their words."""
 
     def same_hash(one: Column, other: Column) -> Column:
         return F.shiftright(one.bitwiseXOR(other), _START_BITS) == 0
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    suspects = _repeated(F.transform(firsts, hash_and_start), same_hash)
-    windows = _repeated(F.transform(suspects, window_of), lambda one, other: one["phrase"] == other["phrase"])
+    def window_of(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", *_window_words(words, start)).cast("binary")
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    suspects = F.sort_array(F.transform(_repeated(sorted_keys, same_hash), window_of))
+    windows = _repeated(suspects, lambda one, other: one["phrase"] == other["phrase"])
     covered = F.transform(windows, lambda window: F.array(*[window["start"] + step for step in range(_WINDOW_WORDS)]))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _repeated(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
-    """The entries that, once sorted, are `alike` with a neighbour."""
-    return let(
-        F.sort_array(entries),
-        lambda ordered: F.filter(
-            ordered, lambda entry, at: alike(entry, F.get(ordered, at - 1)) | alike(entry, F.get(ordered, at + 1))
-        ),
-    )
+def _repeated(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries of a sorted array that are `alike` with a neighbour."""
+
+    def both_of_each_pair(entries: Column) -> Column:
+        seconds = F.sequence(F.lit(0), F.size(entries))
+        paired = F.filter(seconds, lambda at: alike(F.get(entries, at - 1), F.get(entries, at)))
+        places = F.array_distinct(F.flatten(F.transform(paired, lambda at: F.array(at - 1, at))))
+        return F.transform(places, lambda at: F.get(entries, at))
+
+    return let(ordered, both_of_each_pair)

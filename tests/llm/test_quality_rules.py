@@ -39,7 +39,7 @@ def test_statistics_of_odd_rows(documents, odd_records):
 
 def test_the_ratio_is_the_mean_log_ratio_of_two_multinomials(documents):
     raw = documents([(seed, spoilt(seed) if seed < 6 else prose(seed)) for seed in range(40)])
-    ratio = LikelihoodRatio.fit(raw, raw.where("doc_id >= 20"), n_buckets=500)
+    ratio = LikelihoodRatio.fit(raw, F.expr("doc_id >= 20"), n_buckets=500)
     bags = [[ngram % 500 for ngram in ngrams] for ngrams in values(raw, ngram_hashes(F.col("text")))]
     in_raw, in_trusted = (Counter(bucket for bag in some for bucket in bag) for some in (bags, bags[20:]))
     of_raw = [(in_raw[bucket] + 1) / (in_raw.total() + 500) for bucket in range(500)]
@@ -56,7 +56,7 @@ def test_the_ratio_is_the_mean_log_ratio_of_two_multinomials(documents):
 
 def test_a_clean_corpus_loses_nothing_with_or_without_trusted_texts(documents):
     clean = documents([(seed, prose(seed)) for seed in range(30)])
-    for trusted in (clean.where("doc_id < 10"), clean.limit(0)):
+    for trusted in (F.expr("doc_id < 10"), F.lit(None).cast("boolean")):
         assert keep_passing(clean, LikelihoodRatio.fit(clean, trusted)).count() == 30
 
 
@@ -65,7 +65,7 @@ def test_a_ratio_on_the_threshold_passes(documents):
 
 
 def test_no_documents_give_no_verdicts(documents):
-    assert judge(documents([]), LikelihoodRatio.fit(documents([]), documents([]))).isEmpty()
+    assert judge(documents([]), LikelihoodRatio.fit(documents([]), F.lit(True))).isEmpty()
 
 
 def test_the_job_agrees_with_the_labels_and_stays_in_the_jvm(spark, sample_dir, capsys):
