@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,7 @@ _FALLBACK_DISCOUNT = 0.5
 _BASELINE_PRIOR = 0.5
 # Each step of training ends in a stored table, after which its shuffle files only take up disk.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_VOCABULARY_BATCHES = 100
 _SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -138,12 +140,11 @@ class KatzModel:
         path = path or scratch_path(spark, "katz")
         require_unused(spark, path)
         with configured(spark, _RELEASE_SHUFFLES):
-            n_texts = docs.count()
-            vocabulary = write_table(count_words(docs), f"{path}/vocabulary", {"n_words": F.sum("count")})
-            n_tokens = (vocabulary.figures["n_words"] or 0) + n_texts
+            vocabulary = write_table(count_words(docs), f"{path}/vocabulary", {"n_tokens": F.sum("count")})
+            n_tokens = vocabulary.figures["n_tokens"] or 0
             constants = Constants(
                 n_tokens=n_tokens,
-                n_types=vocabulary.n_rows + bool(n_texts),
+                n_types=vocabulary.n_rows,
                 short_code_count=short_code_threshold(vocabulary.rows),
                 **asdict(Routing.covering(math.ceil(n_tokens / TOKENS_PER_SHARD))),
             )
@@ -202,7 +203,7 @@ class KatzModel:
 
     @classmethod
     def _opened(cls, spark: SparkSession, path: str, constants: Constants) -> KatzModel:
-        code_book = CodeBook.of(spark.read.parquet(f"{path}/vocabulary"), constants.short_code_count)
+        code_book = CodeBook.of(_vocabulary(spark, path), constants.short_code_count)
         return cls(spark, path, constants, spark.sparkContext.broadcast(code_book))
 
     def _table(self, kind: str, order: int) -> NgramTable:
@@ -242,6 +243,13 @@ class KatzModel:
             tokens = code_book.value.tokens(batch["text"])
             yield parcels(ngrams(tokens, order), np.ones((1, len(tokens))), routing)
 
+        def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words in map(pa.Table.from_batches, batched(batches, _VOCABULARY_BATCHES)):
+                codes = code_book.value.codes(words["word"].to_numpy().view(np.uint64))
+                yield parcels(codes[None], words["count"].to_numpy()[None], routing)
+
+        if order == 1:
+            return sum_parcels(map_batches(_vocabulary(self.spark, self.path), recode, SHARDS_SCHEMA), routing)
         return sum_parcels(map_texts(docs.select("text"), count, SHARDS_SCHEMA, word_codes.BLOCK_BYTES), routing)
 
     def _weigh_histories(self, counts: NgramTable, higher: Constants) -> DataFrame:
@@ -266,6 +274,10 @@ class KatzModel:
         return sum_parcels(sent, routing, weigh)
 
 
+def _vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/vocabulary")
+
+
 def _with_reserve(seen: np.ndarray | float, freed: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
     """Where no count was discounted, one more is added for the unseen words, which would else be impossible."""
     reserve = np.equal(freed, 0)

@@ -20,7 +20,6 @@ from functools import reduce
 from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -37,6 +36,7 @@ MAX_FAN_OUT = 512
 Record = dict[str, Any]
 
 _WORD_BYTES = 8
+_SMALL_CODES = 2**22
 # A copy of a shard answers about as many keys as this many blocks hold.
 _BLOCKS_PER_SHARD = 2
 # Requests carry packed keys, and answers packed values under the same address.
@@ -117,11 +117,10 @@ def unpack_keys(packed: bytes) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys in sorted order, and for each key its position among them."""
-    positions, alphabet = pd.factorize(keys[0], sort=True)
-    n_found = len(alphabet)
+    positions, n_found = _word_ranks(keys[0])
     for words in keys[1:]:
-        digits, alphabet = pd.factorize(words, sort=True)
-        positions, n_found = _dense_ranks(positions * len(alphabet) + digits, n_found * len(alphabet))
+        digits, n_digits = _word_ranks(words)
+        positions, n_found = _dense_ranks(positions * n_digits + digits, n_found * n_digits)
     examples = np.empty(n_found, np.intp)
     examples[positions] = np.arange(len(positions))
     return keys.take(examples, axis=1), positions
@@ -206,6 +205,19 @@ def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             yield batch.slice(row, 1).to_pylist()[0]
 
 
+def _word_ranks(words: np.ndarray) -> tuple[np.ndarray, int]:
+    """The position of each code among the different ones, and how many those are. Only large codes need a sort."""
+    is_large = words >= _SMALL_CODES
+    slots = np.where(is_large, 0, words).astype(np.intp)
+    slots[is_large] = slots.max() + 1 + np.unique(words[is_large], return_inverse=True)[1]
+    occurs = np.zeros(slots.max() + 1, bool)
+    occurs[slots] = True
+    found = np.flatnonzero(occurs)
+    rank_of = np.empty(len(occurs), np.intp)
+    rank_of[found] = np.arange(len(found))
+    return rank_of.take(slots), len(found)
+
+
 def _dense_ranks(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, int]:
     """The position of each number, all below `bound`, among the different ones; and how many those are."""
     index_bits = len(numbers).bit_length()

@@ -44,25 +44,31 @@ class CodeBook:
         codes[np.argsort(-counts[by_hash], kind="stable")] = np.arange(len(hashes)) + _FIRST_SHORT_CODE
         return cls(hashes[by_hash], codes)
 
-    def tokens(self, texts: pa.Array) -> np.ndarray:
-        """The codes of the texts' words, with `END` after each text."""
-        words = Words.of(texts)
-        hashes, positions = words.distinct_hashes()
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The codes of words that are given by their hashes; `END` stands for itself."""
         codes = hashes | _HASHED
         if len(self.sorted_hashes):
-            ascending = np.argsort(hashes)
+            # Roughly sorted hashes walk through the book in order, which the processor's cache rewards.
+            ascending = np.argsort((hashes >> 48).astype(np.uint16), kind="stable")
             nearest = np.searchsorted(self.sorted_hashes, hashes[ascending]).clip(max=len(self.sorted_hashes) - 1)
             listed = self.sorted_hashes[nearest] == hashes[ascending]
             codes[ascending[listed]] = self.short_codes[nearest[listed]]
-        return np.insert(codes[positions], np.cumsum(words.counts), END)
+        return np.where(hashes == END, END, codes)
+
+    def tokens(self, texts: pa.Array) -> np.ndarray:
+        """The codes of the texts' words, with `END` after each text."""
+        words = Words.of(texts)
+        hashes, positions = words.distinct_hashes()
+        return np.insert(self.codes(hashes).take(positions), np.cumsum(words.counts), END)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Rows (word, count) over every `text`, where a word is its 64-bit hash."""
+    """Rows (word, count) over every `text`, where a word is its 64-bit hash, and `END` counts the texts."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         hashes, positions = Words.of(batch["text"]).distinct_hashes()
-        yield pa.record_batch({"word": hashes.view(np.int64), "count": np.bincount(positions)})
+        counts = np.append(np.bincount(positions), batch.num_rows)
+        yield pa.record_batch({"word": np.append(hashes, END).view(np.int64), "count": counts})
 
     counted = map_texts(docs.select("text"), count, "word bigint, count bigint", BLOCK_BYTES)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
