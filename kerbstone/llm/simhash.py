@@ -120,7 +120,8 @@ def _near_values(values: Snapshot) -> DataFrame:
     )
     has_bit = F.col("value") == F.col("variant")
     with_bit = variants.where(has_bit).selectExpr("wildcard", "variant", "crowded AS other_crowded")
-    pairs = variants.where(~has_bit).join(with_bit, ["wildcard", "variant"])
+    # Spark takes the variants to be no larger than the values they come from, and might broadcast them.
+    pairs = variants.where(~has_bit).join(with_bit.hint("merge"), ["wildcard", "variant"])
     both_ways = pairs.selectExpr(
         "mask", "stack(2, value, variant, crowded, variant, value, other_crowded) AS (value, near, crowded)"
     )
