@@ -25,13 +25,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by its likeness to those labelled as good."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = stages.read_documents(spark, data_dir)
     return quality_rules.judge(docs, stages.fit_likelihood_ratio(spark, docs, data_dir))
 
 
 def score_by_language_model(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
     """Score every document under a backoff model of four fifths of them; the rest are `held_out`."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = stages.read_documents(spark, data_dir)
     held_out = fold_of(F.col("doc_id")) == LANGUAGE_MODEL_TEST_FOLD
     model = KatzModel.train(docs.where(~held_out), order)
     train_tokens = F.lit(model.constants.n_tokens).cast("long").alias("train_tokens")
@@ -55,7 +55,7 @@ def archive_pages(spark: SparkSession, data_dir: str, archive: str = "") -> Data
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Encode and decode every document, and return digests by which two tokenizers can be compared."""
     tokenizer = BpeTokenizer.load(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    coded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("both"))
+    coded = stages.read_documents(spark, data_dir).select("doc_id", tokenizer.round_trip(F.col("text")).alias("both"))
     return coded.select(
         "doc_id",
         (F.length("both.ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
@@ -66,7 +66,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str = "
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality; the labels of the `held_out` fifth are not learnt from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = stages.read_documents(spark, data_dir)
     scores = stages.fit_classifier(spark, docs, data_dir).score(docs)
     held_out = fold_of(F.col("doc_id")) == stages.CLASSIFIER_TEST_FOLD
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_passages", "top_passage")
@@ -74,12 +74,12 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list each piece with a checksum of its ids."""
-    return stages.pack(spark, read_table(spark, data_dir, "documents"), data_dir, tokenizer_dir).drop("ids")
+    return stages.pack(spark, stages.read_documents(spark, data_dir), data_dir, tokenizer_dir).drop("ids")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(stages.read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 

@@ -20,28 +20,41 @@ from kerbstone.llm.quality_classifier import QualityClassifier
 from kerbstone.llm.quality_rules import LikelihoodRatio, keep_passing
 from kerbstone.llm.simhash import drop_near_duplicates
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime.files import require_unused
+from kerbstone.runtime.files import require_unused, stored_bytes
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.snapshots import snapshot
 from kerbstone.runtime.writing import write_table
-from kerbstone.sources.tables import read_table
+from kerbstone.sources.tables import read_table, table_path
 
 CLASSIFIER_TEST_FOLD = 0
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
+_LEAST_TASK_BYTES = 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 log = logging.getLogger(__name__)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`. Text is costly per byte, so a small table of few files is first dealt out to all cores."""
+    docs, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    n_bytes = stored_bytes(spark, table_path(data_dir, "documents"))
+    n_tasks = min(n_cores, n_bytes // _LEAST_TASK_BYTES)
+    if n_bytes > _ROW_GROUP_BYTES or len(docs.inputFiles()) >= n_tasks:
+        return docs
+    return snapshot(docs.repartition(n_tasks)).rows
+
+
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Apply named stages to `documents`. Each result is stored, in the new folder `output` if given, and reread."""
     folder = output or scratch_path(spark, "corpus")
     require_unused(spark, folder)
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     for name, stage in stages:
         docs, n_rows, _ = write_table(stage(spark, docs, data_dir), f"{folder}/{name}")
         log.info("%s gave %d rows", name, n_rows)

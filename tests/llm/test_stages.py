@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kerbstone.llm import stages
-from tests.comparing import values
+from tests.comparing import tuples, values
 from tests.llm.texts import prose, spoilt
 
 STAGES = [
@@ -51,3 +51,11 @@ def test_odd_rows_without_labels(run, odd_records):
 
 def test_no_documents(run):
     assert all(result.isEmpty() for result in run([], [(1, 1)]))
+
+
+def test_a_small_table_in_one_file_is_dealt_out_whole(spark, small_dir, monkeypatch):
+    as_stored = stages.read_documents(spark, small_dir)
+    monkeypatch.setattr(stages, "_LEAST_TASK_BYTES", 1)
+    dealt = stages.read_documents(spark, small_dir)
+    assert len(dealt.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert tuples(dealt) == tuples(as_stored)
