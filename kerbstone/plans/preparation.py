@@ -18,7 +18,7 @@ from kerbstone.plans.reduction import ReductionRules, deliver_summary, reduce_co
 from kerbstone.plans.transformation import TransformationRules, run_transformation, transform
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.session import concurrently
-from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
+from kerbstone.runtime.snapshots import Snapshot, snapshot
 from kerbstone.sources import csv_exports
 from kerbstone.sources.csv_exports import ExportField
 from kerbstone.sources.delimited import read_plain_text, write_plain_text
@@ -53,11 +53,15 @@ def prepare_lines(
     A line's id serves as its record's load order, and `extras` keeps the columns that the layout lacks.
     The returned rows are read back from the text.
     """
-    headers = snapshot(csv_exports.headers_of(lines)).rows
-    fields = [*layout, *csv_exports.extra_fields(lines, headers, layout)] if extras else layout
+    headers = snapshot(csv_exports.headers_of(lines))
+    fields = [*layout, *csv_exports.extra_fields(lines, headers.rows, layout)] if extras else layout
     records = csv_exports.parse_records(lines.select("line_id", "file_id", "raw_line"), headers, fields)
-    raw = snapshot(records.drop("file_id")).rows
-    return _prepare_as_text(raw, recipe, output, csv_exports.headerless_files(headers, layout))
+    raw, headerless = concurrently(
+        lines.sparkSession,
+        lambda: snapshot(records.drop("file_id")).rows,
+        lambda: csv_exports.headerless_files(headers.rows, layout),
+    )
+    return _prepare_as_text(raw, recipe, output, headerless)
 
 
 def prepare_folder(
@@ -69,12 +73,12 @@ def prepare_folder(
         MissingColumnsError: Before anything is written to `output`, if no header has a needed column.
     """
     lines = scan_lines(spark.read, folder)
-    headers = pin(first_lines(lines)).rows
-    csv_exports.require_headers(headers, [field.header for field in layout if field.name in recipe.needed])
-    fields = [*layout, *csv_exports.extra_fields(lines, headers, layout, "file_path")] if extras else layout
+    headers = snapshot(first_lines(lines))
+    csv_exports.require_headers(headers.rows, [field.header for field in layout if field.name in recipe.needed])
+    fields = [*layout, *csv_exports.extra_fields(lines, headers.rows, layout, "file_path")] if extras else layout
     parsed = number_lines(lines, lambda placed: csv_exports.parse_lines(placed, headers, fields, "file_path"))
     raw = parsed.where("is_record").drop("is_record", "file_id", "line_no", "file_path")
-    return _prepare_as_text(raw, recipe, output, csv_exports.headerless_files(headers, layout, "file_path"))
+    return _prepare_as_text(raw, recipe, output, csv_exports.headerless_files(headers.rows, layout, "file_path"))
 
 
 def prepared_shape(raw: DataFrame, recipe: Recipe) -> DataFrame:

@@ -27,6 +27,7 @@ from kerbstone.runtime.snapshots import Snapshot, pin, snapshot
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
 _INT_LIMIT = 2**31
 _HEADERLESS_EXAMPLES = 20
+_POSITION_BYTES = 5
 
 
 class ExportField(NamedTuple):
@@ -45,11 +46,11 @@ def headers_of(lines: DataFrame) -> DataFrame:
 
 def read_records(lines: DataFrame, layout: Sequence[ExportField]) -> DataFrame:
     """One typed row per data line, led by its line_id and file_id."""
-    return parse_records(lines.select("line_id", "file_id", "raw_line"), headers_of(lines), layout)
+    return parse_records(lines.select("line_id", "file_id", "raw_line"), pin(headers_of(lines)), layout)
 
 
 def parse_records(
-    lines: DataFrame, headers: DataFrame, layout: Sequence[ExportField], file_key: str = "file_id"
+    lines: DataFrame, headers: Snapshot, layout: Sequence[ExportField], file_key: str = "file_id"
 ) -> DataFrame:
     """Replace `raw_line` by the typed columns of `layout`, reading each line by its file's `header`.
 
@@ -60,7 +61,7 @@ def parse_records(
     return _parsed(data, layout, [name for name in lines.columns if name != "raw_line"])
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, layout: Sequence[ExportField], file_key: str) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: Snapshot, layout: Sequence[ExportField], file_key: str) -> DataFrame:
     """Like `parse_records`, but every line of a file with a header stays, and `is_record` says which hold data."""
     joined = _with_headers(lines, _field_positions(headers, layout), file_key, "inner")
     carried = [name for name in lines.columns if name != "raw_line"]
@@ -188,16 +189,19 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_positions(headers: DataFrame, layout: Sequence[ExportField]) -> Snapshot:
+def _field_positions(headers: Snapshot, layout: Sequence[ExportField]) -> Snapshot:
     """The headers with `positions`: where each field of the layout first occurs, or null."""
 
-    def position(spellings: Column) -> Column:
-        found = F.transform(spellings, lambda spelling: F.array_position("names", spelling))
+    def position(names: Column, spellings: Column) -> Column:
+        found = F.transform(spellings, lambda spelling: F.array_position(names, spelling))
         return (F.array_min(F.array_remove(found, F.lit(0).cast("bigint"))) - 1).cast("int")
 
     wanted = F.lit([[field.header, *field.spellings] for field in layout])
-    named = headers.withColumn("names", split_fields(F.col("header")))
-    return pin(named.withColumn("positions", F.transform(wanted, position)).drop("names"))
+    # Inside a lambda, the header is split once rather than once per field.
+    names = F.array(split_fields(F.col("header")))
+    positions = F.transform(names, lambda own: F.transform(wanted, lambda spellings: position(own, spellings)))[0]
+    n_bytes = headers.n_bytes + headers.n_rows * len(layout) * _POSITION_BYTES
+    return Snapshot(headers.rows.withColumn("positions", positions), headers.n_rows, n_bytes)
 
 
 def _parsed(lines: DataFrame, layout: Sequence[ExportField], carried: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.accidents import LAYOUT, SEVERITY
 from kerbstone.runtime.files import list_names
+from kerbstone.runtime.snapshots import pin
 from kerbstone.runtime.writing import replacing_writer
 from kerbstone.sources.csv_exports import parse_records
 from kerbstone.sources.text_lines import first_lines, scan_lines
@@ -25,7 +26,7 @@ def load_arriving_files(
     table = f"{output}/table"
 
     def load(scanned: DataFrame, batch_no: int) -> None:
-        records = parse_records(scanned.drop("split_start"), first_lines(scanned), LAYOUT, "file_path")
+        records = parse_records(scanned.drop("split_start"), pin(first_lines(scanned)), LAYOUT, "file_path")
         # A batch that is replayed after a stop has the same files and replaces its own folder.
         own_folder = f"{table}/batch={batch_no}"
         replacing_writer(records, own_folder).parquet(own_folder)
