@@ -23,6 +23,7 @@ from kerbstone.runtime.scratch import scratch_path
 # Working arrays take some tens of times the memory of the text they describe.
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "kerbstone"
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -77,16 +78,23 @@ def map_texts(
 
 
 def column_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
-    """A function of a text or binary column; `compute` gets a slice of values and returns one result for each."""
+    """A function of a text or binary column; `compute` gets a slice of values and returns one result for each.
+
+    Spark's own batches of long texts take hundreds of megabytes outside the heap, so unless the session names
+    a batch size, a smaller one is set for it. No result depends on that.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in slices(values, slice_bytes):
+            for part in slices(values, SLICE_BYTES):
                 yield compute(values[part])
+            pa.default_memory_pool().release_unused()
 
     ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
     return F.arrow_udf(apply, result_type)
 
 

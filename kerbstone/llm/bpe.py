@@ -35,10 +35,9 @@ from kerbstone.runtime.files import read_bytes
 
 ID_TYPE = np.dtype("<u4")
 # Each worker remembers the ids of this many segments, if they are no longer than this.
-CACHED_SEGMENTS = 2**19
+CACHED_SEGMENTS = 2**18
 CACHED_SEGMENT_BYTES = 48
 
-_SLICE_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 200
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The steps before merging under which the cuts of `kerbstone.llm.segments` are safe.
@@ -100,9 +99,7 @@ class BpeTokenizer:
     def function(self, compute: Callable[[Codec, pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
         """A column function whose code is handed the worker's codec with each slice of values."""
         definition = self.definition
-        return column_function(
-            self.spark, lambda values: compute(_shared_codec(definition.value), values), result_type, _SLICE_BYTES
-        )
+        return column_function(self.spark, lambda values: compute(_shared_codec(definition.value), values), result_type)
 
 
 class Codec:
