@@ -2,8 +2,9 @@
 
 Services often log the whole conversation again after every turn, so that early turns would be trained on
 many times. Each turn gets a rolling hash of everything up to it. A conversation whose last hash occurs in
-the middle of another is such a snapshot, and an anti-join removes it. Only hashes take part in that, and
-the texts are shuffled once, for rendering. Everything here is built-in Spark functions.
+the middle of another is such a snapshot, and an anti-join removes it. Only hashes take part in that. The
+texts are shuffled once, for rendering, and those of snapshots not at all if the list of conversations to
+keep is small enough to broadcast. Everything here is built-in Spark functions.
 
 Input rows are (conv_id, turn, role, text). Turns go in the order of `turn`, whose gaps mean nothing. Null
 numbers come first, and different turns with one number go by role and then by a hash of the text. A
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.expressions import or_empty
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import can_broadcast, lookup
 from kerbstone.operators.running_totals import with_total_before
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
@@ -52,10 +53,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     Texts are never cut or escaped, and no rows give no rows.
     """
     parted, maximal = _collapsed(turns)
-    # The set drops repeated rows before the shuffle.
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text")))
-    parts = parted.groupBy(*_PART).agg(in_order.alias("turns"))
-    return parts.join(maximal.hint("shuffle_hash"), list(_PART)).select(
+    return _gathered(parted, maximal).select(
         "conversation.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
@@ -71,7 +69,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Of `n_copies` equal conversations the smallest id stays, and a null id only if it is alone.
     """
     _, maximal = _collapsed(turns)
-    return maximal.select("conversation.conv_id", "n_copies").distinct()
+    return maximal.rows.select("conversation.conv_id", "n_copies").distinct()
 
 
 def _tidied(turns: DataFrame) -> DataFrame:
@@ -81,15 +79,19 @@ def _tidied(turns: DataFrame) -> DataFrame:
         F.struct(F.col("conv_id").isNull().alias("lacks_id"), "conv_id").alias("conversation"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.struct(*[F.xxhash64(F.lit(name), text).alias(name) for name in _HASHES]).alias("digest"),
+        _digest(text).alias("digest"),
         text.alias("text"),
     )
 
 
-def _collapsed(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _digest(text: Column) -> Column:
+    return F.struct(*[F.xxhash64(F.lit(name), text).alias(name) for name in _HASHES])
+
+
+def _collapsed(turns: DataFrame) -> tuple[DataFrame, Snapshot]:
     """All turns with their `part`, and the parts of the maximal conversations with `n_copies`."""
     tidied = _tidied(turns)
-    digests = snapshot(tidied.select(*_TURN).distinct()).rows
+    digests = snapshot(tidied.select(*_TURN)).rows
     division = _divide_long_conversations(digests)
     prefixes = snapshot(_prefix_hashes(_with_parts(digests, division))).rows
 
@@ -97,18 +99,40 @@ def _collapsed(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = wholes.agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_last").select(*_HASHES).distinct()
     maximal = distinct.join(continued, list(_HASHES), "left_anti").select("conversation", "n_copies")
-    return _with_parts(tidied, division), prefixes.where("opens_part").select(*_PART).join(maximal, "conversation")
+    parts = prefixes.where("opens_part").select(*_PART).join(maximal, "conversation")
+    return _with_parts(tidied, division), snapshot(parts)
+
+
+def _gathered(turns: DataFrame, wanted: Snapshot) -> DataFrame:
+    """The `wanted` parts with their `n_copies` and their different `turns` in order."""
+    if can_broadcast(wanted):
+        turns = turns.join(F.broadcast(wanted.rows), list(_PART), "left_semi")
+
+    def sortable(said: Column) -> Column:
+        fields = {"turn": said["turn"], "role": said["role"], "digest": _digest(said["text"]), "text": said["text"]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    # Both sides meet in the aggregation, because a join after it would shuffle the texts a second time.
+    return (
+        turns.select(*_PART, F.struct("turn", "role", "text").alias("said"))
+        .unionByName(wanted.rows, allowMissingColumns=True)
+        .groupBy(*_PART)
+        .agg(F.max("n_copies").alias("n_copies"), F.collect_set("said").alias("turns"))
+        .where("n_copies IS NOT NULL")
+        .withColumn("turns", F.sort_array(F.transform("turns", sortable)))
+    )
 
 
 def _divide_long_conversations(turns: DataFrame) -> Snapshot | None:
-    """The `part` and `last_part` for each turn of the conversations that need several; None if none does."""
-    sizes = turns.groupBy("conversation").agg(F.count("*").alias("size"))
-    long = snapshot(sizes.where(F.col("size") > TURNS_PER_PART), {"n_turns": F.sum("size")})
+    """The `part` and `last_part` for each turn of the conversations with more rows than a part holds, if any."""
+    long = snapshot(turns.groupBy("conversation").count().where(F.col("count") > TURNS_PER_PART).drop("count"))
     if not long.n_rows:
         return None
-    starts = snapshot(with_total_before(long.rows, long.n_rows, ["conversation"], "size", "start"))
-    members = lookup(turns, starts, ["conversation"], "inner").withColumn("one", F.lit(1))
-    ranked = with_total_before(members, long.figures["n_turns"], _TURN, "one", "rank")
+    members = snapshot(lookup(turns, long, ["conversation"], "inner").distinct())
+    sizes = members.rows.groupBy("conversation").agg(F.count("*").alias("size"))
+    starts = snapshot(with_total_before(sizes, long.n_rows, ["conversation"], "size", "start"))
+    counted = lookup(members.rows, starts, ["conversation"], "inner").withColumn("one", F.lit(1))
+    ranked = with_total_before(counted, members.n_rows, _TURN, "one", "rank")
     parts = [f"(rank - start) DIV {TURNS_PER_PART} AS part", f"(size - 1) DIV {TURNS_PER_PART} AS last_part"]
     return snapshot(ranked.selectExpr(*_TURN, *parts))
 
@@ -125,19 +149,24 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
     That sum rolls within each part, and the totals of the earlier parts are then folded in.
     """
-    by_turn = Window.partitionBy(*_PART).orderBy("turn", "role", "digest")
-    so_far = by_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = (*_PART, "last_part")
+    so_far = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier_parts = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    terms = turns.withColumn("place", F.row_number().over(by_turn)).withColumns(
-        {name: F.xxhash64("part", "place", "role", F.col("digest")[name]) for name in _HASHES}
+    terms = (
+        turns.groupBy(*keys)
+        # The set drops repeated rows before the shuffle.
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "digest"))).alias("turns"))
+        .select(*keys, F.size("turns").alias("size"), F.posexplode("turns").alias("place", "said"))
+        .withColumns({name: F.xxhash64("part", "place", "said.role", f"said.digest.{name}") for name in _HASHES})
     )
     totals = terms.where("last_part > 0").groupBy(*_PART).agg(*[F.bit_xor(name).alias(name) for name in _HASHES])
     carried = totals.select(*_PART, *[F.bit_xor(name).over(earlier_parts).alias(f"carried_{name}") for name in _HASHES])
-    return terms.join(carried, list(_PART), "left").select(
+    rolled = terms.withColumns({name: F.bit_xor(name).over(so_far) for name in _HASHES})
+    return rolled.join(carried, list(_PART), "left").select(
         *_PART,
-        (F.col("place") == 1).alias("opens_part"),
-        ((F.col("part") == F.col("last_part")) & F.lead("place").over(by_turn).isNull()).alias("is_last"),
-        *[F.bit_xor(name).over(so_far).bitwiseXOR(F.zeroifnull(f"carried_{name}")).alias(name) for name in _HASHES],
+        (F.col("place") == 0).alias("opens_part"),
+        F.expr("part = last_part AND place = size - 1").alias("is_last"),
+        *[F.col(name).bitwiseXOR(F.zeroifnull(f"carried_{name}")).alias(name) for name in _HASHES],
     )
 
 

@@ -12,6 +12,7 @@ from kerbstone.llm import chat
 from kerbstone.llm.chat import ChatTemplate, format_conversations, maximal_conversations
 from kerbstone.llm.queries import format_chats
 from tests.comparing import sql_rows, tuples
+from tests.llm.plans import shuffled_columns
 
 
 @pytest.fixture
@@ -38,8 +39,10 @@ def joined_parts(formatted):
     return joined
 
 
-@pytest.mark.parametrize("turns_per_part", [3, 1024])
-def test_a_tree_of_snapshots_leaves_its_tips(turns, monkeypatch, turns_per_part):
+@pytest.mark.parametrize(("turns_per_part", "limits"), [(3, None), (1024, None), (3, "nothing_is_small")])
+def test_a_tree_of_snapshots_leaves_its_tips(turns, request, monkeypatch, turns_per_part, limits):
+    if limits:
+        request.getfixturevalue(limits)
     monkeypatch.setattr(chat, "TURNS_PER_PART", turns_per_part)
     chance = random.Random(0)
     said = [("user", "a"), ("assistant", "a"), ("user", "b")]
@@ -79,6 +82,16 @@ def test_a_huge_conversation_is_cut_into_even_parts_whatever_its_turn_numbers(sp
     assert tuples(format_conversations(logged).select("part", "n_turns")) == [(0, 1024), (1, 1024), (2, 452)]
 
 
+def test_a_turn_that_is_logged_thousands_of_times_counts_once(turns):
+    logged = turns([(1, 0, "user", "x")] * 3000 + [(2, 0, "user", "x")])
+    assert tuples(format_conversations(logged).drop("text", "trained_spans")) == [(1, 0, 1, 2)]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_rendering_takes_one_shuffle(spark, small_dir):
+    assert len(shuffled_columns(format_chats(spark, small_dir))) == 1
+
+
 def test_no_turns_give_no_conversations(turns):
     assert format_conversations(turns([])).isEmpty()
 
