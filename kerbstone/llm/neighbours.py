@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.batches import map_batches, positions_in
 from kerbstone.llm.cross_polytope import CrossPolytopeHash
-from kerbstone.operators.dedup import first_per_key
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import can_broadcast, lookup
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
 # A bucket with more vectors or more queries than this is cut into tiles.
@@ -66,15 +65,13 @@ class NeighbourIndex:
     @classmethod
     def build(cls, embeddings: DataFrame, k: int, n_tables: int = 8, seed: int = 0) -> NeighbourIndex:
         """Prepare a search over every usable row."""
-        # Ties go to smaller ids, so of equal vectors only the first k and a stand-in for the query can be found.
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
-        findable = _usable(embeddings).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
         squares = F.aggregate("embedding", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
-        figures = {"dimensions": F.max(F.size("embedding")), "max_norm": F.sqrt(F.max("squares"))}
-        vectors = snapshot(findable.select("vec_id", "embedding", squares.alias("squares")), figures)
-        dimensions, max_norm = vectors.figures["dimensions"] or 1, vectors.figures["max_norm"] or 1.0
-        hashing = CrossPolytopeHash(dimensions, max_norm, n_tables, seed=seed)
-        n_polytopes = max(1, int(math.log(max(1, vectors.n_rows / MIN_BUCKET_ROWS), hashing.n_axes)))
+        usable = _usable(embeddings, squares.alias("squares"))
+        # Ties go to smaller ids, so of equal vectors only the first k and a stand-in for the query can be found.
+        vectors = _first_of_each(usable, "embedding", "vec_id", k + 1)
+        n_rows, max_norm = vectors.rows.agg(F.count("*"), F.sqrt(F.max("squares"))).first()
+        hashing = CrossPolytopeHash(vectors.figures["dimensions"] or 1, max_norm or 1.0, n_tables, seed=seed)
+        n_polytopes = max(1, int(math.log(max(1, n_rows / MIN_BUCKET_ROWS), hashing.n_axes)))
         return cls(vectors.narrowed(vectors.rows.drop("squares")), replace(hashing, n_polytopes=n_polytopes), k)
 
     def search(self, queries: DataFrame, min_recall: float = 0.96, n_sampled: int = 200) -> DataFrame:
@@ -83,7 +80,7 @@ class NeighbourIndex:
         Scores are exact inner products in double precision, and ties go to the smaller id. A query
         whose buckets hold too few candidates is compared with every row.
         """
-        asked = snapshot(_usable(queries), {"dimensions": F.max(F.size("embedding"))})
+        asked = _usable(queries)
         if (asked.figures["dimensions"] or 0) > self.hashing.dimensions:
             wider = replace(self, hashing=replace(self.hashing, dimensions=asked.figures["dimensions"]))
             return wider.search(asked.rows, min_recall, n_sampled)
@@ -106,7 +103,7 @@ class NeighbourIndex:
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         """Like `search`, but comparing every query with every row, tile by tile."""
-        return self._exact(snapshot(_usable(queries)))
+        return self._exact(_usable(queries))
 
     def calibrate(self, queries: DataFrame, min_recall: float, n_sampled: int) -> Calibration:
         """The fewest probes with which `n_sampled` usable queries find that share of their true neighbours.
@@ -159,11 +156,36 @@ class NeighbourIndex:
         return _ranked(hits, k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _usable(embeddings: DataFrame, *further: Column) -> Snapshot:
+    """One stored row per id that has a usable vector, and the most `dimensions` of any as a figure."""
     finite = F.forall("embedding", lambda part: part.isNotNull() & (F.abs(part) < math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(usable)
-    return first_per_key(rows, [F.col("vec_id")], [F.col("embedding")])
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(usable).select("*", *further)
+    return _first_of_each(snapshot(rows, {"dimensions": F.max(F.size("embedding"))}), "vec_id", "embedding", 1)
+
+
+def _first_of_each(table: Snapshot, key: str, order: str, n_kept: int) -> Snapshot:
+    """The first `n_kept` rows in `order` of each value of `key`.
+
+    Counting hashes tells which values may have more rows than that. If the list of those can be broadcast,
+    only their rows are shuffled. Spark applies the limit before the shuffle too, which thins out a hot value.
+    """
+    hashed = F.xxhash64(key)
+    counts = table.rows.groupBy(hashed.alias("key_hash")).count()
+    crowded = snapshot(counts.where(F.col("count") > n_kept).drop("count"))
+    if not crowded.n_rows:
+        return table
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(hashed, key).orderBy(order))
+        return snapshot(rows.withColumn("position", position).where(F.col("position") <= n_kept).drop("position")).rows
+
+    if not can_broadcast(crowded):
+        return table.narrowed(thinned(table.rows))
+    listed, others = (
+        table.rows.join(F.broadcast(crowded.rows), hashed == F.col("key_hash"), how) for how in ("semi", "anti")
+    )
+    return table.narrowed(others.unionByName(thinned(listed)))
 
 
 def _with_buckets(

@@ -11,7 +11,7 @@ from kerbstone.llm import neighbours
 from kerbstone.llm.cross_polytope import CrossPolytopeHash, hadamard
 from kerbstone.llm.neighbours import NeighbourIndex
 from kerbstone.llm.queries import find_neighbours
-from tests.comparing import sql_rows, tuples
+from tests.comparing import sql_rows, tuples, values
 
 
 @pytest.fixture
@@ -72,6 +72,16 @@ def test_copies_and_crowded_buckets(embeddings, monkeypatch):
     assert_finds_most(found, vectors, range(0, 300, 2), k=4)
 
 
+@pytest.mark.parametrize("limits", [None, "nothing_is_small"])
+def test_only_copies_that_no_query_can_find_stay_out_of_the_index(embeddings, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    copies = [(vec_id, [1.0, -0.0 if vec_id % 2 else 0.0]) for vec_id in range(9, 0, -1)]
+    others = [(1, [0.5, 0.5]), (2, [1.0, 0.0]), (20, [2.0, 1.0]), (21, [2.0, 1.0])]
+    index = NeighbourIndex.build(embeddings(copies + others), k=2)
+    assert sorted(values(index.vectors.rows, "vec_id")) == [1, 2, 3, 4, 20, 21]
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(embeddings):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-3.0]), (2, [9.0, 9.0]), (3, [2.0, 5.0]), (4, [2.0, -1.0])]
