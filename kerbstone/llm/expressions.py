@@ -1,15 +1,12 @@
-"""Column expressions and joins that the corpus operators share. None of them leaves the JVM."""
+"""Column expressions that the corpus operators share. None of them leaves the JVM."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import lookup
-from kerbstone.runtime.snapshots import Snapshot
-
 # In Java, white space means exactly the space and the characters from tab to carriage return.
 WORD = r"\S+"
 
@@ -36,9 +33,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def fold_of(doc_id: Column, n_folds: int = 5) -> Column:
     """A stable fold number: the CRC-32 of the id as text, modulo the number of folds."""
     return F.crc32(or_empty(doc_id.cast("string")).cast("binary")) % n_folds
-
-
-def rows_listed(docs: DataFrame, listed: Snapshot) -> DataFrame:
-    """The rows whose `doc_id` is among the distinct ids of `listed`, whatever their other columns are called."""
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(wrapped, listed.narrowed(listed.rows.select("doc_id")), ["doc_id"], "inner").select("row.*")

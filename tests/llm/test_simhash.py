@@ -12,8 +12,10 @@ from xxhash import xxh64_intdigest
 from kerbstone.llm import simhash
 from kerbstone.llm.queries import group_near_duplicates
 from kerbstone.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from kerbstone.operators import joins
 from kerbstone.runtime.snapshots import snapshot
 from tests.comparing import assert_same_rows, sql_rows, tuples
+from tests.llm.plans import shuffled_columns
 from tests.llm.texts import lower_words, prose
 
 ALL_BITS = 2**64 - 1
@@ -92,7 +94,10 @@ def test_groups_of_odd_rows_and_of_a_chain(documents, odd_records, request, monk
     assert len({row.component_id for row in found}) < len({row.fingerprint for row in found})
 
 
-def test_exactly_one_row_of_each_group_stays(documents):
+@pytest.mark.parametrize("limits", [None, "nothing_is_small"])
+def test_exactly_one_row_of_each_group_stays(documents, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
     a, b, c, d = map(prose, range(4))
     records = [(1, a), (1, a), (2, a), (3, b), (3, c), (0, c), (None, d), (None, d), (None, a), (8, None), (9, " ")]
     docs = documents(records)
@@ -101,6 +106,13 @@ def test_exactly_one_row_of_each_group_stays(documents):
     assert tuples(kept.select("doc_id", "text")) == [(None, d), (0, c), (1, a), (3, b), (8, None)]
 
 
+def test_texts_stay_in_place_when_few_of_many_documents_go(documents, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    kept = drop_near_duplicates(documents([(at, prose(at % 97)) for at in range(100)]))
+    assert shuffled_columns(kept) == []
+    assert tuples(kept.select("doc_id")) == [(at,) for at in range(97)]
+
+
 def test_no_documents_give_no_groups(documents):
     assert drop_near_duplicates(documents([])).isEmpty()
 
