@@ -14,7 +14,6 @@ from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshaping import melt
 from kerbstone.runtime.files import read_json, write_json
 from kerbstone.runtime.snapshots import Snapshot, local_table, pin
-from kerbstone.runtime.writing import replacing_writer
 
 CODING_FOLD = "coding_fold"
 CODING_FOLDS = 5
@@ -63,9 +62,9 @@ class InputCoding:
         return cls(codes, about["texts"], about["neutral"])
 
     def save(self, path: str) -> None:
-        """Store the coding in a folder, replacing an earlier one."""
+        """Store the coding in a folder that holds none yet."""
         codes = self.codes
-        replacing_writer(codes.rows, f"{path}/dictionary").parquet(f"{path}/dictionary")
+        codes.rows.write.parquet(f"{path}/dictionary")
         about = {"texts": self.texts, "neutral": self.neutral, "n_codes": codes.n_rows, "n_bytes": codes.n_bytes}
         write_json(codes.rows.sparkSession, f"{path}/coding.json", about)
 

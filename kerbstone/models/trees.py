@@ -8,6 +8,7 @@ add up exactly, so the model does not depend on how the input was ordered or div
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -47,17 +48,20 @@ class TreeModel:
         about = read_json(spark, f"{path}/model.json")
         if about is None:
             raise FileNotFoundError(f"no complete model at {path}")
-        classifier = _KINDS[about["kind"]].load(f"{path}/classifier")
-        return cls(classifier, InputCoding.load(spark, path), about["class_rows"])
+        folder = f"{path}/{about['version']}"
+        classifier = _KINDS[about["kind"]].load(f"{folder}/classifier")
+        return cls(classifier, InputCoding.load(spark, folder), about["class_rows"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the classifier with its dictionaries, replacing an earlier model."""
-        concurrently(
-            spark,
-            lambda: self.classifier.write().overwrite().save(f"{path}/classifier"),
-            lambda: self.coding.save(path),
-        )
-        write_json(spark, f"{path}/model.json", {"kind": type(self.classifier).__name__, "class_rows": self.class_rows})
+        """Store the classifier with its dictionaries in a new subfolder, and then name that in `model.json`.
+
+        Nothing is removed, so an earlier model survives a save that fails, and stays whole for those who use it.
+        """
+        version = f"version-{uuid.uuid4().hex[:12]}"
+        folder = f"{path}/{version}"
+        concurrently(spark, lambda: self.classifier.save(f"{folder}/classifier"), lambda: self.coding.save(folder))
+        about = {"version": version, "kind": type(self.classifier).__name__, "class_rows": self.class_rows}
+        write_json(spark, f"{path}/model.json", about)
 
     @property
     def split_shares(self) -> dict[str, float]:

@@ -14,8 +14,15 @@ from kerbstone.functions.datetimes import parse_date
 from kerbstone.functions.text import fold
 from kerbstone.models.cross_validation import WAYS, compare_balancing
 from kerbstone.models.inputs import InputCoding
-from kerbstone.models.severity import TEST_FROM, rank_columns, score_reports, train_and_test_tree, train_risk_model
-from kerbstone.models.trees import TreeModel
+from kerbstone.models.severity import (
+    TEST_FROM,
+    rank_columns,
+    score_reports,
+    severity_learner,
+    train_and_test_tree,
+    train_risk_model,
+)
+from kerbstone.models.trees import TreeModel, train
 from kerbstone.queries.models import (
     balance_cross_validation,
     severity_feature_importance,
@@ -57,6 +64,26 @@ def test_the_tree_recalls_later_accidents_and_is_stored(spark, sample_dir, tmp_p
     assert stored.coding.codes.rows.where("column_name = 'road_type'").count() > 1
 
 
+def test_saving_a_model_removes_nothing_and_a_failed_save_leaves_the_earlier_one(spark, table, tmp_path, monkeypatch):
+    def model_of(n_rows):
+        records = [("wet", 0, 0, n_rows), ("dry", 1, 1, n_rows)]
+        return train(severity_learner(), table("road string, coding_fold int, target int, n_rows bigint", records), 2)
+
+    def fail(coding, path):
+        raise OSError("disk full")
+
+    first, second = model_of(10), model_of(20)
+    first.save(spark, str(tmp_path))
+    earlier = set(tmp_path.rglob("*"))
+    second.save(spark, str(tmp_path))
+    assert earlier < set(tmp_path.rglob("*"))
+
+    monkeypatch.setattr(InputCoding, "save", fail)
+    with pytest.raises(OSError, match="disk full"):
+        first.save(spark, str(tmp_path))
+    assert TreeModel.load(spark, str(tmp_path)).class_rows == [20, 20]
+
+
 def test_neither_tested_labels_nor_row_order_sway_the_tree(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "accidents")
     forged = F.when(is_tested() & fold(F.col(SEVERITY)).isin(*CLASSES), "Fatal").otherwise(F.col(SEVERITY))
