@@ -40,10 +40,15 @@ def score_by_language_model(spark: SparkSession, data_dir: str, order: int = 2)
     )
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The model learns from a sample of the URLs that the rules decide."""
+def filter_urls(spark: SparkSession, data_dir: str, labelled_urls: str = "") -> DataFrame:
+    """Allow or block every page's URL, by the rules and else by a model.
+
+    The model learns from the Parquet table (url, verdict) at `labelled_urls`, or without one from the
+    URLs that the rules decide.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, UrlModel.fit(URL_RULES.label(pages)))
+    labelled = spark.read.parquet(labelled_urls) if labelled_urls else URL_RULES.label(pages)
+    return judge_urls(pages, URL_RULES, UrlModel.fit(labelled))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, archive: str = "") -> DataFrame:

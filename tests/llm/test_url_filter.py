@@ -72,3 +72,13 @@ def test_the_job_learns_what_the_rules_say(spark, sample_dir):
     judged = filter_urls(spark, sample_dir).collect()
     assert all((row.block_probability > 0.5) == (row.verdict == "block") for row in judged)
     assert {row.verdict for row in judged if row.rule is None} == {"allow", "block"}
+
+
+def test_the_job_learns_from_a_labelled_table_but_rules_still_win(spark, table, tmp_path):
+    unseen = [*map(made_up_url, range(1000, 1030)), ("https://casino-x.org/fr/jackpot", "allow")]
+    pages = table("page_id bigint, url string", [(at, url) for at, (url, _) in enumerate(unseen)])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    table("url string, verdict string", map(made_up_url, range(150))).write.parquet(str(tmp_path / "labelled"))
+    judged = sorted(filter_urls(spark, str(tmp_path), str(tmp_path / "labelled")).collect())
+    assert sum(row.verdict == wanted for row, (_, wanted) in zip(judged, unseen)) >= 30
+    assert (judged[-1].rule, judged[-1].verdict, judged[-1].block_probability > 0.5) == ("org/fr/", "allow", True)
