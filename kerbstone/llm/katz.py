@@ -41,10 +41,10 @@ from kerbstone.llm.ngram_tables import (
     unpack,
     unpack_keys,
 )
+from kerbstone.llm.shuffles import releasing_shuffles
 from kerbstone.llm.word_codes import END, CodeBook, count_words, ngrams, short_code_threshold
 from kerbstone.runtime.files import read_json, require_unused, write_json
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.runtime.session import configured
 from kerbstone.runtime.writing import replacing_writer, write_table
 
 # Counts above this are taken as reliable and are not discounted.
@@ -55,8 +55,6 @@ TOKENS_PER_SHARD = 1_000_000
 _FALLBACK_DISCOUNT = 0.5
 # Added to each count in the unigram baseline.
 _BASELINE_PRIOR = 0.5
-# Each step of training ends in a stored table, after which its shuffle files only take up disk.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _VOCABULARY_BATCHES = 100
 _SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -139,7 +137,7 @@ class KatzModel:
         spark = docs.sparkSession
         path = path or scratch_path(spark, "katz")
         require_unused(spark, path)
-        with configured(spark, _RELEASE_SHUFFLES):
+        with releasing_shuffles(spark):
             vocabulary = write_table(count_words(docs), f"{path}/vocabulary", {"n_tokens": F.sum("count")})
             n_tokens = vocabulary.figures["n_tokens"] or 0
             constants = Constants(
