@@ -2,8 +2,9 @@
 
 Every vector is filed under one bucket per table, and a query visits the buckets nearest to it. Spark
 brings queries and vectors of a bucket together, cut into tiles of bounded size, and each tile scores
-its candidates exactly and passes on only the best. How many buckets to visit is found by measuring
-recall against brute force for a sample of the queries.
+its candidates exactly and passes on only the best. The tables are searched a few at a time, so only
+that many copies of the vectors are in a shuffle at once. How many buckets to visit is found by
+measuring recall against brute force for a sample of the queries.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.batches import map_batches, positions_in
 from kerbstone.llm.cross_polytope import CrossPolytopeHash
+from kerbstone.llm.shuffles import releasing_shuffles
 from kerbstone.operators.joins import can_broadcast, lookup
-from kerbstone.runtime.snapshots import Snapshot, snapshot
+from kerbstone.runtime.snapshots import Snapshot, local_table, snapshot
 
 # A bucket with more vectors or more queries than this is cut into tiles.
 TILE_ROWS = 4096
@@ -74,26 +76,27 @@ class NeighbourIndex:
         n_polytopes = max(1, int(math.log(max(1, n_rows / MIN_BUCKET_ROWS), hashing.n_axes)))
         return cls(vectors.narrowed(vectors.rows.drop("squares")), replace(hashing, n_polytopes=n_polytopes), k)
 
-    def search(self, queries: DataFrame, min_recall: float = 0.96, n_sampled: int = 200) -> DataFrame:
+    def search(
+        self, queries: DataFrame, min_recall: float = 0.96, n_sampled: int = 200, tables_per_pass: int = 2
+    ) -> DataFrame:
         """Rows (query_id, rank, vec_id, score): each query's `k` nearest found, or all other rows if fewer.
 
         Scores are exact inner products in double precision, and ties go to the smaller id. A query
-        whose buckets hold too few candidates is compared with every row.
+        whose buckets hold too few candidates is compared with every row. Fewer `tables_per_pass` need
+        less disk and more Spark jobs, and give the same rows.
         """
+        if tables_per_pass < 1:
+            raise ValueError("a pass must search at least one table")
         asked = _usable(queries)
         if (asked.figures["dimensions"] or 0) > self.hashing.dimensions:
             wider = replace(self, hashing=replace(self.hashing, dimensions=asked.figures["dimensions"]))
-            return wider.search(asked.rows, min_recall, n_sampled)
-        hashing, (n_probes, recall) = self.hashing, self.calibrate(asked.rows, min_recall, n_sampled)
-        log.info("%d probes in each of %d tables give a sampled recall of %.3f", n_probes, hashing.n_tables, recall)
+            return wider.search(asked.rows, min_recall, n_sampled, tables_per_pass)
+        n_probes, recall = self.calibrate(asked.rows, min_recall, n_sampled)
+        log.info("%d probes in each table give a sampled recall of %.3f", n_probes, recall)
         if recall < min_recall:
             return self._exact(asked)
 
-        filed = snapshot(_with_buckets(self.vectors.rows, hashing, hashing.buckets, hashing.n_tables))
-        probing = snapshot(
-            _with_buckets(asked.rows, hashing, lambda rows: hashing.probes(rows, n_probes), hashing.n_tables * n_probes)
-        )
-        found = snapshot(self._best_in_buckets(probing.rows, filed.rows)).rows
+        found = self._probed(asked.rows, n_probes, tables_per_pass)
         served = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
         short = snapshot(asked.rows.join(served, "vec_id", "left_anti"))
         if not short.n_rows:
@@ -113,11 +116,12 @@ class NeighbourIndex:
         hashing, k = self.hashing, self.k
         sample = queries.orderBy(F.xxhash64("vec_id")).limit(n_sampled).toArrow().sort_by("vec_id")
         query_ids, sampled = sample["vec_id"].to_numpy(), _matrix(sample, hashing.dimensions)
+        no_floors = np.full(len(query_ids), np.nan)
 
         def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch, hashing.dimensions)
-                for query, row, score in _best_pairs(query_ids, sampled, ids, vectors, k):
+                for query, row, score in _best_pairs(query_ids, sampled, ids, vectors, k, no_floors):
                     hits = {"query_id": query_ids[query], "vec_id": ids[row], "score": score}
                     yield pa.record_batch({**hits, "buckets": _lists(hashing.buckets(vectors[row]))})
 
@@ -134,26 +138,32 @@ class NeighbourIndex:
         n_probes = min(int(np.searchsorted(recalls, min_recall)) + 1, limit)
         return Calibration(n_probes, float(recalls[n_probes - 1]))
 
-    def _exact(self, queries: Snapshot) -> DataFrame:
-        one_bucket = F.array(F.lit(0).cast("long"))
-        return self._best_in_buckets(*[side.rows.withColumn("buckets", one_bucket) for side in (queries, self.vectors)])
-
-    def _best_in_buckets(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Each query's ranked best among the vectors that it shares one of its `buckets` with."""
-        k = self.k
+    def _probed(self, queries: DataFrame, n_probes: int, tables_per_pass: int) -> DataFrame:
+        """A stored table of each query's ranked best in the buckets that it visits.
 
-        def best_of_tile(asking: pa.Table, filed: pa.Table) -> pa.Table:
-            width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() or 0 for side in (asking, filed))
-            query_ids, ids = asking["vec_id"].to_numpy(), filed["vec_id"].to_numpy()
-            hits = [
-                pa.record_batch([query_ids[query], ids[row], score], _HITS)
-                for query, row, score in _best_pairs(query_ids, _matrix(asking, width), ids, _matrix(filed, width), k)
-            ]
-            return pa.Table.from_batches(hits, _HITS)
+        A query takes its k-th best score so far into the next pass as its `floor`, so that later tiles
+        pass on next to nothing.
+        """
+        spark, hashing, k = queries.sparkSession, self.hashing, self.k
+        filed = _entries(snapshot(_with_buckets(self.vectors.rows, hashing, hashing.buckets, hashing.n_tables)).rows)
+        probing = snapshot(
+            _with_buckets(queries, hashing, lambda rows: hashing.probes(rows, n_probes), hashing.n_tables * n_probes)
+        ).rows
+        parts = _parts_per_bucket(_entries(probing), filed)
+        found = local_table(spark, [], f"{_HITS_SCHEMA}, rank int")
+        with releasing_shuffles(spark):
+            for first in range(0, hashing.n_tables, tables_per_pass):
+                in_pass = F.expr(f"bucket DIV {hashing.n_buckets}").between(first, first + tables_per_pass - 1)
+                floors = found.rows.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+                asking = _entries(lookup(probing, found.narrowed(floors), ["vec_id"]))
+                hits = _hits(asking.where(in_pass), filed.where(in_pass), parts, k)
+                found = snapshot(_best(hits.unionByName(found.rows.drop("rank")), k))
+        return found.rows
 
-        asking, filed = _tiled(queries, vectors)
-        hits = asking.groupBy(*_TILE).cogroup(filed.groupBy(*_TILE)).applyInArrow(best_of_tile, _HITS_SCHEMA)
-        return _ranked(hits, k).select("query_id", "rank", "vec_id", "score").distinct()
+    def _exact(self, queries: Snapshot) -> DataFrame:
+        asking, filed = (side.rows.withColumn("bucket", F.lit(0).cast("long")) for side in (queries, self.vectors))
+        asking = asking.withColumn("floor", F.lit(None).cast("double"))
+        return _best(_hits(asking, filed, _parts_per_bucket(asking, filed), self.k), self.k)
 
 
 def _usable(embeddings: DataFrame, *further: Column) -> Snapshot:
@@ -200,23 +210,43 @@ def _with_buckets(
     return map_batches(rows, add_buckets, f"{rows.schema.toDDL()}, buckets array<bigint>")
 
 
-def _tiled(queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a row per tile, such that each query meets each vector of a bucket in exactly one."""
-    entries = [side.select("vec_id", "embedding", F.explode("buckets").alias("bucket")) for side in (queries, vectors)]
-    sides = [side.select("bucket", F.lit(name).alias("side")) for side, name in zip(entries, _TILE[1:])]
+def _entries(rows: DataFrame) -> DataFrame:
+    """A row for each `bucket` of each row's `buckets`."""
+    return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _parts_per_bucket(queries: DataFrame, vectors: DataFrame) -> Snapshot:
+    """For each bucket with entries on both sides, into how many parts each side is cut."""
+    sides = [side.select("bucket", F.lit(name).alias("side")) for side, name in zip((queries, vectors), _TILE[1:])]
     n_parts = [F.ceil(F.count_if(F.col("side") == name) / TILE_ROWS).alias(f"n_{name}s") for name in _TILE[1:]]
     sizes = sides[0].union(sides[1]).groupBy("bucket").agg(*n_parts)
-    shared = snapshot(sizes.where("n_query_parts > 0 AND n_vector_parts > 0"))
+    return snapshot(sizes.where("n_query_parts > 0 AND n_vector_parts > 0"))
+
+
+def _hits(queries: DataFrame, vectors: DataFrame, parts: Snapshot, k: int) -> DataFrame:
+    """Each query's best of every tile. A query meets each vector of a bucket in exactly one tile."""
 
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        parts: dict[str, Column] = {
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        numbers = {
             own: F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")),
             other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}s") - 1)),
         }
-        sized = lookup(side, shared, ["bucket"], "inner")
-        return sized.select("vec_id", "embedding", "bucket", *[parts[name].alias(name) for name in _TILE[1:]])
+        sized = lookup(side, parts, ["bucket"], "inner")
+        return sized.select(*side.columns, *[numbers[name].alias(name) for name in _TILE[1:]]).groupBy(*_TILE)
+
+    def best_of_tile(asking: pa.Table, filed: pa.Table) -> pa.Table:
+        width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() or 0 for side in (asking, filed))
+        query_ids, floors, ids = asking["vec_id"].to_numpy(), asking["floor"].to_numpy(), filed["vec_id"].to_numpy()
+        pairs = _best_pairs(query_ids, _matrix(asking, width), ids, _matrix(filed, width), k, floors)
+        hits = [pa.record_batch([query_ids[query], ids[row], score], _HITS) for query, row, score in pairs]
+        return pa.Table.from_batches(hits, _HITS)
+
+    met = tiles(queries, "query_part", "vector_part").cogroup(tiles(vectors, "vector_part", "query_part"))
+    return met.applyInArrow(best_of_tile, _HITS_SCHEMA)
+
 
-    return tiles(entries[0], "query_part", "vector_part"), tiles(entries[1], "vector_part", "query_part")
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    return _ranked(hits, k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -226,12 +256,13 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _best_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Positions of queries, positions of their `k` best vectors of another id, and the scores.
 
     A matrix product draws up the shortlist. Its rounding depends on a row's position, so the final
     scores are summed component by component, which gives a pair the same score wherever it meets.
+    Vectors that surely score below a query's floor are left out; NaN is no floor.
     """
     if not len(ids):
         return
@@ -242,7 +273,8 @@ def _best_pairs(
         rough = np.where(is_other, block @ components, -np.inf)
         rounding = 4 * len(components) * np.finfo(float).eps * (np.abs(block) @ largest)
         cut = max(len(ids) - k, 0)
-        query, row = np.nonzero(is_other & (rough >= (np.partition(rough, cut, axis=1)[:, cut] - rounding)[:, None]))
+        least = np.fmax(np.partition(rough, cut, axis=1)[:, cut], floors[first : first + len(block)])
+        query, row = np.nonzero(is_other & (rough >= (least - rounding)[:, None]))
         score = np.zeros(len(query))
         for of_queries, of_vectors in zip(np.ascontiguousarray(block.T), components):
             score += of_queries[query] * of_vectors[row]

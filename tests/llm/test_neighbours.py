@@ -72,6 +72,17 @@ def test_copies_and_crowded_buckets(embeddings, monkeypatch):
     assert_finds_most(found, vectors, range(0, 300, 2), k=4)
 
 
+def test_the_number_of_passes_changes_no_row_even_where_scores_tie(embeddings):
+    vectors = np.random.default_rng(3).choice([-1.0, 1.0], (400, 12))
+    rows = embeddings(list(enumerate(vectors.tolist())))
+    index, queries = NeighbourIndex.build(rows, k=5), rows.where("vec_id % 4 = 0")
+    at_once, in_passes = (tuples(index.search(queries, tables_per_pass=n_tables)) for n_tables in (8, 3))
+    assert in_passes == at_once
+    assert_finds_most(in_passes, vectors, range(0, 400, 4), k=5)
+    with pytest.raises(ValueError, match="at least one table"):
+        index.search(queries, tables_per_pass=0)
+
+
 @pytest.mark.parametrize("limits", [None, "nothing_is_small"])
 def test_only_copies_that_no_query_can_find_stay_out_of_the_index(embeddings, request, limits):
     if limits:
