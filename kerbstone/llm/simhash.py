@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kerbstone.llm.batches import Words, column_function, map_batches, offsets_of, owners_of, positions_in, raw_bytes
+from kerbstone.llm.id_flags import IdFlags
 from kerbstone.operators.components import COMPONENTS_SCHEMA, connected_components, union_find
 from kerbstone.operators.dedup import first_per_key
-from kerbstone.operators.joins import lookup, shuffled_lookup
+from kerbstone.operators.joins import shuffled_lookup
 from kerbstone.runtime.session import heavy_work_width
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
@@ -67,21 +68,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each group: that of the smallest id, ties going by a hash of the row.
 
-    The texts are joined only with the ids that go or are shared, so they cross no shuffle unless those
-    are too many to broadcast. Odd rows are grouped as in `near_duplicate_groups`.
+    The texts are joined only with flags for the ids that go or are shared, so they cross no shuffle unless
+    those are too many to broadcast. Odd rows are grouped as in `near_duplicate_groups`.
     """
     members = snapshot(_grouped(docs, shingle_words, max_distance))
     leading = F.col("doc_id").eqNullSafe(F.col("component_id"))
     ids = members.rows.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max(leading).alias("leads"))
-    affected = snapshot(ids.where("n_rows > 1 OR NOT leads").drop("n_rows"), {"n_shared": F.count_if("leads")})
-    marked = lookup(docs.select("doc_id", F.struct("*").alias("row")), affected, ["doc_id"])
-    kept = marked.where("leads IS NULL").select("row.*")
-    if not affected.figures["n_shared"]:
+    flags = IdFlags.of(ids.where("n_rows > 1 OR NOT leads"), affected=F.lit(True), shared=F.col("leads"))
+    marked = flags.added_to(docs.select("doc_id", F.struct("*").alias("row")))
+    kept = marked.where("NOT affected").select("row.*")
+    if not flags.count("shared"):
         return kept
 
     # An id that several rows have does not say which of them leads, so those rows are hashed again.
     hashed = fingerprint(docs.sparkSession, F.col("row.text"), shingle_words)
-    doubtful = marked.where("leads").select("doc_id", hashed.alias("fingerprint"), "row")
+    doubtful = marked.where("shared").select("doc_id", hashed.alias("fingerprint"), "row")
     leaders = shuffled_lookup(doubtful, members.rows.where(leading).distinct(), ["doc_id", "fingerprint"], "inner")
     return kept.union(first_per_key(leaders, [F.col("group")], [F.xxhash64(F.to_json("row"))]).select("row.*"))
 

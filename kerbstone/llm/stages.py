@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.bpe import BpeTokenizer, tokenizer_file
 from kerbstone.llm.expressions import fold_of
+from kerbstone.llm.id_flags import IdFlags
 from kerbstone.llm.packing import pack_documents
 from kerbstone.llm.quality_classifier import QualityClassifier
 from kerbstone.llm.quality_rules import LikelihoodRatio, keep_passing
 from kerbstone.llm.simhash import drop_near_duplicates
-from kerbstone.operators.joins import lookup
 from kerbstone.runtime.files import require_unused, stored_bytes
 from kerbstone.runtime.scratch import scratch_path
 from kerbstone.runtime.snapshots import snapshot
@@ -70,8 +70,8 @@ def fit_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> Quali
 def fit_likelihood_ratio(spark: SparkSession, docs: DataFrame, data_dir: str) -> LikelihoodRatio:
     """The ratio between the documents that are labelled as good and all of them."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL")
-    trusted = snapshot(good.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    return LikelihoodRatio.fit(lookup(docs.select("doc_id", "text"), trusted, ["doc_id"]), F.col("trusted"))
+    marked = IdFlags.of(good, trusted=F.lit(True)).added_to(docs.select("doc_id", "text"))
+    return LikelihoodRatio.fit(marked, F.col("trusted"))
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
