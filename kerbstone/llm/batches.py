@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "kerbstone"
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
+_resident: dict[bytes, Any] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -78,19 +80,22 @@ def map_texts(
 
 
 def column_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, *, uses_resident: bool = False
 ) -> Callable[[Column], Column]:
     """A function of a text or binary column; `compute` gets a slice of values and returns one result for each.
 
     Spark's own batches of long texts take hundreds of megabytes outside the heap, so unless the session names
-    a batch size, a smaller one is set for it. No result depends on that.
+    a batch size, a smaller one is set for it. No result depends on that. Workers outlive a job, so unless
+    `compute` uses `resident` objects, those that earlier work left behind are dropped first.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _free_memory(keep_resident=uses_resident)
         for values in batches:
             for part in slices(values, SLICE_BYTES):
                 yield compute(values[part])
             pa.default_memory_pool().release_unused()
+        _free_memory(keep_resident=True)
 
     ship_library(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
@@ -98,6 +103,20 @@ def column_function(
     return F.arrow_udf(apply, result_type)
 
 
+def resident[T](definition: bytes, build: Callable[[bytes], T]) -> T:
+    """`build(definition)`, kept in this worker process from task to task."""
+    if definition not in _resident:
+        _resident[definition] = build(definition)
+    return _resident[definition]
+
+
+def _free_memory(*, keep_resident: bool) -> None:
+    """Hand what this worker no longer needs back to the operating system."""
+    if not keep_resident:
+        _resident.clear()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(values: pa.Array, slice_bytes: int) -> list[slice]:
     """Consecutive runs of values of about equal size, at most `slice_bytes` besides their last value."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1

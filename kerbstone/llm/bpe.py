@@ -15,7 +15,6 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 from typing import Any
@@ -28,7 +27,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from kerbstone.llm.batches import binary_values, column_function, offsets_of, raw_bytes
+from kerbstone.llm.batches import binary_values, column_function, offsets_of, raw_bytes, resident
 from kerbstone.llm.merges import MergeTable
 from kerbstone.llm.segments import cut_texts
 from kerbstone.runtime.files import read_bytes
@@ -48,6 +47,8 @@ _SUPPORTED_STEPS = (
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False},
 )
+# The steps around merging work without the vocabulary, which would else be held in memory twice.
+_WITHOUT_VOCABULARY = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -97,16 +98,21 @@ class BpeTokenizer:
         return self.function(both, "struct<ids: binary, decoded: string>")(text)
 
     def function(self, compute: Callable[[Codec, pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
-        """A column function whose code is handed the worker's codec with each slice of values."""
+        """A column function that is handed each slice with the worker's codec, whose cache serves task after task."""
         definition = self.definition
-        return column_function(self.spark, lambda values: compute(_shared_codec(definition.value), values), result_type)
+
+        def with_codec(values: pa.Array) -> pa.Array:
+            return compute(resident(definition.value, Codec), values)
+
+        return column_function(self.spark, with_codec, result_type, uses_resident=True)
 
 
 class Codec:
     """Encodes and decodes Arrow arrays inside one worker."""
 
     def __init__(self, definition: bytes) -> None:
-        described, components = json.loads(definition), Tokenizer.from_buffer(definition)
+        described = json.loads(definition)
+        components = Tokenizer.from_str(json.dumps(described | _WITHOUT_VOCABULARY))
         self._normalizer, self._splitter = components.normalizer, components.pre_tokenizer
         self._decoder = components.decoder
 
@@ -201,12 +207,6 @@ class Codec:
         return binary_values(ids.astype(ID_TYPE), offsets_of(n_ids) * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
 
 
-@lru_cache(maxsize=2)
-def _shared_codec(definition: bytes) -> Codec:
-    """One codec per worker process, so that its cache serves task after task."""
-    return Codec(definition)
-
-
 def _require_supported(described: dict[str, Any]) -> None:
     model = described["model"]
     steps = [*_steps(described["normalizer"], "normalizers"), *_steps(described["pre_tokenizer"], "pretokenizers")]
