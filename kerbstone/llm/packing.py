@@ -19,7 +19,10 @@ from kerbstone.llm.expressions import let
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.running_totals import with_total_before
 from kerbstone.runtime.scratch import scratch_path
-from kerbstone.runtime.snapshots import Snapshot, snapshot
+from kerbstone.runtime.snapshots import snapshot
+
+# The positions of this many consecutive rows, a power of two, travel as one array, at eight bytes a document.
+RUN_ROWS = 256
 
 
 def pack_documents(
@@ -36,8 +39,7 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one token")
-    tokenized = _tokenized(docs, tokenizer, end_id, seed)
-    placed = lookup(tokenized, _stream_positions(tokenized), ["row"], "inner")
+    placed = _with_positions(_tokenized(docs, tokenizer, end_id, seed))
     # Each use of a binary column copies it, so all pieces are cut from one copy.
     pieces = let(F.col("ids"), lambda ids: _pieces(ids, sequence_length))
     return placed.select("doc_id", "doc_tokens", "curve_key", F.inline(pieces))
@@ -105,8 +107,12 @@ def _tokenized(docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, seed: int)
     return docs.sparkSession.read.schema(tokenized.schema).parquet(path)
 
 
-def _stream_positions(tokenized: DataFrame) -> Snapshot:
-    """For each `row`, the number of tokens before it on the curve. Copies differ in the later sort columns."""
+def _with_positions(tokenized: DataFrame) -> DataFrame:
+    """Add `position`, the number of tokens before the row on the curve. Copies differ in the later sort columns."""
     order = ["curve_key", "doc_id", "content", "row"]
     placed = with_total_before(tokenized.drop("ids"), tokenized.count(), order, "doc_tokens", "position")
-    return snapshot(placed.select("row", "position"))
+    # A task numbers its rows without gaps from a multiple of 2**33, so a row's remainder is its place in its run.
+    run, place = F.expr(f"`row` DIV {RUN_ROWS}").alias("run"), (F.col("row") % RUN_ROWS).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("row", "position")))
+    runs = snapshot(placed.groupBy(run).agg(in_order["position"].alias("positions")))
+    return lookup(tokenized.select("*", run), runs, ["run"], "inner").withColumn("position", F.get("positions", place))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from kerbstone.llm import packing
 from kerbstone.llm.bpe import BpeTokenizer, tokenizer_file
 from kerbstone.llm.curve import hilbert_index
 from kerbstone.llm.packing import assemble_sequences, pack_documents
@@ -64,6 +65,13 @@ def test_the_layout_does_not_depend_on_partitions_or_size_limits(documents, odd_
     assert tuples(pack_documents(docs.repartition(5), tokenizer, 1, 100)) == usual
 
 
+def test_positions_reach_their_documents_across_runs_and_tasks(documents, tokenizer, monkeypatch):
+    docs = documents([(doc_id, f"word{doc_id} " * doc_id) for doc_id in range(60)]).repartition(3)
+    usual = in_stream_order(pack_documents(docs, tokenizer, 1, 100), 100)
+    monkeypatch.setattr(packing, "RUN_ROWS", 4)
+    assert in_stream_order(pack_documents(docs, tokenizer, 1, 100), 100) == usual
+
+
 def test_documents_on_one_topic_are_packed_together(documents, tokenizer):
     topics = ["apple pear plum fig lime", "iron zinc lead tin gold", "red blue tan pink grey", "run walk hop swim fly"]
     chance = random.Random(0)
