@@ -19,10 +19,11 @@ from kerbstone.functions.columns import column
 from kerbstone.llm.attention import AttentionNetwork, train_network
 from kerbstone.llm.batches import binary_values, column_function, map_texts, offsets_of, raw_bytes
 from kerbstone.llm.expressions import or_empty
+from kerbstone.llm.id_flags import IdFlags
 from kerbstone.llm.passages import N_FEATURES, Bags, describe_passages
 from kerbstone.operators.joins import lookup
 from kerbstone.runtime.files import read_json, write_json
-from kerbstone.runtime.snapshots import local_table, snapshot
+from kerbstone.runtime.snapshots import local_table
 
 # Documents that score at least this are taken as good. It leans towards keeping them.
 THRESHOLD = 0.3
@@ -106,16 +107,16 @@ def _sample(
 ) -> DataFrame:
     """Rows (place, label, text). The choice is made on ids and sizes, so that only chosen texts are moved."""
     known = labels.where(column(label).isin(0, 1) & F.col("doc_id").isNotNull())
-    label_of = snapshot(known.groupBy("doc_id").agg(F.min(column(label)).cast("int").alias("label")))
+    flags = IdFlags.of(known, labelled=F.lit(True), bad=column(label) == 0)
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "text"))
     sized = texts.select("doc_id", "place", F.octet_length("text").alias("n_bytes"))
-    candidates = lookup(sized, label_of, ["doc_id"], "inner", keys_from=docs).distinct()
+    candidates = flags.added_to(sized).where("labelled").distinct()
 
     chosen, n_bytes = [], 0
     for example in candidates.orderBy("place").take(max_examples):
         if n_bytes + example["n_bytes"] <= max_text_bytes:
-            chosen.append((example["doc_id"], example["place"], example["label"]))
+            chosen.append((example["doc_id"], example["place"], int(not example["bad"])))
             n_bytes += example["n_bytes"]
     wanted = local_table(docs.sparkSession, chosen, "doc_id bigint, place bigint, label int")
     return lookup(texts, wanted, ["doc_id", "place"], "inner").select("place", "label", "text").distinct()
