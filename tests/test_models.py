@@ -23,6 +23,7 @@ from kerbstone.models.severity import (
     train_risk_model,
 )
 from kerbstone.models.trees import TreeModel, train
+from kerbstone.operators import joins
 from kerbstone.queries.models import (
     balance_cross_validation,
     severity_feature_importance,
@@ -174,6 +175,32 @@ def test_every_value_has_a_code_that_leaves_out_its_own_fold(table):
     assert tuples(predicted) == [("a", [15 / 45]), ("new", [0.5]), ("once", [11 / 21])]
 
 
+@pytest.mark.parametrize("training", [True, False])
+@pytest.mark.parametrize(("many_valued", "n_shuffled_joins"), [(["key"], 0), (["key", "area"], 1)])
+def test_rows_are_shuffled_only_for_columns_of_which_they_need_many_codes(
+    spark, monkeypatch, capsys, training, many_valued, n_shuffled_joins
+):
+    records = spark.range(4000).selectExpr(
+        "id",
+        "string(IF(id % 97 = 0, id % 3, id)) AS key",
+        "string(id % 701) AS area",
+        "string(nullif(id % 4, 0)) AS road",
+        "string(NULL) AS blank",
+        "int(id % 5) AS coding_fold",
+        "int(id % 7 < 3) AS target",
+        "1L AS n_rows",
+    )
+    cases, names = records.where("id < 3000"), [*many_valued, "road", "blank"]
+    rows = cases if training else records.where("id >= 3000")
+    broadcast = tuples(InputCoding.fit(cases, names).with_inputs(rows, training=training))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    coded = InputCoding.fit(cases, names).with_inputs(rows, training=training)
+    coded.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == n_shuffled_joins
+    assert tuples(coded) == broadcast
+
+
 def test_balancing_trades_accuracy_for_recall(spark, sample_dir, tmp_path):
     rows = sorted(balance_cross_validation(spark, sample_dir, str(tmp_path)).collect())
     listed = f"SELECT record_id, {SEVERITY}, record_id % 5 FROM cleaned WHERE {SEVERITY} IN {CLASSES} ORDER BY 1"
