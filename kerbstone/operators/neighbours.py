@@ -3,8 +3,10 @@
 Space is cut into cells. Each probe, or place asked about, looks at the sub-cells around it through
 the bounding boxes of their records: a box wholly within reach is counted in one step, and a box
 wholly out of reach is dropped. Only boxes on the rim of the circle, and those that may hold the
-nearest neighbour, are cut again. A probe with m neighbours thus costs about sqrt(m) steps, and any
-number of records at one place costs a single step.
+nearest neighbour, need a closer look. A box of few records carries them along, so that they are
+compared on the spot, and nothing is shuffled or stored per probe and box. Only crowded boxes are cut
+again. A probe in a crowd of m neighbours thus costs in the order of sqrt(m) steps, and any number
+of records at one place costs a single step.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import column, total_of
 from kerbstone.functions.features import flag
 from kerbstone.functions.geo import arc_of_chord, chord_of_arc, point_in_space
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, shuffled_lookup
 from kerbstone.runtime.session import heavy_work_width
 from kerbstone.runtime.snapshots import Snapshot, snapshot
 
-# In an open cell with no more records than this, the places are compared one by one.
+# In a box with no more records than this, they are compared one by one.
 LEAF_RECORDS = 256
 
 _CUTS_PER_AXIS = 8
@@ -31,6 +33,7 @@ _FINEST_SIDE_METRES = 2.0**-24
 _AXES = ("x", "y", "z")
 _PROBE = [f"probe_{axis}" for axis in _AXES]
 _CELL = [f"cell_{axis}" for axis in _AXES]
+_SUB_CELL = [f"sub_{axis}" for axis in _AXES]
 
 
 def count_neighbours(
@@ -66,22 +69,22 @@ def count_neighbours(
 def _search(points: DataFrame, probes: DataFrame, n_probes: int, reach: float) -> DataFrame:
     """Per probe: the records within `reach`, its own included, and the `best` squared distance."""
     # Sides are powers of two, so that sub-cells nest exactly despite rounding.
-    side = 2.0 ** math.ceil(math.log2(max(2 * reach, 1.0)))
-    open_cells, n_open = _cells_around(probes, side, reach), 8 * n_probes
-    # Nearly every record lies in some probe's first cells, so these are picked only after grouping.
-    boxes = _boxes(_with_cells(points, side), side, F.lit(False)).join(open_cells.select(*_CELL).distinct(), _CELL)
+    side = _CUTS_PER_AXIS * 2.0 ** math.ceil(math.log2(max(2 * reach, 1.0)))
+    # The first boxes are at least as wide as the circle, so a probe leaves at most eight of them open.
+    boxes = snapshot(_boxes(_with_cells(points, side), side, with_records=False))
+    candidates = lookup(_spread(_cells_around(probes, side, reach), 8 * n_probes), boxes, _CELL, "inner")
     levels = []
     while True:
-        spread = open_cells.repartition(heavy_work_width(points.sparkSession, n_open), "probe_id")
-        level = snapshot(_examine(spread, snapshot(boxes), reach), {"n_open": F.count_if("is_open")})
+        level = snapshot(_examine(candidates, reach), {"n_open": F.count_if("is_open")})
         levels.append(level.rows)
         still_open, n_open = level.rows.where("is_open"), level.figures["n_open"]
         if not n_open:
             break
         side /= _CUTS_PER_AXIS
-        open_cells = still_open.select("probe_id", *_PROBE, *_CELL, "counted", "best")
+        open_cells = _spread(still_open.select("probe_id", *_PROBE, *_CELL, "counted", "best"), n_open)
         points = _points_inside(points, still_open, side)
-        boxes = _boxes(points, side, (F.col("cell_records") <= LEAF_RECORDS) | F.lit(side <= _FINEST_SIDE_METRES))
+        boxes = _boxes(points, side, with_records=True)
+        candidates = shuffled_lookup(open_cells, boxes, _CELL, "inner", keys_from=still_open)
     return (
         reduce(DataFrame.unionByName, levels)
         .groupBy(*_PROBE)
@@ -97,6 +100,10 @@ def _cells_around(probes: DataFrame, side: float, reach: float) -> DataFrame:
     return probes.selectExpr("*", "false AS counted", "double(NULL) AS best")
 
 
+def _spread(open_cells: DataFrame, n_open: int) -> DataFrame:
+    return open_cells.repartition(heavy_work_width(open_cells.sparkSession, n_open), "probe_id")
+
+
 def _with_cells(points: DataFrame, side: float) -> DataFrame:
     return points.select(*_AXES, "marked", *[F.floor(F.col(axis) / side).alias(f"cell_{axis}") for axis in _AXES])
 
@@ -107,24 +114,49 @@ def _points_inside(points: DataFrame, open_cells: DataFrame, side: float) -> Dat
     return snapshot(lookup(_with_cells(points, side), cells, _CELL, "inner")).rows
 
 
-def _boxes(points: DataFrame, side: float, by_place: Column) -> DataFrame:
-    """Each cell's sub-cells, or its single places where `by_place` holds, with their counts and bounds."""
-    sub_cells = [F.floor(F.col(axis) / (side / _CUTS_PER_AXIS)).alias(f"sub_{axis}") for axis in _AXES]
-    places = {f"place_{axis}": F.when(by_place, F.col(axis)) for axis in _AXES}
+def _boxes(points: DataFrame, side: float, *, with_records: bool) -> DataFrame:
+    """Each cell's sub-cells with their counts and bounds and, if asked for, the `records` of those not crowded."""
+    sub_side = side / _CUTS_PER_AXIS
+    points = points.withColumns({sub: F.floor(F.col(axis) / sub_side) for sub, axis in zip(_SUB_CELL, _AXES)})
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    figures = [F.expr("count(*) AS box_records"), F.expr("sum(marked) AS box_marked"), *bounds]
+    if not with_records:
+        return points.groupBy(*_CELL, *_SUB_CELL).agg(*figures)
+    points = lookup(points, _crowded_boxes(points), _SUB_CELL)
+    # Single places are never left open, which ends the search where cells cannot be cut further.
+    places = _AXES if side <= _FINEST_SIDE_METRES else ()
+    crowded = points.where("crowded").groupBy(*_CELL, *_SUB_CELL, *places).agg(*figures).drop(*places)
     return (
-        points.withColumns(places)
-        .groupBy(*_CELL, *sub_cells, *places)
-        .agg(F.expr("count(*) AS box_records"), F.expr("sum(marked) AS box_marked"), *bounds)
-        .drop(*places)
+        points.where("crowded IS NULL")
+        .select(*_AXES, "marked", *_CELL, *_SUB_CELL)
+        # Grouping before the shuffle would only add counts and bounds to the records that have to cross it.
+        .repartition(*_SUB_CELL)
+        .groupBy(*_CELL, *_SUB_CELL)
+        .agg(*figures, F.collect_list(F.struct(*_AXES, "marked")).alias("records"))
+        .unionByName(crowded, allowMissingColumns=True)
+    )
+
+
+def _crowded_boxes(points: DataFrame) -> Snapshot:
+    counts = points.where(F.col("cell_records") > LEAF_RECORDS).groupBy(*_SUB_CELL).count()
+    return snapshot(counts.where(F.col("count") > LEAF_RECORDS).select(*_SUB_CELL, F.lit(True).alias("crowded")))
+
+
+def _unpacked(candidates: DataFrame, wanted: Column) -> DataFrame:
+    """Replace each `wanted` box that carries its records by one box per record."""
+    offsets = [F.col(f"record.{axis}") - F.col(f"probe_{axis}") for axis in _AXES]
+    distance = total_of(offset * offset for offset in offsets)
+    own = {"near": distance, "far": distance, "box_records": F.lit(1), "box_marked": F.col("record.marked")}
+    return candidates.withColumn("record", F.explode_outer(F.when(wanted, F.col("records")))).withColumns(
+        {name: F.when(F.col("record").isNull(), F.col(name)).otherwise(value) for name, value in own.items()}
     )
 
 
-def _examine(open_cells: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
-    """Compare probes with the boxes in their open cells.
+def _examine(candidates: DataFrame, reach: float) -> DataFrame:
+    """Compare probes with the boxes in their open cells, to which `candidates` joins them.
 
     `near` and `far` are the squared distances from a probe to the closest and the farthest point of a box.
-    A probe gets one row for each box that may need a closer look, and one for all others together.
+    A probe gets one row for each box that may have to be cut again, and one for all others together.
     `counted` marks a box whose records are already in the count, so that only distances matter.
     """
     gaps = [F.expr(f"greatest(min_{axis} - probe_{axis}, probe_{axis} - max_{axis}, 0)") for axis in _AXES]
@@ -132,18 +164,20 @@ def _examine(open_cells: DataFrame, boxes: Snapshot, reach: float) -> DataFrame:
     near, far, limit = F.col("near"), F.col("far"), reach * reach
     within = far <= limit
     adds = within & ~F.col("counted")
-    holds_another = F.expr("box_records > 1 OR far > 0")
+    shares_place = F.sum(F.when(far == 0, F.col("box_records"))) > 1
+    best_elsewhere = F.min(F.least("best", F.when(within & (far > 0), far)))
     undecided = (near < far) & (~within | F.expr("best IS NULL OR near < best"))
     next_cell = [F.when(undecided, F.col(f"sub_{axis}")).alias(f"next_{axis}") for axis in _AXES]
+    distances = {"near": total_of(gap * gap for gap in gaps), "far": total_of(span * span for span in spans)}
+    touched = candidates.withColumns(distances).where(near <= limit)
+    if "records" in candidates.columns:
+        touched = _unpacked(touched, undecided).where(near <= limit)
     return (
-        lookup(open_cells, boxes, _CELL, "inner")
-        .withColumns({"near": total_of(gap * gap for gap in gaps), "far": total_of(span * span for span in spans)})
-        .where(near <= limit)
-        .groupBy("probe_id", *_PROBE, *next_cell)
+        touched.groupBy("probe_id", *_PROBE, *next_cell)
         .agg(
             F.sum(F.when(adds, F.col("box_records")).otherwise(0)).alias("n_records"),
             F.sum(F.when(adds, F.col("box_marked")).otherwise(0)).alias("n_marked"),
-            F.min(F.least("best", F.when(within & holds_another, far))).alias("best"),
+            F.when(shares_place, 0.0).otherwise(best_elsewhere).alias("best"),
             F.max("box_records").alias("box_records"),
             F.max(within).alias("counted"),
             F.min(near).alias("near"),

@@ -17,6 +17,7 @@ from kerbstone.operators.components import connected_components
 from kerbstone.operators.hotspots import dense_regions
 from kerbstone.queries.places import location_clusters
 from kerbstone.queries.shared_sql import CLEANED
+from kerbstone.runtime.snapshots import snapshot
 from tests.comparing import sql_rows, tuples
 
 
@@ -71,6 +72,34 @@ def test_finer_levels_group_only_the_records_of_open_cells(table, monkeypatch):
     assert first == len(places) and finer and max(finer) <= 300
 
 
+def test_stored_rows_grow_no_faster_than_the_records_of_a_town(table, monkeypatch):
+    def n_stored(n_places):
+        stored = []
+
+        def noted(*arguments):
+            stored.append(snapshot(*arguments))
+            return stored[-1]
+
+        monkeypatch.setattr(neighbours, "snapshot", noted)
+        chance = random.Random(6)
+        places = [(chance.uniform(51, 51.01), chance.uniform(1, 1.016)) for _ in range(n_places)]
+        places += places[::25]
+        rows = table("id int, north double, east double", [(at, *place) for at, place in enumerate(places)])
+        focus, marked = F.expr("id % 5 = 0"), F.expr("id % 3 = 0")
+        found = tuples(neighbours.count_neighbours(rows, "id", ["north", "east"], focus, marked, metres=250))
+
+        distances = great_circles(places)
+        np.fill_diagonal(distances, np.inf)
+        near = distances <= 250
+        assert found == [
+            (at, near[at].sum(), near[at, ::3].sum(), pytest.approx(distances[at].min(), abs=1e-6))
+            for at in range(0, len(places), 5)
+        ]
+        return sum(part.n_rows for part in stored)
+
+    assert n_stored(2000) <= 11 * n_stored(200)
+
+
 def test_zones_do_not_depend_on_fetch_or_broadcast_limits(spark, small_dir, request):
     usual = tuples(location_clusters(spark, small_dir))
     request.getfixturevalue("nothing_is_small")
